@@ -30,6 +30,11 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return store.read(stages.CAUSES_TABLE)
 
 
+def resume_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the stages that have not finished in ``output_dir``, and tell which tables were reused."""
+    return Refresh(Shop(spark, data_dir), TableStore(spark, output_dir)).resume()
+
+
 def clean_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean and save the five sources, and account for dropped rows and remaining nulls column by column."""
     shop, store = Shop(spark, data_dir), TableStore(spark, output_dir)

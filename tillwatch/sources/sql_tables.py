@@ -10,19 +10,20 @@ from tillwatch.sources.store import TableStore
 def register_sql_tables(store: TableStore, names: Iterable[str], database: str | None = None) -> None:
     """Let SQL query saved Parquet tables under their names, in place of earlier versions.
 
-    Without ``database`` the names last as long as the session. With it they become external tables of that
+    The names last as long as the session. With ``database`` they also become external tables of that
     database, which every session that shares the catalog can see. No data is copied either way.
     """
-    spark = store.spark
     for name in names:
-        table = store.read(name)
-        if database is None:
-            table.createOrReplaceTempView(name)
-            continue
-        qualified = f"{database}.{name}"
-        if spark.catalog.tableExists(qualified):
-            # Dropping an external table leaves its files alone; dropping any other kind would not.
-            if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
-                raise ValueError(f"{qualified} exists and is not an external table, so it is not replaced.")
-            spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": qualified})
-        spark.catalog.createTable(qualified, path=store.path(name), source="parquet", schema=table.schema)
+        store.read(name).createOrReplaceTempView(name)
+        if database:
+            _replace_external_table(store, name, f"{database}.{name}")
+
+
+def _replace_external_table(store: TableStore, name: str, qualified: str) -> None:
+    catalog = store.spark.catalog
+    if catalog.tableExists(qualified):
+        # Dropping an external table leaves its files alone; dropping a managed one would not.
+        if catalog.getTable(qualified).tableType != "EXTERNAL":
+            raise ValueError(f"{qualified} exists and is not an external table, so it is not replaced.")
+        store.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": qualified})
+    catalog.createTable(qualified, path=store.path(name), source="parquet", schema=store.read(name).schema)
