@@ -130,3 +130,13 @@ def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-8)
     return found == wanted
+
+
+def series(spark: SparkSession, column: str, **readings: Sequence[float | None]) -> DataFrame:
+    """One series per keyword, under its ``name``, with a value for each day from the first. Latest rows first."""
+    rows = [
+        (name, day(number), None if value is None else float(value))
+        for name, history in readings.items()
+        for number, value in enumerate(history)
+    ]
+    return spark.createDataFrame(rows[::-1], f"name string, kpi_date date, {column} double")

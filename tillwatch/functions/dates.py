@@ -9,6 +9,9 @@ from tillwatch.functions import ColumnOrName, as_column
 
 _ISO_SECONDS = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+# Spark folds this into a constant array, and looking a suffix up is faster than padding a number per row.
+_PERIOD_SUFFIXES = " ".join(f"-{period:02d}" for period in range(54))
+
 
 def year_month(day: ColumnOrName) -> Column:
     """The month of a date, such as ``2025-01``."""
@@ -25,8 +28,7 @@ def year_week(day: ColumnOrName) -> Column:
 
 
 def _period_label(day: ColumnOrName, period: Column) -> Column:
-    year = F.lpad(F.year(day).cast("string"), 4, "0")
-    return F.concat(year, F.lit("-"), F.lpad(period.cast("string"), 2, "0"))
+    return F.concat(F.year(day).cast("string"), F.get(F.split(F.lit(_PERIOD_SUFFIXES), " "), period))
 
 
 def weekday_name(day: ColumnOrName) -> Column:

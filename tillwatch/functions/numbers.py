@@ -6,11 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwatch.functions import ColumnOrName, as_column
-from tillwatch.functions.text import strip
+from tillwatch.functions.text import WHITE_SPACE
 
-# Spark's cast also accepts "1d", "0x1p3" and "Infinity", so the spelling is checked first.
-_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-_PLAIN_INTEGER = r"\A[+-]?+[0-9]++(?:\.0*+)?+\z"
+# Spark's cast also accepts "1d", "0x1p3" and "Infinity", and is slow to fail, so spellings are checked first.
+_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_PADDED_DECIMAL = rf"\A\p{{IsWhite_Space}}*+{_DECIMAL}\p{{IsWhite_Space}}*+\z"
+# The usual spelling, which needs neither trimming nor a check of its range.
+_PLAIN_INTEGER = r"\A-?+[0-9]{1,18}+(?:\.0*+)?+\z"
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -20,8 +22,10 @@ def finite(value: ColumnOrName) -> Column:
 
 def parse_number(text: ColumnOrName) -> Column:
     """The finite decimal number that the text spells, outer white space allowed; otherwise null."""
-    bare = strip(text)
-    return F.when(bare.rlike(_DECIMAL), finite(bare.try_cast("double")))
+    text = as_column(text)
+    return F.when(text.rlike(_PLAIN_INTEGER), _integer_part(text).cast("double")).when(
+        text.rlike(_PADDED_DECIMAL), finite(F.btrim(text, F.lit(WHITE_SPACE)).try_cast("double"))
+    )
 
 
 def parse_whole_number(text: ColumnOrName) -> Column:
@@ -29,18 +33,22 @@ def parse_whole_number(text: ColumnOrName) -> Column:
 
     The digits never pass through a double, so identifiers beyond 2**53 stay exact.
     """
-    bare = strip(text)
-    return F.when(bare.rlike(_PLAIN_INTEGER), F.substring_index(bare, ".", 1).try_cast("bigint")).when(
-        bare.rlike(_DECIMAL), _whole_value(bare)
+    text = as_column(text)
+    return F.when(text.rlike(_PLAIN_INTEGER), _integer_part(text)).when(
+        text.rlike(_PADDED_DECIMAL), _whole_value(text)
     )
 
 
+def _integer_part(plain_text: Column) -> Column:
+    return F.substring_index(plain_text, ".", 1).try_cast("bigint")
+
+
 def _whole_value(decimal_text: Column) -> Column:
     """A decimal is whole exactly when rounding it leaves its significant digits as they were."""
-    digits = _significant_digits(decimal_text)
-    in_range = F.abs(decimal_text.try_cast("double")).between(1, 1e19)
-    rounded = F.when(in_range, decimal_text.try_cast("decimal(20,0)")).try_cast("bigint")
-    return F.when(digits == "", 0).when(digits == _significant_digits(rounded.cast("string")), rounded)
+    bare = F.btrim(decimal_text, F.lit(WHITE_SPACE))
+    in_range = F.abs(bare.try_cast("double")).between(1, 1e19)
+    rounded = F.when(in_range, bare.try_cast("decimal(20,0)").try_cast("bigint")).otherwise(0)
+    return F.when(_significant_digits(decimal_text) == _significant_digits(rounded.cast("string")), rounded)
 
 
 def _significant_digits(decimal_text: Column) -> Column:

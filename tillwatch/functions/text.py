@@ -31,8 +31,15 @@ _AFTER_UNCASED = r"(?<=[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}])"
 
 
 def strip(text: ColumnOrName) -> Column:
-    """The text without leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without leading and trailing Unicode white space.
+
+    Trimming a set of characters decodes the whole text and costs more than all other cleaning together, so
+    text that starts and ends in a visible ASCII character, which is nearly all, is passed on as it is.
+    """
+    text = as_column(text)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def title_case(text: ColumnOrName) -> Column:

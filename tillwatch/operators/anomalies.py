@@ -8,14 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.forest import (
-    ForestSettings,
-    IsolationForest,
-    fit_forest,
-    flag_anomalies,
-    is_anomaly,
-    score_cuts,
-)
+from tillwatch.operators.forest import ForestSettings, IsolationForest, fit_forest, flag_in_series, flag_in_table
 from tillwatch.operators.kpis import sales_measures
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.store import TableStore
@@ -29,7 +22,7 @@ INVOICE_FEATURES = ("line_count", "net_units", "gross_revenue", "profit")
 
 def multi_kpi_anomalies(daily: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Every day with all four daily features, scored by how unusual they are together."""
-    return flag_anomalies(daily, DAILY_FEATURES, "kpi_date", settings=settings)
+    return flag_in_series(daily, DAILY_FEATURES, settings=settings)
 
 
 def multi_kpi_alerts(daily: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
@@ -53,14 +46,14 @@ def series_anomalies(
     trade_kpis: DataFrame, keys: Sequence[str], settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Every day of every series, scored by a forest of that series' own. Orders stand in for conversion."""
-    return flag_anomalies(trade_kpis, SERIES_FEATURES, "kpi_date", keys, settings)
+    return flag_in_series(trade_kpis, SERIES_FEATURES, keys, settings)
 
 
 def invoice_anomalies(enriched: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Every invoice scored by its size and profit, which brings out bulk orders and large credit notes."""
     numbered = enriched.where(F.col("invoice_no").isNotNull())
     invoices = numbered.groupBy("invoice_no").agg(*sales_measures(*INVOICE_FEATURES))
-    return flag_anomalies(invoices, INVOICE_FEATURES, "invoice_no", settings=settings)
+    return flag_in_table(invoices, INVOICE_FEATURES, "invoice_no", settings)
 
 
 @dataclass(frozen=True)
@@ -76,7 +69,8 @@ class DayDetector:
         history = materialize(history.select("kpi_date", *DAILY_FEATURES))
         forest = fit_forest(history, DAILY_FEATURES, "kpi_date", settings=settings)
         forest = replace(forest, trees=materialize(forest.trees))
-        return cls(forest, score_cuts(forest.score(history), settings.contamination).first()["score_cut"])
+        (cut,) = forest.score(history).agg(F.percentile("anomaly_score", 1 - settings.contamination)).first()
+        return cls(forest, cut)
 
     def save(self, store: TableStore, name: str) -> None:
         """Save the trees as a table, with the features and the cut beside them."""
@@ -93,4 +87,4 @@ class DayDetector:
         """Every complete day with its score, the cut and whether the score exceeds it."""
         scored = self.forest.score(daily.select("kpi_date", *self.forest.features))
         with_cut = scored.withColumn("score_cut", F.lit(self.score_cut).cast("double"))
-        return with_cut.withColumn("is_anomaly", is_anomaly())
+        return with_cut.withColumn("is_anomaly", F.col("anomaly_score") > F.col("score_cut"))

@@ -59,9 +59,11 @@ def profit_drill_down(alerts: DataFrame, enriched: DataFrame, dimensions: Sequen
     There is at most one alert per date, so the alerts' days and each step's picks are bounded by the
     calendar and are broadcast. The sales are read once, into one cell per alert and combination of segments.
     """
-    days = lookback_days(alerts.select("alert_date", "direction"), RECENT_AND_BASELINE)
+    alerts = materialize(alerts.select("alert_date", "direction"))
+    days = lookback_days(alerts, RECENT_AND_BASELINE)
     cells = materialize(
-        enriched.join(F.broadcast(days), F.col("sale_date") == F.col("kpi_date"))
+        near_alerts(enriched, "sale_date", alerts, RECENT_AND_BASELINE)
+        .join(F.broadcast(days), F.col("sale_date") == F.col("kpi_date"))
         .withColumn("profit", F.col("line_revenue") - F.col("line_cost"))
         .groupBy("alert_date", "direction", *[label_or_none(name).alias(name) for name in dimensions])
         .agg((_per_day_in(RECENT, "profit") - _per_day_in(BASELINE, "profit")).alias("profit_change"))
@@ -159,7 +161,7 @@ def cause_segment_search(
     unexplained. Alerts are unique per date and KPI, so all that is broadcast is bounded by the calendar.
     """
     alert = ["alert_date", "kpi"]
-    cells = materialize(_shift_cells(alerts.select(*alert), contributions, trading_days, dimensions))
+    cells = materialize(_shift_cells(materialize(alerts.select(*alert)), contributions, trading_days, dimensions))
     progress = (
         cells.groupBy(*alert)
         .agg(stable_sum("change").alias("total_change"), stable_sum("size").alias("total_size"))
@@ -195,17 +197,24 @@ def _shift_cells(
     )
     usual = F.coalesce(F.try_divide(stable_sum(before.only("amount")), F.max("days_traded")), F.lit(0.0))
     return (
-        contributions.join(F.broadcast(days), ["kpi", "kpi_date"])
+        near_alerts(contributions, "kpi_date", alerts, RECENT_AND_BASELINE)
+        .join(F.broadcast(days), ["kpi", "kpi_date"])
         .groupBy(*alerts.columns, *dimensions)
         .agg((stable_sum(alert_day.only("amount")) - usual).alias("change"), F.abs(usual).alias("size"))
     )
 
 
+def _combinations(dimensions: Sequence[str]) -> list[tuple[str, ...]]:
+    """The sets of dimensions that a segment can name. A product implies its supplier and its category."""
+    subsets = [subset for size in range(1, len(dimensions) + 1) for subset in combinations(dimensions, size)]
+    implied = {"supplier_clean", "category_clean"}
+    return [subset for subset in subsets if "stock_code" not in subset or implied.isdisjoint(subset)]
+
+
 def _best_combination(
     cells: DataFrame, progress: DataFrame, alert: list[str], dimensions: Sequence[str], settings: SearchSettings
 ) -> DataFrame:
     """Per alert, the best rated combination over the remaining cells; of equals, the simplest."""
-    subsets = [subset for size in range(1, len(dimensions) + 1) for subset in combinations(dimensions, size)]
     explained, so_far = F.col("explained_share"), F.col("cumulative_share")
     size_share = F.coalesce(F.try_divide("size", "total_size"), F.lit(0.0))
     rating = F.least(explained, 1 - so_far) - size_share * settings.size_penalty
@@ -218,7 +227,7 @@ def _best_combination(
         explained,
     )
     return (
-        cells.groupingSets([[*alert, *subset] for subset in subsets], *alert, *dimensions)
+        cells.groupingSets([[*alert, *subset] for subset in _combinations(dimensions)], *alert, *dimensions)
         .agg(stable_sum("change").alias("change"), stable_sum("size").alias("size"))
         .join(F.broadcast(progress), alert)
         .withColumn("explained_share", F.try_divide("change", "total_change"))

@@ -7,10 +7,11 @@ says what to look at first, not how often the cause turns out to be right.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import weekday_name
@@ -20,6 +21,7 @@ from tillwatch.operators import drift, evidence
 from tillwatch.operators.alerts import dedupe_alerts
 from tillwatch.operators.lookback import BASELINE, RECENT, REFUND_PERIOD, lookup_alert_day
 from tillwatch.operators.reshape import union_all
+from tillwatch.session import run_together
 from tillwatch.sources.scratch import materialize
 
 CAUSES_PER_ALERT = 4
@@ -166,15 +168,17 @@ def profit_candidates(
         evidence=sentence(F.col("recent_orders"), f" orders in the {RECENT.days} days to the alert"),
         detail=sentence("The weeks before had ", F.format_number("baseline_orders", 1), " each"),
     )
-    most_returned = (
-        evidence.top_return_skus(alerts, enriched, keys, top=3)
-        .groupBy(*alerts.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("sku_rank", "stock_code", "return_amount"))).alias("returned"))
-    )
-    return union_all(
-        _candidates(evidence.refund_lift(alerts, returns, keys), keys, refunds, SUPPLIER_CHANGE, PRODUCT_MIX),
-        _candidates(most_returned, keys, products),
-        _candidates(evidence.order_volume_change(alerts, enriched, keys).where("declined"), keys, volume),
+
+    def most_returned() -> DataFrame:
+        ranked = F.sort_array(F.collect_list(F.struct("sku_rank", "stock_code", "return_amount")))
+        top_three = evidence.top_return_skus(alerts, enriched, keys, top=3)
+        return top_three.groupBy(*alerts.columns).agg(ranked.alias("returned"))
+
+    return _gather(
+        alerts.sparkSession,
+        lambda: _candidates(evidence.refund_lift(alerts, returns, keys), keys, refunds, SUPPLIER_CHANGE, PRODUCT_MIX),
+        lambda: _candidates(most_returned(), keys, products),
+        lambda: _candidates(evidence.order_volume_change(alerts, enriched, keys).where("declined"), keys, volume),
     )
 
 
@@ -211,11 +215,12 @@ def refund_candidates(alerts: DataFrame, returns: DataFrame, keys: Sequence[str]
         cause=sentence(REFUNDED_PRODUCT.cause, F.col("top_stock_code")),
         evidence=sentence("Its refunds came to ", format_money("top_refund_amount")),
     )
-    return union_all(
-        _candidates(evidence.top_return_reasons(alerts, returns, keys), keys, reason),
-        _candidates(evidence.top_refund_sku(alerts, returns, keys), keys, product),
-        _candidates(alerts, keys, NO_RETURNS),
+    found = _gather(
+        alerts.sparkSession,
+        lambda: _candidates(evidence.top_return_reasons(alerts, returns, keys), keys, reason),
+        lambda: _candidates(evidence.top_refund_sku(alerts, returns, keys), keys, product),
     )
+    return found.unionByName(_candidates(alerts, keys, NO_RETURNS))
 
 
 def inventory_candidates(alerts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -290,18 +295,21 @@ def root_causes(
     without it, conversion alerts are answered with "Insufficient data".
     """
     alerts = distinct_alerts(alerts, keys)
-    if daily is None:
-        conversion = _candidates(_alerts_of(alerts, drift.CONVERSION.kpi, keys), keys, NO_SUCH_DAY)
-    else:
-        conversion = conversion_candidates(alerts, daily, keys).drop(*CONVERSION_FACTS, "weekday_name")
-    candidates = union_all(
-        profit_candidates(alerts, enriched, returns, keys),
+
+    def conversion() -> DataFrame:
+        if daily is None:
+            return _candidates(_alerts_of(alerts, drift.CONVERSION.kpi, keys), keys, NO_SUCH_DAY)
+        return materialize(conversion_candidates(alerts, daily, keys).drop(*CONVERSION_FACTS, "weekday_name"))
+
+    candidates = run_together(
+        alerts.sparkSession,
+        partial(profit_candidates, alerts, enriched, returns, keys),
         conversion,
-        refund_candidates(alerts, returns, keys),
-        inventory_candidates(alerts, keys),
-        multi_kpi_candidates(alerts, keys),
+        partial(refund_candidates, alerts, returns, keys),
+        partial(inventory_candidates, alerts, keys),
+        partial(multi_kpi_candidates, alerts, keys),
     )
-    return rank_causes(candidates, keys)
+    return rank_causes(union_all(*candidates), keys)
 
 
 def distinct_alerts(alerts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -313,6 +321,11 @@ def _alerts_of(alerts: DataFrame, kpi: str, keys: Sequence[str]) -> DataFrame:
     return alerts.where(F.col("kpi") == kpi).select(*keys, *ALERT_COLUMNS)
 
 
+def _gather(spark: SparkSession, *kinds: Callable[[], DataFrame]) -> DataFrame:
+    """Compute several kinds of candidates side by side. As one plan they would be replanned at every stage."""
+    return union_all(*run_together(spark, *[lambda kind=kind: materialize(kind()) for kind in kinds]))
+
+
 def _per_alert(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, "alert_date", "kpi")
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -129,26 +129,31 @@ def fit_forest(
     return IsolationForest(fitted, tuple(features), tuple(keys))
 
 
-def score_cuts(scored: DataFrame, contamination: float, keys: Sequence[str] = ()) -> DataFrame:
-    """Per series, the ``score_cut`` above which the most isolated share of its rows lies."""
-    cuts = exact_quantile(scored, "anomaly_score", 1 - contamination, keys)
-    return cuts.withColumnRenamed("quantile", "score_cut")
+def score_cut(scored: DataFrame, contamination: float) -> float | None:
+    """The score above which the most isolated share of any number of rows lies; None without rows."""
+    return exact_quantile(scored, "anomaly_score", 1 - contamination).first()["quantile"]
 
 
-def is_anomaly() -> Column:
-    """Whether a row's ``anomaly_score`` is strictly above its ``score_cut``."""
-    return F.col("anomaly_score") > F.col("score_cut")
-
-
-def flag_anomalies(
+def flag_in_series(
     rows: DataFrame,
     features: Sequence[str],
-    row_id: str,
     keys: Sequence[str] = (),
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Fit and score the same rows, and set ``is_anomaly`` on the most isolated ones of each series."""
-    rows = materialize(rows.select(*keys, row_id, *features))
-    scored = materialize(fit_forest(rows, features, row_id, keys, settings).score(rows))
-    with_cut = attach_group_value(scored, score_cuts(scored, settings.contamination, keys), "score_cut", keys)
-    return with_cut.select(*scored.columns, is_anomaly().alias("is_anomaly"))
+    """Fit and score the days of each series, and set ``is_anomaly`` on its most isolated ones.
+
+    A score lies strictly above a series' interpolated quantile exactly when its percent rank does.
+    """
+    days = materialize(rows.select(*keys, "kpi_date", *features))
+    scored = fit_forest(days, features, "kpi_date", keys, settings).score(days)
+    rank = F.percent_rank().over(Window.partitionBy(*keys).orderBy("anomaly_score"))
+    return scored.withColumn("is_anomaly", rank > round(1 - settings.contamination, 12))
+
+
+def flag_in_table(
+    rows: DataFrame, features: Sequence[str], row_id: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Fit one forest to a table of any size, score all its rows and set ``is_anomaly`` on the most isolated."""
+    rows = materialize(rows.select(row_id, *features))
+    scored = materialize(fit_forest(rows, features, row_id, settings=settings).score(rows))
+    return scored.withColumn("is_anomaly", F.col("anomaly_score") > score_cut(scored, settings.contamination))

@@ -48,12 +48,18 @@ def lookback_days(alerts: DataFrame, period: Period) -> DataFrame:
 
 
 def near_alerts(facts: DataFrame, day: str, alerts: DataFrame, period: Period) -> DataFrame:
-    """The facts dated in some alert's period, so that all others are left out before any shuffle.
+    """The facts dated in some alert's period, so that all others are left out before any other work.
 
-    The list of distinct days is bounded by the calendar, whatever the number of alerts, and is broadcast.
+    The distinct alert dates are bounded by the calendar, whatever the number of alerts. They are fetched
+    and become a filter, which lets the scan skip files: explaining today's alerts reads three weeks of sales.
     """
-    days = lookback_days(alerts.select("alert_date"), period).select(F.col("kpi_date").alias(day)).distinct()
-    return facts.join(F.broadcast(days), day, "left_semi")
+    (dates,) = alerts.agg(F.collect_set(F.unix_date("alert_date"))).first()
+    days = sorted({date - before for date in dates for before in range(period.last, period.first + 1)})
+    if not days:
+        return facts.limit(0)
+    first, last = (F.date_from_unix_date(F.lit(bound)) for bound in (days[0], days[-1]))
+    listed = F.expr(f"unix_date({day}) IN ({', '.join(map(str, days))})")
+    return facts.where(F.col(day).between(first, last) & listed)
 
 
 def lookback_join(

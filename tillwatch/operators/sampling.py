@@ -42,8 +42,11 @@ def exact_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     separate candidates. Only 8-byte fingerprints of all rows are shuffled. At most ``size`` of them win,
     and these are broadcast to pick up their rows.
     """
+    total = rows.count()
+    if total <= size:
+        return rows
     marked = rows.withColumn("_fingerprint", row_fingerprint(*rows.columns))
-    winners = _draw(marked.groupBy("_fingerprint").agg(F.count("*").alias("_copies")), size, seed)
+    winners = _draw(marked.groupBy("_fingerprint").agg(F.count("*").alias("_copies")), size, total, seed)
     return (
         marked.join(F.broadcast(winners), "_fingerprint")
         .distinct()
@@ -52,7 +55,7 @@ def exact_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     )
 
 
-def _draw(candidates: DataFrame, size: int, seed: int) -> DataFrame:
+def _draw(candidates: DataFrame, size: int, total: int, seed: int) -> DataFrame:
     """How often each fingerprint is drawn, when every copy holds a ticket and the lowest tickets win.
 
     Tickets above a cut that lies ten standard deviations beyond the last winner's expected place cannot
@@ -60,16 +63,14 @@ def _draw(candidates: DataFrame, size: int, seed: int) -> DataFrame:
     only those below the cut have to be generated.
     """
     copies, copy = F.col("_copies"), F.col("_copy")
-    total = candidates.agg(F.sum(copies)).scalar()
-    cut = F.lit(size + 10 * math.sqrt(size) + 100) / total
+    cut = (size + 10 * math.sqrt(size) + 100) / total
     few = copies <= _FEW_COPIES
-    generated = F.when(few, copies).otherwise(F.least(copies, F.ceil(copies * F.col("_cut"))))
+    generated = F.when(few, copies).otherwise(F.least(copies, F.ceil(copies * cut)))
     chance = seeded_uniform(seed, "_fingerprint", copy)
     return (
-        candidates.withColumn("_cut", cut)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), generated - 1)))
+        candidates.withColumn("_copy", F.explode(F.sequence(F.lit(0), generated - 1)))
         .withColumn("_ticket", F.when(few, chance).otherwise((copy + chance) / copies))
-        .where(F.col("_ticket") < F.col("_cut"))
+        .where(F.col("_ticket") < cut)
         .orderBy("_ticket", "_fingerprint")
         .limit(size)
         .groupBy("_fingerprint")

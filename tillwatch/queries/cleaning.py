@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import quality, validation
 from tillwatch.operators.reshape import stack_tables
 from tillwatch.plans import stages
 from tillwatch.plans.shop import Shop
+from tillwatch.session import run_together
 from tillwatch.sources import schemas
 from tillwatch.sources.csv_text import SALES_FIELDS, parse_sales_lines
 from tillwatch.sources.store import TableStore
@@ -21,7 +24,7 @@ def ingest_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None
         .write_all(
             {
                 "outlet_sales": records.where("accepted").select("record_id", "accepted", *SALES_FIELDS),
-                "quarantine/outlet_sales": records.where("NOT accepted").drop(*SALES_FIELDS),
+                "outlet_sales_quarantine": records.where("NOT accepted").drop(*SALES_FIELDS),
             }
         )
         .values()
@@ -65,8 +68,13 @@ def validate_sources(spark: SparkSession, data_dir: str, output_dir: str | None
     """Quarantine copies of the raw rows that cleaning would drop, blank out or count twice, and count them."""
     shop = Shop(spark, data_dir)
     sources = {source.name: shop.raw(source) for source in schemas.SHOP_SOURCES}
-    failures = {name: validation.failing_rows(name, raw) for name, raw in sources.items()}
-    quarantine = TableStore(spark, output_dir).write("quarantine/sources", stack_tables(failures, "source_table"))
+    store = TableStore(spark, output_dir)
+
+    def set_aside(name: str) -> DataFrame:
+        return store.write(f"quarantine/source_table={name}", validation.failing_rows(name, sources[name]))
+
+    saved = run_together(spark, *[partial(set_aside, name) for name in sources])
+    quarantine = stack_tables(dict(zip(sources, saved)), "source_table")
     return validation.validation_summary(sources, quarantine)
 
 

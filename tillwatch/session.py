@@ -18,6 +18,10 @@ DEFAULTS = {
     # Split a skewed join even when the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh generates several hundred classes, and by default only a hundred are kept for reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds jars of its own, and per-session class loaders make every stream compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line behind every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -75,8 +75,8 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.where(~line.isin("", SALES_HEADER))
         .withColumn("accepted", well_formed)
-        .withColumn("_fields", F.when(F.col("accepted"), fields))
-        .withColumns({name: _unquote(F.get("_fields", index)) for index, name in enumerate(SALES_FIELDS)})
+        .withColumn("_fields", F.when(F.col("accepted"), F.transform(fields, _unquote)))
+        .withColumns({name: F.get("_fields", index) for index, name in enumerate(SALES_FIELDS)})
         .withColumns(
             {
                 name: typed_field(F.col(name), sql_type, read_time=parse_iso_timestamp)
