@@ -120,7 +120,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     flat_country = [{"country": "Flatland", "invoice_date": noon(number), "unit_price": 0.1} for number in DAYS]
     free_day = [{"invoice_date": noon(411), "loaded_at": noon(411), "unit_price": 0.0}]
     recall = {"invoice_no": "C9", "invoice_date": noon(368), "quantity": -900, "refund_amount": 90_000.0}
-    failed_count = [{"snapshot_date": day(DAYS[40]), "on_hand_qty": None}] * 60
+    failed_count = [{"snapshot_date": day(DAYS[40]), "on_hand_qty": None}] * 600
     near_days = [number + shift for number in DAYS for shift in (0, 1)]
     alert_days = [day(pick(near_days)) for _ in range(90)] + [date(1999, 1, 1), day(260), day(900)] * 6
     return {

@@ -42,6 +42,10 @@ class SnapshotTable:
         slot = (slots[max(slots)] + 1) % self.SLOTS if slots else 0
         self.store.write(self._folder(slot), rows, properties={"version": version})
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the next version, for results that do not build on the current one."""
+        self.commit(rows, (self.version() or 0) + 1)
+
     def _slots(self) -> dict[int, int]:
         """The slot of every complete version."""
         complete = [slot for slot in range(self.SLOTS) if self.store.has(self._folder(slot))]

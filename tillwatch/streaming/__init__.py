@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep saved tables current as files arrive.
 
 Rows can arrive weeks late and must still count, so no job sets a watermark. Spark's state only ever holds
-one row per day and country, warehouse or KPI; whatever grows with the sales is kept in saved tables. Every
-sink ignores a batch that it already has, so a restart neither loses nor doubles rows.
+one row per day and country, warehouse or KPI; whatever grows with the sales is kept in saved tables. Writing
+a batch again leaves every table as it was, so a restart neither loses nor doubles rows.
 """

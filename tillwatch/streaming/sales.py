@@ -97,5 +97,6 @@ def start_refund_rates(
         stable_sum("refund_amount").alias("refund_amount"),
     )
     rates = kpis.with_refund_rate(totals.where("has_sales").drop("has_sales"))
-    writer = rates.writeStream.outputMode("complete").foreachBatch(SnapshotTable(store, REFUND_RATES).commit)
+    table = SnapshotTable(store, REFUND_RATES)
+    writer = rates.writeStream.outputMode("complete").foreachBatch(lambda current, _: table.replace(current))
     return start(writer, store, REFUND_RATES, every)

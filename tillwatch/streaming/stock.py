@@ -26,8 +26,8 @@ def start_warehouse_alerts(
     """
     table = SnapshotTable(store, WAREHOUSE_ALERTS)
 
-    def rescore(rates: DataFrame, batch_id: int) -> None:
-        table.commit(drift.warehouse_alerts(rates, settings.inventory), batch_id)
+    def rescore(rates: DataFrame, _batch_id: int) -> None:
+        table.replace(drift.warehouse_alerts(rates, settings.inventory))
 
     running = kpis.inventory_daily_kpis(cleaning.clean_inventory(counts, settings.warehouses), ["warehouse_clean"])
     return start(running.writeStream.outputMode("complete").foreachBatch(rescore), store, WAREHOUSE_ALERTS, every)
