@@ -16,7 +16,7 @@ from tillwatch.queries.sql import standalone
 
 
 def assert_close_counts(estimated, exact, keys):
-    estimated, exact = ({row[:keys]: row[keys:] for row in rows} for rows in (estimated, exact))
+    estimated, exact = ({row[:keys]: row[keys:] for row in rows} for rows in (tuples(estimated), exact))
     assert estimated.keys() == exact.keys()
     for key, counts in exact.items():
         for estimate, count in zip(estimated[key], counts, strict=True):
@@ -31,7 +31,7 @@ def test_distinct_counts_are_close(request, spark, shop):
             count(DISTINCT invoice_no), count(DISTINCT customer_id), count(DISTINCT stock_code)
         FROM (SELECT *, coalesce(country, '(none)') AS place FROM clean_sales WHERE sale_date IS NOT NULL)
         GROUP BY CUBE (place, year_month)"""
-    assert_close_counts(tuples(kpis.approx_distinct_counts(spark, data_dir)), run_sql(data_dir, standalone(exact))[1], 3)
+    assert_close_counts(kpis.approx_distinct_counts(spark, data_dir), run_sql(data_dir, standalone(exact))[1], keys=3)
 
 
 @pytest.mark.parametrize("shop", ["awkward_shop", "medium_shop"])
@@ -39,11 +39,13 @@ def test_period_volumes_are_close(request, spark, shop):
     data_dir = request.getfixturevalue(shop)
     exact = """-- uses: clean_sales
         SELECT day,
-            count(DISTINCT invoice_no) FILTER (sale_date >= day - 7), count(DISTINCT invoice_no) FILTER (sale_date < day - 7),
-            count(DISTINCT customer_id) FILTER (sale_date >= day - 7), count(DISTINCT customer_id) FILTER (sale_date < day - 7)
+            count(DISTINCT invoice_no) FILTER (sale_date >= day - 7),
+            count(DISTINCT invoice_no) FILTER (sale_date < day - 7),
+            count(DISTINCT customer_id) FILTER (sale_date >= day - 7),
+            count(DISTINCT customer_id) FILTER (sale_date < day - 7)
         FROM (SELECT DISTINCT sale_date AS day FROM clean_sales) JOIN clean_sales ON sale_date BETWEEN day - 21 AND day
         GROUP BY day"""
-    assert_close_counts(tuples(kpis.approx_order_volume(spark, data_dir)), run_sql(data_dir, standalone(exact))[1], 1)
+    assert_close_counts(kpis.approx_order_volume(spark, data_dir), run_sql(data_dir, standalone(exact))[1], keys=1)
 
 
 def test_a_large_estimate_depends_only_on_the_set_of_values(spark):

@@ -11,7 +11,7 @@ from tillwatch.operators import anomalies
 from tillwatch.operators.anomalies import DAILY_FEATURES, DayDetector
 from tillwatch.operators.forest import ForestSettings, fit_forest, flag_in_series
 from tillwatch.plans.shop import Shop
-from tillwatch.queries import detection
+from tillwatch.queries import causes, detection
 from tillwatch.queries.sql import standalone
 
 
@@ -59,12 +59,16 @@ def test_days_are_scored_like_a_plain_forest(spark, small_shop):
     assert_scored_like_a_plain_forest(scored, DAILY_FEATURES)
     flagged = set(values(detection.multi_kpi_alerts(spark, small_shop), "alert_date"))
     assert flagged == set(scored["kpi_date"][scored["is_anomaly"]])
+    assert_same_rows(
+        causes.explain_multi_kpi(spark, small_shop).select("alert_date", "probability"), [(one, 1.0) for one in flagged]
+    )
     assert len(flagged) == math.ceil((len(scored) - 1) / 20)
 
 
 def test_every_country_is_scored_like_a_plain_forest_of_its_own(spark, awkward_shop):
     scored = detection.country_multi_kpi_anomalies(spark, awkward_shop).toPandas()
-    sizes = "-- uses: country_daily_kpis\nSELECT country, count(*) FROM country_daily_kpis GROUP BY 1 HAVING count(*) > 30"
+    sizes = """-- uses: country_daily_kpis
+        SELECT country, count(*) FROM country_daily_kpis GROUP BY 1 HAVING count(*) > 30"""
     assert_same_rows(list(scored.groupby("country").size().items()), run_sql(awkward_shop, standalone(sizes))[1])
     for _, country in scored.groupby("country"):
         assert_scored_like_a_plain_forest(country, anomalies.SERIES_FEATURES)
@@ -101,6 +105,18 @@ def test_more_than_thirty_complete_days_are_needed(spark, complete, scored):
     assert anomalies.multi_kpi_anomalies(ordinary_days(spark, 40).withColumn("conversion_rate", rate)).count() == scored
 
 
+def test_the_kpi_that_made_a_day_unusual_contributes_most(spark):
+    rate = F.when(F.col("kpi_date") == day(20), 40.0).otherwise(F.col("refund_rate_pct"))
+    days = ordinary_days(spark, 61).withColumn("refund_rate_pct", rate)
+    contributions = anomalies.multi_kpi_contributions(days)
+    flagged = tuples(anomalies.multi_kpi_anomalies(days).where("is_anomaly"), "kpi_date", "anomaly_score")
+    assert_same_rows(tuples(contributions, "alert_date", "day_score"), flagged * 4)
+    first, second, *_ = contributions.where(F.col("alert_date") == day(20)).orderBy(F.desc("contribution")).collect()
+    assert (first.metric, first.metric_value) == ("refund_rate_pct", 40)
+    assert first.median_value == np.median(values(days, "refund_rate_pct"))
+    assert first.contribution > 0.15 > 0.05 > second.contribution
+
+
 def test_one_series_never_changes_the_scores_of_another(spark):
     north, south = ordinary_days(spark, 50), ordinary_days(spark, 300, outliers=range(100))
     both = north.withColumn("shop", F.lit("north")).union(south.withColumn("shop", F.lit("south")))

@@ -84,7 +84,7 @@ def test_no_value_influences_its_own_or_an_earlier_forecast(spark):
     history = seasonal_history()[:120]
     changed = np.concatenate([history[:100], history[100:] * 3])
     forecasts = seasonality.seasonal_forecasts(series(spark, "revenue", a=history, b=changed), "revenue", ["name"])
-    early = forecasts.where(F.col("kpi_date") <= day(100)).select("name", "kpi_date", "forecast", "band_low", "band_high")
+    early = forecasts.where(F.col("kpi_date") <= day(100)).drop("revenue", "is_outside")
     assert_same_rows(early.where("name = 'a'").drop("name"), early.where("name = 'b'").drop("name"))
 
 
@@ -93,6 +93,6 @@ def test_forecasts_of_the_shop_hold_on_days_they_have_not_seen(spark, medium_sho
     assert set(forecasts["dimension"]) == {"country", "supplier"}
     assert 0 < forecasts["is_outside"].mean() < 0.05
     last_value = forecasts.groupby(list(seasonality.SEGMENT_KEYS))["metric_value"].shift()
-    squared_errors = [((forecasts["metric_value"] - guess) ** 2).mean() for guess in (forecasts["forecast"], last_value)]
-    assert squared_errors[0] < 0.7 * squared_errors[1]
+    ours, naive = [((forecasts["metric_value"] - guess) ** 2).mean() for guess in (forecasts["forecast"], last_value)]
+    assert ours < 0.7 * naive
     assert detection.seasonal_forecast_alerts(spark, medium_shop).count() == forecasts["is_outside"].sum()

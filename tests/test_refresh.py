@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -18,6 +19,7 @@ from tillwatch.plans.shop import Shop
 from tillwatch.queries import all_queries, jobs
 from tillwatch.queries.sql import statement
 from tillwatch.sources.exports import DASHBOARD_EXPORTS
+from tillwatch.sources.schemas import SHOP_SOURCES
 from tillwatch.sources.store import TableStore
 
 
@@ -38,7 +40,7 @@ def test_alerts_are_those_of_all_detectors_in_report_order(refreshed, awkward_sh
     alerts = refreshed.read(stages.ALERTS_TABLE)
     by_rule = alerts.where(F.col("z_score").isNotNull()).drop("alert_no")
     assert_same_rows(by_rule, run_sql(awkward_shop, statement("zscore_alerts"))[1])
-    listed = sorted(alerts.collect(), key=lambda row: (row.alert_date, row.severity == "High", KPI_ORDER.index(row.kpi)))
+    listed = sorted(alerts.collect(), key=lambda a: (a.alert_date, a.severity == "High", KPI_ORDER.index(a.kpi)))
     assert [row.alert_no for row in listed] == list(range(1, len(listed) + 1))
     assert {row.kpi for row in listed} == set(KPI_ORDER)
 
@@ -52,7 +54,7 @@ def test_detected_alerts_are_explained_like_requested_ones(refreshed, awkward_sh
 
 def test_exports_hold_exactly_the_saved_rows(refreshed):
     for table, export in DASHBOARD_EXPORTS.items():
-        assert sorted(tuples(refreshed.read(export.folder)), key=repr) == sorted(tuples(refreshed.read(table)), key=repr)
+        assert Counter(tuples(refreshed.read(export.folder))) == Counter(tuples(refreshed.read(table)))
 
 
 @pytest.mark.parametrize(
@@ -117,6 +119,14 @@ def test_complete_tables_of_an_earlier_refresh_are_not_taken_for_current(spark,
     assert copy.has(stages.CAUSES_TABLE) and refresh.unfinished() == ("explain", "summary")
 
 
+def test_a_refresh_from_csv_files_to_csv_tables_gives_the_same_causes(spark, store, small_shop, tmp_path):
+    exports = TableStore(spark, tmp_path / "raw", "csv")
+    exports.write_all({f"{source.name}.csv": Shop(spark, small_shop).raw(source) for source in SHOP_SOURCES})
+    assert main(["refresh", "--input", exports.root, "--output", store.root, "--format", "csv"]) == 0
+    assert all(name.endswith(".csv") for name in store.read("daily_kpis").inputFiles())
+    assert_same_rows(store.read(stages.CAUSES_TABLE), jobs.full_refresh(spark, small_shop))
+
+
 def test_a_stage_without_its_inputs_fails_with_a_clear_message(spark, store, caplog):
     assert main(["refresh", "--stage", "detect", "--output", store.root]) == 1
     assert "Stage 'detect' failed: Table daily_kpis is missing" in caplog.text
@@ -139,8 +149,9 @@ def test_a_file_of_alerts_can_be_explained_from_the_command_line(spark, copy, tm
 def test_a_settings_file_changes_the_queries(spark, store, awkward_shop, tmp_path):
     settings = Path(tmp_path, "settings.toml")
     settings.write_text('[warehouses]\n" WH-North" = "WH-North"\n')
+    command = ["query", "map_labels", "--input", awkward_shop, "--save", store.root]
     try:
-        status = main(["--settings", str(settings), "query", "map_labels", "--input", awkward_shop, "--save", store.root])
+        status = main(["--settings", str(settings), *command])
     finally:
         spark.conf.unset(SETTINGS_FILE)
     names = dict(tuples(store.read("map_labels"), "warehouse", "warehouse_clean"))

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, day, tuples, values
-from tillwatch.operators import joins, lookback
+from tillwatch.operators import evidence, joins, lookback
+from tillwatch.plans import stages
 from tillwatch.plans.shop import Shop
 from tillwatch.queries import all_queries
 from tillwatch.sources import files
@@ -66,12 +67,18 @@ def test_top_products_are_limited_before_the_shuffle_and_joined_by_equality(spar
     assert "row_number(), 5, Partial" in plan and "NestedLoop" not in plan
 
 
-def test_explaining_one_alert_reads_only_its_weeks(spark, store, plan_of):
-    sales = store.write("sales", spark.createDataFrame([(day(number),) for number in range(99)], "sale_date date"))
-    alerts = spark.createDataFrame([(day(30),)], "alert_date date")
-    nearby = lookback.near_alerts(sales, "sale_date", alerts, lookback.RECENT_AND_BASELINE)
-    assert "GreaterThanOrEqual(sale_date,2024-01-10), LessThanOrEqual(sale_date,2024-01-31)" in plan_of(nearby)
-    assert nearby.count() == 22
+def test_explaining_one_alert_reads_only_its_weeks(spark, store, awkward_shop, plan_of):
+    sales = stages.save_clean_sales(Shop(spark, awkward_shop), store)
+    alerts = spark.createDataFrame([(day(365),)], "alert_date date")
+    plan = plan_of(lookback.near_alerts(sales, "sale_date", alerts, lookback.RECENT_AND_BASELINE))
+    assert "GreaterThanOrEqual(sale_date,2024-12-10), LessThanOrEqual(sale_date,2024-12-31)" in plan
+    assert re.search(r"PartitionFilters: .*year_month#\d+ = 2024-12", plan)
+
+
+def test_counting_orders_does_not_join_the_catalog(spark, awkward_shop, plan_of, no_broadcast):
+    shop = Shop(spark, awkward_shop)
+    dates = shop.alert_requests.select("alert_date").distinct()
+    assert "product_catalog" not in plan_of(evidence.order_volume_change(dates, shop.enriched))
 
 
 def test_a_catalog_too_large_to_broadcast_gives_the_same_rows(request, spark, awkward_shop, plan_of):

@@ -126,11 +126,14 @@ def test_a_batch_log_holds_each_finished_batch_once(spark, store):
     assert_same_rows(log.read(), [(0,), (10,)])
 
 
-def test_publishing_again_replaces_views_and_external_tables(spark, store):
+@pytest.mark.parametrize(("file_format", "partition_by"), [("parquet", []), ("parquet", ["month"]), ("csv", [])])
+def test_publishing_again_replaces_views_and_external_tables(spark, store, file_format, partition_by):
     for size in (5, 2):
-        store.write("published", spark.range(size))
+        rows = spark.range(size).withColumn("month", F.lit("2024-01"))
+        store.write("published", rows, file_format, partition_by)
         register_sql_tables(store, ["published"], database="default")
-        assert spark.table("published").count() == spark.table("default.published").count() == size
+        assert_same_rows(spark.table("published"), rows)
+        assert_same_rows(spark.table("default.published"), rows)
 
 
 def test_a_managed_table_is_never_replaced(spark, store):
@@ -143,7 +146,8 @@ def test_a_managed_table_is_never_replaced(spark, store):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -25,6 +25,7 @@ from tillwatch.streaming.feeds import watch_folder
 
 log = logging.getLogger("tillwatch")
 
+FORMATS = ("parquet", "csv")
 STREAMS = ("clean_sales", "daily_sales", "refund_rates", "warehouse_alerts", "current_stock", "notices")
 
 
@@ -51,7 +52,7 @@ def _list() -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    refresh = Refresh(_shop(spark, options), TableStore(spark, options.output))
+    refresh = Refresh(_shop(spark, options), TableStore(spark, options.output, options.format))
     if options.resume:
         refresh.resume().show(truncate=False)
     else:
@@ -144,10 +145,11 @@ def _parser() -> argparse.ArgumentParser:
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--save", metavar="FOLDER", help="save the whole result instead of printing its start")
-    result.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    result.add_argument("--format", choices=FORMATS, default="parquet")
     result.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
     refresh = commands.add_parser("refresh", parents=[job], help="clean, build KPIs, detect, explain, summarise")
+    refresh.add_argument("--format", choices=FORMATS, default="parquet", help="format of the saved tables")
     scope = refresh.add_mutually_exclusive_group()
     scope.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; can be repeated")
     scope.add_argument("--resume", action="store_true", help="run only the stages that have not finished")

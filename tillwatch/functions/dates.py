@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,13 @@ def weekday_name(day: ColumnOrName) -> Column:
     return F.date_format(day, "EEEE")
 
 
+def is_one_of_days(column: str, days: Collection[int]) -> Column:
+    """Whether a date column is one of some days, counted from 1970. Their range can be pushed into the scan."""
+    first, last = (F.date_from_unix_date(F.lit(bound)) for bound in (min(days), max(days)))
+    listed = ", ".join(map(str, sorted(days)))
+    return F.col(column).between(first, last) & F.expr(f"unix_date({column}) IN ({listed})")
+
+
 def parse_iso_timestamp(text: ColumnOrName) -> Column:
     """The time written exactly as ``YYYY-MM-DD HH:MM:SS``; null for other text and for impossible dates."""
     text = as_column(text)

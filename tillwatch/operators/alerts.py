@@ -73,6 +73,28 @@ def alert_revisions(saved: DataFrame, detected: DataFrame, keys: Sequence[str] =
     )
 
 
+def alert_incidents(alerts: DataFrame, keys: Sequence[str] = (), within_days: int = 2) -> DataFrame:
+    """A series' alerts bundled into incidents, each alert following the one before within so many days.
+
+    One event often trips several KPIs on several days, and an incident that does so deserves attention first.
+    """
+    by_date = Window.partitionBy(*keys).orderBy("alert_date")
+    starts_anew = F.datediff("alert_date", F.lag("alert_date").over(by_date)) > within_days
+    return (
+        alerts.withColumn("starts_anew", starts_anew)
+        .withColumn("incident", F.count_if("starts_anew").over(by_date))
+        .groupBy(*keys, "incident")
+        .agg(
+            F.min("alert_date").alias("start_date"),
+            F.max("alert_date").alias("end_date"),
+            F.count("*").alias("alert_count"),
+            F.count_if(F.col("severity") == "High").alias("high_count"),
+            F.array_join(F.sort_array(F.collect_set("kpi")), ", ").alias("kpis"),
+        )
+        .drop("incident")
+    )
+
+
 def profit_drops_after_refund_spikes(
     alerts: DataFrame, keys: Sequence[str] = (), within_days: int = RECENT.first
 ) -> DataFrame:

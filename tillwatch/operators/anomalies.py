@@ -5,10 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.forest import ForestSettings, IsolationForest, fit_forest, flag_in_series, flag_in_table
+from tillwatch.operators.forest import (
+    ForestSettings,
+    IsolationForest,
+    fit_forest,
+    flag_in_series,
+    flag_in_table,
+    most_isolated,
+)
 from tillwatch.operators.kpis import sales_measures
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.store import TableStore
@@ -42,6 +49,32 @@ def multi_kpi_alerts(daily: DataFrame, settings: ForestSettings = ForestSettings
     )
 
 
+def multi_kpi_contributions(daily: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """For every flagged day and KPI, how far the score would fall had that KPI alone been at its median."""
+    days = materialize(daily.select("kpi_date", *DAILY_FEATURES).dropna())
+    forest = fit_forest(days, DAILY_FEATURES, "kpi_date", settings=settings)
+    forest = replace(forest, trees=materialize(forest.trees))
+    medians = F.struct(*[F.median(name).over(Window.partitionBy()).alias(name) for name in DAILY_FEATURES])
+
+    def with_typical(metric: str) -> Column:
+        typical = F.col("medians")[metric]
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            F.col(metric).alias("metric_value"),
+            typical.alias("median_value"),
+            *[(typical if name == metric else F.col(name)).alias(name) for name in DAILY_FEATURES],
+        )
+
+    variants = (
+        most_isolated(forest.score(days.withColumn("medians", medians)), settings.contamination)
+        .where("is_anomaly")
+        .withColumnsRenamed({"kpi_date": "alert_date", "anomaly_score": "day_score"})
+        .select("alert_date", "day_score", F.inline(F.array(*map(with_typical, DAILY_FEATURES))))
+    )
+    contribution = F.col("day_score") - F.col("anomaly_score")
+    return forest.score(variants).withColumn("contribution", contribution).drop(*DAILY_FEATURES, "anomaly_score")
+
+
 def series_anomalies(
     trade_kpis: DataFrame, keys: Sequence[str], settings: ForestSettings = ForestSettings()
 ) -> DataFrame:

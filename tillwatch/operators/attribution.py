@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.aggregates import stable_sum
+from tillwatch.functions.numbers import percent
 from tillwatch.functions.text import label_or_none, strip
 from tillwatch.operators import drift
 from tillwatch.operators.breakdowns import segments
 from tillwatch.operators.joins import left_lookup
-from tillwatch.operators.kpis import per_day, sales_measures
+from tillwatch.operators.kpis import inventory_daily_kpis, per_day, sales_measures
 from tillwatch.operators.lookback import (
     BASELINE,
     RECENT,
@@ -31,6 +32,9 @@ from tillwatch.sources.scratch import materialize
 
 DIMENSIONS = ("country", "supplier_clean", "category_clean", "stock_code")
 
+ALERT_DAY = Period(0)
+WEEKS_BEFORE = Period(RECENT_AND_BASELINE.first, 1)
+
 _SAME_CHANGE = 1e-7
 
 
@@ -53,6 +57,28 @@ def profit_change_by_segment(alerts: DataFrame, enriched: DataFrame) -> DataFram
     )
 
 
+def inventory_change_by_warehouse(alerts: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per inventory alert and warehouse counted that day: its bad counts beyond those its usual rate would give.
+
+    The usual rate is the warehouse's own over the three weeks before, and 0 if it was not counted then.
+    """
+    nearby = near_alerts(inventory, "snapshot_date", alerts, RECENT_AND_BASELINE)
+    daily = inventory_daily_kpis(nearby, ["warehouse_clean"]).withColumn(
+        "bad_counts", F.col("negative_stock_count") + F.col("missing_qty_count")
+    )
+    usual_rate = percent(F.sum(WEEKS_BEFORE.only("bad_counts")), F.sum(WEEKS_BEFORE.only("snapshots")))
+    return (
+        lookback_join(alerts, daily, RECENT_AND_BASELINE)
+        .groupBy(*alerts.columns, "warehouse_clean")
+        .agg(
+            *[F.sum(ALERT_DAY.only(name)).alias(name) for name in ("snapshots", "bad_counts")],
+            F.coalesce(usual_rate, F.lit(0.0)).alias("usual_rate_pct"),
+        )
+        .where(F.col("snapshots").isNotNull())
+        .withColumn("excess_counts", F.col("bad_counts") - F.col("snapshots") * F.col("usual_rate_pct") / 100)
+    )
+
+
 def profit_drill_down(alerts: DataFrame, enriched: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Narrow each profit alert, one dimension per step, to the segment that moved most in its ``direction``.
 
@@ -191,16 +217,15 @@ def _shift_cells(
     alerts: DataFrame, contributions: DataFrame, trading_days: DataFrame, dimensions: Sequence[str]
 ) -> DataFrame:
     """Per alert and finest combination: the day's ``change`` from the usual amount, and that amount's ``size``."""
-    alert_day, before = Period(0), Period(RECENT_AND_BASELINE.first, 1)
     days = lookback_join(alerts, trading_days.select("kpi_date"), RECENT_AND_BASELINE).withColumn(
-        "days_traded", F.count_if(before.holds()).over(Window.partitionBy(*alerts.columns))
+        "days_traded", F.count_if(WEEKS_BEFORE.holds()).over(Window.partitionBy(*alerts.columns))
     )
-    usual = F.coalesce(F.try_divide(stable_sum(before.only("amount")), F.max("days_traded")), F.lit(0.0))
+    usual = F.coalesce(F.try_divide(stable_sum(WEEKS_BEFORE.only("amount")), F.max("days_traded")), F.lit(0.0))
     return (
         near_alerts(contributions, "kpi_date", alerts, RECENT_AND_BASELINE)
         .join(F.broadcast(days), ["kpi", "kpi_date"])
         .groupBy(*alerts.columns, *dimensions)
-        .agg((stable_sum(alert_day.only("amount")) - usual).alias("change"), F.abs(usual).alias("size"))
+        .agg((stable_sum(ALERT_DAY.only("amount")) - usual).alias("change"), F.abs(usual).alias("size"))
     )
 
 

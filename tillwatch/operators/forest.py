@@ -20,6 +20,7 @@ from tillwatch.functions.numbers import seeded_uniform
 from tillwatch.operators import trees
 from tillwatch.operators.joins import attach_group_value
 from tillwatch.operators.quantiles import exact_quantile
+from tillwatch.operators.series import each_series
 from tillwatch.session import ship_with_tasks
 from tillwatch.sources.scratch import materialize
 
@@ -84,7 +85,7 @@ class IsolationForest:
             return series.assign(anomaly_score=scores)
 
         schema = StructType(list(rows.schema)).add("anomaly_score", "double")
-        paired = rows.groupBy(*self.keys).cogroup(self.trees.groupBy(*self.keys))
+        paired = each_series(rows, self.keys).cogroup(each_series(self.trees, self.keys))
         return paired.applyInPandas(score_series, schema)
 
 
@@ -125,7 +126,7 @@ def fit_forest(
         return grown.assign(tree=numbers, sample_rows=size, **dict(zip(keys, series)))
 
     schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(_TREE_SCHEMA)])
-    fitted = pool.groupBy(*keys, "_first_tree").applyInPandas(grow_trees, schema)
+    fitted = each_series(pool, [*keys, "_first_tree"]).applyInPandas(grow_trees, schema)
     return IsolationForest(fitted, tuple(features), tuple(keys))
 
 
@@ -134,20 +135,22 @@ def score_cut(scored: DataFrame, contamination: float) -> float | None:
     return exact_quantile(scored, "anomaly_score", 1 - contamination).first()["quantile"]
 
 
-def flag_in_series(
-    rows: DataFrame,
-    features: Sequence[str],
-    keys: Sequence[str] = (),
-    settings: ForestSettings = ForestSettings(),
-) -> DataFrame:
-    """Fit and score the days of each series, and set ``is_anomaly`` on its most isolated ones.
+def most_isolated(scored: DataFrame, contamination: float, keys: Sequence[str] = ()) -> DataFrame:
+    """Set ``is_anomaly`` on the given share of each series' scored days.
 
     A score lies strictly above a series' interpolated quantile exactly when its percent rank does.
     """
+    rank = F.percent_rank().over(Window.partitionBy(*keys).orderBy("anomaly_score"))
+    return scored.withColumn("is_anomaly", rank > round(1 - contamination, 12))
+
+
+def flag_in_series(
+    rows: DataFrame, features: Sequence[str], keys: Sequence[str] = (), settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Fit a forest to the days of each series, score them and set ``is_anomaly`` on the most isolated."""
     days = materialize(rows.select(*keys, "kpi_date", *features))
     scored = fit_forest(days, features, "kpi_date", keys, settings).score(days)
-    rank = F.percent_rank().over(Window.partitionBy(*keys).orderBy("anomaly_score"))
-    return scored.withColumn("is_anomaly", rank > round(1 - settings.contamination, 12))
+    return most_isolated(scored, settings.contamination, keys)
 
 
 def flag_in_table(

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.session import shuffle_partitions
 from tillwatch.sources.scratch import materialize
 
 HOT_KEY_PROBE_SHARE = 0.01
@@ -30,7 +31,8 @@ def salted_left_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: S
     """A shuffled left join in which every hot key is spread over as many tasks as its size calls for.
 
     The salt is a hash of ``spread_by``, so a task that runs again sends its rows to the same places.
-    Only the lookup rows of hot keys are copied. A stream cannot be probed, so all its keys count as hot.
+    Only the lookup rows of hot keys are copied. A mass of identical rows shares one salt, and is left to
+    Spark's adaptive skew join. A stream cannot be probed, so all its keys count as hot.
     """
     if facts.isStreaming:
         parts = F.lit(STREAM_PARTS)
@@ -49,7 +51,7 @@ def hot_keys(facts: DataFrame, key: str) -> DataFrame:
     There are fewer such keys than partitions, so the result is always safe to broadcast. Sizes are
     estimated from a probe of the key column; an error there affects the balance, never the joined rows.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(facts.sparkSession)
     sizes = facts.select(key).sample(HOT_KEY_PROBE_SHARE, seed=0).groupBy(key).count()
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
     return sizes.select(key, F.ceil(share * partitions).alias("_parts")).where(F.col("_parts") > 1)

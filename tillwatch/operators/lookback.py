@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import is_one_of_days, year_month
+
 
 @dataclass(frozen=True)
 class Period:
@@ -50,16 +52,16 @@ def lookback_days(alerts: DataFrame, period: Period) -> DataFrame:
 def near_alerts(facts: DataFrame, day: str, alerts: DataFrame, period: Period) -> DataFrame:
     """The facts dated in some alert's period, so that all others are left out before any other work.
 
-    The distinct alert dates are bounded by the calendar, whatever the number of alerts. They are fetched
+    The distinct days are bounded by the calendar, whatever the number of alerts. They are fetched
     and become a filter, which lets the scan skip files: explaining today's alerts reads three weeks of sales.
     """
-    (dates,) = alerts.agg(F.collect_set(F.unix_date("alert_date"))).first()
-    days = sorted({date - before for date in dates for before in range(period.last, period.first + 1)})
+    covered = lookback_days(alerts.select("alert_date"), period)
+    days, months = covered.agg(F.collect_set(F.unix_date("kpi_date")), F.collect_set(year_month("kpi_date"))).first()
     if not days:
         return facts.limit(0)
-    first, last = (F.date_from_unix_date(F.lit(bound)) for bound in (days[0], days[-1]))
-    listed = F.expr(f"unix_date({day}) IN ({', '.join(map(str, days))})")
-    return facts.where(F.col(day).between(first, last) & listed)
+    nearby = facts.where(is_one_of_days(day, days))
+    # Saved sales are partitioned by month, so this leaves whole folders unopened.
+    return nearby.where(F.col("year_month").isin(months)) if "year_month" in facts.columns else nearby
 
 
 def lookback_join(
@@ -67,10 +69,14 @@ def lookback_join(
 ) -> DataFrame:
     """Pair each alert with the facts of its series whose ``kpi_date`` lies in its period.
 
-    A fact meets at most one alert per day of the period and KPI. With ``how="left"``, days without facts
-    keep their rows, so that an alert with an empty period is not lost.
+    There is one alert per series and date, so a fact meets no more alerts than the period has days, and the
+    days of a single series are bounded by the calendar and can be broadcast. With ``how="left"``, days
+    without facts keep their rows, so that an alert with an empty period is not lost.
     """
-    return lookback_days(alerts, period).join(daily_facts, [*keys, "kpi_date"], how)
+    days = lookback_days(alerts, period)
+    if how == "inner" and not keys:
+        days = F.broadcast(days)
+    return days.join(daily_facts, [*keys, "kpi_date"], how)
 
 
 def lookup_alert_day(

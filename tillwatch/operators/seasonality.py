@@ -19,7 +19,7 @@ from tillwatch.operators.breakdowns import segments
 from tillwatch.operators.drift import direction
 from tillwatch.operators.joins import left_lookup
 from tillwatch.operators.kpis import attach_refunds, daily_refunds, per_day, sales_measures
-from tillwatch.operators.series import in_order
+from tillwatch.operators.series import each_series, in_order
 from tillwatch.session import ship_with_tasks
 from tillwatch.sources.scratch import materialize
 
@@ -146,8 +146,7 @@ def seasonal_forecasts(
     typical_error = F.sqrt(F.avg(F.pow(value - forecast, 2)).over(earlier))
     reach = F.when(F.count("*").over(earlier) >= settings.min_errors, typical_error * settings.band_width)
     return (
-        points.join(F.broadcast(calendar), "kpi_date")
-        .groupBy(*keys)
+        each_series(points.join(F.broadcast(calendar), "kpi_date"), keys)
         .applyInPandas(forecast_series, StructType(list(points.schema)).add("forecast", "double"))
         .where(forecast.isNotNull())
         .withColumn("reach", reach + _FLOAT_ERROR)

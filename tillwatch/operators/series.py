@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillwatch.session import shuffle_partitions
+
 BASELINE_ROWS = 7
 BASELINE_MIN_VALUES = 3
 FRAME_ROWS = 14
@@ -22,6 +24,17 @@ def in_order(keys: Sequence[str] = (), order: str = "kpi_date") -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order)
 
 
+def each_series(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """The rows grouped for a Python model per series.
+
+    Such work costs far more than its few bytes suggest, so the number of tasks is stated, which keeps Spark
+    from merging them by size.
+    """
+    if keys:
+        rows = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.groupBy(*keys)
+
+
 def carry_forward(column: str, series: WindowSpec) -> Column:
     """The latest non-null value of the column up to this row."""
     return F.last(column, ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, 0))

@@ -37,10 +37,11 @@ def merged_estimate(sketches: ColumnOrName) -> Column:
 def approx_distinct_counts(sales: DataFrame) -> DataFrame:
     """Estimated orders, customers and products per country and month, with totals merged from the same sketches."""
     counted = {"orders": "invoice_no", "unique_customers": "customer_id", "unique_skus": "stock_code"}
+    sketches = [distinct_sketch(column).alias(name) for name, column in counted.items()]
     return (
         sales.where(F.col("sale_date").isNotNull())
         .groupBy(label_or_none("country").alias("country"), "year_month")
-        .agg(F.count("*").alias("line_count"), *[distinct_sketch(column).alias(name) for name, column in counted.items()])
+        .agg(F.count("*").alias("line_count"), *sketches)
         .cube("country", "year_month")
         .agg(F.sum("line_count").alias("line_count"), *[merged_estimate(name).alias(name) for name in counted])
         .fillna(ALL, ["country", "year_month"])

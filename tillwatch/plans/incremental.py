@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.aggregates import stable_sum, whole_sum
+from tillwatch.functions.dates import is_one_of_days
 from tillwatch.operators import kpis
 from tillwatch.operators.alerts import alert_revisions
 from tillwatch.operators.reshape import union_all
@@ -51,18 +52,14 @@ class SalesLedger:
         if delivery <= added:
             return
         enriched = kpis.enrich_sales(sales, self._products, self._settings.cost_ratio)
-        new_values = self._first_seen.append(self._unseen(sales, delivery), delivery)
-        parts = [
-            kpis.per_day(enriched, "sale_date").agg(*kpis.sales_measures(*_MONEY, *_COUNTS)),
-            new_values.groupBy("kpi_date").agg(
-                *[F.count_if(F.col("measure") == name).alias(name) for name in _DISTINCT]
-            ),
-        ]
-        changes = union_all(*parts, *([] if returns is None else [kpis.daily_refunds(returns)])).withColumns(
-            {"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)}
-        )
-        if returns is None:
-            changes = changes.withColumn("refund_amount", F.lit(0.0))
+        baskets = kpis.per_day(enriched, "sale_date", list(_DISTINCT.values()))
+        baskets = materialize(baskets.agg(*kpis.sales_measures(*_MONEY, *_COUNTS)))
+        first_seen = self._first_seen.append(self._unseen(baskets, delivery), delivery)
+        changes = union_all(
+            baskets.withColumn("refund_amount", F.lit(0.0)),
+            first_seen.withColumns({name: (F.col("measure") == name).cast("bigint") for name in _DISTINCT}),
+            *([] if returns is None else [kpis.daily_refunds(returns)]),
+        ).withColumns({"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)})
         rows = union_all(changes, self._totals.read()) if added else changes
         totals = rows.groupBy("kpi_date").agg(
             *[stable_sum(name).alias(name) for name in (*_MONEY, "refund_amount")],
@@ -72,18 +69,15 @@ class SalesLedger:
         )
         self._totals.commit(totals, delivery)
 
-    def _unseen(self, sales: DataFrame, delivery: int) -> DataFrame:
+    def _unseen(self, baskets: DataFrame, delivery: int) -> DataFrame:
         """The invoices and customers of each date that no earlier delivery brought for it."""
-        dated = sales.where(F.col("sale_date").isNotNull()).select(
-            F.col("sale_date").alias("kpi_date"),
-            *[F.col(column).cast("string").alias(name) for name, column in _DISTINCT.items()],
-        )
-        values = dated.unpivot("kpi_date", list(_DISTINCT), "measure", "value").dropna().distinct()
+        as_text = baskets.withColumns({name: F.col(column).cast("string") for name, column in _DISTINCT.items()})
+        values = as_text.unpivot("kpi_date", list(_DISTINCT), "measure", "value").dropna().distinct()
         if delivery > 1:
-            restated = self.sales_days().join(dated.select("kpi_date").distinct(), "kpi_date")
-            since, days = restated.agg(F.min("first_delivery"), F.collect_list("kpi_date")).first()
+            restated = self.sales_days().join(baskets.select("kpi_date").distinct(), "kpi_date")
+            since, days = restated.agg(F.min("first_delivery"), F.collect_list(F.unix_date("kpi_date"))).first()
             if days:
-                known = self._first_seen.read(range(since, delivery)).where(F.col("kpi_date").isin(days))
+                known = self._first_seen.read(range(since, delivery)).where(is_one_of_days("kpi_date", days))
                 values = values.join(known, values.columns, "left_anti")
         # Sorted files let Parquet skip the dates that a later delivery does not touch.
         return values.sortWithinPartitions("kpi_date")

@@ -58,6 +58,8 @@ class Refresh:
         """
         for name in sorted(names, key=STAGES.index):
             earlier = [stage for stage in self._recorded() if STAGES.index(stage) < STAGES.index(name)]
+            if len(earlier) < STAGES.index(name):
+                log.warning("Not all stages before '%s' have finished, so its inputs may be out of date.", name)
             self._record(earlier)
             log.info("Running stage '%s'.", name)
             try:

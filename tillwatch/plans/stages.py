@@ -47,9 +47,10 @@ def save_from_sources(shop: Shop, store: TableStore, *names: str) -> dict[str, D
 
 
 def save_clean_sales(shop: Shop, store: TableStore) -> DataFrame:
-    """Save the clean sales. The lines read and dropped are counted on the way, logged and kept with the table."""
+    """Save the clean sales by month. Lines read and dropped are counted on the way, logged and kept with them."""
     audit = Observation()
-    saved = store.write("sales_clean", cleaning.clean_sales(shop.raw(schemas.INVOICE_LINES), audit))
+    sales = cleaning.clean_sales(shop.raw(schemas.INVOICE_LINES), audit)
+    saved = store.write("sales_clean", sales, partition_by=["year_month"])
     store.annotate("sales_clean", audit.get)
     log.info("Dropped %(rows_dropped)d of %(rows_read)d invoice lines as junk.", audit.get)
     return saved

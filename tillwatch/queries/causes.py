@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators import alerts, attribution, causes, drift, evidence, kpis
+from tillwatch.operators import alerts, anomalies, attribution, causes, drift, evidence, kpis
 from tillwatch.operators.cleaning import with_country
 from tillwatch.plans.shop import BY_COUNTRY, Shop
+from tillwatch.queries import detection
 from tillwatch.sources.scratch import materialize
 
 
@@ -65,13 +66,30 @@ def explain_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranked causes of the requested inventory alerts."""
-    return causes.explain_inventory(Shop(spark, data_dir).alert_requests)
+    """Ranked causes of the detected inventory alerts."""
+    return causes.explain_inventory(detection.inventory_alerts(spark, data_dir))
+
+
+def inventory_change_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each detected inventory alert, how many more bad counts than usual every warehouse had."""
+    dates = materialize(detection.inventory_alerts(spark, data_dir).select("alert_date"))
+    return attribution.inventory_change_by_warehouse(dates, Shop(spark, data_dir).inventory_clean)
 
 
 def explain_multi_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cause of the requested alerts whose KPI has no causes of its own."""
-    return causes.explain_multi_kpi(Shop(spark, data_dir).alert_requests)
+    """The cause of each day that the isolation forest flags."""
+    return causes.explain_multi_kpi(detection.multi_kpi_alerts(spark, data_dir))
+
+
+def multi_kpi_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day that the isolation forest flags, how much every KPI added to its score."""
+    shop = Shop(spark, data_dir)
+    return anomalies.multi_kpi_contributions(shop.daily_kpis, shop.settings.forest)
+
+
+def country_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's alerts on neighbouring days bundled into incidents, with the KPIs that fired together."""
+    return alerts.alert_incidents(Shop(spark, data_dir).country_alerts, BY_COUNTRY)
 
 
 def country_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:

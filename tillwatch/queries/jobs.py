@@ -39,10 +39,10 @@ def clean_stage(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Clean and save the five sources, and account for dropped rows and remaining nulls column by column."""
     shop, store = Shop(spark, data_dir), TableStore(spark, output_dir)
     Refresh(shop, store).run(["clean"])
-    profiles = {
-        name: quality.cleaning_profile(shop.raw(source), store.read(name))
-        for name, source in stages.CLEAN_TABLES.items()
-    }
+    profiles = {}
+    for name, source in stages.CLEAN_TABLES.items():
+        passed_through = set(shop.raw(source).columns) - source.columns.keys()
+        profiles[name] = quality.cleaning_profile(shop.raw(source), store.read(name).drop(*passed_through))
     return stack_tables(profiles, "table_name")
 
 

@@ -6,8 +6,9 @@ WITH codes AS (
         coalesce(lines, 0) AS sales_lines,
         coalesce(revenue, 0) AS gross_revenue
     FROM (SELECT stock_code, count(*) AS listings FROM clean_products GROUP BY ALL)
-    FULL JOIN (SELECT stock_code, count(*) AS lines, round(fsum(line_revenue_abs), 6) AS revenue FROM clean_sales GROUP BY ALL)
-        USING (stock_code)
+    FULL JOIN (
+        SELECT stock_code, count(*) AS lines, round(fsum(line_revenue_abs), 6) AS revenue FROM clean_sales GROUP BY ALL
+    ) USING (stock_code)
 )
 SELECT
     stock_code,

@@ -1,8 +1,9 @@
 -- uses: spelled_numbers
 SELECT
     snapshot_date,
-    upper(replace(regexp_replace(coalesce(stock_code, 'NAN'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), 'ß', 'ss'))
-        AS stock_code,
+    upper(replace(
+        regexp_replace(coalesce(stock_code, 'NAN'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), 'ß', 'ss'
+    )) AS stock_code,
     warehouse,
     number AS on_hand_qty,
     loaded_at,

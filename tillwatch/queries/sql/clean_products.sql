@@ -1,7 +1,8 @@
 SELECT
     upper(replace(regexp_replace(stock_code, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), 'ß', 'ss')) AS stock_code,
-    upper(replace(regexp_replace(coalesce(description, 'UNKNOWN'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), 'ß', 'ss'))
-        AS description,
+    upper(replace(
+        regexp_replace(coalesce(description, 'UNKNOWN'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), 'ß', 'ss'
+    )) AS description,
     supplier,
     CASE
         WHEN isfinite(cost_price) THEN abs(cost_price)

@@ -1,8 +1,9 @@
 SELECT
     invoice_no,
     invoice_date,
-    upper(replace(regexp_replace(coalesce(stock_code, 'NAN'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), 'ß', 'ss'))
-        AS stock_code,
+    upper(replace(
+        regexp_replace(coalesce(stock_code, 'NAN'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), 'ß', 'ss'
+    )) AS stock_code,
     return_reason,
     CASE WHEN isfinite(refund_amount) THEN refund_amount END AS refund_amount,
     country,

@@ -2,10 +2,12 @@
 WITH standard AS (
     SELECT
         regexp_replace(invoice_no, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS invoice_no,
-        upper(replace(regexp_replace(coalesce(stock_code, 'NAN'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), 'ß', 'ss'))
-            AS stock_code,
-        upper(replace(regexp_replace(coalesce(description, 'UNKNOWN'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), 'ß', 'ss'))
-            AS description,
+        upper(replace(
+            regexp_replace(coalesce(stock_code, 'NAN'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), 'ß', 'ss'
+        )) AS stock_code,
+        upper(replace(
+            regexp_replace(coalesce(description, 'UNKNOWN'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), 'ß', 'ss'
+        )) AS description,
         quantity,
         invoice_date,
         unit_price,

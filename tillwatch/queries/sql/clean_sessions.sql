@@ -23,7 +23,8 @@ SELECT
         ELSE coalesce(channel, 'Unknown')
     END AS channel_clean,
     list_aggregate(
-        [upper(run[1]) || lower(run[2:]) FOR run IN regexp_extract_all(coalesce(device, 'Unknown'), '[\p{Lu}\p{Ll}\p{Lt}]+|(?s:.)|^')],
+        [upper(run[1]) || lower(run[2:])
+            FOR run IN regexp_extract_all(coalesce(device, 'Unknown'), '[\p{Lu}\p{Ll}\p{Lt}]+|(?s:.)|^')],
         'string_agg', ''
     ) AS device_clean
 FROM counted today

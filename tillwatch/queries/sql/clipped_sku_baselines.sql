@@ -9,6 +9,12 @@ WITH RECURSIVE passes (stock_code, day_count, rounds, kept) AS (
     )
     WHERE len(remaining) < len(kept)
 )
-SELECT stock_code, day_count, len(kept) AS kept_days, rounds, list_avg(kept) AS mean_units, list_stddev_samp(kept) AS std_units
+SELECT
+    stock_code,
+    day_count,
+    len(kept) AS kept_days,
+    rounds,
+    list_avg(kept) AS mean_units,
+    list_stddev_samp(kept) AS std_units
 FROM passes
 QUALIFY rounds = max(rounds) OVER (PARTITION BY stock_code)

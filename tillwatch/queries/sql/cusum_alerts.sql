@@ -19,6 +19,11 @@ WITH RECURSIVE days AS MATERIALIZED (
         greatest(if(greatest(rise, fall) > 5, 0, fall) - z - 0.5, 0)
     FROM walk JOIN days ON days.country = walk.country AND days.position = walk.position + 1
 )
-SELECT country, kpi_date AS alert_date, if(rise > 5, 'Spike', 'Drop') AS direction, greatest(rise, fall) AS cusum, profit
+SELECT
+    country,
+    kpi_date AS alert_date,
+    if(rise > 5, 'Spike', 'Drop') AS direction,
+    greatest(rise, fall) AS cusum,
+    profit
 FROM walk JOIN days USING (country, position)
 WHERE cusum > 5

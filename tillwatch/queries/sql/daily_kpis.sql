@@ -19,9 +19,11 @@ SELECT
     CASE WHEN count(profit) OVER week >= 3 THEN avg(profit) OVER week END AS profit_7d_avg,
     CASE WHEN count(profit) OVER week >= 3 THEN stddev_samp(profit) OVER week END AS profit_7d_std,
     CASE WHEN count(conversion_rate) OVER week >= 3 THEN avg(conversion_rate) OVER week END AS conversion_rate_7d_avg,
-    CASE WHEN count(conversion_rate) OVER week >= 3 THEN stddev_samp(conversion_rate) OVER week END AS conversion_rate_7d_std,
+    CASE WHEN count(conversion_rate) OVER week >= 3 THEN stddev_samp(conversion_rate) OVER week END
+        AS conversion_rate_7d_std,
     CASE WHEN count(refund_rate_pct) OVER week >= 3 THEN avg(refund_rate_pct) OVER week END AS refund_rate_pct_7d_avg,
-    CASE WHEN count(refund_rate_pct) OVER week >= 3 THEN stddev_samp(refund_rate_pct) OVER week END AS refund_rate_pct_7d_std,
+    CASE WHEN count(refund_rate_pct) OVER week >= 3 THEN stddev_samp(refund_rate_pct) OVER week END
+        AS refund_rate_pct_7d_std,
     CASE WHEN count(gross_revenue) OVER week >= 3 THEN avg(gross_revenue) OVER week END AS gross_revenue_7d_avg,
     CASE WHEN count(gross_revenue) OVER week >= 3 THEN stddev_samp(gross_revenue) OVER week END AS gross_revenue_7d_std
 FROM rates

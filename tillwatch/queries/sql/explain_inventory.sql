@@ -1,4 +1,4 @@
--- uses: dedupe_alerts
+-- uses: inventory_alerts
 SELECT
     alert_date,
     kpi,
@@ -10,5 +10,4 @@ SELECT
         'Theft / shrinkage or data entry error'
     ]) AS cause,
     unnest([0.55, 0.3, 0.15])::DOUBLE AS probability
-FROM dedupe_alerts
-WHERE kpi = 'InventoryInconsistency'
+FROM inventory_alerts

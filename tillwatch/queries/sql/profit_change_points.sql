@@ -21,8 +21,8 @@ WITH RECURSIVE days AS MATERIALIZED (
             WHERE kpi_date BETWEEN start_date AND end_date
             WINDOW
                 stretch AS (PARTITION BY country, start_date),
-                earlier AS (PARTITION BY country, start_date ORDER BY kpi_date ROWS UNBOUNDED PRECEDING),
-                later AS (PARTITION BY country, start_date ORDER BY kpi_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+                earlier AS (stretch ORDER BY kpi_date ROWS UNBOUNDED PRECEDING),
+                later AS (stretch ORDER BY kpi_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
         )
         WHERE shorter >= 14 AND saving > worthwhile
         QUALIFY row_number() OVER (PARTITION BY country, start_date ORDER BY saving DESC, kpi_date) = 1

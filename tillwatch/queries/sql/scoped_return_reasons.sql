@@ -23,5 +23,6 @@ WITH near AS (
     QUALIFY row_number() OVER (PARTITION BY scope, alert_date ORDER BY amount DESC, stock_code) = 1
 )
 SELECT reasons.*, stock_code AS top_stock_code, amount AS top_refund_amount
-FROM reasons JOIN products ON products.scope IS NOT DISTINCT FROM reasons.scope AND products.alert_date = reasons.alert_date
+FROM reasons JOIN products
+    ON products.scope IS NOT DISTINCT FROM reasons.scope AND products.alert_date = reasons.alert_date
 WHERE reason_rank <= 3

@@ -1,6 +1,11 @@
 -- uses: enrich_sales, supplier_weekly_kpis
 WITH products AS (
-    SELECT supplier_clean, year_week, stock_code, sum(quantity) AS units, round(fsum(line_revenue_abs), 6) / units AS price
+    SELECT
+        supplier_clean,
+        year_week,
+        stock_code,
+        sum(quantity) AS units,
+        round(fsum(line_revenue_abs), 6) / units AS price
     FROM enrich_sales
     WHERE quantity > 0
     GROUP BY supplier_clean, year_week, stock_code

@@ -29,6 +29,8 @@ DEFAULTS = {
 SINGLE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
+    # Batch jobs gain more from a collector with high throughput than from short pauses.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
     # Lets a file of a few megabytes be read by several cores.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
 }
@@ -49,6 +51,11 @@ def is_single_machine(master: str) -> bool:
     return master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -48,7 +48,7 @@ def scan_table(spark: SparkSession, path: str, source: Source) -> DataFrame:
 def scan_csv(spark: SparkSession, path: str, source: Source, multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header, making missing-value tokens and unreadable values null.
 
-    Headers are matched without regard to case and underscores, so ``InvoiceNo`` fills ``invoice_no``.
+    Headers are matched by their letters and digits in any case, so ``InvoiceNo`` fills ``invoice_no``.
     Quoted line breaks mean that each file is read by one task; if the files have none, pass
     ``multi_line=False`` and Spark splits large ones.
     """
@@ -66,7 +66,7 @@ def scan_csv(spark: SparkSession, path: str, source: Source, multi_line: bool =
 
 
 def _header_key(name: str) -> str:
-    return name.strip().replace("_", "").lower()
+    return "".join(filter(str.isalnum, name)).lower()
 
 
 def _require(source: Source, required: Iterable[str], present: Iterable[str], path: str) -> None:

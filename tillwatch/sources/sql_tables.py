@@ -8,7 +8,7 @@ from tillwatch.sources.store import TableStore
 
 
 def register_sql_tables(store: TableStore, names: Iterable[str], database: str | None = None) -> None:
-    """Let SQL query saved Parquet tables under their names, in place of earlier versions.
+    """Let SQL query saved tables under their names, in place of earlier versions.
 
     The names last as long as the session. With ``database`` they also become external tables of that
     database, which every session that shares the catalog can see. No data is copied either way.
@@ -26,4 +26,7 @@ def _replace_external_table(store: TableStore, name: str, qualified: str) -> Non
         if catalog.getTable(qualified).tableType != "EXTERNAL":
             raise ValueError(f"{qualified} exists and is not an external table, so it is not replaced.")
         store.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": qualified})
-    catalog.createTable(qualified, path=store.path(name), source="parquet", schema=store.read(name).schema)
+    file_format, options = store.reader_options(name)
+    catalog.createTable(qualified, store.path(name), file_format, store.read(name).schema, **options)
+    if any(column.isPartition for column in catalog.listColumns(qualified)):
+        catalog.recoverPartitions(qualified)

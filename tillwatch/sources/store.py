@@ -16,15 +16,15 @@ from tillwatch.sources.scratch import new_folder
 MANIFEST = "_table.json"
 
 _CSV_DIALECT = {
-    "header": True,
+    "header": "true",
     "escape": '"',
     "encoding": "UTF-8",
     "lineSep": "\n",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-_WRITE_OPTIONS = {"csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}}
+_WRITE_OPTIONS = {"csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}}
 # A null token that never occurs makes Spark tell an empty field (null) from a quoted empty text.
-_READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": chr(0xFFFF)}}
+_READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": "true", "nullValue": chr(0xFFFF)}}
 
 
 class MissingTableError(LookupError):
@@ -38,8 +38,9 @@ class TableStore:
     table is overwritten, so a table that has one is complete.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None, file_format: str = "parquet") -> None:
         self.spark = spark
+        self.file_format = file_format
         self.root = str(root) if root else new_folder(spark)
 
     def path(self, name: str) -> str:
@@ -50,11 +51,12 @@ class TableStore:
         self,
         name: str,
         rows: DataFrame,
-        file_format: str = "parquet",
+        file_format: str | None = None,
         partition_by: Sequence[str] = (),
         properties: Mapping[str, Any] | None = None,
     ) -> DataFrame:
         """Save ``rows`` in place of any earlier table of that name, and return the saved table."""
+        file_format = file_format or self.file_format
         rows.write.save(
             self.path(name),
             format=file_format,
@@ -67,7 +69,7 @@ class TableStore:
         self._write_manifest(name, manifest)
         return self._load([name], manifest)
 
-    def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> dict[str, DataFrame]:
+    def write_all(self, tables: Mapping[str, DataFrame], file_format: str | None = None) -> dict[str, DataFrame]:
         """Save several tables side by side, and return them as saved."""
         writes = [partial(self.write, name, rows, file_format) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, *writes)))
@@ -84,6 +86,11 @@ class TableStore:
         """The values that were saved along with the table."""
         return self._finished_manifest(name)["properties"]
 
+    def reader_options(self, name: str) -> tuple[str, dict[str, str]]:
+        """The format of the table's files and the options with which to read them."""
+        file_format = self._finished_manifest(name)["format"]
+        return file_format, _READ_OPTIONS.get(file_format, {})
+
     def annotate(self, name: str, properties: Mapping[str, Any]) -> None:
         """Add properties that were not known until the table had been written."""
         manifest = self._finished_manifest(name)

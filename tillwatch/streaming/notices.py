@@ -28,7 +28,11 @@ def start_high_alert_notices(
     conversion = materialize(daily.select("kpi_date", *CONVERSION_FACTS))
 
     def notify(new_alerts: DataFrame, batch_id: int) -> None:
-        likeliest = root_causes(new_alerts, enriched, returns, conversion).where(F.col("cause_rank") == 1)
+        # Read back through the store, the batch is planned adaptively, which a stateful stream's own rows are not.
+        pending = store.write(f"{OUTBOX}_pending", new_alerts)
+        if batch_id > 0 and pending.isEmpty():
+            return
+        likeliest = root_causes(pending, enriched, returns, conversion).where(F.col("cause_rank") == 1)
         outbox.append(likeliest.select("alert_date", "kpi", "cause", "probability"), batch_id)
 
     first_high = alerts.where(F.col("severity") == "High").dropDuplicates(["alert_date", "kpi"])
