@@ -1,4 +1,4 @@
-"""Lets the command line be run as ``python -m tillwatch``, or handed to ``spark-submit``."""
+"""Lets the command line be run as ``python -m tillwatch``."""
 
 import sys
 

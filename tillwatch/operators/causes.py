@@ -116,7 +116,7 @@ INVENTORY_CAUSES = (
         "Warehouse count process failure or system sync lag",
         0.55,
         "An unusual share of counts was negative or blank",
-        "warehouse_alerts narrows this down to a site",
+        "inventory_change_by_warehouse narrows this down to a site",
     ),
     Cause(
         2,
@@ -139,7 +139,7 @@ SEVERAL_KPIS = Cause(
     "Multi-dimensional anomaly – investigate Profit + Conversion + Refunds together",
     1.0,
     "Raised by the isolation forest, or for a KPI without causes of its own",
-    "kpi_zscores shows how far each KPI moved on that day",
+    "multi_kpi_contributions shows which KPI made the day unusual",
 )
 
 # Each unit of refund lift, up or down, adds this much to the weight of elevated refunds, up to the cap.

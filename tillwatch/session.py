@@ -27,6 +27,7 @@ DEFAULTS = {
 }
 
 SINGLE_MACHINE = {
+    "spark.log.level": "ERROR",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
     # Batch jobs gain more from a collector with high throughput than from short pauses.
