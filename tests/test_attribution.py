@@ -5,7 +5,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import day, noon, tuples, write_shop
+from tests.helpers import day, noon, tuples, values, write_shop
 from tillwatch.operators import attribution
 from tillwatch.operators.attribution import DIMENSIONS
 from tillwatch.plans.shop import Shop
@@ -18,14 +18,14 @@ CATALOG = [
 ]
 
 
-def steady_shop(folder, stops_selling):
+def steady_shop(folder, stops_selling, **others):
     """Every product sells the same in every country each day, until some stop on the last one."""
     lines = [
         {"invoice_date": noon(number), "country": country, "stock_code": item["stock_code"]}
         for number, country, item in product(range(25), COUNTRIES, CATALOG)
         if number < 24 or not stops_selling(country, item)
     ]
-    return write_shop(folder, invoice_lines=lines, product_catalog=CATALOG)
+    return write_shop(folder, invoice_lines=lines, product_catalog=CATALOG, **others)
 
 
 def test_the_search_names_a_planted_combination_and_nothing_broader(spark, tmp_path):
@@ -45,6 +45,13 @@ def test_overlapping_causes_are_both_found_and_the_overlap_counts_once(spark, tm
     ]
 
 
+def test_a_refund_rate_that_rose_because_sales_fell_is_traced_to_the_lost_sales(spark, tmp_path):
+    steady_refunds = [{"invoice_date": noon(number), "refund_amount": 108.0} for number in range(25)]
+    data_dir = steady_shop(tmp_path, lambda country, item: country == "Kessland", return_lines=steady_refunds)
+    found = causes.cause_segment_search(spark, data_dir).where(F.col("kpi") == "RefundRate")
+    assert tuples(found, *DIMENSIONS, "change", "total_change") == [("Kessland", None, None, None, 27, 27)]
+
+
 def test_the_drill_down_reaches_a_planted_product(spark, tmp_path):
     data_dir = steady_shop(tmp_path, lambda country, item: country == "Ostrelia" and item["stock_code"] == "CT1")
     steps = causes.profit_drill_down(spark, data_dir).orderBy("step_no")
@@ -55,14 +62,16 @@ def test_reported_changes_agree_with_a_recount_from_the_lines(spark, awkward_sho
     shop = Shop(spark, awkward_shop)
     lines = attribution.kpi_contributions(shop.enriched, shop.returns_clean, shop.catalog)
     lines = lines.where(F.col("kpi_date").isNotNull()).toPandas()
-    trading_days = set(lines["kpi_date"][lines["kpi"] == "Profit"])
+    trading_days = set(values(shop.daily_kpis, "kpi_date"))
     found = causes.cause_segment_search(spark, awkward_shop).orderBy("segment_rank").toPandas()
     assert set(found["kpi"]) == {"Profit", "RefundRate"}
     for (alert_date, kpi), picks in found.groupby(["alert_date", "kpi"]):
         earlier = [other for other in trading_days if 1 <= (alert_date - other).days <= 21]
-        left = lines[lines["kpi"] == kpi]
+        refunds, revenue = lines[lines["kpi_date"].isin(earlier)][["refund", "revenue"]].sum()
+        excess_refunds = lines["refund"].fillna(0) - lines["revenue"].fillna(0) * refunds / revenue
+        amounts = lines["profit"] if kpi == "Profit" else excess_refunds
         weights = {alert_date: 1} | {other: -1 / len(earlier) for other in earlier}
-        left = left.assign(change=left["amount"] * left["kpi_date"].map(weights))
+        left = lines.assign(change=amounts * lines["kpi_date"].map(weights))
         total = left["change"].sum()
         assert list(picks["segment_rank"]) == list(range(1, len(picks) + 1))
         for _, pick in picks.iterrows():

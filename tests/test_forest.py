@@ -24,7 +24,7 @@ def plain_forest_scores(training: np.ndarray, rows: np.ndarray, trees: int = 400
         return 2 * (math.log(count - 1) + 0.5772156649) - 2 * (count - 1) / count if count > 2 else max(count - 1, 0)
 
     def descend(sample, reached, depth):
-        varying = np.flatnonzero(np.ptp(sample, axis=0))
+        varying = np.flatnonzero((sample != sample[:1]).any(axis=0))
         if depth == math.ceil(math.log2(size)) or not len(varying):
             depths[reached] += depth + allowance(len(sample))
             return

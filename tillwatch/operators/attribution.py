@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.aggregates import stable_sum
 from tillwatch.functions.numbers import percent
-from tillwatch.functions.text import label_or_none, strip
+from tillwatch.functions.text import label_or_none
 from tillwatch.operators import drift
 from tillwatch.operators.breakdowns import segments
-from tillwatch.operators.joins import left_lookup
-from tillwatch.operators.kpis import inventory_daily_kpis, per_day, sales_measures
+from tillwatch.operators.kpis import enrich_returns, inventory_daily_kpis, per_day, sales_measures
 from tillwatch.operators.lookback import (
     BASELINE,
     RECENT,
@@ -150,44 +149,39 @@ class SearchSettings:
 
 
 def kpi_contributions(enriched: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
-    """What each sales line adds to Profit and each refund to RefundRate, in money, with its segments.
-
-    A refund takes its product's supplier and category; the first by name if the catalog lists several.
-    """
-    catalog = (
-        products.groupBy("stock_code")
-        .agg(F.min(F.struct("supplier_clean", "category_clean")).alias("listing"))
-        .select("stock_code", "listing.*")
+    """Every sales line's ``profit`` and ``revenue`` and every ``refund``, with its date and segments."""
+    labels = [label_or_none(name).alias(name) for name in DIMENSIONS]
+    sold = enriched.select(
+        F.col("sale_date").alias("kpi_date"),
+        *labels,
+        (F.col("line_revenue") - F.col("line_cost")).alias("profit"),
+        F.col("line_revenue_abs").alias("revenue"),
     )
-    refunds = left_lookup(returns, catalog, "stock_code", spread_by=["invoice_date", "refund_amount"])
-
-    def contributions(rows: DataFrame, kpi: str, day: str, amount: Column) -> DataFrame:
-        labels = [label_or_none(name).alias(name) for name in DIMENSIONS]
-        return rows.select(F.lit(kpi).alias("kpi"), F.col(day).alias("kpi_date"), *labels, amount.alias("amount"))
-
-    profit = F.col("line_revenue") - F.col("line_cost")
-    refunds = refunds.withColumn("country", strip("country"))
-    return contributions(enriched, drift.PROFIT.kpi, "sale_date", profit).unionByName(
-        contributions(refunds, drift.REFUNDS.kpi, "return_date", F.col("refund_amount"))
+    refunded = enrich_returns(returns, products).select(
+        F.col("return_date").alias("kpi_date"), *labels, F.col("refund_amount").alias("refund")
     )
+    return union_all(sold, refunded)
 
 
 def cause_segment_search(
     alerts: DataFrame,
     contributions: DataFrame,
-    trading_days: DataFrame,
+    daily: DataFrame,
     dimensions: Sequence[str] = DIMENSIONS,
     settings: SearchSettings = SearchSettings(),
 ) -> DataFrame:
-    """Per alert, the few combinations of segments that together explain most of its shift.
+    """Per Profit or RefundRate alert, the few combinations of segments that together explain most of its shift.
+
+    A shift is in money: the alert day's profit less its mean over the trading days of the three weeks before,
+    or the day's refunds less what those weeks' rate would have given. A segment can thus raise the refund
+    rate by refunding more or by selling less.
 
-    The shift is the alert day's amount less the mean of the ``trading_days`` in the three weeks before.
-    Every combination of the dimensions is a candidate, null standing for "any". The search is a greedy set
+    Combinations of the dimensions are the candidates, null standing for "any". The search is a greedy set
     cover: picks may overlap, but each is credited only with the ``change`` that earlier ones left
     unexplained. Alerts are unique per date and KPI, so all that is broadcast is bounded by the calendar.
     """
     alert = ["alert_date", "kpi"]
-    cells = materialize(_shift_cells(materialize(alerts.select(*alert)), contributions, trading_days, dimensions))
+    cells = materialize(_shift_cells(materialize(alerts.select(*alert)), contributions, daily, dimensions))
     progress = (
         cells.groupBy(*alert)
         .agg(stable_sum("change").alias("total_change"), stable_sum("size").alias("total_size"))
@@ -213,19 +207,32 @@ def cause_segment_search(
     )
 
 
-def _shift_cells(
-    alerts: DataFrame, contributions: DataFrame, trading_days: DataFrame, dimensions: Sequence[str]
-) -> DataFrame:
-    """Per alert and finest combination: the day's ``change`` from the usual amount, and that amount's ``size``."""
-    days = lookback_join(alerts, trading_days.select("kpi_date"), RECENT_AND_BASELINE).withColumn(
-        "days_traded", F.count_if(WEEKS_BEFORE.holds()).over(Window.partitionBy(*alerts.columns))
+def _shift_cells(alerts: DataFrame, contributions: DataFrame, daily: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Per alert and finest combination: the day's ``change`` from the usual, and its usual daily ``size``."""
+    per_alert = Window.partitionBy(*alerts.columns)
+    refunds, revenue = (F.sum(WEEKS_BEFORE.only(name)).over(per_alert) for name in ("refund_amount", "gross_revenue"))
+    days = lookback_join(alerts, daily, RECENT_AND_BASELINE).select(
+        *alerts.columns,
+        "kpi_date",
+        "days_before",
+        F.count_if(WEEKS_BEFORE.holds()).over(per_alert).alias("days_traded"),
+        F.coalesce(F.try_divide(refunds, revenue), F.lit(0.0)).alias("usual_rate"),
     )
-    usual = F.coalesce(F.try_divide(stable_sum(WEEKS_BEFORE.only("amount")), F.max("days_traded")), F.lit(0.0))
+    excess_refund = F.coalesce("refund", -F.col("revenue") * F.col("usual_rate"))
+
+    def usual(amount: Column) -> Column:
+        return F.coalesce(F.try_divide(stable_sum(amount), F.max("days_traded")), F.lit(0.0))
+
+    earlier = WEEKS_BEFORE.only("amount")
     return (
         near_alerts(contributions, "kpi_date", alerts, RECENT_AND_BASELINE)
-        .join(F.broadcast(days), ["kpi", "kpi_date"])
+        .join(F.broadcast(days), "kpi_date")
+        .withColumn("amount", F.when(F.col("kpi") == drift.PROFIT.kpi, F.col("profit")).otherwise(excess_refund))
         .groupBy(*alerts.columns, *dimensions)
-        .agg((stable_sum(ALERT_DAY.only("amount")) - usual).alias("change"), F.abs(usual).alias("size"))
+        .agg(
+            (stable_sum(ALERT_DAY.only("amount")) - usual(earlier)).alias("change"),
+            usual(F.abs(earlier)).alias("size"),
+        )
     )
 
 

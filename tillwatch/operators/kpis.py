@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.aggregates import stable_sum, whole_sum
 from tillwatch.functions.numbers import percent
-from tillwatch.operators.cleaning import COST_RATIO
+from tillwatch.operators.cleaning import COST_RATIO, normalize_text
 from tillwatch.operators.joins import left_lookup
 from tillwatch.operators.series import carry_forward, in_order, rolling_baselines
 
@@ -86,6 +86,16 @@ def enrich_sales(sales: DataFrame, products: DataFrame, cost_ratio: float = COST
     return line_profit(matched, cost_ratio)
 
 
+def enrich_returns(returns: DataFrame, products: DataFrame) -> DataFrame:
+    """Clean refunds with the country, supplier and category that the sales of their product have.
+
+    A refund is paid once, so of several catalog rows for its code it takes only the first by name.
+    """
+    listings = products.groupBy("stock_code").agg(F.min(F.struct("supplier_clean", "category_clean")).alias("first"))
+    catalog = listings.select("stock_code", "first.*")
+    return left_lookup(normalize_text(returns, "country"), catalog, "stock_code", ["invoice_date", "refund_amount"])
+
+
 def daily_sales(enriched: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Revenue, cost, orders, units, returns and customers for every day with a sales line."""
     return per_day(enriched, "sale_date", keys).agg(*sales_measures(*DAILY_SALES_MEASURES))

@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.numbers import zero_if_tiny
-from tillwatch.functions.text import strip
 from tillwatch.operators.breakdowns import segments
 from tillwatch.operators.drift import direction
-from tillwatch.operators.joins import left_lookup
-from tillwatch.operators.kpis import attach_refunds, daily_refunds, per_day, sales_measures
+from tillwatch.operators.kpis import attach_refunds, daily_refunds, enrich_returns, per_day, sales_measures
 from tillwatch.operators.series import each_series, in_order
 from tillwatch.session import ship_with_tasks
 from tillwatch.sources.scratch import materialize
@@ -82,16 +80,12 @@ class ForecastSettings:
 
 
 def segment_series(enriched: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
-    """The daily revenue, profit and refunds of every country and supplier, in long form.
-
-    A refund belongs to its product's supplier, or to the first by name if the catalog lists several.
-    """
+    """The daily revenue, profit and refunds of every country and supplier, in long form."""
     keys = ["dimension", "segment"]
-    suppliers = products.groupBy("stock_code").agg(F.min("supplier_clean").alias("supplier_clean"))
-    refunds = left_lookup(returns, suppliers, "stock_code", spread_by=["invoice_date", "refund_amount"])
+    refunds = enrich_returns(returns, products)
 
     def by_segment(rows: DataFrame) -> DataFrame:
-        return rows.select("*", segments({"country": strip("country"), "supplier": "supplier_clean"}))
+        return rows.select("*", segments({"country": "country", "supplier": "supplier_clean"}))
 
     return (
         per_day(by_segment(enriched), "sale_date", keys)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwatch.session import shuffle_partitions
 from tillwatch.sources.raw import read_source
 from tillwatch.sources.schemas import Source
 from tillwatch.sources.store import TableStore
 
 REPLAY_BATCHES = 3
+SMALL_STATE_PARTITIONS = 4
 
 
 def watch_folder(spark: SparkSession, folder: str, source: Source, files_per_batch: int | None = None) -> DataFrame:
@@ -38,6 +42,21 @@ def replay(spark: SparkSession, path: str, source: Source, batches: int = REPLAY
     return watch_folder(spark, path, source, math.ceil(len(stored) / batches))
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give the streams started inside only a few state partitions.
+
+    A stream keeps the session's number of shuffle partitions for life and writes a file for each in every
+    batch. A number that suits the sales lines is far too many for a state of some thousand rows.
+    """
+    usual = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", min(usual, SMALL_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def start(writer: DataStreamWriter, store: TableStore, table: str, every: str | None) -> StreamingQuery:
     """Start a query whose progress is kept beside its table, so that a restart carries on from there.
 

@@ -10,7 +10,7 @@ from tillwatch.operators.causes import CONVERSION_FACTS, root_causes
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.versioned import BatchLog
-from tillwatch.streaming.feeds import start
+from tillwatch.streaming.feeds import small_state, start
 
 OUTBOX = "live/notices"
 
@@ -36,4 +36,5 @@ def start_high_alert_notices(
         outbox.append(likeliest.select("alert_date", "kpi", "cause", "probability"), batch_id)
 
     first_high = alerts.where(F.col("severity") == "High").dropDuplicates(["alert_date", "kpi"])
-    return start(first_high.writeStream.foreachBatch(notify), store, OUTBOX, every)
+    with small_state(alerts.sparkSession):
+        return start(first_high.writeStream.foreachBatch(notify), store, OUTBOX, every)

@@ -15,7 +15,6 @@ from tillwatch.operators.reshape import union_all
 from tillwatch.operators.series import rolling_baselines
 from tillwatch.plans.incremental import SalesLedger
 from tillwatch.plans.settings import Settings
-from tillwatch.sources.scratch import materialize
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.versioned import SnapshotTable
 from tillwatch.streaming.feeds import start
@@ -81,7 +80,7 @@ def start_refund_rates(
     first sale simply waits in that day's running total. The catalog changes revenue only by listing a code
     more than once, so only such codes are joined to each batch.
     """
-    repeated = materialize(products.groupBy("stock_code").count().where(F.col("count") > 1))
+    repeated = store.write(f"{REFUND_RATES}_codes", products.groupBy("stock_code").count().where(F.col("count") > 1))
     sales = left_lookup(cleaning.clean_sales(lines), repeated, "stock_code", kpis.LINE_SPREAD).select(
         "country",
         F.col("sale_date").alias("day"),

@@ -10,7 +10,7 @@ from tillwatch.operators.reshape import union_all
 from tillwatch.plans.settings import Settings
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.versioned import SnapshotTable
-from tillwatch.streaming.feeds import start
+from tillwatch.streaming.feeds import small_state, start
 
 WAREHOUSE_ALERTS = "live/warehouse_alerts"
 CURRENT_STOCK = "live/current_stock"
@@ -30,7 +30,8 @@ def start_warehouse_alerts(
         table.replace(drift.warehouse_alerts(rates, settings.inventory))
 
     running = kpis.inventory_daily_kpis(cleaning.clean_inventory(counts, settings.warehouses), ["warehouse_clean"])
-    return start(running.writeStream.outputMode("complete").foreachBatch(rescore), store, WAREHOUSE_ALERTS, every)
+    with small_state(counts.sparkSession):
+        return start(running.writeStream.outputMode("complete").foreachBatch(rescore), store, WAREHOUSE_ALERTS, every)
 
 
 def start_current_stock(
