@@ -29,7 +29,7 @@ def delivered(shop, *numbers):
 
 def rebuilt(shop, *numbers):
     sales, returns = delivered(shop, *numbers)
-    return kpis.daily_kpis(kpis.enrich_sales(sales, shop.catalog), returns, shop.sessions_clean)
+    return kpis.daily_kpis(kpis.cost_sales(sales, shop.catalog), returns, shop.sessions_clean)
 
 
 def test_after_each_delivery_the_table_equals_a_rebuild(shop, table):

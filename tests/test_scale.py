@@ -78,14 +78,15 @@ def test_explaining_one_alert_reads_only_its_weeks(spark, store, awkward_shop, p
 def test_counting_orders_does_not_join_the_catalog(spark, awkward_shop, plan_of, no_broadcast):
     shop = Shop(spark, awkward_shop)
     dates = shop.alert_requests.select("alert_date").distinct()
-    assert "product_catalog" not in plan_of(evidence.order_volume_change(dates, shop.enriched))
+    assert "product_catalog" not in plan_of(evidence.order_volume_change(dates, shop.costed()))
 
 
-def test_a_catalog_too_large_to_broadcast_gives_the_same_rows(request, spark, awkward_shop, plan_of):
-    broadcast = tuples(Shop(spark, awkward_shop).enriched)
+@pytest.mark.parametrize("joined", [lambda shop: shop.enriched, Shop.costed], ids=["enriched", "costed"])
+def test_a_catalog_too_large_to_broadcast_gives_the_same_rows(request, spark, awkward_shop, plan_of, joined):
+    broadcast = tuples(joined(Shop(spark, awkward_shop)))
     request.getfixturevalue("no_broadcast")
-    shuffled = Shop(spark, awkward_shop).enriched
-    assert count_nodes(plan_of(shuffled), "SortMergeJoin") == 1
+    shuffled = joined(Shop(spark, awkward_shop))
+    assert [count_nodes(plan_of(shuffled), node) for node in ("SortMergeJoin", "Coalesce")] == [1, 0]
     assert_same_rows(shuffled, broadcast)
 
 

@@ -17,7 +17,7 @@ from tillwatch.sources import schemas
 from tillwatch.sources.raw import SourceError, read_source
 from tillwatch.sources.scratch import shared_folder
 from tillwatch.sources.sql_tables import register_sql_tables
-from tillwatch.sources.store import MANIFEST, MissingTableError
+from tillwatch.sources.store import MANIFEST, MissingTableError, TableStore
 from tillwatch.sources.versioned import BatchLog, SnapshotTable
 
 
@@ -105,6 +105,17 @@ def test_a_table_whose_write_did_not_finish_is_missing(spark, store):
             store.read(name)
 
 
+def test_a_folder_that_was_there_before_is_never_replaced(spark, tmp_path):
+    notes = tmp_path / "reports" / "summary" / "notes.txt"
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep")
+    for _ in range(2):
+        TableStore(spark, tmp_path).write("daily_kpis", spark.range(1))
+        with pytest.raises(FileExistsError, match="reports"):
+            TableStore(spark, tmp_path).write("reports/summary", spark.range(1))
+    assert notes.read_text() == "keep"
+
+
 def test_a_snapshot_table_survives_failed_and_repeated_commits(spark, store):
     table = SnapshotTable(store, "counter")
     table.commit(spark.range(1), 0)

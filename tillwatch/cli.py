@@ -40,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(options.master, {SETTINGS_FILE: options.settings} if options.settings else None)
     try:
         options.run(spark, options)
-    except (StageFailed, MissingTableError, FileNotFoundError, ValueError, PySparkException) as error:
+    except (StageFailed, MissingTableError, OSError, ValueError, PySparkException) as error:
         log.error("%s", error, exc_info=options.traceback)
         return 1
     return 0
@@ -100,7 +100,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         case "current_stock":
             query = stock.start_current_stock(arriving(schemas.STOCK_COUNTS), store, shop.settings, every)
         case _:
-            evidence = (shop.enriched, shop.returns_clean, shop.daily_conversion)
+            evidence = (shop.costed(), shop.returns_clean, shop.daily_conversion)
             query = notices.start_high_alert_notices(arriving(schemas.ALERT_REQUESTS), *evidence, store, every)
     query.awaitTermination()
 

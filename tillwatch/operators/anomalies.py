@@ -82,9 +82,9 @@ def series_anomalies(
     return flag_in_series(trade_kpis, SERIES_FEATURES, keys, settings)
 
 
-def invoice_anomalies(enriched: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def invoice_anomalies(costed: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Every invoice scored by its size and profit, which brings out bulk orders and large credit notes."""
-    numbered = enriched.where(F.col("invoice_no").isNotNull())
+    numbered = costed.where(F.col("invoice_no").isNotNull())
     invoices = numbered.groupBy("invoice_no").agg(*sales_measures(*INVOICE_FEATURES))
     return flag_in_table(invoices, INVOICE_FEATURES, "invoice_no", settings)
 

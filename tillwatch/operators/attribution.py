@@ -41,9 +41,9 @@ def _per_day_in(period: Period, column: str) -> Column:
     return stable_sum(period.only(column)) / period.days
 
 
-def profit_change_by_segment(alerts: DataFrame, enriched: DataFrame) -> DataFrame:
+def profit_change_by_segment(alerts: DataFrame, costed: DataFrame) -> DataFrame:
     """Per alert and country, supplier and category: profit per day, recent and baseline, and its change."""
-    nearby = near_alerts(enriched, "sale_date", alerts, RECENT_AND_BASELINE).select("*", segments())
+    nearby = near_alerts(costed, "sale_date", alerts, RECENT_AND_BASELINE).select("*", segments())
     daily = per_day(nearby, "sale_date", ["dimension", "segment"]).agg(*sales_measures("profit"))
     return (
         lookback_join(alerts, daily, RECENT_AND_BASELINE)
@@ -78,7 +78,7 @@ def inventory_change_by_warehouse(alerts: DataFrame, inventory: DataFrame) -> Da
     )
 
 
-def profit_drill_down(alerts: DataFrame, enriched: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+def profit_drill_down(alerts: DataFrame, costed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Narrow each profit alert, one dimension per step, to the segment that moved most in its ``direction``.
 
     There is at most one alert per date, so the alerts' days and each step's picks are bounded by the
@@ -87,7 +87,7 @@ def profit_drill_down(alerts: DataFrame, enriched: DataFrame, dimensions: Sequen
     alerts = materialize(alerts.select("alert_date", "direction"))
     days = lookback_days(alerts, RECENT_AND_BASELINE)
     cells = materialize(
-        near_alerts(enriched, "sale_date", alerts, RECENT_AND_BASELINE)
+        near_alerts(costed, "sale_date", alerts, RECENT_AND_BASELINE)
         .join(F.broadcast(days), F.col("sale_date") == F.col("kpi_date"))
         .withColumn("profit", F.col("line_revenue") - F.col("line_cost"))
         .groupBy("alert_date", "direction", *[label_or_none(name).alias(name) for name in dimensions])
@@ -148,10 +148,10 @@ class SearchSettings:
     size_penalty: float = 0.5
 
 
-def kpi_contributions(enriched: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
+def kpi_contributions(costed: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
     """Every sales line's ``profit`` and ``revenue`` and every ``refund``, with its date and segments."""
     labels = [label_or_none(name).alias(name) for name in DIMENSIONS]
-    sold = enriched.select(
+    sold = costed.select(
         F.col("sale_date").alias("kpi_date"),
         *labels,
         (F.col("line_revenue") - F.col("line_cost")).alias("profit"),

@@ -26,10 +26,10 @@ def segments(dimensions: Mapping[str, ColumnOrName] = SEGMENT_DIMENSIONS) -> Col
     return F.inline(F.array(*pairs))
 
 
-def monthly_segment_kpis(enriched: DataFrame) -> DataFrame:
+def monthly_segment_kpis(costed: DataFrame) -> DataFrame:
     """Revenue, profit, margin, orders and customers per month: by country, supplier, category and in all."""
     return (
-        enriched.where(F.col("sale_date").isNotNull())
+        costed.where(F.col("sale_date").isNotNull())
         .select("*", segments({**SEGMENT_DIMENSIONS, "all": F.lit("all")}))
         .groupBy("year_month", "dimension", "segment")
         .agg(*sales_measures("gross_revenue", "profit", "orders", "unique_customers"))
@@ -51,7 +51,11 @@ def guest_checkout_kpis(sales: DataFrame) -> DataFrame:
     weekly = (
         sales.where(F.col("sale_date").isNotNull())
         .groupBy("year_week", F.col("customer_id").isNull().alias("is_guest"))
-        .agg(*sales_measures("line_count", "return_rows", "orders", "gross_revenue", "net_revenue"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if("is_return").alias("return_rows"),
+            *sales_measures("orders", "gross_revenue", "net_revenue"),
+        )
     )
     week_revenue = F.sum("gross_revenue").over(Window.partitionBy("year_week"))
     return weekly.withColumn("revenue_share", F.try_divide("gross_revenue", week_revenue))

@@ -148,7 +148,7 @@ LIFT_SCORE_CAP = 0.95
 
 
 def profit_candidates(
-    alerts: DataFrame, enriched: DataFrame, returns: DataFrame, keys: Sequence[str] = ()
+    alerts: DataFrame, costed: DataFrame, returns: DataFrame, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Scored causes of the Profit alerts. Spikes get the same candidates as drops."""
     alerts = _alerts_of(alerts, drift.PROFIT.kpi, keys)
@@ -171,14 +171,14 @@ def profit_candidates(
 
     def most_returned() -> DataFrame:
         ranked = F.sort_array(F.collect_list(F.struct("sku_rank", "stock_code", "return_amount")))
-        top_three = evidence.top_return_skus(alerts, enriched, keys, top=3)
+        top_three = evidence.top_return_skus(alerts, costed, keys, top=3)
         return top_three.groupBy(*alerts.columns).agg(ranked.alias("returned"))
 
     return _gather(
         alerts.sparkSession,
         lambda: _candidates(evidence.refund_lift(alerts, returns, keys), keys, refunds, SUPPLIER_CHANGE, PRODUCT_MIX),
         lambda: _candidates(most_returned(), keys, products),
-        lambda: _candidates(evidence.order_volume_change(alerts, enriched, keys).where("declined"), keys, volume),
+        lambda: _candidates(evidence.order_volume_change(alerts, costed, keys).where("declined"), keys, volume),
     )
 
 
@@ -257,9 +257,9 @@ def rank_causes(candidates: DataFrame, keys: Sequence[str] = (), top: int = CAUS
     return ranked.where(F.col("cause_rank") <= top).select(*leading, *others)
 
 
-def explain_profit(alerts: DataFrame, enriched: DataFrame, returns: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def explain_profit(alerts: DataFrame, costed: DataFrame, returns: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Ranked causes of the Profit alerts, from refunds, returned products and order volume."""
-    return rank_causes(profit_candidates(distinct_alerts(alerts, keys), enriched, returns, keys), keys)
+    return rank_causes(profit_candidates(distinct_alerts(alerts, keys), costed, returns, keys), keys)
 
 
 def explain_conversion(alerts: DataFrame, daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -284,7 +284,7 @@ def explain_multi_kpi(alerts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def root_causes(
     alerts: DataFrame,
-    enriched: DataFrame,
+    costed: DataFrame,
     returns: DataFrame,
     daily: DataFrame | None = None,
     keys: Sequence[str] = (),
@@ -303,7 +303,7 @@ def root_causes(
 
     candidates = run_together(
         alerts.sparkSession,
-        partial(profit_candidates, alerts, enriched, returns, keys),
+        partial(profit_candidates, alerts, costed, returns, keys),
         conversion,
         partial(refund_candidates, alerts, returns, keys),
         partial(inventory_candidates, alerts, keys),

@@ -82,9 +82,9 @@ def order_volume_change(
     )
 
 
-def top_return_skus(alerts: DataFrame, enriched: DataFrame, keys: Sequence[str] = (), top: int = 5) -> DataFrame:
+def top_return_skus(alerts: DataFrame, costed: DataFrame, keys: Sequence[str] = (), top: int = 5) -> DataFrame:
     """Per alert, the products with the most returned value on sales lines of the recent period."""
-    returned = enriched.where("is_return")
+    returned = costed.where("is_return")
     ranked = _top_products(alerts, returned, "sale_date", "line_revenue_abs", RECENT, keys, top)
     return ranked.withColumnRenamed("amount", "return_amount")
 

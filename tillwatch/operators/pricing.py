@@ -11,7 +11,7 @@ from tillwatch.operators.kpis import supplied_sales
 from tillwatch.operators.series import in_order
 
 
-def supplier_price_mix(enriched: DataFrame) -> DataFrame:
+def supplier_price_mix(costed: DataFrame) -> DataFrame:
     """Each supplier's revenue change since its previous selling week, split into price, volume and mix.
 
     The price effect is what this week's units gained from repricing, over products sold in both weeks. The
@@ -21,7 +21,7 @@ def supplier_price_mix(enriched: DataFrame) -> DataFrame:
     totals = [stable_sum(revenue).alias("revenue"), F.sum(units).alias("units")]
     product = in_order(["supplier_clean", "stock_code"], "year_week")
     product_weeks = (
-        supplied_sales(enriched)
+        supplied_sales(costed)
         .withColumnsRenamed({"line_revenue_abs": "revenue", "quantity": "units"})
         .groupBy("supplier_clean", "stock_code", "year_week")
         .agg(*totals)

@@ -79,7 +79,7 @@ class ForecastSettings:
     holidays: tuple[date, ...] = ()
 
 
-def segment_series(enriched: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
+def segment_series(costed: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
     """The daily revenue, profit and refunds of every country and supplier, in long form."""
     keys = ["dimension", "segment"]
     refunds = enrich_returns(returns, products)
@@ -88,7 +88,7 @@ def segment_series(enriched: DataFrame, returns: DataFrame, products: DataFrame)
         return rows.select("*", segments({"country": "country", "supplier": "supplier_clean"}))
 
     return (
-        per_day(by_segment(enriched), "sale_date", keys)
+        per_day(by_segment(costed), "sale_date", keys)
         .agg(*sales_measures("gross_revenue", "profit"))
         .transform(attach_refunds, daily_refunds(by_segment(refunds), keys), keys)
         .unpivot([*keys, "kpi_date"], list(SEGMENT_METRICS), "metric", "metric_value")

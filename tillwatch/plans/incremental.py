@@ -51,8 +51,8 @@ class SalesLedger:
             raise ValueError(f"Delivery {delivery} is out of turn: the next one is {added + 1}.")
         if delivery <= added:
             return
-        enriched = kpis.enrich_sales(sales, self._products, self._settings.cost_ratio)
-        baskets = kpis.per_day(enriched, "sale_date", list(_DISTINCT.values()))
+        costed = kpis.cost_sales(sales, self._products, cost_ratio=self._settings.cost_ratio)
+        baskets = kpis.per_day(costed, "sale_date", list(_DISTINCT.values()))
         baskets = materialize(baskets.agg(*kpis.sales_measures(*_MONEY, *_COUNTS)))
         first_seen = self._first_seen.append(self._unseen(baskets, delivery), delivery)
         changes = union_all(

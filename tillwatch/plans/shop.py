@@ -34,6 +34,7 @@ class Shop:
         self.settings = settings or Settings.of(spark)
         self._locations = dict(locations or {})
         self._opened: dict[str, DataFrame] = {}
+        self._costed: dict[tuple[str, ...], DataFrame] = {}
 
     def path(self, source: Source) -> str:
         """Where the source lies."""
@@ -89,11 +90,17 @@ class Shop:
         """The clean invoice lines with supplier, category, cost and profit."""
         return kpis.enrich_sales(self.sales_clean, self.catalog, self.settings.cost_ratio)
 
+    def costed(self, *labels: str) -> DataFrame:
+        """The clean invoice lines with their cost and the given product labels, for adding up."""
+        if labels not in self._costed:
+            self._costed[labels] = kpis.cost_sales(self.sales_clean, self.catalog, labels, self.settings.cost_ratio)
+        return self._costed[labels]
+
     @cached_property
     def daily_kpis(self) -> DataFrame:
         """The daily KPI table."""
         per_order = self.settings.sessions_per_order
-        return kpis.daily_kpis(self.enriched, self.returns_clean, self.sessions_clean, per_order)
+        return kpis.daily_kpis(self.costed(), self.returns_clean, self.sessions_clean, per_order)
 
     @cached_property
     def daily_conversion(self) -> DataFrame:
@@ -103,7 +110,7 @@ class Shop:
     @cached_property
     def supplier_weekly_kpis(self) -> DataFrame:
         """The weekly supplier KPI table."""
-        return kpis.supplier_weekly_kpis(self.enriched)
+        return kpis.supplier_weekly_kpis(self.costed("supplier_clean"))
 
     @cached_property
     def inventory_daily_kpis(self) -> DataFrame:
@@ -113,25 +120,25 @@ class Shop:
     @cached_property
     def country_profit(self) -> DataFrame:
         """Every country's daily profit."""
-        return kpis.daily_profit(cleaning.with_country(self.enriched), BY_COUNTRY)
+        return kpis.daily_profit(cleaning.with_country(self.costed()), BY_COUNTRY)
 
     @cached_property
     def country_daily_kpis(self) -> DataFrame:
         """Every country's daily profit and refund KPIs."""
-        return country_daily_kpis(self.enriched, self.returns_clean)
+        return country_daily_kpis(self.costed(), self.returns_clean)
 
     @cached_property
     def country_alerts(self) -> DataFrame:
         """Every country's profit and refund alerts."""
-        return country_alerts(self.enriched, self.returns_clean, self.settings)
+        return country_alerts(self.costed(), self.returns_clean, self.settings)
 
 
-def country_daily_kpis(enriched: DataFrame, returns: DataFrame) -> DataFrame:
+def country_daily_kpis(costed: DataFrame, returns: DataFrame) -> DataFrame:
     """Daily profit and refund KPIs of each country, from its own sales and refunds."""
-    return kpis.daily_trade_kpis(cleaning.with_country(enriched), cleaning.with_country(returns), BY_COUNTRY)
+    return kpis.daily_trade_kpis(cleaning.with_country(costed), cleaning.with_country(returns), BY_COUNTRY)
 
 
-def country_alerts(enriched: DataFrame, returns: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def country_alerts(costed: DataFrame, returns: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The profit and refund rules on each country's own series, for shifts that the shop's total hides."""
     rules = [settings.profit, settings.refunds]
-    return drift.zscore_alerts(country_daily_kpis(enriched, returns), rules, BY_COUNTRY)
+    return drift.zscore_alerts(country_daily_kpis(costed, returns), rules, BY_COUNTRY)

@@ -67,14 +67,14 @@ def clean(shop: Shop, store: TableStore) -> None:
 
 def build_kpis(store: TableStore, settings: Settings = Settings()) -> None:
     """Save and export the three KPI tables, save their summaries, and publish the tables for ad-hoc SQL."""
-    enriched = saved_enriched_sales(store, settings)
+    costed, by_supplier = _saved_costed_sales(store, settings), _saved_costed_sales(store, settings, "supplier_clean")
     returns, sessions = store.read("returns_clean"), store.read("sessions_clean")
     saved = store.write_all(
         {
-            "daily_kpis": kpis.daily_kpis(enriched, returns, sessions, settings.sessions_per_order),
-            "supplier_weekly_kpis": kpis.supplier_weekly_kpis(enriched).orderBy("year_week", "supplier_clean"),
+            "daily_kpis": kpis.daily_kpis(costed, returns, sessions, settings.sessions_per_order),
+            "supplier_weekly_kpis": kpis.supplier_weekly_kpis(by_supplier).orderBy("year_week", "supplier_clean"),
             "inventory_daily_kpis": kpis.inventory_daily_kpis(store.read("inventory_clean")).orderBy("kpi_date"),
-            "sales_sample": sample_sales(enriched),
+            "sales_sample": sample_sales(saved_enriched_sales(store, settings)),
         }
     )
     summaries = {
@@ -98,7 +98,7 @@ def explain(store: TableStore, settings: Settings = Settings(), requests: DataFr
     """Rank the causes of the detected alerts, or of ``requests`` instead; save, export and return them."""
     ranked = causes.root_causes(
         store.read(ALERTS_TABLE) if requests is None else requests,
-        saved_enriched_sales(store, settings),
+        _saved_costed_sales(store, settings),
         store.read("returns_clean"),
         store.read("daily_kpis"),
     )
@@ -128,5 +128,9 @@ def saved_enriched_sales(store: TableStore, settings: Settings = Settings()) ->
     return kpis.enrich_sales(store.read("sales_clean"), store.read("products_clean"), settings.cost_ratio)
 
 
+def _saved_costed_sales(store: TableStore, settings: Settings, *labels: str) -> DataFrame:
+    return kpis.cost_sales(store.read("sales_clean"), store.read("products_clean"), labels, settings.cost_ratio)
+
+
 def _publish(store: TableStore, exports: Mapping[str, DataFrame], summaries: Mapping[str, DataFrame]) -> None:
     run_together(store.spark, partial(export_dashboard, store, exports), partial(store.write_all, summaries))

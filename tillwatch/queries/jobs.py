@@ -124,5 +124,5 @@ def merge_alert_revisions(spark: SparkSession, data_dir: str, output_dir: str |
     """Save the country alerts that on-time rows give, merge in those of all rows, and return what changed."""
     shop = Shop(spark, data_dir)
     register = AlertRegister(TableStore(spark, output_dir), "country_alerts", BY_COUNTRY)
-    register.merge(country_alerts(loaded_on_time(shop.enriched), loaded_on_time(shop.returns_clean), shop.settings))
+    register.merge(country_alerts(loaded_on_time(shop.costed()), loaded_on_time(shop.returns_clean), shop.settings))
     return register.merge(shop.country_alerts)

@@ -64,6 +64,6 @@ def stream_high_alert_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notice, naming the most likely cause, for every date and KPI that arrives as a High alert."""
     shop, store = Shop(spark, data_dir), TableStore(spark)
     requests = _history(shop, schemas.ALERT_REQUESTS)
-    evidence = (shop.enriched, shop.returns_clean, shop.daily_conversion)
+    evidence = (shop.costed(), shop.returns_clean, shop.daily_conversion)
     notices.start_high_alert_notices(requests, *evidence, store).awaitTermination()
     return BatchLog(store, notices.OUTBOX).read()

@@ -13,7 +13,7 @@ from tillwatch.sources.store import TableStore
 
 
 def _requested_causes(shop: Shop) -> DataFrame:
-    return causes.root_causes(shop.alert_requests, shop.enriched, shop.returns_clean, shop.daily_conversion)
+    return causes.root_causes(shop.alert_requests, shop.costed(), shop.returns_clean, shop.daily_conversion)
 
 
 def _over_daily_kpis(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
@@ -57,7 +57,7 @@ def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def profit_drift_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily profit with its moving average and markers on drops."""
     shop = Shop(spark, data_dir)
-    daily = materialize(kpis.daily_profit(shop.enriched))
+    daily = materialize(kpis.daily_profit(shop.costed()))
     return reports.profit_drift_series(daily, drift.zscore_alerts(daily, [shop.settings.profit]))
 
 

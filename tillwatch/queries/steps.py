@@ -88,7 +88,7 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales day's gross revenue and the refunds that are set against it."""
     shop = Shop(spark, data_dir)
-    days = kpis.per_day(shop.enriched, "sale_date").agg(*kpis.sales_measures("gross_revenue"))
+    days = kpis.per_day(shop.costed(), "sale_date").agg(*kpis.sales_measures("gross_revenue"))
     return kpis.attach_refunds(days, kpis.daily_refunds(shop.returns_clean))
 
 
@@ -106,7 +106,7 @@ def rolling_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gross revenue, which no rule monitors, scored against its rolling frame."""
-    days = kpis.per_day(Shop(spark, data_dir).enriched, "sale_date").agg(*kpis.sales_measures("gross_revenue"))
+    days = kpis.per_day(Shop(spark, data_dir).costed(), "sale_date").agg(*kpis.sales_measures("gross_revenue"))
     return series.rolling_zscore(days, "gross_revenue")
 
 
@@ -127,7 +127,7 @@ def normalize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All candidate causes of the requested profit alerts with score and probability, before the cut to four."""
     shop = Shop(spark, data_dir)
     requests = causes.distinct_alerts(shop.alert_requests)
-    candidates = causes.profit_candidates(requests, shop.enriched, shop.returns_clean)
+    candidates = causes.profit_candidates(requests, shop.costed(), shop.returns_clean)
     return causes.normalize_scores(candidates).select("alert_date", "cause", "score", "probability")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tillwatch.sources import files
 from tillwatch.sources.scratch import new_folder
 
 MANIFEST = "_table.json"
+_FOREIGN = "_not_ours.json"
 
 _CSV_DIALECT = {
     "header": "true",
@@ -42,11 +44,26 @@ class TableStore:
         self.spark = spark
         self.file_format = file_format
         self.root = str(root) if root else new_folder(spark)
+        self._foreign: list[str] | None = None
+        self._lock = Lock()
 
     def path(self, name: str) -> str:
         """The folder of the table."""
         return files.join(self.root, name)
 
+    def claim(self, name: str) -> str:
+        """The folder of the table, for writing. What lay in the root before its first use is never replaced."""
+        with self._lock:
+            if self._foreign is None:
+                self._foreign = files.read_json(self.spark, self.path(_FOREIGN))
+            if self._foreign is None:
+                self._foreign = files.names_in(self.spark, self.root)
+                files.write_json(self.spark, self.path(_FOREIGN), self._foreign)
+        top = name.split("/")[0]
+        if top in self._foreign:
+            raise FileExistsError(f"{self.path(top)} was not made by tillwatch; choose another output folder.")
+        return self.path(name)
+
     def write(
         self,
         name: str,
@@ -58,7 +75,7 @@ class TableStore:
         """Save ``rows`` in place of any earlier table of that name, and return the saved table."""
         file_format = file_format or self.file_format
         rows.write.save(
-            self.path(name),
+            self.claim(name),
             format=file_format,
             mode="overwrite",
             partitionBy=list(partition_by) or None,

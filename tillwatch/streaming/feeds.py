@@ -63,4 +63,4 @@ def start(writer: DataStreamWriter, store: TableStore, table: str, every: str |
     With ``every``, such as ``"5 minutes"``, it runs until stopped. Without, it ends once it has caught up.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", store.path(f"{table}_checkpoint")).start()
+    return writer.option("checkpointLocation", store.claim(f"{table}_checkpoint")).start()

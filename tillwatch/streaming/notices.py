@@ -17,7 +17,7 @@ OUTBOX = "live/notices"
 
 def start_high_alert_notices(
     alerts: DataFrame,
-    enriched: DataFrame,
+    costed: DataFrame,
     returns: DataFrame,
     daily: DataFrame,
     store: TableStore,
@@ -32,7 +32,7 @@ def start_high_alert_notices(
         pending = store.write(f"{OUTBOX}_pending", new_alerts)
         if batch_id > 0 and pending.isEmpty():
             return
-        likeliest = root_causes(pending, enriched, returns, conversion).where(F.col("cause_rank") == 1)
+        likeliest = root_causes(pending, costed, returns, conversion).where(F.col("cause_rank") == 1)
         outbox.append(likeliest.select("alert_date", "kpi", "cause", "probability"), batch_id)
 
     first_high = alerts.where(F.col("severity") == "High").dropDuplicates(["alert_date", "kpi"])
