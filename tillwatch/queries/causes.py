@@ -17,6 +17,10 @@ def _requested_dates(shop: Shop, rule: drift.DriftRule) -> DataFrame:
     return shop.alert_requests.where(F.col("kpi") == rule.kpi).select("alert_date").distinct()
 
 
+def _country_dates(shop: Shop, rule: drift.DriftRule) -> DataFrame:
+    return materialize(shop.country_alerts.where(F.col("kpi") == rule.kpi).select("country", "alert_date"))
+
+
 def dedupe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested alerts, one per date and KPI, numbered in report order."""
     return alerts.order_alerts(alerts.dedupe_alerts(Shop(spark, data_dir).alert_requests))
@@ -93,6 +97,25 @@ def country_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_incidents(Shop(spark, data_dir).country_alerts, BY_COUNTRY)
 
 
+def top_return_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each country's profit alerts, the five products that its customers returned most."""
+    shop = Shop(spark, data_dir)
+    return evidence.top_return_skus(_country_dates(shop, drift.PROFIT), with_country(shop.costed()), BY_COUNTRY)
+
+
+def top_return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each country's refund alerts, the three reasons that its customers gave most."""
+    shop = Shop(spark, data_dir)
+    dates = _country_dates(shop, drift.REFUNDS)
+    return evidence.top_return_reasons(dates, with_country(shop.returns_clean), BY_COUNTRY)
+
+
+def top_refund_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each country's refund alerts, the product with the most money refunded there."""
+    shop = Shop(spark, data_dir)
+    return evidence.top_refund_sku(_country_dates(shop, drift.REFUNDS), with_country(shop.returns_clean), BY_COUNTRY)
+
+
 def country_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's profit and refund alerts, with causes ranked from that country's own records."""
     shop = Shop(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import alerts, causes, drift, kpis, quality, reports
 from tillwatch.plans import sql_reports, stages
-from tillwatch.plans.shop import Shop
+from tillwatch.plans.shop import BY_COUNTRY, Shop
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.sql_tables import register_sql_tables
 from tillwatch.sources.store import TableStore
@@ -48,6 +48,26 @@ def kpi_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.describe_kpis(Shop(spark, data_dir).daily_kpis)
 
 
+def describe_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of every inventory KPI."""
+    return reports.describe_kpis(Shop(spark, data_dir).inventory_daily_kpis)
+
+
+def latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's last 60 daily KPI rows, as an extract for its own team."""
+    return reports.latest_rows(Shop(spark, data_dir).country_daily_kpis, 60, BY_COUNTRY)
+
+
+def earliest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of each country's first 15 alerts."""
+    return reports.earliest_rows(Shop(spark, data_dir).country_alerts, alerts.report_order(), 15, BY_COUNTRY)
+
+
+def order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's alerts numbered in report order."""
+    return alerts.order_alerts(Shop(spark, data_dir).country_alerts, BY_COUNTRY)
+
+
 def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent daily and inventory KPI rows, in long form."""
     shop = Shop(spark, data_dir)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.aggregates import stable_sum
+from tillwatch.functions.dates import year_month
 from tillwatch.operators import causes, cleaning, kpis, labels, lookback, quality, series
 from tillwatch.plans.shop import Shop
 from tillwatch.sources import schemas
@@ -85,6 +87,12 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.impute_median(products, "lead_time_days")
 
 
+def line_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's profit as the KPI has it, and as the sum of line profits, which credits returned goods."""
+    days = kpis.per_day(Shop(spark, data_dir).enriched, "sale_date")
+    return days.agg(*kpis.sales_measures("profit"), stable_sum("line_profit").alias("line_profit"))
+
+
 def attach_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales day's gross revenue and the refunds that are set against it."""
     shop = Shop(spark, data_dir)
@@ -99,6 +107,14 @@ def attach_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.attach_sessions(days, shop.sessions_clean, shop.settings.sessions_per_order)
 
 
+def kpi_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit, margin, conversion and refund rate of each month, from the month's totals."""
+    amounts = ("gross_revenue", "net_revenue", "total_cost", "refund_amount", "sessions")
+    months = Shop(spark, data_dir).daily_kpis.groupBy(year_month("kpi_date").alias("year_month"))
+    totals = months.agg(F.sum("orders").alias("orders"), *[stable_sum(name).alias(name) for name in amounts])
+    return kpis.kpi_ratios(totals)
+
+
 def rolling_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money refunded on each day with its trailing mean and deviation."""
     return series.rolling_baselines(kpis.daily_refunds(Shop(spark, data_dir).returns_clean), ["refund_amount"])

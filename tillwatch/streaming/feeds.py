@@ -37,7 +37,10 @@ def replay(spark: SparkSession, path: str, source: Source, batches: int = REPLAY
     in_place = len(stored) >= batches and all(name.endswith(".parquet") for name in stored)
     if not (in_place and set(rows.dtypes) <= set(spark.read.parquet(path).dtypes)):
         path = TableStore(spark).path(source.name)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        per_batch = math.ceil(rows.count() / batches)
+        # One task reads a whole row group, so each file gets enough of them for all cores.
+        per_task = max(per_batch // spark.sparkContext.defaultParallelism, 10_000)
+        rows.write.options(**{"maxRecordsPerFile": per_batch, "parquet.block.row.count.limit": per_task}).parquet(path)
         stored = spark.read.schema(source.schema).parquet(path).inputFiles()
     return watch_folder(spark, path, source, math.ceil(len(stored) / batches))
 
