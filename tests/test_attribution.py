@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import day, noon, tuples, values, write_shop
-from tillwatch.operators import attribution
+from tillwatch.operators import segment_search
 from tillwatch.operators.attribution import DIMENSIONS
 from tillwatch.operators.kpis import PRODUCT_LABELS
 from tillwatch.plans.shop import Shop
@@ -61,7 +61,7 @@ def test_the_drill_down_reaches_a_planted_product(spark, tmp_path):
 
 def test_reported_changes_agree_with_a_recount_from_the_lines(spark, awkward_shop):
     shop = Shop(spark, awkward_shop)
-    lines = attribution.kpi_contributions(shop.costed(*PRODUCT_LABELS), shop.returns_clean, shop.catalog)
+    lines = segment_search.kpi_contributions(shop.costed(*PRODUCT_LABELS), shop.returns_clean, shop.catalog)
     lines = lines.where(F.col("kpi_date").isNotNull()).toPandas()
     trading_days = set(values(shop.daily_kpis, "kpi_date"))
     found = causes.cause_segment_search(spark, awkward_shop).orderBy("segment_rank").toPandas()

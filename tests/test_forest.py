@@ -134,7 +134,7 @@ def test_saving_and_reloading_changes_no_score(spark, store):
     assert store.read("model").count() == 30
 
 
-def test_new_days_are_judged_by_the_earlier_ones_alone(spark, small_shop):
+def test_new_days_are_scored_by_the_earlier_ones_alone(spark, small_shop):
     daily = Shop(spark, small_shop).daily_kpis.dropna(subset=DAILY_FEATURES).toPandas()
     is_new = daily["kpi_date"] >= detection.FIRST_NEW_DAY
     history, new = (daily.loc[part, list(DAILY_FEATURES)].to_numpy() for part in (~is_new, is_new))

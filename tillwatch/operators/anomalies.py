@@ -91,7 +91,7 @@ def invoice_anomalies(costed: DataFrame, settings: ForestSettings = ForestSettin
 
 @dataclass(frozen=True)
 class DayDetector:
-    """A forest and score cut learned from past days, to judge new days by without training again."""
+    """A forest and score cut learned from past days, to score new days by without training again."""
 
     forest: IsolationForest
     score_cut: float | None

@@ -3,24 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.aggregates import stable_sum
 from tillwatch.functions.numbers import percent
 from tillwatch.functions.text import label_or_none
-from tillwatch.operators import drift
 from tillwatch.operators.breakdowns import segments
-from tillwatch.operators.kpis import enrich_returns, inventory_daily_kpis, per_day, sales_measures
+from tillwatch.operators.kpis import inventory_daily_kpis, per_day, sales_measures
 from tillwatch.operators.lookback import (
+    ALERT_DAY,
     BASELINE,
     RECENT,
     RECENT_AND_BASELINE,
+    WEEKS_BEFORE,
     Period,
     lookback_days,
     lookback_join,
@@ -31,10 +28,8 @@ from tillwatch.sources.scratch import materialize
 
 DIMENSIONS = ("country", "supplier_clean", "category_clean", "stock_code")
 
-ALERT_DAY = Period(0)
-WEEKS_BEFORE = Period(RECENT_AND_BASELINE.first, 1)
-
-_SAME_CHANGE = 1e-7
+# Changes closer together than this count as equal.
+SAME_CHANGE = 1e-7
 
 
 def _per_day_in(period: Period, column: str) -> Column:
@@ -126,146 +121,8 @@ def _strongest_segment(cells: DataFrame) -> DataFrame:
     strongest = changes.groupBy("alert_date").agg(F.max("strength").alias("strongest"))
     return (
         changes.join(F.broadcast(strongest), "alert_date")
-        .where(F.col("strength") >= F.col("strongest") - _SAME_CHANGE)
+        .where(F.col("strength") >= F.col("strongest") - SAME_CHANGE)
         .groupBy("alert_date")
         .agg(F.min(F.struct("position", "segment", "profit_change")).alias("pick"))
         .select("alert_date", "pick.*")
     )
-
-
-@dataclass(frozen=True)
-class SearchSettings:
-    """When the search for the segments behind an alert stops, and how much it prefers narrow ones.
-
-    It stops at ``target_share`` of the shift, after ``max_segments`` picks, or when no segment adds
-    ``min_share``. A segment is rated by the share that it explains, less ``size_penalty`` times its share of
-    ordinary business, since a large segment takes part in any shift without being its cause.
-    """
-
-    target_share: float = 0.8
-    max_segments: int = 4
-    min_share: float = 0.02
-    size_penalty: float = 0.5
-
-
-def kpi_contributions(costed: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
-    """Every sales line's ``profit`` and ``revenue`` and every ``refund``, with its date and segments."""
-    labels = [label_or_none(name).alias(name) for name in DIMENSIONS]
-    sold = costed.select(
-        F.col("sale_date").alias("kpi_date"),
-        *labels,
-        (F.col("line_revenue") - F.col("line_cost")).alias("profit"),
-        F.col("line_revenue_abs").alias("revenue"),
-    )
-    refunded = enrich_returns(returns, products).select(
-        F.col("return_date").alias("kpi_date"), *labels, F.col("refund_amount").alias("refund")
-    )
-    return union_all(sold, refunded)
-
-
-def cause_segment_search(
-    alerts: DataFrame,
-    contributions: DataFrame,
-    daily: DataFrame,
-    dimensions: Sequence[str] = DIMENSIONS,
-    settings: SearchSettings = SearchSettings(),
-) -> DataFrame:
-    """Per Profit or RefundRate alert, the few combinations of segments that together explain most of its shift.
-
-    A shift is in money: the alert day's profit less its mean over the trading days of the three weeks before,
-    or the day's refunds less what those weeks' rate would have given. A segment can thus raise the refund
-    rate by refunding more or by selling less.
-
-    Combinations of the dimensions are the candidates, null standing for "any". The search is a greedy set
-    cover: picks may overlap, but each is credited only with the ``change`` that earlier ones left
-    unexplained. Alerts are unique per date and KPI, so all that is broadcast is bounded by the calendar.
-    """
-    alert = ["alert_date", "kpi"]
-    cells = materialize(_shift_cells(materialize(alerts.select(*alert)), contributions, daily, dimensions))
-    progress = (
-        cells.groupBy(*alert)
-        .agg(stable_sum("change").alias("total_change"), stable_sum("size").alias("total_size"))
-        .where(F.abs("total_change") > _SAME_CHANGE)
-        .withColumn("cumulative_share", F.lit(0.0))
-    )
-    found = []
-    for segment_rank in range(1, settings.max_segments + 1):
-        picks = materialize(_best_combination(cells, progress, alert, dimensions, settings))
-        found.append(picks.withColumn("segment_rank", F.lit(segment_rank)))
-        unfinished = picks.where(F.col("cumulative_share") < settings.target_share)
-        if segment_rank == settings.max_segments or unfinished.isEmpty():
-            break
-        progress = unfinished.select(*progress.columns)
-        differs = [F.col(f"picked.{name}") != F.col(name) for name in dimensions]
-        cells = (
-            cells.join(F.broadcast(unfinished.select(*alert, F.struct(*dimensions).alias("picked"))), alert)
-            .where(reduce(or_, differs))
-            .drop("picked")
-        )
-    return union_all(*found).select(
-        *alert, "segment_rank", *dimensions, "change", "explained_share", "cumulative_share", "total_change"
-    )
-
-
-def _shift_cells(alerts: DataFrame, contributions: DataFrame, daily: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Per alert and finest combination: the day's ``change`` from the usual, and its usual daily ``size``."""
-    per_alert = Window.partitionBy(*alerts.columns)
-    refunds, revenue = (F.sum(WEEKS_BEFORE.only(name)).over(per_alert) for name in ("refund_amount", "gross_revenue"))
-    days = lookback_join(alerts, daily, RECENT_AND_BASELINE).select(
-        *alerts.columns,
-        "kpi_date",
-        "days_before",
-        F.count_if(WEEKS_BEFORE.holds()).over(per_alert).alias("days_traded"),
-        F.coalesce(F.try_divide(refunds, revenue), F.lit(0.0)).alias("usual_rate"),
-    )
-    excess_refund = F.coalesce("refund", -F.col("revenue") * F.col("usual_rate"))
-
-    def usual(amount: Column) -> Column:
-        return F.coalesce(F.try_divide(stable_sum(amount), F.max("days_traded")), F.lit(0.0))
-
-    earlier = WEEKS_BEFORE.only("amount")
-    return (
-        near_alerts(contributions, "kpi_date", alerts, RECENT_AND_BASELINE)
-        .join(F.broadcast(days), "kpi_date")
-        .withColumn("amount", F.when(F.col("kpi") == drift.PROFIT.kpi, F.col("profit")).otherwise(excess_refund))
-        .groupBy(*alerts.columns, *dimensions)
-        .agg(
-            (stable_sum(ALERT_DAY.only("amount")) - usual(earlier)).alias("change"),
-            usual(F.abs(earlier)).alias("size"),
-        )
-    )
-
-
-def _combinations(dimensions: Sequence[str]) -> list[tuple[str, ...]]:
-    """The sets of dimensions that a segment can name. A product implies its supplier and its category."""
-    subsets = [subset for size in range(1, len(dimensions) + 1) for subset in combinations(dimensions, size)]
-    implied = {"supplier_clean", "category_clean"}
-    return [subset for subset in subsets if "stock_code" not in subset or implied.isdisjoint(subset)]
-
-
-def _best_combination(
-    cells: DataFrame, progress: DataFrame, alert: list[str], dimensions: Sequence[str], settings: SearchSettings
-) -> DataFrame:
-    """Per alert, the best rated combination over the remaining cells; of equals, the simplest."""
-    explained, so_far = F.col("explained_share"), F.col("cumulative_share")
-    size_share = F.coalesce(F.try_divide("size", "total_size"), F.lit(0.0))
-    rating = F.least(explained, 1 - so_far) - size_share * settings.size_penalty
-    candidate = F.struct(
-        (-F.round(rating, 9)).alias("by_rating"),
-        (-F.round(explained, 9)).alias("by_share"),
-        F.size(F.array_compact(F.array(*dimensions))).alias("by_simplicity"),
-        *dimensions,
-        "change",
-        explained,
-    )
-    return (
-        cells.groupingSets([[*alert, *subset] for subset in _combinations(dimensions)], *alert, *dimensions)
-        .agg(stable_sum("change").alias("change"), stable_sum("size").alias("size"))
-        .join(F.broadcast(progress), alert)
-        .withColumn("explained_share", F.try_divide("change", "total_change"))
-        .where(explained >= settings.min_share)
-        .groupBy(*progress.columns)
-        .agg(F.min(candidate).alias("best"))
-        .select(*progress.columns, *[f"best.{name}" for name in (*dimensions, "change", "explained_share")])
-        .withColumn("cumulative_share", so_far + explained)
-    )

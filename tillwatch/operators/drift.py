@@ -27,7 +27,7 @@ class Watch(StrEnum):
 class DriftRule:
     """When a KPI counts as drifting, when that is severe, and to how many digits its value is reported.
 
-    Whether a day is a drop or a spike is judged against the KPI's 7-row average, not by the sign of z.
+    Whether a day is a drop or a spike is decided against the KPI's 7-row average, not by the sign of z.
     """
 
     kpi: str

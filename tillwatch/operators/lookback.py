@@ -40,6 +40,8 @@ RECENT = Period(7)
 BASELINE = Period(21, 8)
 RECENT_AND_BASELINE = Period(BASELINE.first)
 REFUND_PERIOD = Period(3)
+ALERT_DAY = Period(0)
+WEEKS_BEFORE = Period(BASELINE.first, 1)
 
 
 def lookback_days(alerts: DataFrame, period: Period) -> DataFrame:

@@ -8,13 +8,13 @@ from dataclasses import dataclass, fields, is_dataclass, replace
 from pyspark.sql import SparkSession
 
 from tillwatch.operators import drift, labels
-from tillwatch.operators.attribution import SearchSettings
 from tillwatch.operators.cleaning import COST_RATIO
 from tillwatch.operators.drift import DriftRule
 from tillwatch.operators.forest import ForestSettings
 from tillwatch.operators.kpis import SESSIONS_PER_ORDER
 from tillwatch.operators.labels import LabelMap
 from tillwatch.operators.seasonality import ForecastSettings
+from tillwatch.operators.segment_search import SearchSettings
 from tillwatch.sources import files
 
 SETTINGS_FILE = "spark.tillwatch.settings"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators import alerts, anomalies, attribution, causes, drift, evidence, kpis
+from tillwatch.operators import alerts, anomalies, attribution, causes, drift, evidence, kpis, segment_search
 from tillwatch.operators.cleaning import with_country
 from tillwatch.operators.kpis import PRODUCT_LABELS
 from tillwatch.plans.shop import BY_COUNTRY, Shop
@@ -146,5 +146,5 @@ def cause_segment_search(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     daily = materialize(kpis.daily_trade_kpis(shop.costed(), shop.returns_clean).drop("orders"))
     detected = drift.zscore_alerts(daily, [shop.settings.profit, shop.settings.refunds])
-    contributions = attribution.kpi_contributions(shop.costed(*PRODUCT_LABELS), shop.returns_clean, shop.catalog)
-    return attribution.cause_segment_search(detected, contributions, daily, settings=shop.settings.search)
+    contributions = segment_search.kpi_contributions(shop.costed(*PRODUCT_LABELS), shop.returns_clean, shop.catalog)
+    return segment_search.cause_segment_search(detected, contributions, daily, shop.settings.search)
