@@ -65,13 +65,17 @@ def _explain(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver_result(all_queries()[options.name](spark, options.input), options.name, options)
+    query = all_queries()[options.name]
+    if options.output and "output_dir" not in inspect.signature(query).parameters:
+        raise ValueError(f"{options.name} saves no tables of its own; use --save to keep its result.")
+    folders = [options.input, options.output] if options.output else [options.input]
+    _show_or_save(query(spark, *folders), options.name, options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     sql_reports.publish_saved_tables(TableStore(spark, options.tables), Settings.of(spark), options.database)
     name = options.statement if options.statement in sql_reports.REPORTS else "sql_result"
-    _deliver_result(spark.sql(sql_reports.REPORTS.get(name, options.statement)), name, options)
+    _show_or_save(spark.sql(sql_reports.REPORTS.get(name, options.statement)), name, options)
 
 
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -103,13 +107,15 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
             evidence = (shop.costed(), shop.returns_clean, shop.daily_conversion)
             query = notices.start_high_alert_notices(arriving(schemas.ALERT_REQUESTS), *evidence, store, every)
     query.awaitTermination()
+    if options.name == "clean_sales":
+        stages.report_dropped(sales.cleaning_totals(query))
 
 
 def _shop(spark: SparkSession, options: argparse.Namespace) -> Shop:
     return Shop(spark, options.input, locations=dict(options.source))
 
 
-def _deliver_result(result: DataFrame, name: str, options: argparse.Namespace) -> None:
+def _show_or_save(result: DataFrame, name: str, options: argparse.Namespace) -> None:
     if options.save:
         TableStore(result.sparkSession, options.save).write(name, result, options.format)
     else:
@@ -165,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[result], help="run a ready-made query on the raw sources")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--input", default=".", help="folder of the raw sources")
+    query.add_argument("--output", help="folder for the tables of a query that saves some")
     query.set_defaults(run=_query)
 
     sql = commands.add_parser("sql", parents=[result], help="query the saved tables")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import round_half_even
 from tillwatch.operators.kpis import per_day, sales_measures
+from tillwatch.operators.reshape import union_all, with_blank_row
 from tillwatch.operators.series import BASELINE_ROWS, DRIFT_THRESHOLD, FRAME_ROWS, rolling_zscore
 
 
@@ -95,7 +95,7 @@ def _score(table: DataFrame, rules: Sequence[DriftRule], keys: Sequence[str]) ->
                 stacked, "kpi_value", [*keys, "kpi"], frame_rows=frame_rows, threshold=F.col("threshold")
             )
         )
-    return reduce(DataFrame.unionByName, scored)
+    return union_all(*scored)
 
 
 def _reading(rule: DriftRule) -> Column:
@@ -166,12 +166,10 @@ def threshold_sweep(
     """For every frame length and threshold: the rows scored, the alerts raised and the series alerted."""
     for rows in frames:
         daily = rolling_zscore(daily, column, [key], frame_rows=rows).withColumnRenamed("z_score", f"z_{rows}")
-    # A row without scores makes every setting appear, even when there is nothing to score.
-    unscored = daily.sparkSession.range(1).select()
     by_frame = [F.struct(F.lit(rows).alias("frame_rows"), F.col(f"z_{rows}").alias("z")) for rows in frames]
     alerted = F.abs("z") > F.col("threshold_tenths") / 10
     return (
-        daily.unionByName(unscored, allowMissingColumns=True)
+        with_blank_row(daily)
         .select(key, F.inline(F.array(*by_frame)))
         .withColumn("threshold_tenths", F.explode(F.lit(list(threshold_tenths))))
         .groupBy("frame_rows", "threshold_tenths")

@@ -27,9 +27,7 @@ from tillwatch.sources.scratch import materialize
 ship_with_tasks(__name__, trees.__name__)
 
 _TREE_ARRAYS = ["split_features", "cuts", "path_lengths"]
-_TREE_SCHEMA = (
-    "tree int, sample_rows int, split_features array<bigint>, cuts array<double>, path_lengths array<double>"
-)
+_TREE_SCHEMA = "tree int, sample_rows int, split_features array<bigint>, cuts array<double>, path_lengths array<double>"
 _TREES_PER_TASK = 25
 
 
@@ -103,17 +101,18 @@ def fit_forest(
 ) -> IsolationForest:
     """Fit a forest to every series with enough complete rows. ``row_id`` is unique within a series.
 
-    Each tree samples from a uniform pool of about as many rows as all trees use together. That is as good
-    as sampling from the whole series, and bounds what a task receives however many rows there are.
+    Each tree samples from a uniform pool of about as many rows as the trees of its task use together. That
+    is as good as sampling from the whole series, and bounds what a task receives however many rows there are.
     """
     complete = rows.dropna(subset=features)
     sized = attach_group_value(complete, complete.groupBy(*keys).agg(F.count("*").alias("_rows")), "_rows", keys)
-    ticket = seeded_uniform(settings.seed, row_id)
-    in_pool = (F.col("_rows") >= settings.min_rows) & (
-        ticket * F.col("_rows") < settings.trees * settings.sample_rows
+    ticket = seeded_uniform(settings.seed, row_id, "_first_tree")
+    pool = (
+        sized.where(F.col("_rows") >= settings.min_rows)
+        .withColumn("_first_tree", F.explode(F.lit(list(range(0, settings.trees, _TREES_PER_TASK)))))
+        .where(ticket * F.col("_rows") < _TREES_PER_TASK * settings.sample_rows)
+        .select(*keys, row_id, *features, "_first_tree")
     )
-    first_trees = F.lit(list(range(0, settings.trees, _TREES_PER_TASK)))
-    pool = sized.where(in_pool).select(*keys, row_id, *features, F.explode(first_trees).alias("_first_tree"))
 
     def grow_trees(group: tuple, candidates: pd.DataFrame) -> pd.DataFrame:
         *series, first_tree = group

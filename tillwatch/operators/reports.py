@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.aggregates import stable_sum
+from tillwatch.functions.aggregates import stable_sum, whole_sum
 from tillwatch.functions.numbers import round_half_even
 from tillwatch.operators import drift
 from tillwatch.operators.alerts import report_order
-from tillwatch.operators.reshape import long_form, numeric_columns, stack_tables
+from tillwatch.operators.reshape import long_form, numeric_columns, stack_tables, with_blank_row
 
 HEADLINE_KPIS = ("profit", "conversion_rate", "refund_rate_pct")
 
@@ -19,8 +19,6 @@ HEADLINE_KPIS = ("profit", "conversion_rate", "refund_rate_pct")
 def describe_kpis(daily: DataFrame, columns: Sequence[str] | None = None, digits: int | None = None) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of each numeric column of a daily table."""
     columns = list(columns or numeric_columns(daily))
-    # A row of nulls changes no statistic, but gives every column its row even if the table is empty.
-    padded = daily.unionByName(daily.sparkSession.range(1).select(), allowMissingColumns=True)
     value = F.col("metric_value")
     quartiles = F.percentile(value, [0.25, 0.5, 0.75])
     statistics = {
@@ -35,7 +33,7 @@ def describe_kpis(daily: DataFrame, columns: Sequence[str] | None = None, digits
     if digits is not None:
         statistics = {name: round_half_even(statistic, digits) for name, statistic in statistics.items()}
     return (
-        long_form(padded, [], columns)
+        long_form(with_blank_row(daily), [], columns)
         .groupBy("metric")
         .agg(F.count(value).alias("value_count"), *[statistic.alias(name) for name, statistic in statistics.items()])
     )
@@ -75,14 +73,13 @@ def first_causes(causes: DataFrame, count: int = 25) -> DataFrame:
 
 def alert_summary(alerts: DataFrame) -> DataFrame:
     """Alerts counted by KPI and severity, with subtotals under ``All`` and a grand total that is always there."""
-    total_of_none = alerts.sparkSession.range(1).select(F.lit(0).alias("count"))
     return (
         alerts.cube("kpi", "severity")
         .count()
-        .unionByName(total_of_none, allowMissingColumns=True)
+        .transform(with_blank_row)
         .fillna("All")
         .groupBy("kpi", "severity")
-        .agg(F.sum("count").alias("alert_count"))
+        .agg(whole_sum("count").alias("alert_count"))
     )
 
 

@@ -15,6 +15,11 @@ def union_all(*tables: DataFrame) -> DataFrame:
     return reduce(lambda so_far, table: so_far.unionByName(table, allowMissingColumns=True), tables)
 
 
+def with_blank_row(table: DataFrame) -> DataFrame:
+    """The table plus a row of nulls, which changes no aggregate but keeps a report's fixed rows if it is empty."""
+    return union_all(table, table.sparkSession.range(0, 1, numPartitions=1).select())
+
+
 def stack_tables(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of all tables, with each table's name in a first column called ``label``."""
     return union_all(*[table.select(F.lit(name).alias(label), "*") for name, table in tables.items()])

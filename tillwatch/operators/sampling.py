@@ -49,9 +49,10 @@ def exact_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     winners = _draw(marked.groupBy("_fingerprint").agg(F.count("*").alias("_copies")), size, total, seed)
     return (
         marked.join(F.broadcast(winners), "_fingerprint")
-        .distinct()
+        .groupBy("_fingerprint", "_drawn")
+        .agg(F.min(F.struct(*rows.columns)).alias("_row"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_drawn")))
-        .select(*rows.columns)
+        .select("_row.*")
     )
 
 

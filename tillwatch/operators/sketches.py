@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import ColumnOrName
+from tillwatch.functions.aggregates import whole_sum
 from tillwatch.functions.text import label_or_none
 from tillwatch.operators.kpis import per_day
 from tillwatch.operators.lookback import BASELINE, RECENT, RECENT_AND_BASELINE, lookback_join
+from tillwatch.operators.reshape import with_blank_row
 
 # 2**14 HyperLogLog registers: at most 16 KB a sketch, and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -42,8 +44,15 @@ def approx_distinct_counts(sales: DataFrame) -> DataFrame:
         sales.where(F.col("sale_date").isNotNull())
         .groupBy(label_or_none("country").alias("country"), "year_month")
         .agg(F.count("*").alias("line_count"), *sketches)
+        .transform(with_blank_row)
         .cube("country", "year_month")
-        .agg(F.sum("line_count").alias("line_count"), *[merged_estimate(name).alias(name) for name in counted])
+        .agg(
+            whole_sum("line_count").alias("line_count"),
+            *[merged_estimate(name).alias(name) for name in counted],
+            (F.grouping_id() == 0b11).alias("is_grand_total"),
+        )
+        .where("is_grand_total OR line_count > 0")
+        .drop("is_grand_total")
         .fillna(ALL, ["country", "year_month"])
     )
 

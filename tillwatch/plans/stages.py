@@ -52,10 +52,15 @@ def save_clean_sales(shop: Shop, store: TableStore) -> DataFrame:
     sales = cleaning.clean_sales(shop.raw(schemas.INVOICE_LINES), audit)
     saved = store.write("sales_clean", sales, partition_by=["year_month"])
     store.annotate("sales_clean", audit.get)
-    log.info("Dropped %(rows_dropped)d of %(rows_read)d invoice lines as junk.", audit.get)
+    report_dropped(audit.get)
     return saved
 
 
+def report_dropped(counts: Mapping[str, int]) -> None:
+    """Log the ``rows_read`` and ``rows_dropped`` of a cleaning run."""
+    log.info("Dropped %(rows_dropped)d of %(rows_read)d invoice lines as junk.", counts)
+
+
 def clean(shop: Shop, store: TableStore) -> None:
     """Save the five clean tables and the data-quality report."""
     saved = save_from_sources(shop, store, *CLEAN_TABLES)

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.cleaning import clean_sales
 from tillwatch.plans.shop import Shop
+from tillwatch.plans.stages import report_dropped
 from tillwatch.sources import schemas
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.versioned import BatchLog, SnapshotTable
 from tillwatch.streaming import notices, sales, stock
 from tillwatch.streaming.feeds import replay
 
-log = logging.getLogger(__name__)
-
 
 def _history(shop: Shop, source: schemas.Source) -> DataFrame:
     return replay(shop.spark, shop.path(source), source)
@@ -26,7 +23,7 @@ def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, store = _history(Shop(spark, data_dir), schemas.INVOICE_LINES), TableStore(spark)
     query = sales.start_clean_sales(lines, store)
     query.awaitTermination()
-    log.info("Dropped %(rows_dropped)d of %(rows_read)d invoice lines as junk.", sales.cleaning_totals(query))
+    report_dropped(sales.cleaning_totals(query))
     return spark.read.schema(clean_sales(lines).schema).parquet(store.path(sales.CLEAN_SALES))
 
 

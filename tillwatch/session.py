@@ -32,8 +32,9 @@ SINGLE_MACHINE = {
     "spark.sql.shuffle.partitions": "8",
     # Batch jobs gain more from a collector with high throughput than from short pauses.
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
-    # Lets a file of a few megabytes be read by several cores.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Lets several cores share a file or a shuffle of only a few megabytes.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
