@@ -102,6 +102,19 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     assert joined.where(~F.col("twice").eqNullSafe(F.when(F.col("key") < 4000, F.col("key") * 2))).isEmpty()
 
 
+def test_a_mass_of_identical_rows_is_split_by_the_adaptive_join(spark, plan_of):
+    session = spark.newSession()
+    scaled_down = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}
+    for name, value in scaled_down.items():
+        session.conf.set(f"spark.sql.adaptive.{name}", value)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 400)
+    facts = session.range(300_000).select(F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(1).alias("key"))
+    joined = joins.left_lookup(facts, session.range(9).toDF("key"), "key", spread_by=["key"])
+    assert len(joined.toArrow()) == 300_000
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     def checkpoints():
         return set(files.glob(spark, files.join(spark.sparkContext.getCheckpointDir(), "rdd-*")))

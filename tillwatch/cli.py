@@ -37,7 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = build_session(options.master, {SETTINGS_FILE: options.settings} if options.settings else None)
+    config = dict(options.conf) | ({SETTINGS_FILE: options.settings} if options.settings else {})
+    spark = build_session(options.master, config)
     try:
         options.run(spark, options)
     except (StageFailed, MissingTableError, OSError, ValueError, PySparkException) as error:
@@ -122,17 +123,32 @@ def _show_or_save(result: DataFrame, name: str, options: argparse.Namespace) ->
         result.show(options.rows, truncate=False)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not value:
+        raise argparse.ArgumentTypeError("expected a name, '=' and a value")
+    return name, value
+
+
 def _source_location(text: str) -> tuple[str, str]:
-    name, _, path = text.partition("=")
+    name, path = _assignment(text)
     names = [source.name for source in schemas.SHOP_SOURCES]
-    if name not in names or not path:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH, where NAME is one of {', '.join(names)}")
+    if name not in names:
+        raise argparse.ArgumentTypeError(f"the source must be one of {', '.join(names)}")
     return name, path
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description="Retail KPI drift detection on Spark.")
     parser.add_argument("--master", help="Spark master URL, such as local[8]; leave out under spark-submit")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_assignment,
+        metavar="NAME=VALUE",
+        help="a Spark setting, which wins over those that tillwatch makes",
+    )
     parser.add_argument("--settings", help="TOML file with label dictionaries and detector limits")
     parser.add_argument("--traceback", action="store_true", help="show where a failure happened")
     commands = parser.add_subparsers(required=True)

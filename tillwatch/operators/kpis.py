@@ -230,9 +230,7 @@ def daily_trade_kpis(costed: DataFrame, returns: DataFrame, keys: Sequence[str]
 
 def supplied_sales(costed: DataFrame) -> DataFrame:
     """The dated lines on which goods of a known catalog entry left the shop."""
-    return costed.where(
-        (F.col("quantity") > 0) & F.col("sale_date").isNotNull() & F.col("supplier_clean").isNotNull()
-    )
+    return costed.where((F.col("quantity") > 0) & F.col("sale_date").isNotNull() & F.col("supplier_clean").isNotNull())
 
 
 def supplier_weekly_kpis(costed: DataFrame) -> DataFrame:

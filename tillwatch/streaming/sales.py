@@ -50,9 +50,11 @@ def start_daily_sales(
 ) -> StreamingQuery:
     """Keep daily sales and profit current, with ``drift_direction`` on the days that profit drifts.
 
-    Marks are derived anew after each batch, so one that later lines no longer support goes away.
+    Marks are derived anew after each batch, so one that later lines no longer support goes away. Costs are
+    copied from the catalog at the start, so a new catalog takes effect at the next restart.
     """
-    ledger = SalesLedger(store, f"{DAILY_SALES}_ledger", products, settings)
+    costs = store.write(f"{DAILY_SALES}_costs", products.select("stock_code", "cost_price"))
+    ledger = SalesLedger(store, f"{DAILY_SALES}_ledger", costs, settings)
     table = SnapshotTable(store, DAILY_SALES)
 
     def add_batch(sales: DataFrame, batch_id: int) -> None:
