@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache, wraps
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,17 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def built_once(build: Callable[[ColumnOrName], Column]) -> Callable[[ColumnOrName], Column]:
+    """Reuse the expression that ``build`` gives for a column name. Each of its nodes costs calls into the JVM."""
+    by_name = cache(build)
+
+    @wraps(build)
+    def expression(value: ColumnOrName) -> Column:
+        return by_name(value) if isinstance(value, str) else build(value)
+
+    return expression
+
+
 def quoted(name: str) -> Column:
     """The column with exactly this name, for names that come from a file and may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.functions import ColumnOrName, as_column
+from tillwatch.functions import ColumnOrName, as_column, built_once
 
 _MILLIONTHS = 1e6
 _FLOAT_NOISE = 1e-15
@@ -16,6 +16,7 @@ def whole_sum(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+@built_once
 def stable_sum(value: ColumnOrName) -> Column:
     """The sum of a double column, skipping nulls, with the same result in any order of the rows.
 

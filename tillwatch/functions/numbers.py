@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.functions import ColumnOrName, as_column
+from tillwatch.functions import ColumnOrName, as_column, built_once
 from tillwatch.functions.text import WHITE_SPACE
 
 # Spark's cast also accepts "1d", "0x1p3" and "Infinity", and is slow to fail, so spellings are checked first.
@@ -20,6 +20,7 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < float("inf"), as_column(value))
 
 
+@built_once
 def parse_number(text: ColumnOrName) -> Column:
     """The finite decimal number that the text spells, outer white space allowed; otherwise null."""
     text = as_column(text)
@@ -28,6 +29,7 @@ def parse_number(text: ColumnOrName) -> Column:
     )
 
 
+@built_once
 def parse_whole_number(text: ColumnOrName) -> Column:
     """The bigint that the text spells (``17``, ``17.0`` or ``1.7e1``); otherwise null.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.functions import ColumnOrName, as_column
+from tillwatch.functions import ColumnOrName, as_column, built_once
 
 # Every character with the Unicode White_Space property. Spark's plain trim knows only the space.
 WHITE_SPACE = "".join(
@@ -30,6 +30,7 @@ NO_LABEL = "(none)"
 _AFTER_UNCASED = r"(?<=[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}])"
 
 
+@built_once
 def strip(text: ColumnOrName) -> Column:
     """The text without leading and trailing Unicode white space.
 

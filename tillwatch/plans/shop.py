@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import cleaning, drift, kpis
 from tillwatch.plans.settings import Settings
+from tillwatch.session import run_together
 from tillwatch.sources import schemas
 from tillwatch.sources.raw import locate, read_source
 from tillwatch.sources.schemas import Source
@@ -46,6 +47,10 @@ class Shop:
             self._opened[source.name] = read_source(self.spark, self.path(source), source)
         return self._opened[source.name]
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several of the tables below. Opening a source lists its files and reads a footer, so this overlaps them."""
+        return run_together(self.spark, *[partial(getattr, self, name) for name in names])
+
     @cached_property
     def alert_requests(self) -> DataFrame:
         """The alerts that staff handed in for explanation."""
@@ -88,24 +93,25 @@ class Shop:
     @cached_property
     def enriched(self) -> DataFrame:
         """The clean invoice lines with supplier, category, cost and profit."""
-        return kpis.enrich_sales(self.sales_clean, self.catalog, self.settings.cost_ratio)
+        return kpis.enrich_sales(*self.tables("sales_clean", "catalog"), self.settings.cost_ratio)
 
     def costed(self, *labels: str) -> DataFrame:
         """The clean invoice lines with their cost and the given product labels, for adding up."""
         if labels not in self._costed:
-            self._costed[labels] = kpis.cost_sales(self.sales_clean, self.catalog, labels, self.settings.cost_ratio)
+            sales, catalog = self.tables("sales_clean", "catalog")
+            self._costed[labels] = kpis.cost_sales(sales, catalog, labels, self.settings.cost_ratio)
         return self._costed[labels]
 
     @cached_property
     def daily_kpis(self) -> DataFrame:
         """The daily KPI table."""
-        per_order = self.settings.sessions_per_order
-        return kpis.daily_kpis(self.costed(), self.returns_clean, self.sessions_clean, per_order)
+        returns, sessions, *_ = self.tables("returns_clean", "sessions_clean", "sales_clean", "catalog")
+        return kpis.daily_kpis(self.costed(), returns, sessions, self.settings.sessions_per_order)
 
     @cached_property
     def daily_conversion(self) -> DataFrame:
         """The conversion columns of the daily KPI table, which need neither the catalog nor refunds."""
-        return kpis.daily_conversion(self.sales_clean, self.sessions_clean, self.settings.sessions_per_order)
+        return kpis.daily_conversion(*self.tables("sales_clean", "sessions_clean"), self.settings.sessions_per_order)
 
     @cached_property
     def supplier_weekly_kpis(self) -> DataFrame:
@@ -125,12 +131,13 @@ class Shop:
     @cached_property
     def country_daily_kpis(self) -> DataFrame:
         """Every country's daily profit and refund KPIs."""
-        return country_daily_kpis(self.costed(), self.returns_clean)
+        returns, *_ = self.tables("returns_clean", "sales_clean", "catalog")
+        return country_daily_kpis(self.costed(), returns)
 
     @cached_property
     def country_alerts(self) -> DataFrame:
         """Every country's profit and refund alerts."""
-        return country_alerts(self.costed(), self.returns_clean, self.settings)
+        return country_alerts(self.country_daily_kpis, self.settings)
 
 
 def country_daily_kpis(costed: DataFrame, returns: DataFrame) -> DataFrame:
@@ -138,7 +145,6 @@ def country_daily_kpis(costed: DataFrame, returns: DataFrame) -> DataFrame:
     return kpis.daily_trade_kpis(cleaning.with_country(costed), cleaning.with_country(returns), BY_COUNTRY)
 
 
-def country_alerts(costed: DataFrame, returns: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def country_alerts(country_kpis: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The profit and refund rules on each country's own series, for shifts that the shop's total hides."""
-    rules = [settings.profit, settings.refunds]
-    return drift.zscore_alerts(country_daily_kpis(costed, returns), rules, BY_COUNTRY)
+    return drift.zscore_alerts(country_kpis, [settings.profit, settings.refunds], BY_COUNTRY)

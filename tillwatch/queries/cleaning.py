@@ -15,6 +15,8 @@ from tillwatch.sources import schemas
 from tillwatch.sources.csv_text import SALES_FIELDS, parse_sales_lines
 from tillwatch.sources.store import TableStore
 
+_AUDITED_TABLES = ("sales_clean", "catalog", "inventory_clean", "returns_clean")
+
 
 def ingest_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the outlet's CSV lines into a typed table, quarantine broken records, and return both kinds."""
@@ -59,8 +61,7 @@ def clean_returns(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the stakeholder summary of the cleaned sales, stock counts, suppliers and return reasons."""
-    shop = Shop(spark, data_dir)
-    report = quality.data_quality_report(shop.sales_clean, shop.catalog, shop.inventory_clean, shop.returns_clean)
+    report = quality.data_quality_report(*Shop(spark, data_dir).tables(*_AUDITED_TABLES))
     return TableStore(spark, output_dir).write(stages.QUALITY_TABLE, report)
 
 
@@ -86,13 +87,13 @@ def catalog_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings that survive cleaning but look like one label, as candidates for the dictionaries."""
-    shop = Shop(spark, data_dir)
+    sales, catalog, inventory, returns = Shop(spark, data_dir).tables(*_AUDITED_TABLES)
     return quality.label_variants(
         {
-            "country": shop.sales_clean,
-            "supplier_clean": shop.catalog,
-            "category_clean": shop.catalog,
-            "warehouse_clean": shop.inventory_clean,
-            "return_reason_clean": shop.returns_clean,
+            "country": sales,
+            "supplier_clean": catalog,
+            "category_clean": catalog,
+            "warehouse_clean": inventory,
+            "return_reason_clean": returns,
         }
     )

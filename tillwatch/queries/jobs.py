@@ -13,7 +13,7 @@ from tillwatch.operators.sampling import sample_sales
 from tillwatch.plans import stages
 from tillwatch.plans.incremental import AlertRegister, DailyKpiTable, loaded_between, loaded_on_time
 from tillwatch.plans.refresh import Refresh
-from tillwatch.plans.shop import BY_COUNTRY, Shop, country_alerts
+from tillwatch.plans.shop import BY_COUNTRY, Shop, country_alerts, country_daily_kpis
 from tillwatch.sources.exports import export_dashboard, export_totals
 from tillwatch.sources.sql_tables import register_sql_tables
 from tillwatch.sources.store import TableStore
@@ -124,5 +124,6 @@ def merge_alert_revisions(spark: SparkSession, data_dir: str, output_dir: str |
     """Save the country alerts that on-time rows give, merge in those of all rows, and return what changed."""
     shop = Shop(spark, data_dir)
     register = AlertRegister(TableStore(spark, output_dir), "country_alerts", BY_COUNTRY)
-    register.merge(country_alerts(loaded_on_time(shop.costed()), loaded_on_time(shop.returns_clean), shop.settings))
+    on_time = country_daily_kpis(loaded_on_time(shop.costed()), loaded_on_time(shop.returns_clean))
+    register.merge(country_alerts(on_time, shop.settings))
     return register.merge(shop.country_alerts)
