@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from random import Random
 
@@ -11,12 +12,13 @@ import pytest
 from tests.awkward_shop import awkward_tables
 from tests.helpers import ALL_SOURCES, arrow_rows, assert_same_rows, day, run_sql, values
 from tillwatch.cli import main
-from tillwatch.queries import live
+from tillwatch.plans.shop import Shop
 from tillwatch.queries.sql import statement
 from tillwatch.sources import schemas
+from tillwatch.sources.store import TableStore
 from tillwatch.sources.versioned import BatchLog, SnapshotTable
 from tillwatch.streaming import notices, sales, stock
-from tillwatch.streaming.feeds import replay, watch_folder
+from tillwatch.streaming.feeds import SMALL_STATE_PARTITIONS, replay, watch_folder
 
 
 def land(landing, source, name, rows):
@@ -93,6 +95,19 @@ def test_history_is_replayed_in_several_batches_and_dropped_lines_are_counted(sp
     assert sales.cleaning_totals(query) == {"rows_read": 18, "rows_dropped": 6}
 
 
-def test_refund_rates_need_no_broadcast_of_the_catalog(spark, awkward_shop, no_broadcast):
+def test_a_large_catalog_is_joined_in_many_tasks_while_the_state_stays_in_few(spark, awkward_shop, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 24)
+    shop, store = Shop(session, awkward_shop), TableStore(session, tmp_path)
+    lines, refunds = (
+        replay(session, shop.path(source), source) for source in (schemas.INVOICE_LINES, schemas.RETURN_LINES)
+    )
+    query = sales.start_refund_rates(lines, refunds, shop.catalog, store)
+    query.awaitTermination()
+    query.explain()
+    assert set(re.findall(r"hashpartitioning\(stock_code.*?, (\d+)\)", capsys.readouterr().out)) == {"24"}
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == SMALL_STATE_PARTITIONS
+    assert session.conf.get("spark.sql.shuffle.partitions") == "24"
     expected = run_sql(awkward_shop, statement("stream_refund_rate"))[1]
-    assert_same_rows(live.stream_refund_rate(spark, awkward_shop), expected)
+    assert_same_rows(SnapshotTable(store, sales.REFUND_RATES).read(), expected)

@@ -42,6 +42,9 @@ def salted_left_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: S
         parts = F.coalesce("_parts", F.lit(1))
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts)).drop("_parts")
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    if facts.isStreaming:
+        # Left to itself, a stateful stream would join in as few tasks as its state has partitions.
+        salted = salted.repartition(shuffle_partitions(facts.sparkSession), key, "_salt")
     return salted.join(copied, [key, "_salt"], "left").drop("_salt")
 
 

@@ -17,7 +17,7 @@ from tillwatch.plans.incremental import SalesLedger
 from tillwatch.plans.settings import Settings
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.versioned import SnapshotTable
-from tillwatch.streaming.feeds import start
+from tillwatch.streaming.feeds import small_state, start
 
 CLEAN_SALES = "live/sales_clean"
 DAILY_SALES = "live/daily_sales"
@@ -100,4 +100,5 @@ def start_refund_rates(
     rates = kpis.with_refund_rate(totals.where("has_sales").drop("has_sales"))
     table = SnapshotTable(store, REFUND_RATES)
     writer = rates.writeStream.outputMode("complete").foreachBatch(lambda current, _: table.replace(current))
-    return start(writer, store, REFUND_RATES, every)
+    with small_state(lines.sparkSession):
+        return start(writer, store, REFUND_RATES, every)
