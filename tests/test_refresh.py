@@ -127,6 +127,13 @@ def test_a_refresh_from_csv_files_to_csv_tables_gives_the_same_causes(spark, sto
     assert_same_rows(store.read(stages.CAUSES_TABLE), jobs.full_refresh(spark, small_shop))
 
 
+def test_a_broken_source_is_refused_before_any_table_is_replaced(spark, copy, awkward_shop):
+    earlier_files = {name: set(copy.read(name).inputFiles()) for name in stages.CLEAN_TABLES}
+    wrong_table = f"stock_counts={awkward_shop}/web_sessions.parquet"
+    assert main(["refresh", "--input", awkward_shop, "--output", copy.root, "--source", wrong_table]) == 1
+    assert {name: set(copy.read(name).inputFiles()) for name in stages.CLEAN_TABLES} == earlier_files
+
+
 def test_a_stage_without_its_inputs_fails_with_a_clear_message(spark, store, caplog):
     assert main(["refresh", "--stage", "detect", "--output", store.root]) == 1
     assert "Stage 'detect' failed: Table daily_kpis is missing" in caplog.text

@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -46,6 +47,17 @@ def test_a_source_can_lie_elsewhere_and_use_an_alias(spark, tmp_path):
     assert tuples(clean) == [(date(2024, 3, 1), 12.0, None, "PAID", None, "Paid Search", "Unknown")]
 
 
+def test_a_folder_of_spreadsheet_exports_is_read_unless_their_columns_differ(spark, tmp_path):
+    folder = tmp_path / "alert_requests.csv"
+    folder.mkdir()
+    for name in ("a.csv", "b.csv"):
+        (folder / name).write_bytes("Date,KPI,Severity\r\n2024-03-01,Profit,High\r\n".encode("utf-8-sig"))
+    assert tuples(Shop(spark, tmp_path).alert_requests) == [(date(2024, 3, 1), "Profit", "High")] * 2
+    (folder / "c.csv").write_text("Date,Severity,KPI\n2024-03-01,High,Profit\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        Shop(spark, tmp_path).alert_requests.collect()
+
+
 def test_absent_sources_and_columns_are_refused_by_name(spark, tmp_path):
     (tmp_path / "stock_counts.csv").write_text("SnapshotDate,StockCode,OnHandQty\n")
     raw_rows(spark, schemas.INVOICE_LINES, [{}]).drop("unit_price").write.parquet(f"{tmp_path}/invoice_lines.parquet")

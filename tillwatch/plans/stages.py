@@ -38,10 +38,14 @@ QUALITY_TABLE = "reports/data_quality"
 
 
 def save_from_sources(shop: Shop, store: TableStore, *names: str) -> dict[str, DataFrame]:
-    """Compute clean or KPI tables straight from the raw sources, save them and return them as saved."""
+    """Compute clean or KPI tables straight from the raw sources, save them and return them as saved.
+
+    All sources are opened first, so one that is absent or lacks a column leaves every saved table as it was.
+    """
+    plans = dict(zip(names, shop.tables(*names)))
 
     def save(name: str) -> DataFrame:
-        return save_clean_sales(shop, store) if name == "sales_clean" else store.write(name, getattr(shop, name))
+        return save_clean_sales(shop, store) if name == "sales_clean" else store.write(name, plans[name])
 
     return dict(zip(names, run_together(store.spark, *[partial(save, name) for name in names])))
 
