@@ -30,7 +30,7 @@ SINGLE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
     # Batch jobs gain more from a collector with high throughput than from short pauses.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     # Lets several cores share a file or a shuffle of only a few megabytes.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
