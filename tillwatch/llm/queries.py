@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import exact_dedup, html_text, packing, token_files, warc
+from tillwatch.llm import exact_dedup, html_text, near_dedup, packing, passage_dedup, quality, token_files, warc
+from tillwatch.llm.piece_model import PieceModel
+from tillwatch.llm.rule_ensemble import RuleEnsemble
+from tillwatch.llm.sentence_pieces import decode_pieces, encode_pieces
 from tillwatch.llm.tokens import TextEncoder, vocabulary_path
 from tillwatch.sources import files
 from tillwatch.sources.scratch import new_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_ID = 1
 
 
@@ -19,6 +23,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier document has too."""
+    return passage_dedup.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and the text that they decode to."""
+    model = PieceModel.load(vocabulary_path(PIECE_VOCABULARY))
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
+    return encoded.withColumns({"n_pieces": F.size("ids").cast("long"), "decoded": decode_pieces(F.col("ids"), model)})
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, and whether it was held out from training so as to judge the model."""
+    scores = quality.score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
+    """The classifier learned from the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return quality.train_quality_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group that it is linked to by sharing 75% of its five-word shingles."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of identical texts that it belongs to, of which the latest stays."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"), keep="largest")
@@ -62,5 +95,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_text.extract_main_text(read_table(spark, data_dir, "pages"))
 
 
+def _is_held_out() -> Column:
+    """A fixed third of all ids."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
 def _word_encoder(spark: SparkSession) -> TextEncoder:
     return TextEncoder(spark, vocabulary_path(WORD_VOCABULARY), END_ID)
