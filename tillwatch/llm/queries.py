@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm import exact_dedup, html_text, near_dedup, packing, passage_dedup, quality, token_files, warc
 from tillwatch.llm.piece_model import PieceModel
 from tillwatch.llm.rule_ensemble import RuleEnsemble
-from tillwatch.llm.sentence_pieces import decode_pieces, encode_pieces
+from tillwatch.llm.sentence_pieces import encode_pieces
 from tillwatch.llm.tokens import TextEncoder, vocabulary_path
 from tillwatch.sources import files
 from tillwatch.sources.scratch import new_folder
@@ -31,8 +31,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and the text that they decode to."""
     model = PieceModel.load(vocabulary_path(PIECE_VOCABULARY))
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
-    return encoded.withColumns({"n_pieces": F.size("ids").cast("long"), "decoded": decode_pieces(F.col("ids"), model)})
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model, with_decoded=True)
+    return encoded.withColumn("n_pieces", F.size("ids").cast("long"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

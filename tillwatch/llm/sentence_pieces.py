@@ -8,7 +8,7 @@ order, and spells out its texts. A section has a bounded number of blocks, so no
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain, pairwise
 
@@ -26,12 +26,11 @@ from tillwatch.llm.frames import id_and_text
 from tillwatch.llm.piece_lattice import LONGEST_WORD, segment_words
 from tillwatch.llm.piece_model import SPACE_MARK, PieceModel
 from tillwatch.llm.words import Words, cut_between
-from tillwatch.session import shuffle_partitions
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 
 _BLOCKS_PER_SECTION = 256
-_BUCKETS_PER_SECTION = 128
+_BUCKETS_PER_BLOCK = 3
 # This byte occurs in no UTF-8 text.
 _SEPARATOR = b"\xff"
 
@@ -42,6 +41,7 @@ def encode_pieces(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
+    with_decoded: bool = False,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """For every row, its ``doc_id`` and the piece ``ids`` of its whole text, without start or end markers.
@@ -49,26 +49,32 @@ def encode_pieces(
     Null and empty texts have no ids. Rows are independent, so null ids and repeated rows are encoded like any
     other. Other columns are ignored, and an empty table gives no rows. A run of more than ``LONGEST_WORD``
     characters without a safe cut is too long for the fold, and is segmented by the library, to the same ids.
+
+    ``with_decoded`` adds the text of :func:`decode_pieces` as ``decoded``, without a second trip through Python.
     """
-    spark = docs.sparkSession
     serialized, cuts, unknown_id = model.serialized, model.safe_cuts(), model.unknown_id
+    decode = _decoder(model) if with_decoded else None
     texts = docs.select(*id_and_text(id_column, text_column))
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // block_bytes))
+    block_count = 1 + (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // block_bytes
+    buckets = _BUCKETS_PER_BLOCK * min(block_count, _BLOCKS_PER_SECTION)
+    # A fixed count, since the few bytes of a bucket stand for much work and must not be merged into larger tasks.
+    tasks = _BUCKETS_PER_BLOCK * block_count
+
+    def spell_out(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        ids = _spell_out(_block_words(cuts, rows)[0], unknown_id, answers)
+        return pa.table({"doc_id": rows["doc_id"], "ids": ids} | ({"decoded": decode(ids)} if decode else {}))
+
     normalised = texts.mapInArrow(partial(_normalise, serialized), "doc_id long, text binary")
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count))
     blocks = normalised.withColumn("block", block).repartition("block").groupBy("block")
-
-    asked = blocks.applyInArrow(lambda rows: _ask(cuts, rows), "bucket long, block long, words binary")
-    requests = asked.repartition("bucket").groupBy("bucket")
-    words = requests.applyInArrow(_distinct_words, "word string, bucket long")
-    # A fixed count, since these few bytes stand for much work and must not be merged into a few tasks.
-    segmented = segment_words(words.repartition(shuffle_partitions(spark), "bucket"), model)
-    answers = requests.cogroup(segmented.groupBy("bucket")).applyInArrow(
+    asked = blocks.applyInArrow(lambda rows: _ask(cuts, buckets, rows), "bucket long, block long, words binary")
+    requests = asked.repartition(tasks, "bucket").groupBy("bucket")
+    words = requests.applyInArrow(_distinct_words, "word string, bucket long").repartition(tasks, "bucket")
+    answers = requests.cogroup(segment_words(words, model).groupBy("bucket")).applyInArrow(
         lambda wanted, known: _answer(serialized, wanted, known), "bucket long, block long, counts binary, ids binary"
     )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda rows, answered: _spell_out(cuts, unknown_id, rows, answered), "doc_id long, ids array<int>"
-    )
+    schema = "doc_id long, ids array<int>" + ", decoded string" * with_decoded
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(spell_out, schema)
 
 
 def decode_pieces(ids: Column, model: PieceModel) -> Column:
@@ -77,6 +83,10 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
     Decoding undoes encoding up to the model's normalisation. Control ids and null elements spell nothing, bytes
     that form no character become U+FFFD, and an id outside the vocabulary raises an error.
     """
+    return F.arrow_udf(_decoder(model), "string")(ids)
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     library = SentencePieceProcessor(model_proto=model.serialized)
     surfaces = [library.decode([number]).encode() for number in range(library.get_piece_size())]
     for byte, number in enumerate(model.byte_ids or []):
@@ -97,7 +107,7 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
     def decode(rows: pa.Array) -> pa.Array:
         return pa.array([decode_one(row.values) if row.is_valid else None for row in rows], pa.string())
 
-    return F.arrow_udf(decode, "string")(ids)
+    return decode
 
 
 def _normalise(serialized: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,23 +120,25 @@ def _normalise(serialized: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 
 def _block_words(cuts: np.ndarray, rows: pa.Table) -> tuple[Words, np.ndarray]:
-    """The words of a block, numbered in an order that does not depend on its rows', and each bucket's bounds."""
+    """The words of a block and their ascending hashes, an order that does not depend on that of the rows."""
+    # Arrow's allocator would otherwise hold on to what the last block used, on top of this one's.
+    pa.default_memory_pool().release_unused()
     texts = list(map(zstandard.ZstdDecompressor().decompress, rows["text"].to_pylist()))
     words = cut_between(np.frombuffer(b"".join(texts), np.uint8), starts_of([len(text) for text in texts]), cuts)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_numpy(zero_copy_only=False)), np.uint64)
     order = np.argsort(hashes)
-    buckets = (hashes[order] >> 32) * _BUCKETS_PER_SECTION >> 32
-    renumbered = Words(words.distinct.take(order), np.argsort(order).astype(np.int32)[words.codes], words.bounds)
-    return renumbered, np.searchsorted(buckets, np.arange(_BUCKETS_PER_SECTION + 1))
+    codes = np.argsort(order).astype(np.int32)[words.codes]
+    return Words(words.distinct.take(order), codes, words.bounds), hashes[order]
 
 
-def _ask(cuts: np.ndarray, rows: pa.Table) -> pa.Table:
+def _ask(cuts: np.ndarray, buckets: int, rows: pa.Table) -> pa.Table:
     block = rows["block"][0].as_py()
-    words, bounds = _block_words(cuts, rows)
+    words, hashes = _block_words(cuts, rows)
+    bounds = np.searchsorted((hashes >> 32) * buckets >> 32, np.arange(buckets + 1))
     spellings = words.distinct.to_numpy(zero_copy_only=False)
     requests = [
         (bucket, block, zstandard.compress(_SEPARATOR.join(spellings[first:end])))
-        for bucket, (first, end) in enumerate(pairwise(bounds), block // _BLOCKS_PER_SECTION * _BUCKETS_PER_SECTION)
+        for bucket, (first, end) in enumerate(pairwise(bounds), block // _BLOCKS_PER_SECTION * buckets)
         if first < end
     ]
     return pa.table(batch_of(requests, bucket=pa.int64(), block=pa.int64(), words=pa.binary()))
@@ -166,16 +178,14 @@ def _segment_long(serialized: bytes, words: pa.Array) -> pa.Array:
     return pa.array(ids, pa.list_(pa.int32()))
 
 
-def _spell_out(cuts: np.ndarray, unknown_id: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
-    words, _ = _block_words(cuts, rows)
+def _spell_out(words: Words, unknown_id: int, answers: pa.Table) -> pa.ListArray:
     counts, values = (_unpack(column) for column in answers.sort_by("bucket").select(["counts", "ids"]).columns)
     data, byte_bounds = words.spelled_as(binaries(values, starts_of(counts)))
     ids, bounds = data.view(np.int32), byte_bounds // values.itemsize
     # A run of unknown characters is one id.
     unknown = np.flatnonzero(ids == unknown_id)
     surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], bounds)
-    lists = pa.ListArray.from_arrays(bounds - np.searchsorted(surplus, bounds), np.delete(ids, surplus))
-    return pa.table({"doc_id": rows["doc_id"], "ids": lists})
+    return pa.ListArray.from_arrays(bounds - np.searchsorted(surplus, bounds), np.delete(ids, surplus))
 
 
 def _pack(numbers: pa.Array) -> bytes:
