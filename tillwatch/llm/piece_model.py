@@ -19,6 +19,8 @@ _PIECES, _TRAINER, _PIECE_KIND, _MODEL_KIND, _SPACE_AS_SUFFIX = 1, 2, 3, 3, 24
 _NORMAL, _USER_DEFINED, _UNUSED = 1, 4, 5
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10.0
+# Appended to a model file, this turns off the normaliser's add_dummy_prefix and remove_extra_whitespaces.
+LEAVE_SPACES_ALONE = bytes.fromhex("1a04 1800 2000")
 
 
 class PieceModel(NamedTuple):

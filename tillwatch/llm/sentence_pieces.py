@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from tillwatch.llm.batches import batch_of, binaries, flat_bytes, slices, starts_of
 from tillwatch.llm.frames import id_and_text
 from tillwatch.llm.piece_lattice import LONGEST_WORD, segment_words
-from tillwatch.llm.piece_model import SPACE_MARK, PieceModel
+from tillwatch.llm.piece_model import LEAVE_SPACES_ALONE, SPACE_MARK, PieceModel
 from tillwatch.llm.words import Words, cut_between
 
 BLOCK_BYTES = 8 << 20
@@ -172,8 +172,7 @@ def _answer(serialized: bytes, requests: pa.Table, segmented: pa.Table) -> pa.Ta
 def _segment_long(serialized: bytes, words: pa.Array) -> pa.Array:
     ids = []
     if len(words):
-        library = SentencePieceProcessor(model_proto=serialized)
-        library.override_normalizer_spec(add_dummy_prefix=False, remove_extra_whitespaces=False)
+        library = SentencePieceProcessor(model_proto=serialized + LEAVE_SPACES_ALONE)
         ids = library.encode(words.to_pylist(), num_threads=1)
     return pa.array(ids, pa.list_(pa.int32()))
 
