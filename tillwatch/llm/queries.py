@@ -17,6 +17,18 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_ID = 1
 
+# What exact_duplicates returns, in DuckDB SQL.
+EXACT_DUPLICATES_SQL = """
+SELECT
+    doc_id,
+    max(doc_id) OVER same_text AS keep_id,
+    count(*) OVER same_text AS group_size,
+    doc_id = max(doc_id) OVER same_text AS kept,
+    sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW same_text AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder."""
