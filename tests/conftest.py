@@ -42,14 +42,25 @@ def store(spark: SparkSession, tmp_path: Path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
 
 
+def _sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_shop() -> str:
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import day, noon, tuples, values, write_shop
 from tillwatch.operators import segment_search
 from tillwatch.operators.attribution import DIMENSIONS
-from tillwatch.operators.kpis import PRODUCT_LABELS
+from tillwatch.operators.segment_search import SearchSettings
 from tillwatch.plans.shop import Shop
 from tillwatch.queries import causes
 
@@ -53,6 +53,30 @@ def test_a_refund_rate_that_rose_because_sales_fell_is_traced_to_the_lost_sales(
     assert tuples(found, *DIMENSIONS, "change", "total_change") == [("Kessland", None, None, None, 27, 27)]
 
 
+def test_six_separate_causes_are_followed_to_the_target(spark, tmp_path):
+    catalog = [dict.fromkeys(("stock_code", "supplier", "category"), name) for name in "ABCDEF"]
+    lines = [
+        {"invoice_date": noon(number), "country": country, "stock_code": code}
+        for number, country, code in product(range(25), "ABCDEF", "ABCDEF")
+        if number < 24 or country != code
+    ]
+    data_dir = write_shop(tmp_path, invoice_lines=lines, product_catalog=catalog)
+    found = causes.cause_segment_search(spark, data_dir).orderBy("segment_rank").collect()
+    assert [(row.country, row.stock_code) for row in found] == list(zip("ABCDE", "ABCDE"))
+    assert [row.cumulative_share for row in found] == pytest.approx([count / 6 for count in range(1, 6)])
+    assert {row.stop_reason for row in found} == {"target_reached"}
+
+
+def test_an_alert_without_a_cause_keeps_a_row_that_says_why(spark, tmp_path):
+    shop = Shop(spark, steady_shop(tmp_path, lambda country, item: item["stock_code"].endswith("0")))
+    alerts = spark.createDataFrame([(day(number), "Profit") for number in (23, 24, 99)], "alert_date date, kpi string")
+    contributions = segment_search.kpi_contributions(shop.costed, shop.returns_clean)
+    found = segment_search.cause_segment_search(alerts, contributions, shop.daily_kpis, SearchSettings(min_share=0.5))
+    assert tuples(found.orderBy("alert_date"), "segment_rank", "stop_reason") == [
+        (None, reason) for reason in ("no_shift", "too_diffuse", "no_shift")
+    ]
+
+
 def test_the_drill_down_reaches_a_planted_product(spark, tmp_path):
     data_dir = steady_shop(tmp_path, lambda country, item: country == "Ostrelia" and item["stock_code"] == "CT1")
     steps = causes.profit_drill_down(spark, data_dir).orderBy("step_no")
@@ -61,7 +85,7 @@ def test_the_drill_down_reaches_a_planted_product(spark, tmp_path):
 
 def test_reported_changes_agree_with_a_recount_from_the_lines(spark, awkward_shop):
     shop = Shop(spark, awkward_shop)
-    lines = segment_search.kpi_contributions(shop.costed(*PRODUCT_LABELS), shop.returns_clean, shop.catalog)
+    lines = segment_search.kpi_contributions(shop.costed, shop.returns_clean)
     lines = lines.where(F.col("kpi_date").isNotNull()).toPandas()
     trading_days = set(values(shop.daily_kpis, "kpi_date"))
     found = causes.cause_segment_search(spark, awkward_shop).orderBy("segment_rank").toPandas()

@@ -58,7 +58,7 @@ def test_the_fifth_profit_cause_is_cut_after_the_scores_are_shared_out(alerted):
         invoice_lines=returned + [before(10, invoice_no=str(number)) for number in range(8)],
         return_lines=[before(1, refund_amount=5000.0), before(10, refund_amount=1000.0)],
     )
-    ranked = causes.explain_profit(shop.alert_requests, shop.costed(), shop.returns_clean).orderBy("cause_rank")
+    ranked = causes.explain_profit(shop.alert_requests, shop.costed, shop.returns_clean).orderBy("cause_rank")
     assert tuples(ranked, "cause", "probability") == [
         ("Elevated Refunds / Returns", 0.373),
         ("Specific SKU Return Spike", 0.216),
@@ -97,12 +97,12 @@ def test_conversion_causes_show_the_rates_and_the_weekday(alerted):
 )
 def test_an_alert_without_data_gets_one_certain_fallback(alerted, kpi, cause):
     shop = alerted(kpi)
-    ranked = causes.root_causes(shop.alert_requests, shop.costed(), shop.returns_clean)
+    ranked = causes.root_causes(shop.alert_requests, shop.costed, shop.returns_clean)
     assert tuples(ranked, "cause_rank", "cause", "probability") == [(1, cause, 1.0)]
 
 
 def test_every_cause_comes_with_advice(spark, awkward_shop):
     shop = Shop(spark, awkward_shop)
-    ranked = causes.root_causes(shop.alert_requests, shop.costed(), shop.returns_clean, shop.daily_conversion)
+    ranked = causes.root_causes(shop.alert_requests, shop.costed, shop.returns_clean, shop.daily_conversion)
     worded = F.coalesce((F.length("evidence") > 0) & (F.length("detail") > 0), F.lit(False))
     assert ranked.where(~worded).isEmpty()

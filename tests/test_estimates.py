@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import run_sql, tuples, values
+from tests.helpers import run_sql, tuples, values, write_shop
 from tillwatch.operators import sketches
 from tillwatch.operators.quantiles import exact_quantile
-from tillwatch.operators.sampling import SAMPLE_COLUMNS, exact_sample
+from tillwatch.operators.sampling import SAMPLE_COLUMNS, exact_sample, sample_sales
 from tillwatch.plans.shop import Shop
 from tillwatch.queries import kpis
 from tillwatch.queries.sql import standalone
@@ -121,3 +121,19 @@ def test_a_sample_is_fair_to_copies_and_ignores_row_order(spark):
 def test_a_small_table_is_taken_whole(spark):
     rows = spark.createDataFrame([(1,), (1,), (None,)], "value int")
     assert Counter(values(exact_sample(rows, 5, 1), "value")) == {1: 2, None: 1}
+
+
+def test_each_catalog_row_of_a_repeated_code_has_the_same_chance(spark, tmp_path):
+    lines = [{"invoice_no": str(number), "stock_code": "AB"[number % 2]} for number in range(8000)]
+    catalog = [{"supplier": name} for name in "xyz"]
+    shop = Shop(spark, write_shop(tmp_path, invoice_lines=lines, product_catalog=catalog))
+    drawn = tuples(sample_sales(shop.costed, 2000), "supplier_clean", "invoice_no")
+    assert len(set(drawn)) == len(drawn) == 2000
+    assert Counter(name for name, _ in drawn) == pytest.approx(dict.fromkeys([*"xyz", None], 500), abs=70)
+
+
+def test_daily_order_sketches_are_saved_and_answer_the_query_alone(spark, store, awkward_shop):
+    estimates = tuples(kpis.approx_order_volume(spark, awkward_shop, store.root))
+    saved = store.read("daily_order_sketches")
+    assert saved.count() == Shop(spark, awkward_shop).daily_kpis.count()
+    assert sorted(tuples(sketches.approx_order_volume(saved))) == sorted(estimates)

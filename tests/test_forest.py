@@ -143,3 +143,16 @@ def test_new_days_are_scored_by_the_earlier_ones_alone(spark, small_shop):
     np.testing.assert_allclose(scored["anomaly_score"], expected[: len(new)], atol=0.1)
     np.testing.assert_allclose(scored["score_cut"], np.percentile(expected[len(new) :], 95), atol=0.03)
     assert (scored["is_anomaly"] == (scored["anomaly_score"] > scored["score_cut"])).all()
+
+
+def test_each_tree_draws_from_all_rows_however_trees_are_dealt_to_tasks(spark, monkeypatch):
+    rows = spark.range(40_000).withColumn("x", F.col("id").cast("double"))
+
+    def trees_with(per_task):
+        monkeypatch.setattr("tillwatch.operators.forest._TREES_PER_TASK", per_task)
+        return sorted(tuples(fit_forest(rows, ["x"], "id").trees))
+
+    assert trees_with(25) == trees_with(7)
+    monkeypatch.setattr("tillwatch.operators.trees.grow", lambda samples, _: [([], own[:, 0], []) for own in samples])
+    drawn = {value for _, _, _, sample, _ in trees_with(25)[:25] for value in sample}
+    assert len(drawn) == pytest.approx(40_000 * (1 - (1 - 256 / 40_000) ** 25), rel=0.02)

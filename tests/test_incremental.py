@@ -1,14 +1,17 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, day, noon, tuples, write_shop
 from tillwatch.cli import main
 from tillwatch.operators import kpis
-from tillwatch.plans.incremental import AlertRegister, DailyKpiTable
+from tillwatch.operators.costing import CostedSales
+from tillwatch.plans.incremental import AlertRegister, DailyKpiTable, SalesLedger
 from tillwatch.plans.shop import Shop
-from tillwatch.sources.versioned import SnapshotTable
+from tillwatch.sources.versioned import SnapshotTable, TieredTable
 
 
 @pytest.fixture
@@ -29,7 +32,7 @@ def delivered(shop, *numbers):
 
 def rebuilt(shop, *numbers):
     sales, returns = delivered(shop, *numbers)
-    return kpis.daily_kpis(kpis.cost_sales(sales, shop.catalog), returns, shop.sessions_clean)
+    return kpis.daily_kpis(CostedSales(sales, shop.catalog), returns, shop.sessions_clean)
 
 
 def test_after_each_delivery_the_table_equals_a_rebuild(shop, table):
@@ -91,3 +94,12 @@ def test_merging_raises_keeps_and_withdraws_alerts(spark, store):
     again = register.merge(spark.createDataFrame(second, schema))
     assert set(tuples(again, "revision")) == {("kept",)}
     assert_same_rows(register.read(), second)
+
+
+def test_many_late_deliveries_are_compared_with_a_few_folders(store, shop):
+    ledger = SalesLedger(store, "ledger", store.write("catalog", shop.catalog))
+    line = store.write("line", shop.sales_clean.where(F.col("sale_date").isNotNull()).limit(1))
+    for number in range(1, 9):
+        ledger.add(number, line.withColumn("invoice_no", F.explode(F.lit([str(number), str(number + 1)]))))
+    opened = {Path(name).parent for name in TieredTable(store, "ledger/first_seen").read().inputFiles()}
+    assert len(opened) <= 3 and tuples(ledger.sales_days(), "orders") == [(9,)]

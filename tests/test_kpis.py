@@ -30,7 +30,7 @@ def test_repeated_codes_multiply_lines_and_unlisted_ones_get_an_estimated_cost(s
 
 def test_a_code_that_is_listed_very_often_multiplies_the_totals_but_not_the_rows(shop_of):
     shop = shop_of(invoice_lines=[{"quantity": -1}] * 5000, product_catalog=[{}, {"cost_price": None}] * 2500)
-    assert shop.costed().count() == shop.costed("supplier_clean").count() == 5000
+    assert shop.costed.cells().count() == shop.costed.cells(["supplier_clean"]).count() == 5000
     assert tuples(shop.daily_kpis, "return_rows", "return_units", "total_cost") == [(25e6, 25e6, 25e6 * 4.75)]
 
 
@@ -54,7 +54,7 @@ def test_rates_without_a_denominator(shop_of):
 
 def test_a_keyed_run_equals_a_run_on_one_series_alone(spark, awkward_shop):
     shop, one = Shop(spark, awkward_shop), F.col("country") == "Vestria"
-    alone = kpis.daily_trade_kpis(shop.costed().where(one), with_country(shop.returns_clean).where(one))
+    alone = kpis.daily_trade_kpis(shop.costed.where(one), with_country(shop.returns_clean).where(one))
     assert_same_rows(shop.country_daily_kpis.where(one).drop("country"), alone)
 
 
@@ -64,7 +64,7 @@ def test_a_product_that_skipped_a_week_counts_as_mix_and_not_as_price(shop_of):
         invoice_lines=[{"invoice_date": noon(n), "stock_code": code, "unit_price": price} for n, code, price in sold],
         product_catalog=[{}, {"stock_code": "B"}],
     )
-    effects = pricing.supplier_price_mix(shop.costed("supplier_clean")).orderBy("year_week")
+    effects = pricing.supplier_price_mix(shop.costed).orderBy("year_week")
     assert tuples(effects, "revenue_change", "price_effect", "volume_effect", "mix_effect") == [
         (-8, 2, -10, 0),
         (18, 0, 0, 18),

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, day, series, tuples, values
 from tillwatch.operators import seasonality, shifts
 from tillwatch.operators.seasonality import ForecastSettings
+from tillwatch.plans.shop import Shop
 from tillwatch.queries import detection
+from tillwatch.sources import schemas
 
 
 def noise(count, seed=11):
@@ -96,3 +98,56 @@ def test_forecasts_of_the_shop_hold_on_days_they_have_not_seen(spark, medium_sho
     ours, naive = [((forecasts["metric_value"] - guess) ** 2).mean() for guess in (forecasts["forecast"], last_value)]
     assert ours < 0.7 * naive
     assert detection.seasonal_forecast_alerts(spark, medium_shop).count() == forecasts["is_outside"].sum()
+
+
+@pytest.fixture(scope="module")
+def shop_series(spark, medium_shop):
+    shop = Shop(spark, medium_shop)
+    return shop, seasonality.segment_series(shop.costed, shop.returns_clean)
+
+
+def test_the_series_of_each_dimension_add_up_to_all_dated_refunds(shop_series):
+    shop, segment_series = shop_series
+    refunded = shop.returns_clean.where(F.col("return_date").isNotNull()).agg(F.sum("refund_amount")).first()[0]
+    totals = segment_series.where("metric = 'refund_amount'").groupBy("dimension").agg(F.sum("metric_value"))
+    assert dict(tuples(totals)) == pytest.approx({"country": refunded, "supplier": refunded})
+
+
+def test_each_side_of_the_band_is_left_now_and_then_and_amounts_are_never_negative(shop_series):
+    shop, segment_series = shop_series
+    forecasts = seasonality.segment_forecasts(segment_series, shop.holidays).toPandas()
+    assert forecasts.query("metric != 'profit'")[["forecast", "band_low"]].min(axis=None) >= 0
+    steady = forecasts.query("metric == 'gross_revenue'").groupby(["dimension", "segment"])
+    steady = steady.filter(lambda rows: (rows["metric_value"] > 0).mean() > 0.99)
+    assert (steady["band_low"] > 0).mean() > 0.9
+    for outside in (steady["metric_value"] < steady["band_low"], steady["metric_value"] > steady["band_high"]):
+        assert 0 < outside.mean() < 0.03
+
+
+def test_an_outage_and_a_fall_by_four_fifths_of_large_segments_alert(spark, large_shop):
+    shop = Shop(spark, large_shop)
+    largest, second = values(shop.sales_clean.groupBy("country").count().orderBy(F.desc("count")).limit(2), "country")
+    on_the_day, country = F.col("sale_date") == day(435), F.col("country")
+    lost = on_the_day & ((country == second) | (country == largest) & (F.pmod(F.xxhash64("invoice_no"), F.lit(5)) > 0))
+    segment_series = seasonality.segment_series(shop.costed.where(~lost.eqNullSafe(True)), shop.returns_clean)
+    forecasts = seasonality.segment_forecasts(segment_series, shop.holidays)
+    alerts = seasonality.forecast_alerts(forecasts, "metric_value").where(F.col("alert_date") == day(435))
+    drops = alerts.where("metric = 'gross_revenue' AND direction = 'Drop'")
+    assert {largest, second} <= set(values(drops, "segment"))
+
+
+def test_the_newest_day_knows_of_an_announced_closure_and_its_countrys_holiday(spark):
+    history = list(100 + noise(400))
+    closed, festive = range(20, 401, 20), range(19, 400, 38)
+    for number in closed:
+        history[number - 1] += 50
+    at_home = [value + 30 * (number in festive) for number, value in enumerate(history)]
+    segment_series = series(spark, "metric_value", Vestria=at_home, Corvania=history).select(
+        "*", F.col("name").alias("segment"), F.lit("country").alias("dimension"), F.lit("profit").alias("metric")
+    )
+    announced = [(day(number), None, True) for number in closed]
+    announced += [(day(number), " Vestria", False) for number in festive]
+    holidays = spark.createDataFrame(announced, schemas.HOLIDAY_CALENDAR.schema)
+    trading = segment_series.where(~F.col("kpi_date").isin([day(number) for number in closed]))
+    newest = seasonality.segment_forecasts(trading, holidays).where(F.col("kpi_date") == day(399))
+    assert dict(tuples(newest, "segment", "forecast")) == pytest.approx({"Vestria": 180, "Corvania": 150}, abs=15)

@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, run_sql, tuples, values
+from tests.helpers import assert_same_rows, day, run_sql, tuples, values
 from tillwatch.cli import main
 from tillwatch.operators import drift
-from tillwatch.operators.alerts import KPI_ORDER
+from tillwatch.operators.alerts import KPI_ORDER, shop_incidents
 from tillwatch.operators.sampling import SAMPLE_COLUMNS
 from tillwatch.plans import stages
 from tillwatch.plans.refresh import Refresh, StageFailed
@@ -19,7 +19,7 @@ from tillwatch.plans.shop import Shop
 from tillwatch.queries import all_queries, jobs
 from tillwatch.queries.sql import statement
 from tillwatch.sources.exports import DASHBOARD_EXPORTS
-from tillwatch.sources.schemas import SHOP_SOURCES
+from tillwatch.sources.schemas import ALERT_REQUESTS, SHOP_SOURCES
 from tillwatch.sources.store import TableStore
 
 
@@ -52,6 +52,56 @@ def test_detected_alerts_are_explained_like_requested_ones(refreshed, awkward_sh
     assert_same_rows(causes, run_sql(data_dir, statement("root_causes"))[1])
 
 
+def test_the_report_and_previews_list_the_saved_alerts_and_causes_in_order(refreshed):
+    alerts = sorted(refreshed.read(stages.ALERTS_TABLE).collect(), key=lambda alert: alert.alert_no)
+    causes = sorted(refreshed.read(stages.CAUSES_TABLE).collect(), key=lambda cause: cause.cause_rank)
+    pairs = [a.asDict() | c.asDict() for a in alerts for c in causes if (a.alert_date, a.kpi) == (c.alert_date, c.kpi)]
+    expected = {
+        stages.REPORT_TABLE: pairs,
+        stages.ALERTS_PREVIEW: [alert.asDict() for alert in alerts[:20]],
+        stages.CAUSES_PREVIEW: pairs[:25],
+    }
+    assert len(pairs) == len(causes) > 25
+    for name, rows in expected.items():
+        saved = refreshed.read(name)
+        numbered = [row | {"row_no": number} for number, row in enumerate(rows, 1)]
+        assert_same_rows(saved, [tuple(row[column] for column in saved.columns) for row in numbered])
+
+
+def test_the_first_rows_are_logged_after_detecting_and_explaining(spark, copy, awkward_shop, caplog):
+    with caplog.at_level("INFO", "tillwatch"):
+        Refresh(Shop(spark, awkward_shop), copy).run(["detect", "explain"])
+    shown = [message.splitlines() for message in caplog.messages if message.startswith("The first")]
+    assert [len(rows) for _title, _header, *rows in shown] == [15, 12]
+
+
+def test_the_first_requested_alerts_are_saved_as_a_preview(spark, store, small_shop):
+    all_queries()["first_causes"](spark, small_shop, store.root)
+    dates = sorted(row[0] for row in run_sql(small_shop, "SELECT DISTINCT alert_date, kpi FROM alert_requests")[1])
+    assert tuples(store.read("previews/first_alerts"), "row_no", "alert_date") == list(enumerate(dates[:20], 1))
+
+
+def test_resuming_restores_causes_that_were_replaced_by_those_of_other_alerts(spark, refreshed, copy, awkward_shop):
+    shop = Shop(spark, awkward_shop)
+    stages.explain(copy, requests=shop.alert_requests.limit(1))
+    assert Refresh(shop, copy).unfinished() == ("explain", "summary")
+    jobs.resume_refresh(spark, awkward_shop, copy.root)
+    assert_same_rows(copy.read(stages.CAUSES_TABLE), refreshed.read(stages.CAUSES_TABLE))
+
+
+def test_only_a_quiet_trading_day_ends_an_incident(spark):
+    fired = [(0, "MultiKPI_Anomaly", "High"), (0, "Profit", "Medium"), (2, "RefundRate", "Medium")]
+    fired.append((4, "Profit", "High"))
+    alerts = spark.createDataFrame([(day(number), *rest) for number, *rest in fired], ALERT_REQUESTS.schema)
+    daily = spark.createDataFrame([(day(number),) for number in (0, 2, 3, 5)], "kpi_date date")
+    first_incident = (day(0), day(2), "Profit,RefundRate,MultiKPI_Anomaly")
+    assert sorted(tuples(shop_incidents(alerts, daily))) == [
+        (day(0), 2, "Profit,MultiKPI_Anomaly", "High", *first_incident),
+        (day(2), 1, "RefundRate", "Medium", *first_incident),
+        (day(4), 1, "Profit", "High", day(4), day(4), "Profit"),
+    ]
+
+
 def test_exports_hold_exactly_the_saved_rows(refreshed):
     for table, export in DASHBOARD_EXPORTS.items():
         assert Counter(tuples(refreshed.read(export.folder))) == Counter(tuples(refreshed.read(table)))

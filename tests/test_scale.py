@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, day, tuples, values
-from tillwatch.operators import evidence, joins, lookback
+from tests.helpers import assert_same_rows, day, noon, raw_rows, run_sql, tuples, values
+from tillwatch.operators import attribution, causes, costing, evidence, joins, lookback, segment_search
 from tillwatch.plans import stages
 from tillwatch.plans.shop import Shop
 from tillwatch.queries import all_queries
-from tillwatch.sources import files
+from tillwatch.queries.sql import statement
+from tillwatch.sources import files, schemas
 from tillwatch.sources.scratch import materialize
 
 QUERIES = all_queries()
@@ -31,6 +35,21 @@ def count_nodes(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def steps_on_single_lines(table):
+    """The kinds of plan steps from a scan of the invoice lines to the first aggregate above it, with their text."""
+    found = defaultdict(str)
+
+    def has_single_lines(step):
+        inputs = [has_single_lines(step.children().apply(number)) for number in range(step.children().size())]
+        single = any(inputs) or not inputs and "unit_price#" in step.output().toString()
+        if single:
+            found[step.nodeName()] += step.simpleString(100)
+        return single and "Aggregate" not in step.nodeName()
+
+    has_single_lines(table._jdf.queryExecution().sparkPlan())
+    return found
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
@@ -78,10 +97,14 @@ def test_explaining_one_alert_reads_only_its_weeks(spark, store, awkward_shop, p
 def test_counting_orders_does_not_join_the_catalog(spark, awkward_shop, plan_of, no_broadcast):
     shop = Shop(spark, awkward_shop)
     dates = shop.alert_requests.select("alert_date").distinct()
-    assert "product_catalog" not in plan_of(evidence.order_volume_change(dates, shop.costed()))
+    assert "product_catalog" not in plan_of(evidence.order_volume_change(dates, shop.costed.lines))
 
 
-@pytest.mark.parametrize("joined", [lambda shop: shop.enriched, Shop.costed], ids=["enriched", "costed"])
+@pytest.mark.parametrize(
+    "joined",
+    [lambda shop: shop.enriched, lambda shop: shop.costed.totals(["invoice_no"], "line_count", "net_units", "profit")],
+    ids=["enriched", "costed"],
+)
 def test_a_catalog_too_large_to_broadcast_gives_the_same_rows(request, spark, awkward_shop, plan_of, joined):
     broadcast = tuples(joined(Shop(spark, awkward_shop)))
     request.getfixturevalue("no_broadcast")
@@ -90,6 +113,55 @@ def test_a_catalog_too_large_to_broadcast_gives_the_same_rows(request, spark, aw
     assert_same_rows(shuffled, broadcast)
 
 
+@pytest.mark.parametrize(
+    "name", ["daily_sales", "profit_alerts", "supplier_price_mix", "monthly_segment_kpis", "alert_return_skus"]
+)
+def test_lines_are_summed_before_a_large_catalog_is_joined(spark, awkward_shop, no_broadcast, name):
+    result = QUERIES[name](spark, awkward_shop)
+    assert "SortMergeJoin" not in steps_on_single_lines(result)
+    assert_same_rows(result, run_sql(awkward_shop, statement(name))[1])
+
+
+def test_a_refresh_with_a_large_catalog_looks_for_hot_codes_once(spark, store, awkward_shop, request, monkeypatch):
+    sample, probes, probe = tuples(QUERIES["sales_sample"](spark, awkward_shop)), [], joins.hot_keys
+    request.getfixturevalue("no_broadcast")
+    for module in (joins, costing):
+        monkeypatch.setattr(module, "hot_keys", lambda *given: probes.append(given) or probe(*given))
+    QUERIES["full_refresh"](spark, awkward_shop, store.root)
+    assert len(probes) == 1
+    assert_same_rows(store.read("sales_sample"), sample)
+    for name in ("daily_kpis", "supplier_weekly_kpis"):
+        assert_same_rows(store.read(name), run_sql(awkward_shop, statement(name))[1])
+
+
+def test_evidence_with_a_large_catalog_opens_only_the_alerts_months(spark, store, awkward_shop, no_broadcast):
+    shop = Shop(spark, awkward_shop)
+    costed = costing.CostedSales(stages.save_clean_sales(shop, store), shop.catalog)
+    for path in Path(store.path("sales_clean")).glob("year_month=2024-0*/*.parquet"):
+        path.write_bytes(b"Damaged for the test, so that any read of another month fails.")
+    alerts = spark.createDataFrame([(day(365), "Profit", "High")], schemas.ALERT_REQUESTS.schema)
+    assert causes.explain_profit(alerts, costed, shop.returns_clean).count() > 0
+    with pytest.raises(Py4JJavaError):
+        costed.lines.count()
+
+
+@pytest.mark.parametrize("name", ["cause_segment_search", "profit_drill_down", "monthly_segment_kpis"])
+def test_lines_are_reduced_before_they_are_copied_per_alert_or_dimension(spark, awkward_shop, monkeypatch, name):
+    plans = []
+    for module in (attribution, segment_search):
+        monkeypatch.setattr(module, "materialize", lambda rows: plans.append(rows) or materialize(rows))
+    plans.append(QUERIES[name](spark, awkward_shop))
+    steps = [step for plan in plans for step in steps_on_single_lines(plan).items()]
+    assert steps and not [kind for kind, text in steps if kind == "Generate" or "Join" in kind and "kpi_date" in text]
+
+
+def test_input_in_no_date_order_is_saved_as_few_files(spark, store, tmp_path):
+    lines = raw_rows(spark, schemas.INVOICE_LINES, [{"invoice_date": noon(number % 600)} for number in range(6000)])
+    lines.repartition(16).write.parquet(str(tmp_path / "raw" / "invoice_lines.parquet"))
+    saved = stages.save_clean_sales(Shop(spark, tmp_path / "raw"), store)
+    assert len(saved.inputFiles()) == 20 and store.properties("sales_clean")["rows_read"] == saved.count() == 6000
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     session = spark.newSession()
     for name, value in {"autoBroadcastJoinThreshold": -1, "adaptive.enabled": False, "shuffle.partitions": 40}.items():

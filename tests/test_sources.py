@@ -12,14 +12,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, noon, raw_rows, tuples, values, write_shop
+from tillwatch.cli import main
+from tillwatch.plans import stages
+from tillwatch.plans.file_loads import SalesFileLoader
 from tillwatch.plans.shop import Shop
 from tillwatch.queries import cleaning
 from tillwatch.sources import schemas
+from tillwatch.sources.csv_text import SALES_HEADER
 from tillwatch.sources.raw import SourceError, read_source
 from tillwatch.sources.scratch import shared_folder
 from tillwatch.sources.sql_tables import register_sql_tables
 from tillwatch.sources.store import MANIFEST, MissingTableError, TableStore
-from tillwatch.sources.versioned import BatchLog, SnapshotTable
+from tillwatch.sources.versioned import BatchLog, SnapshotTable, TieredTable
 
 
 def failing(spark):
@@ -58,6 +62,48 @@ def test_a_folder_of_spreadsheet_exports_is_read_unless_their_columns_differ(spa
         Shop(spark, tmp_path).alert_requests.collect()
 
 
+def test_an_open_quote_spoils_only_its_own_line_and_a_large_file_is_shared_by_tasks(spark, tmp_path):
+    good = '1,A,"Lamp, ""big""",2,2024-01-01 12:00:00,3.5,7,Vestria\n'
+    # A made-up line that is cut off within its quotes.
+    (tmp_path / "invoice_lines.csv").write_text(f'{SALES_HEADER}\n2,B,"Cut off\n{good * 1000}')
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    shop, store = Shop(session, tmp_path), TableStore(session, tmp_path / "out")
+    saved = stages.save_from_sources(shop, store, "sales_clean")["sales_clean"]
+    assert tuples(saved, "description", "line_revenue") == [('LAMP, "BIG"', 7)] * 1000
+    assert tuples(store.read("broken_lines/invoice_lines")) == [("invoice_lines.csv", '2,B,"Cut off')]
+    assert len(shop.raw(schemas.INVOICE_LINES).inputFiles()) > 3
+
+
+@pytest.mark.parametrize("broken", ['1,A,2024-01-01,"open\n', '1,A,2024-01-01,"open\n' * 2, "1,A\n"])
+def test_a_broken_record_is_refused_where_quotes_may_span_lines(spark, tmp_path, broken):
+    header = "RefundAmount,StockCode,InvoiceDate,ReturnReason\n"
+    (tmp_path / "return_lines.csv").write_text(header + broken + "2,B,2024-01-02,Late\n" * 5)
+    with pytest.raises((SourceError, Py4JJavaError)):
+        Shop(spark, tmp_path).raw(schemas.RETURN_LINES)
+
+
+def test_sales_files_are_loaded_once_each_and_every_line_is_accounted_for(spark, store, tmp_path, monkeypatch):
+    inbox, loader = tmp_path / "in box", SalesFileLoader(store)
+    (inbox / "till+2 ü").mkdir(parents=True)
+    sale = "1,a,Lamp,2,2024-01-0{} 12:00:00,{},7,Vestria\n".format
+    (inbox / "day.csv").write_text(f'{SALES_HEADER}\n\n2,B,"Cut off\n{sale(1, 3) * 2}{sale(2, "NA")}{sale(3, 1)}')
+    loader.load(str(inbox))
+    (inbox / "till+2 ü" / "day.csv").write_text(sale(4, 5))
+    with monkeypatch.context() as patched, pytest.raises(PySparkException):
+        patched.setattr("tillwatch.plans.file_loads._account", lambda _: failing(spark))
+        loader.load(str(inbox))
+    assert loader.sales().count() == 3
+    for _ in range(2):
+        assert main(["load", str(inbox), "--output", store.root]) == 0
+    assert sorted(tuples(loader.account())) == [
+        ("day.csv", 7, 2, 1, 1, 3, 14, date(2024, 1, 1), date(2024, 1, 3)),
+        ("till+2 ü/day.csv", 1, 0, 0, 0, 1, 10, date(2024, 1, 4), date(2024, 1, 4)),
+    ]
+    assert values(loader.sales(), "stock_code") == ["A"] * 4
+    assert tuples(loader.quarantine()) == [("day.csv", '2,B,"Cut off')]
+
+
 def test_absent_sources_and_columns_are_refused_by_name(spark, tmp_path):
     (tmp_path / "stock_counts.csv").write_text("SnapshotDate,StockCode,OnHandQty\n")
     raw_rows(spark, schemas.INVOICE_LINES, [{}]).drop("unit_price").write.parquet(f"{tmp_path}/invoice_lines.parquet")
@@ -139,6 +185,17 @@ def test_a_snapshot_table_survives_failed_and_repeated_commits(spark, store):
     assert len(list(Path(store.path("counter")).iterdir())) <= SnapshotTable.SLOTS
 
 
+def test_a_tiered_table_stays_in_few_folders_and_survives_failed_and_repeated_batches(spark, store):
+    table = TieredTable(store, "numbers")
+    for number in [*range(20), 19, 3]:
+        table.append(spark.range(number, number + 1, numPartitions=1), number, lambda rows: rows.coalesce(1))
+        assert len(table.read().inputFiles()) <= 4
+    with pytest.raises(PySparkException):
+        table.append(spark.range(100), 20, lambda _: failing(spark))
+    assert table.version() == 19 and sorted(values(table.read(), "id")) == list(range(20))
+    assert len(list(Path(store.path("numbers")).iterdir())) <= 6
+
+
 def test_a_batch_log_holds_each_finished_batch_once(spark, store):
     log = BatchLog(store, "log")
     for batch in (0, 10, 10):

@@ -60,10 +60,10 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, store, awkward_shop, tm
         assert main(["stream", job, "--landing", str(landing), "--input", awkward_shop, "--output", store.root]) == 0
         forget_last_commit(store, table)
 
-    if job == "clean_sales":
-        result = spark.read.parquet(store.path(table))
+    if job == "current_stock":
+        result = stock.read_current_stock(store)
     else:
-        result = (BatchLog if job == "notices" else SnapshotTable)(store, table).read()
+        result = (BatchLog if job in ("clean_sales", "notices") else SnapshotTable)(store, table).read()
     assert_same_rows(result, run_sql(awkward_shop, statement(name))[1])
 
 
@@ -92,7 +92,31 @@ def test_history_is_replayed_in_several_batches_and_dropped_lines_are_counted(sp
     query.awaitTermination()
     assert [progress.numInputRows for progress in query.recentProgress] == [6, 6, 6]
     assert (str(folder) in query.lastProgress.sources[0].description) == (files > 1)
-    assert sales.cleaning_totals(query) == {"rows_read": 18, "rows_dropped": 6}
+    assert sales.cleaning_totals(store) == {"rows_read": 18, "rows_dropped": 6}
+
+
+def test_line_counts_outlast_the_progress_reports_a_restart_and_a_repeated_batch(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
+    store = TableStore(session, tmp_path / "store")
+    for numbers in (range(5), range(5, 7)):
+        for number in numbers:
+            folder = land(tmp_path, schemas.INVOICE_LINES, number, [{}, {"unit_price": None}])
+        sales.start_clean_sales(watch_folder(session, folder, schemas.INVOICE_LINES, 1), store).awaitTermination()
+        assert sales.cleaning_totals(store) == {"rows_read": 2 * numbers.stop, "rows_dropped": numbers.stop}
+        forget_last_commit(store, sales.CLEAN_SALES)
+
+
+def test_a_one_row_batch_does_not_rewrite_the_stock_table(spark, store, tmp_path):
+    def rows_written():
+        return sum(pq.read_metadata(path).num_rows for path in Path(store.path(stock.CURRENT_STOCK)).rglob("*.parquet"))
+
+    recount = {"stock_code": "7", "snapshot_date": day(1), "on_hand_qty": "-2"}
+    for name, rows in [("all", [{"stock_code": str(number)} for number in range(500)]), ("one", [recount])]:
+        folder = land(tmp_path, schemas.STOCK_COUNTS, name, rows)
+        stock.start_current_stock(watch_folder(spark, folder, schemas.STOCK_COUNTS), store).awaitTermination()
+    assert rows_written() == 501
+    assert sorted(values(stock.read_current_stock(store), "on_hand_qty")) == [-2] + [5] * 499
 
 
 def test_a_large_catalog_is_joined_in_many_tasks_while_the_state_stays_in_few(spark, awkward_shop, tmp_path, capsys):

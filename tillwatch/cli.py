@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.plans import sql_reports, stages
+from tillwatch.plans.file_loads import SalesFileLoader
 from tillwatch.plans.incremental import DailyKpiTable
 from tillwatch.plans.refresh import STAGES, Refresh, StageFailed
 from tillwatch.plans.settings import SETTINGS_FILE, Settings
@@ -79,6 +80,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _show_or_save(spark.sql(sql_reports.REPORTS.get(name, options.statement)), name, options)
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    loader = SalesFileLoader(TableStore(spark, options.output))
+    loader.load(options.folder)
+    loader.account().orderBy("file_name").show(truncate=False)
+
+
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     shop = _shop(spark, options)
     table = DailyKpiTable(TableStore(spark, options.output), shop.catalog, shop.sessions_clean, shop.settings)
@@ -105,11 +112,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         case "current_stock":
             query = stock.start_current_stock(arriving(schemas.STOCK_COUNTS), store, shop.settings, every)
         case _:
-            evidence = (shop.costed(), shop.returns_clean, shop.daily_conversion)
+            evidence = (shop.costed, shop.returns_clean, shop.daily_conversion)
             query = notices.start_high_alert_notices(arriving(schemas.ALERT_REQUESTS), *evidence, store, every)
     query.awaitTermination()
-    if options.name == "clean_sales":
-        stages.report_dropped(sales.cleaning_totals(query))
 
 
 def _shop(spark: SparkSession, options: argparse.Namespace) -> Shop:
@@ -196,6 +201,11 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--database", help="also register them as external tables of this database")
     sql.set_defaults(run=_sql)
 
+    load = commands.add_parser("load", help="add the new CSV sales files of a folder to a clean table")
+    load.add_argument("folder", help="folder of the CSV files")
+    load.add_argument("--output", required=True, help="folder of the saved tables")
+    load.set_defaults(run=_load)
+
     deliver = commands.add_parser("deliver", parents=[job], help="add new sales and refunds to the daily KPIs")
     deliver.add_argument("number", type=int, help="the delivery's number, counting from 1")
     deliver.set_defaults(run=_deliver)

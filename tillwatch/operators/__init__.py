@@ -1,8 +1,8 @@
 """Functions from DataFrames to a DataFrame.
 
 Most only build a plan. Those that read an intermediate result several times compute it when they are called
-and keep it in the folder that ``spark.checkpoint.dir`` names. A parameter called ``costed`` takes the rows of
-:func:`tillwatch.operators.kpis.cost_sales`, with the product labels that the operator groups by.
+and keep it in the folder that ``spark.checkpoint.dir`` names. A parameter called ``costed`` takes a
+:class:`tillwatch.operators.costing.CostedSales`: the sales lines together with the catalog that prices them.
 
 Operators on time series take ``keys``, the columns that tell one series from another, so that a single
 plan serves the whole shop (no keys), every country or every product. Windows only ever run over rows that

@@ -12,6 +12,7 @@ from tillwatch.operators.anomalies import MULTI_KPI, multi_kpi_alerts
 from tillwatch.operators.drift import DriftRule, zscore_alerts
 from tillwatch.operators.forest import ForestSettings
 from tillwatch.operators.lookback import RECENT
+from tillwatch.operators.reshape import union_all
 
 KPI_ORDER = (drift.PROFIT.kpi, drift.CONVERSION.kpi, drift.REFUNDS.kpi, drift.INVENTORY.kpi, MULTI_KPI)
 
@@ -95,6 +96,37 @@ def alert_incidents(alerts: DataFrame, keys: Sequence[str] = (), within_days: in
     )
 
 
+def shop_incidents(alerts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Every date with shop-wide alerts, the KPIs that fired together on it, and the incident that it is part of.
+
+    An incident ends at the first trading day of ``daily`` without an alert, so closed days never split one.
+    """
+
+    def listed(fired: Column) -> Column:
+        return F.array_join(F.array_intersect(F.lit(list(KPI_ORDER)), fired), ",")
+
+    days = union_all(alerts, daily.select(F.col("kpi_date").alias("alert_date"))).groupBy("alert_date")
+    quiet, incident = F.col("alert_count") == 0, Window.partitionBy("quiet_days_before")
+    return (
+        days.agg(
+            F.count("kpi").alias("alert_count"),
+            F.collect_set("kpi").alias("fired"),
+            F.when(F.bool_or(F.col("severity") == "High"), "High").otherwise("Medium").alias("severity"),
+        )
+        .withColumn("quiet_days_before", F.count_if(quiet).over(Window.orderBy("alert_date")))
+        .where(~quiet)
+        .select(
+            "alert_date",
+            "alert_count",
+            listed(F.col("fired")).alias("kpis"),
+            "severity",
+            F.min("alert_date").over(incident).alias("incident_start"),
+            F.max("alert_date").over(incident).alias("incident_end"),
+            listed(F.flatten(F.collect_list("fired").over(incident))).alias("incident_kpis"),
+        )
+    )
+
+
 def profit_drops_after_refund_spikes(
     alerts: DataFrame, keys: Sequence[str] = (), within_days: int = RECENT.first
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.operators.costing import CostedSales
 from tillwatch.operators.forest import (
     ForestSettings,
     IsolationForest,
@@ -16,7 +17,6 @@ from tillwatch.operators.forest import (
     flag_in_table,
     most_isolated,
 )
-from tillwatch.operators.kpis import sales_measures
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.store import TableStore
 
@@ -82,10 +82,10 @@ def series_anomalies(
     return flag_in_series(trade_kpis, SERIES_FEATURES, keys, settings)
 
 
-def invoice_anomalies(costed: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def invoice_anomalies(costed: CostedSales, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Every invoice scored by its size and profit, which brings out bulk orders and large credit notes."""
     numbered = costed.where(F.col("invoice_no").isNotNull())
-    invoices = numbered.groupBy("invoice_no").agg(*sales_measures(*INVOICE_FEATURES))
+    invoices = numbered.totals(["invoice_no"], *INVOICE_FEATURES)
     return flag_in_table(invoices, INVOICE_FEATURES, "invoice_no", settings)
 
 

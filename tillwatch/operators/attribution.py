@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions.aggregates import stable_sum
 from tillwatch.functions.numbers import percent
 from tillwatch.functions.text import label_or_none
-from tillwatch.operators.breakdowns import segments
-from tillwatch.operators.kpis import inventory_daily_kpis, per_day, sales_measures
+from tillwatch.operators.breakdowns import SEGMENT_DIMENSIONS, segment_totals
+from tillwatch.operators.costing import CostedSales, cell_measures
+from tillwatch.operators.kpis import inventory_daily_kpis
 from tillwatch.operators.lookback import (
     ALERT_DAY,
     BASELINE,
@@ -36,10 +37,11 @@ def _per_day_in(period: Period, column: str) -> Column:
     return stable_sum(period.only(column)) / period.days
 
 
-def profit_change_by_segment(alerts: DataFrame, costed: DataFrame) -> DataFrame:
+def profit_change_by_segment(alerts: DataFrame, costed: CostedSales) -> DataFrame:
     """Per alert and country, supplier and category: profit per day, recent and baseline, and its change."""
-    nearby = near_alerts(costed, "sale_date", alerts, RECENT_AND_BASELINE).select("*", segments())
-    daily = per_day(nearby, "sale_date", ["dimension", "segment"]).agg(*sales_measures("profit"))
+    nearby = costed.transform(near_alerts, "sale_date", alerts, RECENT_AND_BASELINE)
+    cells = nearby.daily(list(SEGMENT_DIMENSIONS.values()), "net_revenue", "total_cost")
+    daily = segment_totals(cells, "kpi_date", *cell_measures("profit"))
     return (
         lookback_join(alerts, daily, RECENT_AND_BASELINE)
         .groupBy(*alerts.columns, "dimension", "segment")
@@ -73,18 +75,18 @@ def inventory_change_by_warehouse(alerts: DataFrame, inventory: DataFrame) -> Da
     )
 
 
-def profit_drill_down(alerts: DataFrame, costed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+def profit_drill_down(alerts: DataFrame, costed: CostedSales, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Narrow each profit alert, one dimension per step, to the segment that moved most in its ``direction``.
 
     There is at most one alert per date, so the alerts' days and each step's picks are bounded by the
-    calendar and are broadcast. The sales are read once, into one cell per alert and combination of segments.
+    calendar and are broadcast. The sales are read once, and summed per day before they meet the alerts.
     """
     alerts = materialize(alerts.select("alert_date", "direction"))
     days = lookback_days(alerts, RECENT_AND_BASELINE)
     cells = materialize(
-        near_alerts(costed, "sale_date", alerts, RECENT_AND_BASELINE)
-        .join(F.broadcast(days), F.col("sale_date") == F.col("kpi_date"))
-        .withColumn("profit", F.col("line_revenue") - F.col("line_cost"))
+        costed.transform(near_alerts, "sale_date", alerts, RECENT_AND_BASELINE)
+        .daily(dimensions, "profit")
+        .join(F.broadcast(days), "kpi_date")
         .groupBy("alert_date", "direction", *[label_or_none(name).alias(name) for name in dimensions])
         .agg((_per_day_in(RECENT, "profit") - _per_day_in(BASELINE, "profit")).alias("profit_change"))
     ).select(

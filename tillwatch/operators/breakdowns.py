@@ -11,7 +11,8 @@ from tillwatch.functions import ColumnOrName
 from tillwatch.functions.aggregates import stable_sum, whole_sum
 from tillwatch.functions.dates import year_month
 from tillwatch.functions.text import label_or_none
-from tillwatch.operators.kpis import per_day, profit_margin, sales_measures, with_conversion_rate
+from tillwatch.operators.costing import DISTINCT_COUNTS, CostedSales, cell_measures, sales_measures
+from tillwatch.operators.kpis import per_day, profit_margin, with_conversion_rate
 
 # The dimensions that sales are reported by, and the column behind each.
 SEGMENT_DIMENSIONS = {"country": "country", "supplier": "supplier_clean", "category": "category_clean"}
@@ -26,24 +27,29 @@ def segments(dimensions: Mapping[str, ColumnOrName] = SEGMENT_DIMENSIONS) -> Col
     return F.inline(F.array(*pairs))
 
 
-def monthly_segment_kpis(costed: DataFrame) -> DataFrame:
-    """Revenue, profit, margin, orders and customers per month: by country, supplier, category and in all."""
-    return (
-        costed.where(F.col("sale_date").isNotNull())
-        .select("*", segments({**SEGMENT_DIMENSIONS, "all": F.lit("all")}))
-        .groupBy("year_month", "dimension", "segment")
-        .agg(*sales_measures("gross_revenue", "profit", "orders", "unique_customers"))
-        .select(
-            "year_month",
-            "dimension",
-            "segment",
-            "gross_revenue",
-            "profit",
-            profit_margin().alias("profit_margin_pct"),
-            "orders",
-            "unique_customers",
-        )
+def segment_totals(cells: DataFrame, period: str, *measures: Column, **dimensions: ColumnOrName) -> DataFrame:
+    """Roll rows up to each segment of each dimension. They are copied per dimension, so they should be few."""
+    by_segment = cells.select("*", segments(dimensions or SEGMENT_DIMENSIONS))
+    return by_segment.groupBy(period, "dimension", "segment").agg(*measures)
+
+
+def monthly_segment_kpis(costed: CostedSales) -> DataFrame:
+    """Revenue, profit, margin, orders and customers per month: by country, supplier, category and in all.
+
+    Money is summed at the finest grain and rolled up. Distinct counts cannot be, and come from narrow distinct rows.
+    """
+    dated, finest = costed.where(F.col("sale_date").isNotNull()), ["year_month", *SEGMENT_DIMENSIONS.values()]
+    dimensions, group = {**SEGMENT_DIMENSIONS, "all": F.lit("all")}, ["year_month", "dimension", "segment"]
+    cells = dated.totals(finest, "gross_revenue", "net_revenue", "total_cost")
+    money = segment_totals(cells, "year_month", *cell_measures("gross_revenue", "profit"), **dimensions)
+    counts = (
+        dated.combinations([*finest, *DISTINCT_COUNTS.values()])
+        .select("year_month", segments(dimensions), *DISTINCT_COUNTS.values())
+        .distinct()
+        .groupBy(*group)
+        .agg(*sales_measures(*DISTINCT_COUNTS))
     )
+    return money.withColumn("profit_margin_pct", profit_margin()).join(counts, group)
 
 
 def guest_checkout_kpis(sales: DataFrame) -> DataFrame:

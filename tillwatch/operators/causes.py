@@ -19,6 +19,7 @@ from tillwatch.functions.numbers import round_half_even
 from tillwatch.functions.text import format_money, format_percent, sentence
 from tillwatch.operators import drift, evidence
 from tillwatch.operators.alerts import dedupe_alerts
+from tillwatch.operators.costing import CostedSales
 from tillwatch.operators.lookback import BASELINE, RECENT, REFUND_PERIOD, lookup_alert_day
 from tillwatch.operators.reshape import union_all
 from tillwatch.session import run_together
@@ -148,7 +149,7 @@ LIFT_SCORE_CAP = 0.95
 
 
 def profit_candidates(
-    alerts: DataFrame, costed: DataFrame, returns: DataFrame, keys: Sequence[str] = ()
+    alerts: DataFrame, costed: CostedSales, returns: DataFrame, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Scored causes of the Profit alerts. Spikes get the same candidates as drops."""
     alerts = _alerts_of(alerts, drift.PROFIT.kpi, keys)
@@ -178,7 +179,7 @@ def profit_candidates(
         alerts.sparkSession,
         lambda: _candidates(evidence.refund_lift(alerts, returns, keys), keys, refunds, SUPPLIER_CHANGE, PRODUCT_MIX),
         lambda: _candidates(most_returned(), keys, products),
-        lambda: _candidates(evidence.order_volume_change(alerts, costed, keys).where("declined"), keys, volume),
+        lambda: _candidates(evidence.order_volume_change(alerts, costed.lines, keys).where("declined"), keys, volume),
     )
 
 
@@ -257,7 +258,7 @@ def rank_causes(candidates: DataFrame, keys: Sequence[str] = (), top: int = CAUS
     return ranked.where(F.col("cause_rank") <= top).select(*leading, *others)
 
 
-def explain_profit(alerts: DataFrame, costed: DataFrame, returns: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def explain_profit(alerts: DataFrame, costed: CostedSales, returns: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Ranked causes of the Profit alerts, from refunds, returned products and order volume."""
     return rank_causes(profit_candidates(distinct_alerts(alerts, keys), costed, returns, keys), keys)
 
@@ -284,7 +285,7 @@ def explain_multi_kpi(alerts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def root_causes(
     alerts: DataFrame,
-    costed: DataFrame,
+    costed: CostedSales,
     returns: DataFrame,
     daily: DataFrame | None = None,
     keys: Sequence[str] = (),

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import round_half_even
-from tillwatch.operators.kpis import per_day, sales_measures
+from tillwatch.operators.costing import sales_measures
+from tillwatch.operators.kpis import per_day
 from tillwatch.operators.reshape import union_all, with_blank_row
 from tillwatch.operators.series import BASELINE_ROWS, DRIFT_THRESHOLD, FRAME_ROWS, rolling_zscore
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.aggregates import stable_sum, whole_sum
 from tillwatch.functions.numbers import zero_if_tiny
+from tillwatch.operators.costing import CostedSales
 from tillwatch.operators.kpis import daily_refunds, per_day
 from tillwatch.operators.lookback import (
     BASELINE,
@@ -82,16 +83,18 @@ def order_volume_change(
     )
 
 
-def top_return_skus(alerts: DataFrame, costed: DataFrame, keys: Sequence[str] = (), top: int = 5) -> DataFrame:
+def top_return_skus(alerts: DataFrame, costed: CostedSales, keys: Sequence[str] = (), top: int = 5) -> DataFrame:
     """Per alert, the products with the most returned value on sales lines of the recent period."""
-    returned = costed.where("is_return")
-    ranked = _top_products(alerts, returned, "sale_date", "line_revenue_abs", RECENT, keys, top)
+    returned = costed.where("is_return").transform(near_alerts, "sale_date", alerts, RECENT)
+    daily = returned.daily([*keys, "stock_code"], "gross_revenue")
+    ranked = _top_products(alerts, daily, "gross_revenue", RECENT, keys, top)
     return ranked.withColumnRenamed("amount", "return_amount")
 
 
 def top_refund_sku(alerts: DataFrame, returns: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per alert, the product with the most money refunded in the refund period."""
-    ranked = _top_products(alerts, returns, "return_date", "refund_amount", REFUND_PERIOD, keys, top=1)
+    daily = daily_refunds(near_alerts(returns, "return_date", alerts, REFUND_PERIOD), [*keys, "stock_code"])
+    ranked = _top_products(alerts, daily, "refund_amount", REFUND_PERIOD, keys, top=1)
     return ranked.select(
         *alerts.columns, F.col("stock_code").alias("top_stock_code"), F.col("amount").alias("top_refund_amount")
     )
@@ -122,14 +125,12 @@ def top_return_reasons(alerts: DataFrame, returns: DataFrame, keys: Sequence[str
 
 
 def _top_products(
-    alerts: DataFrame, facts: DataFrame, day: str, amount: str, period: Period, keys: Sequence[str], top: int
+    alerts: DataFrame, daily: DataFrame, amount: str, period: Period, keys: Sequence[str], top: int
 ) -> DataFrame:
-    nearby = near_alerts(facts, day, alerts, period)
-    daily = per_day(nearby, day, [*keys, "stock_code"]).agg(stable_sum(amount).alias("amount"))
     totals = (
         lookback_join(alerts, daily, period, keys)
         .groupBy(*alerts.columns, "stock_code")
-        .agg(stable_sum("amount").alias("amount"))
+        .agg(stable_sum(amount).alias("amount"))
     )
     largest_first = [F.rint(F.col("amount") * 1e6).desc(), F.asc("stock_code")]
     ranked = _first_per_alert(totals, largest_first, "sku_rank", keys, top)

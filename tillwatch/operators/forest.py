@@ -20,6 +20,7 @@ from tillwatch.functions.numbers import seeded_uniform
 from tillwatch.operators import trees
 from tillwatch.operators.joins import attach_group_value
 from tillwatch.operators.quantiles import exact_quantile
+from tillwatch.operators.sampling import tickets_needed
 from tillwatch.operators.series import each_series
 from tillwatch.session import ship_with_tasks
 from tillwatch.sources.scratch import materialize
@@ -101,28 +102,31 @@ def fit_forest(
 ) -> IsolationForest:
     """Fit a forest to every series with enough complete rows. ``row_id`` is unique within a series.
 
-    Each tree samples from a uniform pool of about as many rows as the trees of its task use together. That
-    is as good as sampling from the whole series, and bounds what a task receives however many rows there are.
+    Every row holds one seeded ticket per tree, and a tree is grown on the rows with its lowest tickets. Tickets
+    that cannot be among those are dropped before the shuffle, so what a task receives does not grow with the rows.
     """
     complete = rows.dropna(subset=features)
     sized = attach_group_value(complete, complete.groupBy(*keys).agg(F.count("*").alias("_rows")), "_rows", keys)
-    ticket = seeded_uniform(settings.seed, row_id, "_first_tree")
+    first_tree = F.col("_first_tree")
+    own_trees = F.sequence(first_tree, F.least(first_tree + _TREES_PER_TASK, F.lit(settings.trees)) - 1)
     pool = (
         sized.where(F.col("_rows") >= settings.min_rows)
         .withColumn("_first_tree", F.explode(F.lit(list(range(0, settings.trees, _TREES_PER_TASK)))))
-        .where(ticket * F.col("_rows") < _TREES_PER_TASK * settings.sample_rows)
-        .select(*keys, row_id, *features, "_first_tree")
+        .withColumn("_tickets", F.transform(own_trees, lambda tree: seeded_uniform(settings.seed, row_id, tree)))
+        .where(F.array_min("_tickets") * F.col("_rows") < tickets_needed(settings.sample_rows))
+        .select(*keys, row_id, *features, "_first_tree", "_tickets")
     )
 
     def grow_trees(group: tuple, candidates: pd.DataFrame) -> pd.DataFrame:
-        *series, first_tree = group
-        numbers = range(first_tree, min(first_tree + _TREES_PER_TASK, settings.trees))
-        random = np.random.default_rng([settings.seed, first_tree])
-        values = candidates.sort_values(row_id)[list(features)].to_numpy(np.float64)
-        size = min(settings.sample_rows, len(values))
-        samples = np.stack([random.choice(values, size, replace=False) for _ in numbers])
-        grown = pd.DataFrame(trees.grow(samples, random), columns=_TREE_ARRAYS)
-        return grown.assign(tree=numbers, sample_rows=size, **dict(zip(keys, series)))
+        *series, first = group
+        candidates = candidates.sort_values(row_id)
+        tickets = np.stack(candidates["_tickets"].to_list(), axis=1)
+        drawn = np.argsort(tickets, kind="stable")[:, : settings.sample_rows]
+        numbers = range(first, first + len(tickets))
+        randoms = [np.random.default_rng([settings.seed, number]) for number in numbers]
+        samples = candidates[list(features)].to_numpy(np.float64)[drawn]
+        grown = pd.DataFrame(trees.grow(samples, randoms), columns=_TREE_ARRAYS)
+        return grown.assign(tree=numbers, sample_rows=drawn.shape[1], **dict(zip(keys, series)))
 
     schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(_TREE_SCHEMA)])
     fitted = each_series(pool, [*keys, "_first_tree"]).applyInPandas(grow_trees, schema)

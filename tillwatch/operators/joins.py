@@ -24,21 +24,22 @@ def left_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequen
     """Left-join ``lookup`` to ``facts``: by broadcast while it is small, and salted once it is not."""
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, "left")
-    return salted_left_join(facts, lookup, key, spread_by)
+    return salted_left_join(facts, lookup, key, spread_by, None if facts.isStreaming else hot_keys(facts, key))
 
 
-def salted_left_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
-    """A shuffled left join in which every hot key is spread over as many tasks as its size calls for.
+def salted_left_join(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], hot: DataFrame | None
+) -> DataFrame:
+    """A shuffled left join in which each of the :func:`hot_keys` is spread over as many tasks as it calls for.
 
     The salt is a hash of ``spread_by``, so a task that runs again sends its rows to the same places.
     Only the lookup rows of hot keys are copied. A mass of identical rows shares one salt, and is left to
     Spark's adaptive skew join. A stream cannot be probed, so all its keys count as hot.
     """
-    if facts.isStreaming:
+    if hot is None:
         parts = F.lit(STREAM_PARTS)
     else:
-        hot = F.broadcast(materialize(hot_keys(facts, key)))
-        facts, lookup = facts.join(hot, key, "left"), lookup.join(hot, key, "left")
+        facts, lookup = (side.join(F.broadcast(hot), key, "left") for side in (facts, lookup))
         parts = F.coalesce("_parts", F.lit(1))
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts)).drop("_parts")
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
@@ -57,7 +58,7 @@ def hot_keys(facts: DataFrame, key: str) -> DataFrame:
     partitions = shuffle_partitions(facts.sparkSession)
     sizes = facts.select(key).sample(HOT_KEY_PROBE_SHARE, seed=0).groupBy(key).count()
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    return sizes.select(key, F.ceil(share * partitions).alias("_parts")).where(F.col("_parts") > 1)
+    return materialize(sizes.select(key, F.ceil(share * partitions).alias("_parts")).where(F.col("_parts") > 1))
 
 
 def attach_group_value(rows: DataFrame, per_group: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillwatch.functions.aggregates import stable_sum, whole_sum
+from tillwatch.functions.aggregates import stable_sum
 from tillwatch.functions.numbers import percent
 from tillwatch.operators.cleaning import COST_RATIO, normalize_text
-from tillwatch.operators.joins import fits_broadcast, left_lookup
+from tillwatch.operators.costing import PRODUCT_LABELS, CostedSales, sales_measures
+from tillwatch.operators.joins import left_lookup
 from tillwatch.operators.series import carry_forward, in_order, rolling_baselines
 
 # The assumed visits per order on days before any traffic was recorded.
@@ -19,8 +20,6 @@ SESSIONS_PER_ORDER = 40
 # The columns by which a best seller's lines are spread over tasks when the catalog is too large to broadcast.
 LINE_SPREAD = ("invoice_date", "quantity", "unit_price")
 
-PRODUCT_LABELS = ("supplier_clean", "category_clean")
-
 BASELINE_KPIS = ("profit", "conversion_rate", "refund_rate_pct", "gross_revenue")
 
 DAILY_SALES_MEASURES = (
@@ -34,28 +33,6 @@ DAILY_SALES_MEASURES = (
     "unique_customers",
 )
 
-_SALES_MEASURES = {
-    "line_count": lambda: whole_sum("listings"),
-    "gross_revenue": lambda: stable_sum("line_revenue_abs"),
-    "net_revenue": lambda: stable_sum("line_revenue"),
-    "total_cost": lambda: stable_sum("line_cost"),
-    "profit": lambda: stable_sum("line_revenue") - stable_sum("line_cost"),
-    "orders": lambda: F.count_distinct("invoice_no"),
-    "net_units": lambda: whole_sum("quantity"),
-    "units_sold": lambda: whole_sum(F.greatest("quantity", F.lit(0))),
-    "return_units": lambda: -whole_sum(F.least("quantity", F.lit(0))),
-    "return_rows": lambda: whole_sum(F.when(F.col("is_return"), F.col("listings"))),
-    "unique_customers": lambda: F.count_distinct("customer_id"),
-}
-
-
-def sales_measures(*names: str) -> list[Column]:
-    """Named aggregates over :func:`cost_sales`, defined once so that every table means the same by them.
-
-    Gross revenue counts returns as positive, orders include credit notes, and distinct counts are exact.
-    """
-    return [_SALES_MEASURES[name]().alias(name) for name in names]
-
 
 def per_day(rows: DataFrame, day: str, keys: Sequence[str] = ()) -> GroupedData:
     """The dated rows grouped by the keys and by ``day``, which becomes ``kpi_date``."""
@@ -88,53 +65,24 @@ def enrich_sales(sales: DataFrame, products: DataFrame, cost_ratio: float = COST
     return line_profit(matched, cost_ratio)
 
 
-def cost_sales(
-    sales: DataFrame, products: DataFrame, labels: Sequence[str] = (), cost_ratio: float = COST_RATIO
-) -> DataFrame:
-    """Sales lines that add up to the same totals as :func:`enrich_sales`, without a row per catalog row.
+def daily_sales(costed: CostedSales, keys: Sequence[str] = ()) -> DataFrame:
+    """Revenue, cost, orders, units, returns and customers for every day with a sales line."""
+    return costed.daily(keys, *DAILY_SALES_MEASURES)
 
-    The catalog is first reduced to one row per code and wanted product ``labels``, so a best seller that is
-    listed many times does not multiply the work. A line stands for as many enriched rows as its ``listings``,
-    and its quantity, revenue and cost are the totals of those rows.
-    """
-    products = products.select("stock_code", *labels, "cost_price")
-    if fits_broadcast(products):
-        # Small enough to be sent to every executor, so it can also be reduced without a shuffle.
-        products = products.coalesce(1)
-    catalog = products.groupBy("stock_code", *labels).agg(
-        F.count("*").alias("listings"),
-        F.count("cost_price").alias("known_costs"),
-        stable_sum("cost_price").alias("known_cost_total"),
-    )
-    listings = F.coalesce("listings", F.lit(1))
-    estimated = (listings - F.coalesce("known_costs", F.lit(0))) * F.col("unit_price") * cost_ratio
-    totals = {name: F.col(name) * listings for name in ("quantity", "line_revenue", "line_revenue_abs")}
-    line_cost = F.col("quantity_abs") * (F.coalesce("known_cost_total", F.lit(0.0)) + estimated)
-    return (
-        left_lookup(sales, catalog, "stock_code", LINE_SPREAD)
-        .withColumns({"listings": listings, **totals, "line_cost": line_cost})
-        .drop("known_costs", "known_cost_total", "quantity_abs")
-    )
+
+def daily_refunds(returns: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The refunded amount for every day with a refund."""
+    return per_day(returns, "return_date", keys).agg(stable_sum("refund_amount").alias("refund_amount"))
 
 
-def enrich_returns(returns: DataFrame, products: DataFrame) -> DataFrame:
-    """Clean refunds with the country, supplier and category that the sales of their product have.
+def product_refunds(returns: DataFrame, products: DataFrame) -> DataFrame:
+    """The refunded amount per day, country and code, with the supplier and category that its sales have.
 
     A refund is paid once, so of several catalog rows for its code it takes only the first by name.
     """
     listings = products.groupBy("stock_code").agg(F.min(F.struct(*PRODUCT_LABELS)).alias("first"))
-    catalog = listings.select("stock_code", "first.*")
-    return left_lookup(normalize_text(returns, "country"), catalog, "stock_code", ["invoice_date", "refund_amount"])
-
-
-def daily_sales(costed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Revenue, cost, orders, units, returns and customers for every day with a sales line."""
-    return per_day(costed, "sale_date", keys).agg(*sales_measures(*DAILY_SALES_MEASURES))
-
-
-def daily_refunds(returns: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The refunded amount for every day with a refund."""
-    return per_day(returns, "return_date", keys).agg(stable_sum("refund_amount").alias("refund_amount"))
+    daily = daily_refunds(normalize_text(returns, "country"), ["country", "stock_code"])
+    return daily.join(listings.select("stock_code", "first.*"), "stock_code", "left")
 
 
 def attach_refunds(daily: DataFrame, refunds: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -192,16 +140,15 @@ def kpis_from_totals(totals: DataFrame, sessions: DataFrame, per_order: float =
 
 
 def daily_kpis(
-    costed: DataFrame, returns: DataFrame, sessions: DataFrame, per_order: float = SESSIONS_PER_ORDER
+    costed: CostedSales, returns: DataFrame, sessions: DataFrame, per_order: float = SESSIONS_PER_ORDER
 ) -> DataFrame:
     """One row per sales day with profit, margin, conversion and refund rate, and their 7-row baselines."""
     return kpis_from_totals(attach_refunds(daily_sales(costed), daily_refunds(returns)), sessions, per_order)
 
 
-def daily_profit(costed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def daily_profit(costed: CostedSales, keys: Sequence[str] = ()) -> DataFrame:
     """Daily profit with its baseline, for work that needs neither refunds nor traffic."""
-    daily = per_day(costed, "sale_date", keys).agg(*sales_measures("profit"))
-    return rolling_baselines(daily, ["profit"], keys)
+    return rolling_baselines(costed.daily(keys, "profit"), ["profit"], keys)
 
 
 def daily_conversion(sales: DataFrame, sessions: DataFrame, per_order: float = SESSIONS_PER_ORDER) -> DataFrame:
@@ -211,15 +158,16 @@ def daily_conversion(sales: DataFrame, sessions: DataFrame, per_order: float = S
     return rolling_baselines(rates, ["conversion_rate"])
 
 
-def daily_trade_kpis(costed: DataFrame, returns: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def daily_trade_kpis(
+    costed: CostedSales, returns: DataFrame, keys: Sequence[str] = (), counts: Sequence[str] = ("orders",)
+) -> DataFrame:
     """Daily profit and refund rate with their baselines, for every series that the keys tell apart.
 
-    Traffic is only known for the whole shop, so there is no conversion rate.
+    Traffic is only known for the whole shop, so there is no conversion rate. The distinct ``counts`` cost more than
+    all the rest, and can be left out.
     """
-    measures = sales_measures("gross_revenue", "net_revenue", "total_cost", "orders")
     return (
-        per_day(costed, "sale_date", keys)
-        .agg(*measures)
+        costed.daily(keys, "gross_revenue", "net_revenue", "total_cost", *counts)
         .transform(attach_refunds, daily_refunds(returns, keys), keys)
         .transform(with_profit)
         .transform(with_refund_rate)
@@ -228,23 +176,19 @@ def daily_trade_kpis(costed: DataFrame, returns: DataFrame, keys: Sequence[str]
     )
 
 
-def supplied_sales(costed: DataFrame) -> DataFrame:
-    """The dated lines on which goods of a known catalog entry left the shop."""
-    return costed.where((F.col("quantity") > 0) & F.col("sale_date").isNotNull() & F.col("supplier_clean").isNotNull())
+def supplied_weekly(costed: CostedSales, keys: Sequence[str], *measures: str) -> DataFrame:
+    """``revenue``, ``units`` and further measures of the goods sold, per week, known supplier and keys."""
+    sold = costed.where((F.col("quantity") > 0) & F.col("sale_date").isNotNull())
+    return (
+        sold.totals(["year_week", "supplier_clean", *keys], "gross_revenue", "units_sold", *measures)
+        .where(F.col("supplier_clean").isNotNull())
+        .withColumnsRenamed({"gross_revenue": "revenue", "units_sold": "units"})
+    )
 
 
-def supplier_weekly_kpis(costed: DataFrame) -> DataFrame:
+def supplier_weekly_kpis(costed: CostedSales) -> DataFrame:
     """Revenue, units, unweighted mean price and orders per week and supplier, returns left out."""
-    return (
-        supplied_sales(costed)
-        .groupBy("year_week", "supplier_clean")
-        .agg(
-            stable_sum("line_revenue_abs").alias("revenue"),
-            whole_sum("quantity").alias("units"),
-            (stable_sum(F.col("unit_price") * F.col("listings")) / F.sum("listings")).alias("avg_unit_price"),
-            *sales_measures("orders"),
-        )
-    )
+    return supplied_weekly(costed, (), "avg_unit_price", "orders")
 
 
 def inventory_daily_kpis(inventory: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.aggregates import stable_sum
 from tillwatch.functions.numbers import percent, zero_if_tiny
-from tillwatch.operators.kpis import supplied_sales
+from tillwatch.operators.costing import CostedSales
+from tillwatch.operators.kpis import supplied_weekly
 from tillwatch.operators.series import in_order
 
 
-def supplier_price_mix(costed: DataFrame) -> DataFrame:
+def supplier_price_mix(costed: CostedSales) -> DataFrame:
     """Each supplier's revenue change since its previous selling week, split into price, volume and mix.
 
     The price effect is what this week's units gained from repricing, over products sold in both weeks. The
@@ -21,10 +22,7 @@ def supplier_price_mix(costed: DataFrame) -> DataFrame:
     totals = [stable_sum(revenue).alias("revenue"), F.sum(units).alias("units")]
     product = in_order(["supplier_clean", "stock_code"], "year_week")
     product_weeks = (
-        supplied_sales(costed)
-        .withColumnsRenamed({"line_revenue_abs": "revenue", "quantity": "units"})
-        .groupBy("supplier_clean", "stock_code", "year_week")
-        .agg(*totals)
+        supplied_weekly(costed, ["stock_code"])
         .withColumns(
             {
                 "last_sold": F.lag("year_week").over(product),

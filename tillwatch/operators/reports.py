@@ -13,6 +13,9 @@ from tillwatch.operators import drift
 from tillwatch.operators.alerts import report_order
 from tillwatch.operators.reshape import long_form, numeric_columns, stack_tables, with_blank_row
 
+_ALERT_COLUMNS = ("alert_no", "alert_date", "kpi", "kpi_value", "z_score", "direction", "severity")
+_CAUSE_COLUMNS = ("cause_rank", "cause", "probability", "evidence", "detail")
+
 HEADLINE_KPIS = ("profit", "conversion_rate", "refund_rate_pct")
 
 
@@ -66,6 +69,13 @@ def first_alerts(alerts: DataFrame, count: int = 20) -> DataFrame:
     return earliest_rows(alerts, report_order(), count)
 
 
+def results_report(alerts: DataFrame, causes: DataFrame) -> DataFrame:
+    """Every numbered alert with each of its ranked causes, in report order and numbered by ``row_no``."""
+    ranked = causes.select("alert_date", "kpi", *_CAUSE_COLUMNS)
+    row_no = F.row_number().over(Window.orderBy("alert_no", "cause_rank")).cast("bigint").alias("row_no")
+    return alerts.join(ranked, ["alert_date", "kpi"], "left").select(row_no, *_ALERT_COLUMNS, *_CAUSE_COLUMNS)
+
+
 def first_causes(causes: DataFrame, count: int = 25) -> DataFrame:
     """A preview of the first ranked causes in report order, even if that cuts an alert's causes short."""
     return earliest_rows(causes.drop("evidence", "detail"), [*report_order(), "cause_rank"], count)

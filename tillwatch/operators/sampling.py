@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import row_fingerprint, seeded_uniform
+from tillwatch.operators.costing import PRODUCT_LABELS, CostedSales
+from tillwatch.sources.scratch import materialize
 
 SAMPLE_ROWS = 50_000
 SAMPLE_SEED = 42
@@ -26,13 +28,21 @@ SAMPLE_COLUMNS = (
     "category_clean",
 )
 
-# Up to this many equal rows draw their tickets independently of one another.
-_FEW_COPIES = 1_000
 
+def sample_sales(costed: CostedSales, size: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED) -> DataFrame:
+    """A uniform sample of enriched sales lines, small enough for ad-hoc SQL.
 
-def sample_sales(enriched: DataFrame, size: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED) -> DataFrame:
-    """A uniform sample of enriched sales lines, small enough for ad-hoc SQL."""
-    return exact_sample(enriched.select(*SAMPLE_COLUMNS), size, seed)
+    The draw is among clean lines, each with one chance per catalog row of its code. Only winners are enriched.
+    """
+    lines = _marked(costed.lines.select(*[name for name in SAMPLE_COLUMNS if name not in PRODUCT_LABELS]))
+    products = costed.products.select("stock_code", *PRODUCT_LABELS)
+    repeated = products.groupBy("stock_code").agg(F.count("*").alias("_variants")).where(F.col("_variants") > 1)
+    equal_lines = lines.groupBy("_fingerprint", "stock_code").agg(F.count("*").alias("_copies"))
+    candidates = costed.look_up(equal_lines, repeated, "_fingerprint").fillna({"_variants": 1})
+    drawn = materialize(_pick_up(lines, _draw(candidates, size, costed.lines.count(), seed)))
+    variant = F.row_number().over(Window.partitionBy("stock_code").orderBy(*PRODUCT_LABELS)) - 1
+    listings = products.join(F.broadcast(drawn), "stock_code", "left_semi").withColumn("_variant", variant)
+    return drawn.join(listings, ["stock_code", "_variant"], "left").select(*SAMPLE_COLUMNS)
 
 
 def exact_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
@@ -42,38 +52,46 @@ def exact_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     separate candidates. Only 8-byte fingerprints of all rows are shuffled. At most ``size`` of them win,
     and these are broadcast to pick up their rows.
     """
-    total = rows.count()
-    if total <= size:
-        return rows
-    marked = rows.withColumn("_fingerprint", row_fingerprint(*rows.columns))
-    winners = _draw(marked.groupBy("_fingerprint").agg(F.count("*").alias("_copies")), size, total, seed)
-    return (
-        marked.join(F.broadcast(winners), "_fingerprint")
-        .groupBy("_fingerprint", "_drawn")
-        .agg(F.min(F.struct(*rows.columns)).alias("_row"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_drawn")))
-        .select("_row.*")
-    )
+    marked = _marked(rows)
+    candidates = marked.groupBy("_fingerprint").agg(F.count("*").alias("_copies"), F.lit(1).alias("_variants"))
+    return _pick_up(marked, _draw(candidates, size, rows.count(), seed)).drop("_variant")
+
+
+def tickets_needed(size: int) -> float:
+    """How many tickets to expect below a cut that lies ten standard deviations beyond the last of ``size``."""
+    return size + 10 * math.sqrt(size) + 100
+
 
+def _marked(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_fingerprint", row_fingerprint(*rows.columns))
 
-def _draw(candidates: DataFrame, size: int, total: int, seed: int) -> DataFrame:
-    """How often each fingerprint is drawn, when every copy holds a ticket and the lowest tickets win.
 
-    Tickets above a cut that lies ten standard deviations beyond the last winner's expected place cannot
-    win, and are not sorted. A row with very many copies spreads their tickets evenly over [0, 1), so that
-    only those below the cut have to be generated.
+def _draw(candidates: DataFrame, size: int, least_total: int, seed: int) -> DataFrame:
+    """The variants in which each fingerprint is ``_drawn``, when the lowest tickets win.
+
+    Every copy of every variant holds a ticket. Those of one fingerprint are spread evenly over [0, 1), so only the
+    ones below the cut have to be made, however many copies there are. They go to the variants in turn, from a
+    random one.
     """
-    copies, copy = F.col("_copies"), F.col("_copy")
-    cut = (size + 10 * math.sqrt(size) + 100) / total
-    few = copies <= _FEW_COPIES
-    generated = F.when(few, copies).otherwise(F.least(copies, F.ceil(copies * cut)))
-    chance = seeded_uniform(seed, "_fingerprint", copy)
+    tickets, number = F.col("_copies") * F.col("_variants"), F.col("_number")
+    cut = min(tickets_needed(size) / max(least_total, 1), 1.0)
+    first_variant = F.floor(seeded_uniform(seed, "_fingerprint") * F.col("_variants"))
     return (
-        candidates.withColumn("_copy", F.explode(F.sequence(F.lit(0), generated - 1)))
-        .withColumn("_ticket", F.when(few, chance).otherwise((copy + chance) / copies))
-        .where(F.col("_ticket") < cut)
+        candidates.withColumn("_number", F.explode(F.sequence(F.lit(0), F.ceil(tickets * cut) - 1)))
+        .withColumn("_ticket", (number + seeded_uniform(seed, "_fingerprint", number)) / tickets)
+        .where(F.col("_ticket") <= cut)
         .orderBy("_ticket", "_fingerprint")
         .limit(size)
         .groupBy("_fingerprint")
-        .agg(F.count("*").alias("_drawn"))
+        .agg(F.sort_array(F.collect_list((first_variant + number) % F.col("_variants"))).alias("_drawn"))
+    )
+
+
+def _pick_up(marked: DataFrame, winners: DataFrame) -> DataFrame:
+    """One row for every winning ticket, with its ``_variant``."""
+    return (
+        marked.join(F.broadcast(winners), "_fingerprint")
+        .groupBy("_fingerprint", "_drawn")
+        .agg(F.min(F.struct(*marked.drop("_fingerprint").columns)).alias("_row"))
+        .select("_row.*", F.explode("_drawn").alias("_variant"))
     )

@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -13,10 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.functions.aggregates import stable_sum
 from tillwatch.functions.numbers import zero_if_tiny
-from tillwatch.operators.breakdowns import segments
+from tillwatch.operators.breakdowns import segment_totals
+from tillwatch.operators.cleaning import normalize_text
+from tillwatch.operators.costing import CostedSales, cell_measures
 from tillwatch.operators.drift import direction
-from tillwatch.operators.kpis import attach_refunds, daily_refunds, enrich_returns, per_day, sales_measures
+from tillwatch.operators.kpis import product_refunds
+from tillwatch.operators.reshape import union_all
 from tillwatch.operators.series import each_series, in_order
 from tillwatch.session import ship_with_tasks
 from tillwatch.sources.scratch import materialize
@@ -26,6 +31,8 @@ ship_with_tasks(__name__)
 SEGMENT_KEYS = ("dimension", "segment", "metric")
 SEGMENT_METRICS = ("gross_revenue", "profit", "refund_amount")
 
+_REFUNDS = "refund_amount"
+_BAND = ("forecast", "band_low", "band_high")
 _DAYS_PER_YEAR = 365.25
 _FLOAT_ERROR = 1e-6
 
@@ -65,96 +72,165 @@ def weekday_model(
 class ForecastSettings:
     """How forecasts are made and how wide their band is.
 
-    The level is the mean of the last ``level_rows`` values. The band reaches ``band_width`` root mean
-    square errors to each side, measured on the last ``error_rows`` forecasts, and needs ``min_errors`` of
-    them. ``holidays`` are special days on which the shop is open; closures are seen in the data.
+    The level is the mean of the last ``level_rows`` values. Each side of the band is measured on its own, from the
+    ``tail`` quantile of the last ``error_rows`` errors, of which it needs ``min_errors``. It reaches as far as
+    ``band_width`` standard deviations would if that side were normal. Money is forecast as its ``money_power``, on
+    which a fall to a fifth stands out about as much as a threefold rise. ``holidays`` add to the holiday calendar.
     """
 
     level_rows: int = 18
     yearly_waves: int = 3
     shrinkage: float = 3.0
     band_width: float = 3.0
-    error_rows: int = 60
+    tail: float = 0.05
+    error_rows: int = 150
     min_errors: int = 21
+    money_power: float = 0.25
     holidays: tuple[date, ...] = ()
 
 
-def segment_series(costed: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
-    """The daily revenue, profit and refunds of every country and supplier, in long form."""
-    keys = ["dimension", "segment"]
-    refunds = enrich_returns(returns, products)
-
-    def by_segment(rows: DataFrame) -> DataFrame:
-        return rows.select("*", segments({"country": "country", "supplier": "supplier_clean"}))
+def segment_series(costed: CostedSales, returns: DataFrame) -> DataFrame:
+    """The daily revenue, profit and refunds of every country and supplier, in long form.
 
+    From its first sale or refund on, a segment has a value for every day on which the shop traded, so an outage is
+    a 0 and no gap. Refunds are also paid on closed days, and their series have those days too.
+    """
+    dimensions = {"country": "country", "supplier": "supplier_clean"}
+    sold = costed.daily(list(dimensions.values()), "gross_revenue", "net_revenue", "total_cost", "line_count")
+    cells = union_all(sold, product_refunds(returns, costed.products))
+    measures = [*cell_measures("gross_revenue", "profit", "line_count"), stable_sum(_REFUNDS).alias(_REFUNDS)]
+    totals = materialize(segment_totals(cells, "kpi_date", *measures, **dimensions))
+    days = totals.groupBy("kpi_date").agg((F.max("line_count") > 0).alias("traded"))
+    # One list for the whole shop, bounded by the calendar.
+    calendar = days.agg(F.collect_list(F.struct("kpi_date", "traded"))).scalar()
     return (
-        per_day(by_segment(costed), "sale_date", keys)
-        .agg(*sales_measures("gross_revenue", "profit"))
-        .transform(attach_refunds, daily_refunds(by_segment(refunds), keys), keys)
-        .unpivot([*keys, "kpi_date"], list(SEGMENT_METRICS), "metric", "metric_value")
+        totals.groupBy("dimension", "segment")
+        .agg(F.min("kpi_date").alias("first_date"))
+        .withColumn("calendar", calendar)
+        .select("dimension", "segment", "first_date", F.inline("calendar"))
+        .where(F.col("kpi_date") >= F.col("first_date"))
+        .join(totals, ["dimension", "segment", "kpi_date"], "left")
+        .fillna(0.0, list(SEGMENT_METRICS))
+        .unpivot(["dimension", "segment", "kpi_date", "traded"], list(SEGMENT_METRICS), "metric", "metric_value")
+        .where(F.col("traded") | (F.col("metric") == _REFUNDS))
+        .drop("traded")
+    )
+
+
+def segment_forecasts(
+    series: DataFrame, holidays: DataFrame, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
+    """:func:`seasonal_forecasts` of :func:`segment_series`, with the announced ``holidays`` and closures.
+
+    A holiday without a country applies to every segment, and any other to its country alone.
+    """
+    dated = normalize_text(holidays, "country").withColumnRenamed("holiday_date", "kpi_date")
+    by_day = dated.groupBy("kpi_date").agg(
+        F.bool_or(F.isnull("country")).alias("everywhere"), F.collect_set("country").alias("countries")
     )
+    in_country = (F.col("dimension") == "country") & F.array_contains("countries", F.col("segment"))
+    marked = series.join(by_day, "kpi_date", "left").withColumn("is_holiday", F.col("everywhere") | in_country)
+    closures = dated.where("shop_closed").select("kpi_date")
+    trading_days = series.where(F.col("metric") != _REFUNDS).select("kpi_date")
+    calendar = calendar_features(series.select("kpi_date"), trading_days, closures, settings)
+    marked = marked.withColumn("is_amount", F.col("metric") != "profit")
+    return seasonal_forecasts(marked, "metric_value", SEGMENT_KEYS, settings, calendar, settings.money_power)
 
 
-def calendar_features(trading_days: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """For each distinct ``kpi_date``, a ``calendar`` array of what is known about the day in advance.
+def calendar_features(
+    days: DataFrame, trading_days: DataFrame, closures: DataFrame, settings: ForecastSettings
+) -> DataFrame:
+    """For each ``kpi_date`` of ``days``, a ``calendar`` array of what is known about the day in advance.
 
-    That is its weekday, its place in the year, whether it is a holiday, and whether it comes just before or
-    after a closure: a longer break in trading than usually follows that weekday.
+    That is its weekday, its place in the year, whether the shop plans to close on it, and whether it comes just
+    before or after a closure: a longer break in trading than usually follows that weekday. The break after the
+    newest day has not happened yet, and is known from the planned ``closures``.
     """
-    day = F.col("kpi_date")
-    usual_break = F.mode("break_days", deterministic=True).over(Window.partitionBy(F.weekday(day)))
+    day, traded, closed = F.col("kpi_date"), F.col("traded"), F.col("closed")
+    sources = {"wanted": days, "traded": trading_days, "closed": closures}
+    known = union_all(*[table.select(day, F.lit(True).alias(name)) for name, table in sources.items()])
+    later = Window.orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = in_order().rowsBetween(Window.unboundedPreceding, -1)
+    usual_break = F.mode(F.when(traded, F.col("to_trade")), deterministic=True).over(Window.partitionBy(F.weekday(day)))
+    before_closure = F.coalesce(F.col("to_trade") > usual_break, F.col("to_closure") <= usual_break, F.lit(False))
     flagged = (
-        trading_days.withColumn("break_days", F.datediff(F.lead(day).over(in_order()), day))
-        .withColumn("before_closure", F.coalesce(F.col("break_days") > usual_break, F.lit(False)))
-        .withColumn("after_closure", F.lag("before_closure", default=False).over(in_order()))
+        known.groupBy(day)
+        .agg(*[(F.count(name) > 0).alias(name) for name in sources])
+        .withColumn("to_trade", F.datediff(F.min(F.when(traded, day)).over(later), day))
+        .withColumn("to_closure", F.datediff(F.min(F.when(closed, day)).over(later), day))
+        .withColumn("before_closure", F.when(traded, before_closure))
+        .withColumn("after_closure", traded & F.last("before_closure", ignorenulls=True).over(earlier))
+        .fillna(False)
     )
     year_angle = F.unix_date(day) * (2 * math.pi / _DAYS_PER_YEAR)
     features: list[Column] = [
         *[F.weekday(day) == weekday for weekday in range(7)],
         *[wave(year_angle * cycles) for cycles in range(1, settings.yearly_waves + 1) for wave in (F.sin, F.cos)],
-        day.isin(list(settings.holidays)),
+        closed,
         F.col("before_closure"),
         F.col("after_closure"),
     ]
-    return flagged.select(day, F.array(*[feature.cast("double") for feature in features]).alias("calendar"))
+    return flagged.where("wanted").select(day, F.array(*[one.cast("double") for one in features]).alias("calendar"))
 
 
 def seasonal_forecasts(
-    daily: DataFrame, column: str, keys: Sequence[str] = (), settings: ForecastSettings = ForecastSettings()
+    daily: DataFrame,
+    column: str,
+    keys: Sequence[str] = (),
+    settings: ForecastSettings = ForecastSettings(),
+    calendar: DataFrame | None = None,
+    power: float = 1.0,
 ) -> DataFrame:
     """Each day's forecast from the days before it, its prediction band, and whether the value left the band.
 
     A forecast is the series' recent level plus the calendar's effect, which a ridge regression learns anew
     for every day. No value takes part in its own forecast or band. A series' first weeks give no rows.
+
+    Values are modelled as their signed ``power``. ``daily`` may mark rows with ``is_holiday``, and with ``is_amount``
+    where nothing below 0 is to be expected. Without a ``calendar``, its own days count as the trading days.
     """
-    points = materialize(daily.select(*keys, "kpi_date", column).where(F.col(column).isNotNull()))
-    calendar = calendar_features(points.select("kpi_date").distinct(), settings)
+
+    def flag(name: str) -> Column:
+        return F.col(name).eqNullSafe(True) if name in daily.columns else F.lit(False)
+
+    is_holiday = flag("is_holiday") | F.col("kpi_date").isin(list(settings.holidays))
+    flags = is_holiday.alias("is_holiday"), flag("is_amount").alias("is_amount")
+    points = materialize(daily.select(*keys, "kpi_date", column, *flags).where(F.col(column).isNotNull()))
+    if calendar is None:
+        calendar = calendar_features(points, points, points.limit(0), settings)
 
     def forecast_series(series: pd.DataFrame) -> pd.DataFrame:
         series = series.sort_values("kpi_date")
-        known = np.stack(series.pop("calendar").to_list())
-        return series.assign(forecast=_one_step_ahead(series[column].to_numpy(np.float64), known, settings))
-
-    value, forecast = F.col(column), F.col("forecast")
-    earlier = in_order(keys).rowsBetween(-settings.error_rows, -1)
-    typical_error = F.sqrt(F.avg(F.pow(value - forecast, 2)).over(earlier))
-    reach = F.when(F.count("*").over(earlier) >= settings.min_errors, typical_error * settings.band_width)
+        known = np.column_stack([np.stack(series.pop("calendar").to_list()), series.pop("is_holiday")])
+        floor = np.where(series.pop("is_amount"), 0.0, -np.inf)
+        band = _forecast_band(_signed_power(series[column].to_numpy(np.float64), power), known, settings)
+        return series.assign(**dict(zip(_BAND, np.maximum(_signed_power(band, 1 / power), floor))))
+
+    value, schema = F.col(column), StructType(list(points.drop("is_holiday", "is_amount").schema))
+    for name in _BAND:
+        schema.add(name, "double")
     return (
         each_series(points.join(F.broadcast(calendar), "kpi_date"), keys)
-        .applyInPandas(forecast_series, StructType(list(points.schema)).add("forecast", "double"))
-        .where(forecast.isNotNull())
-        .withColumn("reach", reach + _FLOAT_ERROR)
-        .where(F.col("reach").isNotNull())
-        .select(
-            *points.columns,
-            forecast,
-            (forecast - F.col("reach")).alias("band_low"),
-            (forecast + F.col("reach")).alias("band_high"),
-            (F.abs(value - forecast) > F.col("reach")).alias("is_outside"),
-        )
+        .applyInPandas(forecast_series, schema)
+        .dropna(subset=list(_BAND))
+        .withColumn("is_outside", ~value.between(F.col("band_low") - _FLOAT_ERROR, F.col("band_high") + _FLOAT_ERROR))
     )
 
 
+def _signed_power(values: np.ndarray, power: float) -> np.ndarray:
+    return np.sign(values) * np.abs(values) ** power
+
+
+def _forecast_band(values: np.ndarray, calendar: np.ndarray, settings: ForecastSettings) -> np.ndarray:
+    """The rows of ``_BAND``. Quantiles keep a few bulk orders or outages from widening the band for months."""
+    forecast = _one_step_ahead(values, calendar, settings)
+    errors = pd.Series(values - forecast).shift().rolling(settings.error_rows, min_periods=settings.min_errors)
+    stretch = settings.band_width / NormalDist().inv_cdf(1 - settings.tail)
+    below = errors.quantile(settings.tail, interpolation="lower").clip(upper=0)
+    above = errors.quantile(1 - settings.tail, interpolation="higher").clip(lower=0)
+    return np.stack([forecast, forecast + stretch * below, forecast + stretch * above])
+
+
 def _one_step_ahead(values: np.ndarray, calendar: np.ndarray, settings: ForecastSettings) -> np.ndarray:
     """Regress a value's distance from the recent level on the calendar's distance from its recent mean.
 

@@ -14,7 +14,8 @@ from tillwatch.functions.aggregates import stable_sum
 from tillwatch.functions.text import label_or_none
 from tillwatch.operators import drift
 from tillwatch.operators.attribution import DIMENSIONS, SAME_CHANGE
-from tillwatch.operators.kpis import PRODUCT_LABELS, enrich_returns
+from tillwatch.operators.costing import PRODUCT_LABELS, CostedSales
+from tillwatch.operators.kpis import product_refunds
 from tillwatch.operators.lookback import ALERT_DAY, RECENT_AND_BASELINE, WEEKS_BEFORE, lookback_join, near_alerts
 from tillwatch.operators.reshape import union_all
 from tillwatch.sources.scratch import materialize
@@ -34,30 +35,25 @@ _COMBINATIONS = [
 class SearchSettings:
     """When the search for the segments behind an alert stops, and how much it prefers narrow ones.
 
-    It stops at ``target_share`` of the shift, after ``max_segments`` picks, or when no segment adds
-    ``min_share``. A segment is rated by the share that it explains, less ``size_penalty`` times its share of
-    ordinary business, since a large segment takes part in any shift without being its cause.
+    It stops at ``target_share`` of the shift, or when no segment adds ``min_share``. A segment is rated by the
+    share that it explains, less ``size_penalty`` times its share of ordinary business, since a large segment takes
+    part in any shift without being its cause.
     """
 
     target_share: float = 0.8
-    max_segments: int = 4
     min_share: float = 0.02
     size_penalty: float = 0.5
 
+    def __post_init__(self) -> None:
+        if not 0 < self.min_share <= self.target_share:
+            raise ValueError(f"min_share must lie above 0 and not above target_share: {self}")
 
-def kpi_contributions(costed: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
-    """Every sales line's ``profit`` and ``revenue`` and every ``refund``, with its date and segments."""
-    labels = [label_or_none(name).alias(name) for name in DIMENSIONS]
-    sold = costed.select(
-        F.col("sale_date").alias("kpi_date"),
-        *labels,
-        (F.col("line_revenue") - F.col("line_cost")).alias("profit"),
-        F.col("line_revenue_abs").alias("revenue"),
-    )
-    refunded = enrich_returns(returns, products).select(
-        F.col("return_date").alias("kpi_date"), *labels, F.col("refund_amount").alias("refund")
-    )
-    return union_all(sold, refunded)
+
+def kpi_contributions(costed: CostedSales, returns: DataFrame) -> DataFrame:
+    """The ``profit`` and ``revenue``, or else the ``refund``, of every day and finest combination of segments."""
+    sold = costed.daily(DIMENSIONS, "profit", "gross_revenue").withColumnRenamed("gross_revenue", "revenue")
+    refunded = product_refunds(returns, costed.products).withColumnRenamed("refund_amount", "refund")
+    return union_all(sold, refunded).withColumns({name: label_or_none(name) for name in DIMENSIONS})
 
 
 def cause_segment_search(
@@ -72,25 +68,38 @@ def cause_segment_search(
     Combinations of the dimensions are the candidates, null standing for "any". The search is a greedy set
     cover: picks may overlap, but each is credited only with the ``change`` that earlier ones left
     unexplained. Alerts are unique per date and KPI, so all that is broadcast is bounded by the calendar.
+
+    Every alert is answered, by a row without ``segment_rank`` if nothing was picked. Its ``stop_reason`` is
+    ``target_reached``, ``too_diffuse`` if no segment adds ``min_share`` any more, or ``no_shift``.
     """
-    cells = materialize(_shift_cells(materialize(alerts.select(*_ALERT)), contributions, daily))
-    progress = materialize(
+    alerts = materialize(alerts.select(*_ALERT))
+    cells = materialize(_shift_cells(alerts, contributions, daily))
+    shifts = progress = materialize(
         cells.groupBy(*_ALERT)
         .agg(stable_sum("change").alias("total_change"), stable_sum("size").alias("total_size"))
         .where(F.abs("total_change") > SAME_CHANGE)
         .withColumn("cumulative_share", F.lit(0.0))
     )
-    cells = materialize(_merge_minor_products(cells, progress, settings.min_share))
-    found = []
-    for segment_rank in range(1, settings.max_segments + 1):
+    cells = _merge_minor_products(cells, shifts, settings.min_share)
+    reached = F.round("cumulative_share", 9) >= settings.target_share
+    found: list[DataFrame] = []
+    # Every pick explains at least min_share, so there are at most target_share / min_share steps.
+    while not (found and progress.isEmpty()):
+        cells = materialize(cells)
         picks = materialize(_best_combination(cells, progress, settings))
-        found.append(picks.withColumn("segment_rank", F.lit(segment_rank)))
-        unfinished = picks.where(F.col("cumulative_share") < settings.target_share)
-        if segment_rank == settings.max_segments or unfinished.isEmpty():
-            break
-        progress, cells = unfinished.select(*progress.columns), _outside(cells, unfinished)
-    return union_all(*found).select(
-        *_ALERT, "segment_rank", *DIMENSIONS, "change", "explained_share", "cumulative_share", "total_change"
+        found.append(picks.withColumn("segment_rank", F.lit(len(found) + 1)))
+        unfinished = picks.where(~reached)
+        progress, cells = unfinished.select(*shifts.columns), _outside(cells, unfinished)
+    stop_reason = (
+        F.when(F.isnull("total_change"), "no_shift")
+        .when(F.bool_or(reached).over(Window.partitionBy(*_ALERT)), "target_reached")
+        .otherwise("too_diffuse")
+    )
+    shares = ("change", "explained_share", "cumulative_share")
+    return (
+        alerts.join(shifts.select(*_ALERT, "total_change"), _ALERT, "left")
+        .join(union_all(*found).drop("total_change"), _ALERT, "left")
+        .select(*_ALERT, "segment_rank", *DIMENSIONS, *shares, "total_change", stop_reason.alias("stop_reason"))
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.aggregates import stable_sum, whole_sum
 from tillwatch.operators.cleaning import NO_CODE, flag_stock
-from tillwatch.operators.kpis import per_day, sales_measures
+from tillwatch.operators.costing import sales_measures
+from tillwatch.operators.kpis import per_day
 from tillwatch.operators.series import fill_gaps, in_order
 
 SHELF = ("stock_code", "warehouse_clean")

@@ -23,15 +23,19 @@ def expected_depth(rows: np.ndarray | int) -> np.ndarray:
     return np.where(np.less(rows, 3), np.equal(rows, 2), 2 * harmonic - 2 * (many - 1) / many)
 
 
-def grow(samples: np.ndarray, random: np.random.Generator) -> list[Tree]:
-    """One tree per sample, as (split features, cuts, path lengths). ``samples`` is trees x rows x features."""
+def grow(samples: np.ndarray, randoms: Sequence[np.random.Generator]) -> list[Tree]:
+    """One tree per sample, as (split features, cuts, path lengths). ``samples`` is trees x rows x features.
+
+    Each tree has a generator of its own, so it does not matter which trees are grown together.
+    """
     tree_count, sample_rows, feature_count = samples.shape
     values = samples.reshape(-1, feature_count).T
     node_of_row = np.repeat(np.arange(tree_count), sample_rows)
     splits_above = np.zeros(tree_count)
     features, cuts = [], []
-    for _ in range(math.ceil(math.log2(sample_rows))):
-        feature, cut = _random_splits(values, node_of_row, len(splits_above), random)
+    for level in range(math.ceil(math.log2(sample_rows))):
+        chances = np.hstack([random.random((feature_count + 1, 2**level)) for random in randoms])
+        feature, cut = _random_splits(values, node_of_row, chances)
         goes_right = values[feature[node_of_row], np.arange(len(node_of_row))] > cut[node_of_row]
         node_of_row = 2 * node_of_row + goes_right
         splits_above = np.repeat(splits_above + np.isfinite(cut), 2)
@@ -41,21 +45,23 @@ def grow(samples: np.ndarray, random: np.random.Generator) -> list[Tree]:
     return list(zip(np.hstack(features), np.hstack(cuts), path_lengths.reshape(tree_count, -1)))
 
 
-def _random_splits(
-    values: np.ndarray, node_of_row: np.ndarray, nodes: int, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """For every node of a level, one of the features that vary in it and a uniform cut within its range."""
+def _random_splits(values: np.ndarray, node_of_row: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every node of a level, one of the features that vary in it and a uniform cut within its range.
+
+    Each node has a column of ``chances``: one per feature, and a last one for the cut.
+    """
+    nodes = chances.shape[1]
     low = np.full((len(values), nodes), np.inf)
     high = -low
     for feature, column in enumerate(values):
         np.minimum.at(low[feature], node_of_row, column)
         np.maximum.at(high[feature], node_of_row, column)
     varies = high > low
-    feature = np.argmax(varies + random.random(varies.shape), axis=0)
+    feature = np.argmax(varies + chances[:-1], axis=0)
     split = np.flatnonzero(varies.any(axis=0))
     low, high = low[feature[split], split], high[feature[split], split]
     cut = np.full(nodes, np.inf)
-    cut[split] = np.minimum(random.uniform(low, high), np.nextafter(high, low))
+    cut[split] = np.minimum(low + chances[-1, split] * (high - low), np.nextafter(high, low))
     return feature, cut
 
 

@@ -11,15 +11,15 @@ from tillwatch.functions.aggregates import stable_sum, whole_sum
 from tillwatch.functions.dates import is_one_of_days
 from tillwatch.operators import kpis
 from tillwatch.operators.alerts import alert_revisions
+from tillwatch.operators.costing import DISTINCT_COUNTS, CostedSales
 from tillwatch.operators.reshape import union_all
 from tillwatch.plans.settings import Settings
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.store import TableStore
-from tillwatch.sources.versioned import BatchLog, SnapshotTable
+from tillwatch.sources.versioned import BatchLog, SnapshotTable, TieredTable
 
 _MONEY = ("gross_revenue", "net_revenue", "total_cost")
 _COUNTS = ("line_count", "units_sold", "return_units", "return_rows")
-_DISTINCT = {"orders": "invoice_no", "unique_customers": "customer_id"}
 
 
 class SalesLedger:
@@ -27,12 +27,12 @@ class SalesLedger:
 
     Sums can simply be added; distinct counts cannot. So the ledger also logs the invoices and customers that
     each delivery was the first to bring for a date, and counts only those. A delivery is compared with the
-    log only for the dates that it touches, and only from the first delivery that touched them.
+    log only for the dates that it touches. The log is compacted into a few folders, each sorted by date.
     """
 
     def __init__(self, store: TableStore, name: str, products: DataFrame, settings: Settings = Settings()) -> None:
         self._totals = SnapshotTable(store, f"{name}/totals")
-        self._first_seen = BatchLog(store, f"{name}/first_seen")
+        self._first_seen = TieredTable(store, f"{name}/first_seen")
         self._products = products
         self._settings = settings
 
@@ -51,36 +51,37 @@ class SalesLedger:
             raise ValueError(f"Delivery {delivery} is out of turn: the next one is {added + 1}.")
         if delivery <= added:
             return
-        costed = kpis.cost_sales(sales, self._products, cost_ratio=self._settings.cost_ratio)
-        baskets = kpis.per_day(costed, "sale_date", list(_DISTINCT.values()))
-        baskets = materialize(baskets.agg(*kpis.sales_measures(*_MONEY, *_COUNTS)))
-        first_seen = self._first_seen.append(self._unseen(baskets, delivery), delivery)
+        sales = sales.where(F.col("sale_date").isNotNull())
+        sums = CostedSales(sales, self._products, self._settings.cost_ratio).daily((), *_MONEY, *_COUNTS)
+        self._first_seen.append(self._unseen(sales, delivery), delivery, _by_date)
+        first_seen = self._first_seen.read().where(F.col("delivery") == delivery)
         changes = union_all(
-            baskets.withColumn("refund_amount", F.lit(0.0)),
-            first_seen.withColumns({name: (F.col("measure") == name).cast("bigint") for name in _DISTINCT}),
+            sums.withColumn("refund_amount", F.lit(0.0)),
+            first_seen.withColumns({name: (F.col("measure") == name).cast("bigint") for name in DISTINCT_COUNTS}),
             *([] if returns is None else [kpis.daily_refunds(returns)]),
-        ).withColumns({"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)})
+        ).withColumn("last_delivery", F.lit(delivery))
         rows = union_all(changes, self._totals.read()) if added else changes
         totals = rows.groupBy("kpi_date").agg(
             *[stable_sum(name).alias(name) for name in (*_MONEY, "refund_amount")],
-            *[whole_sum(name).alias(name) for name in (*_COUNTS, *_DISTINCT)],
-            F.min("first_delivery").alias("first_delivery"),
+            *[whole_sum(name).alias(name) for name in (*_COUNTS, *DISTINCT_COUNTS)],
             F.max("last_delivery").alias("last_delivery"),
         )
         self._totals.commit(totals, delivery)
 
-    def _unseen(self, baskets: DataFrame, delivery: int) -> DataFrame:
+    def _unseen(self, sales: DataFrame, delivery: int) -> DataFrame:
         """The invoices and customers of each date that no earlier delivery brought for it."""
-        as_text = baskets.withColumns({name: F.col(column).cast("string") for name, column in _DISTINCT.items()})
-        values = as_text.unpivot("kpi_date", list(_DISTINCT), "measure", "value").dropna().distinct()
-        if delivery > 1:
-            restated = self.sales_days().join(baskets.select("kpi_date").distinct(), "kpi_date")
-            since, days = restated.agg(F.min("first_delivery"), F.collect_list(F.unix_date("kpi_date"))).first()
-            if days:
-                known = self._first_seen.read(range(since, delivery)).where(is_one_of_days("kpi_date", days))
-                values = values.join(known, values.columns, "left_anti")
-        # Sorted files let Parquet skip the dates that a later delivery does not touch.
-        return values.sortWithinPartitions("kpi_date")
+        as_text = [F.col(column).cast("string").alias(name) for name, column in DISTINCT_COUNTS.items()]
+        baskets = sales.select(F.col("sale_date").alias("kpi_date"), *as_text).distinct()
+        values = baskets.unpivot("kpi_date", list(DISTINCT_COUNTS), "measure", "value").dropna().distinct()
+        if delivery > 1 and (days := sales.agg(F.collect_set(F.unix_date("sale_date"))).first()[0]):
+            known = self._first_seen.read().where(is_one_of_days("kpi_date", days))
+            values = values.join(known, values.columns, "left_anti")
+        return values.withColumn("delivery", F.lit(delivery))
+
+
+def _by_date(first_seen: DataFrame) -> DataFrame:
+    """Sorted files let Parquet skip the dates that a later delivery does not touch."""
+    return first_seen.orderBy("kpi_date", "measure", "value")
 
 
 class DailyKpiTable:

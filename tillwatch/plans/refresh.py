@@ -26,7 +26,7 @@ STAGE_TABLES = {
 }
 STAGES = tuple(STAGE_TABLES)
 
-_PROGRESS = "_finished_stages.json"
+_PROGRESS = "_stage_writes.json"
 
 
 class StageFailed(RuntimeError):
@@ -57,7 +57,7 @@ class Refresh:
         earlier refresh, but no longer follow from the tables before them.
         """
         for name in sorted(names, key=STAGES.index):
-            earlier = [stage for stage in self._recorded() if STAGES.index(stage) < STAGES.index(name)]
+            earlier = {stage: ids for stage, ids in self._recorded().items() if stage in STAGES[: STAGES.index(name)]}
             if len(earlier) < STAGES.index(name):
                 log.warning("Not all stages before '%s' have finished, so its inputs may be out of date.", name)
             self._record(earlier)
@@ -66,13 +66,13 @@ class Refresh:
                 self._actions[name]()
             except Exception as error:
                 raise StageFailed(name, error) from error
-            self._record([*earlier, name])
+            self._record(earlier | {name: self._write_ids(name)})
 
     def unfinished(self) -> tuple[str, ...]:
-        """The first stage that did not finish or has lost a table, and all after it."""
+        """The first stage that did not finish, or whose tables were lost or replaced since, and all after it."""
         recorded = self._recorded()
-        for position, (name, tables) in enumerate(STAGE_TABLES.items()):
-            if name not in recorded or not all(map(self.store.has, tables)):
+        for position, name in enumerate(STAGES):
+            if recorded.get(name) != self._write_ids(name):
                 return STAGES[position:]
         return ()
 
@@ -91,8 +91,12 @@ class Refresh:
         }
         return stack_tables(sizes, "table_name")
 
-    def _recorded(self) -> list[str]:
-        return files.read_json(self.store.spark, self.store.path(_PROGRESS)) or []
+    def _write_ids(self, stage: str) -> list[str | None]:
+        return [self.store.write_id(table) for table in STAGE_TABLES[stage]]
 
-    def _record(self, finished: list[str]) -> None:
+    def _recorded(self) -> dict[str, list[str | None]]:
+        """The finished stages, each with the write ids that its tables had when it finished."""
+        return files.read_json(self.store.spark, self.store.path(_PROGRESS)) or {}
+
+    def _record(self, finished: dict[str, list[str | None]]) -> None:
         files.write_json(self.store.spark, self.store.path(_PROGRESS), finished)

@@ -15,20 +15,24 @@ from tillwatch.operators.kpis import SESSIONS_PER_ORDER
 from tillwatch.operators.labels import LabelMap
 from tillwatch.operators.seasonality import ForecastSettings
 from tillwatch.operators.segment_search import SearchSettings
-from tillwatch.sources import files
+from tillwatch.sources import files, schemas
 
 SETTINGS_FILE = "spark.tillwatch.settings"
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Label dictionaries, the assumptions behind estimated values, and the detectors' limits."""
+    """Label dictionaries, the assumptions behind estimated values, and the detectors' limits.
+
+    ``csv_line_breaks`` names the sources whose CSV files may have line breaks within quoted fields.
+    """
 
     suppliers: LabelMap = labels.SUPPLIERS
     categories: LabelMap = labels.CATEGORIES
     warehouses: LabelMap = labels.WAREHOUSES
     channels: LabelMap = labels.CHANNELS
     return_reasons: LabelMap = labels.RETURN_REASONS
+    csv_line_breaks: tuple[str, ...] = (schemas.RETURN_LINES.name,)
     cost_ratio: float = COST_RATIO
     sessions_per_order: float = SESSIONS_PER_ORDER
     profit: DriftRule = drift.PROFIT

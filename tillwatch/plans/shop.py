@@ -8,10 +8,11 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import cleaning, drift, kpis
+from tillwatch.operators.costing import CostedSales
 from tillwatch.plans.settings import Settings
 from tillwatch.session import run_together
 from tillwatch.sources import schemas
-from tillwatch.sources.raw import locate, read_source
+from tillwatch.sources.raw import SourceError, is_csv, locate, scan_csv, scan_table
 from tillwatch.sources.schemas import Source
 
 BY_COUNTRY = ("country",)
@@ -21,6 +22,7 @@ class Shop:
     """The raw sources in ``data_dir`` and what follows from them. A source is opened when first needed.
 
     ``locations`` gives the path of any source, by name, that lies elsewhere or under another file name.
+    ``broken_lines`` has, for every CSV source that was opened, the lines that were set aside.
     """
 
     def __init__(
@@ -35,7 +37,7 @@ class Shop:
         self.settings = settings or Settings.of(spark)
         self._locations = dict(locations or {})
         self._opened: dict[str, DataFrame] = {}
-        self._costed: dict[tuple[str, ...], DataFrame] = {}
+        self.broken_lines: dict[str, DataFrame] = {}
 
     def path(self, source: Source) -> str:
         """Where the source lies."""
@@ -44,7 +46,12 @@ class Shop:
     def raw(self, source: Source) -> DataFrame:
         """The source with its declared types."""
         if source.name not in self._opened:
-            self._opened[source.name] = read_source(self.spark, self.path(source), source)
+            path = self.path(source)
+            if is_csv(path):
+                scanned = scan_csv(self.spark, path, source, source.name in self.settings.csv_line_breaks)
+                self._opened[source.name], self.broken_lines[source.name] = scanned
+            else:
+                self._opened[source.name] = scan_table(self.spark, path, source)
         return self._opened[source.name]
 
     def tables(self, *names: str) -> list[DataFrame]:
@@ -56,6 +63,16 @@ class Shop:
         """The alerts that staff handed in for explanation."""
         return self.raw(schemas.ALERT_REQUESTS)
 
+    @cached_property
+    def holidays(self) -> DataFrame:
+        """The announced holidays and closures; none if the shop keeps no calendar."""
+        source = schemas.HOLIDAY_CALENDAR
+        try:
+            self.path(source)
+        except SourceError:
+            return self.spark.createDataFrame([], source.schema).limit(0)
+        return self.raw(source)
+
     @cached_property
     def sales_clean(self) -> DataFrame:
         """The clean invoice lines."""
@@ -95,18 +112,16 @@ class Shop:
         """The clean invoice lines with supplier, category, cost and profit."""
         return kpis.enrich_sales(*self.tables("sales_clean", "catalog"), self.settings.cost_ratio)
 
-    def costed(self, *labels: str) -> DataFrame:
-        """The clean invoice lines with their cost and the given product labels, for adding up."""
-        if labels not in self._costed:
-            sales, catalog = self.tables("sales_clean", "catalog")
-            self._costed[labels] = kpis.cost_sales(sales, catalog, labels, self.settings.cost_ratio)
-        return self._costed[labels]
+    @cached_property
+    def costed(self) -> CostedSales:
+        """The clean invoice lines together with the catalog, for adding up."""
+        return CostedSales(*self.tables("sales_clean", "catalog"), self.settings.cost_ratio)
 
     @cached_property
     def daily_kpis(self) -> DataFrame:
         """The daily KPI table."""
         returns, sessions, *_ = self.tables("returns_clean", "sessions_clean", "sales_clean", "catalog")
-        return kpis.daily_kpis(self.costed(), returns, sessions, self.settings.sessions_per_order)
+        return kpis.daily_kpis(self.costed, returns, sessions, self.settings.sessions_per_order)
 
     @cached_property
     def daily_conversion(self) -> DataFrame:
@@ -116,7 +131,7 @@ class Shop:
     @cached_property
     def supplier_weekly_kpis(self) -> DataFrame:
         """The weekly supplier KPI table."""
-        return kpis.supplier_weekly_kpis(self.costed("supplier_clean"))
+        return kpis.supplier_weekly_kpis(self.costed)
 
     @cached_property
     def inventory_daily_kpis(self) -> DataFrame:
@@ -126,13 +141,13 @@ class Shop:
     @cached_property
     def country_profit(self) -> DataFrame:
         """Every country's daily profit."""
-        return kpis.daily_profit(cleaning.with_country(self.costed()), BY_COUNTRY)
+        return kpis.daily_profit(self.costed.transform(cleaning.with_country), BY_COUNTRY)
 
     @cached_property
     def country_daily_kpis(self) -> DataFrame:
         """Every country's daily profit and refund KPIs."""
         returns, *_ = self.tables("returns_clean", "sales_clean", "catalog")
-        return country_daily_kpis(self.costed(), returns)
+        return country_daily_kpis(self.costed, returns)
 
     @cached_property
     def country_alerts(self) -> DataFrame:
@@ -140,9 +155,9 @@ class Shop:
         return country_alerts(self.country_daily_kpis, self.settings)
 
 
-def country_daily_kpis(costed: DataFrame, returns: DataFrame) -> DataFrame:
+def country_daily_kpis(costed: CostedSales, returns: DataFrame) -> DataFrame:
     """Daily profit and refund KPIs of each country, from its own sales and refunds."""
-    return kpis.daily_trade_kpis(cleaning.with_country(costed), cleaning.with_country(returns), BY_COUNTRY)
+    return kpis.daily_trade_kpis(costed.transform(cleaning.with_country), cleaning.with_country(returns), BY_COUNTRY)
 
 
 def country_alerts(country_kpis: DataFrame, settings: Settings = Settings()) -> DataFrame:

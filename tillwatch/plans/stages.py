@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwatch.operators import alerts, causes, cleaning, drift, kpis, quality, reports
+from tillwatch.operators.costing import CostedSales
 from tillwatch.operators.sampling import sample_sales
 from tillwatch.plans.settings import Settings
 from tillwatch.plans.shop import Shop
@@ -21,6 +22,8 @@ from tillwatch.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+Tables = Mapping[str, DataFrame]
+
 # Each clean table and the source that it is made from.
 CLEAN_TABLES = {
     "sales_clean": schemas.INVOICE_LINES,
@@ -35,14 +38,24 @@ ALERTS_TABLE = "drift_alerts"
 CAUSES_TABLE = "root_cause_explanations"
 OVERVIEW_TABLE = "reports/kpi_overview"
 QUALITY_TABLE = "reports/data_quality"
+REPORT_TABLE = "reports/results"
+ALERTS_PREVIEW = "previews/detected_alerts"
+CAUSES_PREVIEW = "previews/detected_causes"
+
+_LOGGED_ALERTS = 15
+_LOGGED_CAUSES = 12
+# Late rows put a few months into every task even when the input is in date order.
+_FILES_PER_TASK = 4
 
 
 def save_from_sources(shop: Shop, store: TableStore, *names: str) -> dict[str, DataFrame]:
     """Compute clean or KPI tables straight from the raw sources, save them and return them as saved.
 
     All sources are opened first, so one that is absent or lacks a column leaves every saved table as it was.
+    The broken lines of CSV sources are saved in ``broken_lines/``.
     """
     plans = dict(zip(names, shop.tables(*names)))
+    store.write_all({f"broken_lines/{source}": lines for source, lines in shop.broken_lines.items()})
 
     def save(name: str) -> DataFrame:
         return save_clean_sales(shop, store) if name == "sales_clean" else store.write(name, plans[name])
@@ -52,8 +65,10 @@ def save_from_sources(shop: Shop, store: TableStore, *names: str) -> dict[str, D
 
 def save_clean_sales(shop: Shop, store: TableStore) -> DataFrame:
     """Save the clean sales by month. Lines read and dropped are counted on the way, logged and kept with them."""
-    audit = Observation()
-    sales = cleaning.clean_sales(shop.raw(schemas.INVOICE_LINES), audit)
+    audit, lines = Observation(), shop.raw(schemas.INVOICE_LINES)
+    if _mixes_months(lines):
+        lines = lines.withColumn("_month", F.trunc("invoice_date", "month")).hint("rebalance", "_month").drop("_month")
+    sales = cleaning.clean_sales(lines, audit)
     saved = store.write("sales_clean", sales, partition_by=["year_month"])
     store.annotate("sales_clean", audit.get)
     report_dropped(audit.get)
@@ -76,14 +91,14 @@ def clean(shop: Shop, store: TableStore) -> None:
 
 def build_kpis(store: TableStore, settings: Settings = Settings()) -> None:
     """Save and export the three KPI tables, save their summaries, and publish the tables for ad-hoc SQL."""
-    costed, by_supplier = _saved_costed_sales(store, settings), _saved_costed_sales(store, settings, "supplier_clean")
+    costed = _saved_costed_sales(store, settings)
     returns, sessions = store.read("returns_clean"), store.read("sessions_clean")
     saved = store.write_all(
         {
             "daily_kpis": kpis.daily_kpis(costed, returns, sessions, settings.sessions_per_order),
-            "supplier_weekly_kpis": kpis.supplier_weekly_kpis(by_supplier).orderBy("year_week", "supplier_clean"),
+            "supplier_weekly_kpis": kpis.supplier_weekly_kpis(costed).orderBy("year_week", "supplier_clean"),
             "inventory_daily_kpis": kpis.inventory_daily_kpis(store.read("inventory_clean")).orderBy("kpi_date"),
-            "sales_sample": sample_sales(saved_enriched_sales(store, settings)),
+            "sales_sample": sample_sales(costed),
         }
     )
     summaries = {
@@ -100,19 +115,25 @@ def detect(store: TableStore, settings: Settings = Settings()) -> DataFrame:
     found = alerts.drift_alerts(daily, inventory, settings.daily_rules, settings.inventory, settings.forest)
     saved = store.write(ALERTS_TABLE, found)
     _publish(store, {ALERTS_TABLE: saved}, {"reports/alert_summary": reports.alert_summary(saved)})
+    _log_preview("The first alerts", reports.first_alerts(saved, _LOGGED_ALERTS))
     return saved
 
 
 def explain(store: TableStore, settings: Settings = Settings(), requests: DataFrame | None = None) -> DataFrame:
-    """Rank the causes of the detected alerts, or of ``requests`` instead; save, export and return them."""
-    ranked = causes.root_causes(
-        store.read(ALERTS_TABLE) if requests is None else requests,
-        _saved_costed_sales(store, settings),
-        store.read("returns_clean"),
-        store.read("daily_kpis"),
-    )
+    """Rank the causes of the detected alerts, or of ``requests`` instead; save, export and return them.
+
+    For detected alerts, also save the report of both together, and CSV previews of their first rows.
+    """
+    explained = store.read(ALERTS_TABLE) if requests is None else requests
+    evidence = (_saved_costed_sales(store, settings), store.read("returns_clean"), store.read("daily_kpis"))
+    ranked = causes.root_causes(explained, *evidence)
     saved = store.write(CAUSES_TABLE, ranked.orderBy(*alerts.report_order(), "cause_rank"))
-    _publish(store, {CAUSES_TABLE: saved}, {"reports/top_causes": reports.top_cause_frequency(saved)})
+    summaries, previews = {"reports/top_causes": reports.top_cause_frequency(saved)}, {}
+    if requests is None:
+        summaries[REPORT_TABLE] = reports.results_report(explained, saved)
+        previews = {ALERTS_PREVIEW: reports.first_alerts(explained), CAUSES_PREVIEW: reports.first_causes(saved)}
+    _publish(store, {CAUSES_TABLE: saved}, summaries, previews)
+    _log_preview("The first causes", reports.first_causes(saved, _LOGGED_CAUSES))
     return saved
 
 
@@ -137,9 +158,28 @@ def saved_enriched_sales(store: TableStore, settings: Settings = Settings()) ->
     return kpis.enrich_sales(store.read("sales_clean"), store.read("products_clean"), settings.cost_ratio)
 
 
-def _saved_costed_sales(store: TableStore, settings: Settings, *labels: str) -> DataFrame:
-    return kpis.cost_sales(store.read("sales_clean"), store.read("products_clean"), labels, settings.cost_ratio)
+def _saved_costed_sales(store: TableStore, settings: Settings) -> CostedSales:
+    return CostedSales(store.read("sales_clean"), store.read("products_clean"), settings.cost_ratio)
 
 
-def _publish(store: TableStore, exports: Mapping[str, DataFrame], summaries: Mapping[str, DataFrame]) -> None:
-    run_together(store.spark, partial(export_dashboard, store, exports), partial(store.write_all, summaries))
+def _mixes_months(lines: DataFrame) -> bool:
+    """Whether the input files are so far from date order that every task would write a small file for every month."""
+    if len(lines.inputFiles()) == 1:
+        return False
+    pairs = lines.select(F.spark_partition_id().alias("task"), F.trunc("invoice_date", "month").alias("month"))
+    written, tasks, months = pairs.distinct().agg(F.count("*"), *map(F.count_distinct, pairs.columns)).first()
+    return written > _FILES_PER_TASK * (tasks + months)
+
+
+def _log_preview(title: str, first_rows: DataFrame) -> None:
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s:\n%s", title, first_rows.toArrow().to_pandas().to_string(index=False))
+
+
+def _publish(store: TableStore, exports: Tables, summaries: Tables, previews: Tables | None = None) -> None:
+    run_together(
+        store.spark,
+        partial(export_dashboard, store, exports),
+        partial(store.write_all, summaries),
+        partial(store.write_all, previews or {}, "csv"),
+    )

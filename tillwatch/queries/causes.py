@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import alerts, anomalies, attribution, causes, drift, evidence, kpis, segment_search
 from tillwatch.operators.cleaning import with_country
-from tillwatch.operators.kpis import PRODUCT_LABELS
 from tillwatch.plans.shop import BY_COUNTRY, Shop
 from tillwatch.queries import detection
 from tillwatch.sources.scratch import materialize
@@ -41,7 +40,7 @@ def order_volume_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_return_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested profit alert, the five products with the most returned value in the days before."""
     shop = Shop(spark, data_dir)
-    return evidence.top_return_skus(_requested_dates(shop, drift.PROFIT), shop.costed())
+    return evidence.top_return_skus(_requested_dates(shop, drift.PROFIT), shop.costed)
 
 
 def alert_return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +54,7 @@ def alert_return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked causes of the requested profit alerts."""
     shop = Shop(spark, data_dir)
-    return causes.explain_profit(shop.alert_requests, shop.costed(), shop.returns_clean)
+    return causes.explain_profit(shop.alert_requests, shop.costed, shop.returns_clean)
 
 
 def explain_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +99,8 @@ def country_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_return_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each country's profit alerts, the five products that its customers returned most."""
     shop = Shop(spark, data_dir)
-    return evidence.top_return_skus(_country_dates(shop, drift.PROFIT), with_country(shop.costed()), BY_COUNTRY)
+    sales = shop.costed.transform(with_country)
+    return evidence.top_return_skus(_country_dates(shop, drift.PROFIT), sales, BY_COUNTRY)
 
 
 def top_return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def top_refund_sku(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's profit and refund alerts, with causes ranked from that country's own records."""
     shop = Shop(spark, data_dir)
-    sales, returns = with_country(shop.costed()), with_country(shop.returns_clean)
+    sales, returns = shop.costed.transform(with_country), with_country(shop.returns_clean)
     return causes.root_causes(shop.country_alerts, sales, returns, keys=BY_COUNTRY)
 
 
@@ -131,20 +131,20 @@ def profit_drops_after_refund_spikes(spark: SparkSession, data_dir: str) -> Data
 def profit_change_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested profit alert, what every country, supplier and category added to the change."""
     shop = Shop(spark, data_dir)
-    return attribution.profit_change_by_segment(_requested_dates(shop, drift.PROFIT), shop.costed(*PRODUCT_LABELS))
+    return attribution.profit_change_by_segment(_requested_dates(shop, drift.PROFIT), shop.costed)
 
 
 def profit_drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detected profit alert narrowed to the country, supplier, category and product that moved most."""
     shop = Shop(spark, data_dir)
-    detected = drift.zscore_alerts(kpis.daily_profit(shop.costed()), [shop.settings.profit])
-    return attribution.profit_drill_down(detected, shop.costed(*PRODUCT_LABELS))
+    detected = drift.zscore_alerts(kpis.daily_profit(shop.costed), [shop.settings.profit])
+    return attribution.profit_drill_down(detected, shop.costed)
 
 
 def cause_segment_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each detected profit or refund alert, the few combinations of segments that explain most of it."""
     shop = Shop(spark, data_dir)
-    daily = materialize(kpis.daily_trade_kpis(shop.costed(), shop.returns_clean).drop("orders"))
+    daily = materialize(kpis.daily_trade_kpis(shop.costed, shop.returns_clean, counts=()))
     detected = drift.zscore_alerts(daily, [shop.settings.profit, shop.settings.refunds])
-    contributions = segment_search.kpi_contributions(shop.costed(*PRODUCT_LABELS), shop.returns_clean, shop.catalog)
+    contributions = segment_search.kpi_contributions(shop.costed, shop.returns_clean)
     return segment_search.cause_segment_search(detected, contributions, daily, shop.settings.search)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.operators import quality, validation
 from tillwatch.operators.reshape import stack_tables
@@ -12,7 +13,7 @@ from tillwatch.plans import stages
 from tillwatch.plans.shop import Shop
 from tillwatch.session import run_together
 from tillwatch.sources import schemas
-from tillwatch.sources.csv_text import SALES_FIELDS, parse_sales_lines
+from tillwatch.sources.csv_text import SALES_FIELDS, is_sales_record, parse_sales_lines
 from tillwatch.sources.store import TableStore
 
 _AUDITED_TABLES = ("sales_clean", "catalog", "inventory_clean", "returns_clean")
@@ -20,7 +21,9 @@ _AUDITED_TABLES = ("sales_clean", "catalog", "inventory_clean", "returns_clean")
 
 def ingest_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the outlet's CSV lines into a typed table, quarantine broken records, and return both kinds."""
-    records = parse_sales_lines(Shop(spark, data_dir).raw(schemas.INVOICE_CSV))
+    lines = Shop(spark, data_dir).raw(schemas.INVOICE_CSV).where(is_sales_record())
+    parsed = parse_sales_lines(lines).withColumn("raw_line", F.when(~F.col("accepted"), F.col("raw_line")))
+    records = TableStore(spark).write("parsed_lines", parsed)
     accepted, rejected = (
         TableStore(spark, output_dir)
         .write_all(

@@ -26,7 +26,7 @@ def kpi_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 def profit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which profit drops or spikes against its recent level."""
     shop = Shop(spark, data_dir)
-    return drift.zscore_alerts(kpis.daily_profit(shop.costed()), [shop.settings.profit])
+    return drift.zscore_alerts(kpis.daily_profit(shop.costed), [shop.settings.profit])
 
 
 def conversion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,8 @@ def conversion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the refund rate spikes. Unusually few refunds are no cause for alarm."""
     shop = Shop(spark, data_dir)
-    return drift.zscore_alerts(kpis.daily_trade_kpis(shop.costed(), shop.returns_clean), [shop.settings.refunds])
+    daily = kpis.daily_trade_kpis(shop.costed, shop.returns_clean, counts=())
+    return drift.zscore_alerts(daily, [shop.settings.refunds])
 
 
 def inventory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +101,8 @@ def weekday_profit_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-ahead forecasts and prediction bands of every country's and supplier's revenue, profit and refunds."""
     shop = Shop(spark, data_dir)
-    series = seasonality.segment_series(shop.costed("supplier_clean"), shop.returns_clean, shop.catalog)
-    return seasonality.seasonal_forecasts(series, "metric_value", seasonality.SEGMENT_KEYS, shop.settings.forecast)
+    series = seasonality.segment_series(shop.costed, shop.returns_clean)
+    return seasonality.segment_forecasts(series, shop.holidays, shop.settings.forecast)
 
 
 def seasonal_forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def country_multi_kpi_anomalies(spark: SparkSession, data_dir: str) -> DataFrame
 def invoice_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice scored by an isolation forest, to find the bulk orders and large credit notes."""
     shop = Shop(spark, data_dir)
-    return anomalies.invoice_anomalies(shop.costed(), shop.settings.forest)
+    return anomalies.invoice_anomalies(shop.costed, shop.settings.forest)
 
 
 def score_new_days(

@@ -10,7 +10,7 @@ from tillwatch.plans.shop import Shop
 
 def supplier_price_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's week-to-week revenue change, split into price, volume and product mix."""
-    return pricing.supplier_price_mix(Shop(spark, data_dir).costed("supplier_clean"))
+    return pricing.supplier_price_mix(Shop(spark, data_dir).costed)
 
 
 def sku_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

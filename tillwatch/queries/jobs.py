@@ -30,6 +30,13 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return store.read(stages.CAUSES_TABLE)
 
 
+def results_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run every stage, and return the saved report of each detected alert with its ranked causes."""
+    store = TableStore(spark, output_dir)
+    Refresh(Shop(spark, data_dir), store).run()
+    return store.read(stages.REPORT_TABLE)
+
+
 def resume_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the stages that have not finished in ``output_dir``, and tell which tables were reused."""
     return Refresh(Shop(spark, data_dir), TableStore(spark, output_dir)).resume()
@@ -94,7 +101,7 @@ def dashboard_export(spark: SparkSession, data_dir: str, output_dir: str | None
 def publish_sql_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the daily KPIs and a sales sample for SQL, in place of earlier versions, and describe both tables."""
     shop, store = Shop(spark, data_dir), TableStore(spark, output_dir)
-    store.write_all({"daily_kpis": shop.daily_kpis, "sales_sample": sample_sales(shop.enriched)})
+    store.write_all({"daily_kpis": shop.daily_kpis, "sales_sample": sample_sales(shop.costed)})
     register_sql_tables(store, stages.SQL_TABLES)
 
     def described(table: DataFrame) -> DataFrame:
@@ -124,6 +131,6 @@ def merge_alert_revisions(spark: SparkSession, data_dir: str, output_dir: str |
     """Save the country alerts that on-time rows give, merge in those of all rows, and return what changed."""
     shop = Shop(spark, data_dir)
     register = AlertRegister(TableStore(spark, output_dir), "country_alerts", BY_COUNTRY)
-    on_time = country_daily_kpis(loaded_on_time(shop.costed()), loaded_on_time(shop.returns_clean))
+    on_time = country_daily_kpis(shop.costed.transform(loaded_on_time), loaded_on_time(shop.returns_clean))
     register.merge(country_alerts(on_time, shop.settings))
     return register.merge(shop.country_alerts)

@@ -38,12 +38,12 @@ def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of 50,000 enriched sales lines."""
-    return sample_sales(Shop(spark, data_dir).enriched)
+    return sample_sales(Shop(spark, data_dir).costed)
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, cost, orders, units, returns and customers for every trading day."""
-    return kpis.daily_sales(Shop(spark, data_dir).costed())
+    return kpis.daily_sales(Shop(spark, data_dir).costed)
 
 
 def daily_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def country_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, profit, margin, orders and customers by country, supplier and category, with totals."""
-    return breakdowns.monthly_segment_kpis(Shop(spark, data_dir).costed(*kpis.PRODUCT_LABELS))
+    return breakdowns.monthly_segment_kpis(Shop(spark, data_dir).costed)
 
 
 def guest_checkout_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators.cleaning import clean_sales
 from tillwatch.plans.shop import Shop
-from tillwatch.plans.stages import report_dropped
 from tillwatch.sources import schemas
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.versioned import BatchLog, SnapshotTable
@@ -15,16 +13,14 @@ from tillwatch.streaming.feeds import replay
 
 
 def _history(shop: Shop, source: schemas.Source) -> DataFrame:
-    return replay(shop.spark, shop.path(source), source)
+    return replay(shop.spark, shop.path(source), source, line_breaks=source.name in shop.settings.csv_line_breaks)
 
 
 def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice lines cleaned as they arrive and appended to a table."""
     lines, store = _history(Shop(spark, data_dir), schemas.INVOICE_LINES), TableStore(spark)
-    query = sales.start_clean_sales(lines, store)
-    query.awaitTermination()
-    report_dropped(sales.cleaning_totals(query))
-    return spark.read.schema(clean_sales(lines).schema).parquet(store.path(sales.CLEAN_SALES))
+    sales.start_clean_sales(lines, store).awaitTermination()
+    return BatchLog(store, sales.CLEAN_SALES).read()
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,13 +50,13 @@ def stream_current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest count of every product in every warehouse, kept current from arriving stock counts."""
     shop, store = Shop(spark, data_dir), TableStore(spark)
     stock.start_current_stock(_history(shop, schemas.STOCK_COUNTS), store, shop.settings).awaitTermination()
-    return SnapshotTable(store, stock.CURRENT_STOCK).read()
+    return stock.read_current_stock(store)
 
 
 def stream_high_alert_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notice, naming the most likely cause, for every date and KPI that arrives as a High alert."""
     shop, store = Shop(spark, data_dir), TableStore(spark)
     requests = _history(shop, schemas.ALERT_REQUESTS)
-    evidence = (shop.costed(), shop.returns_clean, shop.daily_conversion)
+    evidence = (shop.costed, shop.returns_clean, shop.daily_conversion)
     notices.start_high_alert_notices(requests, *evidence, store).awaitTermination()
     return BatchLog(store, notices.OUTBOX).read()

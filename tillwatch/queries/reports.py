@@ -13,7 +13,12 @@ from tillwatch.sources.store import TableStore
 
 
 def _requested_causes(shop: Shop) -> DataFrame:
-    return causes.root_causes(shop.alert_requests, shop.costed(), shop.returns_clean, shop.daily_conversion)
+    return causes.root_causes(shop.alert_requests, shop.costed, shop.returns_clean, shop.daily_conversion)
+
+
+def _detected_alerts(shop: Shop, daily: DataFrame) -> DataFrame:
+    settings, inventory = shop.settings, shop.inventory_daily_kpis
+    return alerts.drift_alerts(daily, inventory, settings.daily_rules, settings.inventory, settings.forest)
 
 
 def _over_daily_kpis(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
@@ -77,7 +82,7 @@ def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def profit_drift_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily profit with its moving average and markers on drops."""
     shop = Shop(spark, data_dir)
-    daily = materialize(kpis.daily_profit(shop.costed()))
+    daily = materialize(kpis.daily_profit(shop.costed))
     return reports.profit_drift_series(daily, drift.zscore_alerts(daily, [shop.settings.profit]))
 
 
@@ -97,10 +102,14 @@ def return_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detected alerts counted by KPI and severity, with subtotals and the grand total."""
     shop = Shop(spark, data_dir)
-    settings, daily = shop.settings, materialize(shop.daily_kpis)
-    return reports.alert_summary(
-        alerts.drift_alerts(daily, shop.inventory_daily_kpis, settings.daily_rules, settings.inventory, settings.forest)
-    )
+    return reports.alert_summary(_detected_alerts(shop, materialize(shop.daily_kpis)))
+
+
+def shop_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which shop-wide alerts fired together on each date, with neighbouring alert days bundled into incidents."""
+    shop = Shop(spark, data_dir)
+    daily = materialize(shop.daily_kpis)
+    return alerts.shop_incidents(_detected_alerts(shop, daily), daily)
 
 
 def top_cause_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.aggregates import stable_sum
 from tillwatch.functions.dates import year_month
 from tillwatch.operators import causes, cleaning, kpis, labels, lookback, quality, series
+from tillwatch.operators.costing import sales_measures
 from tillwatch.plans.shop import Shop
 from tillwatch.sources import schemas
 
@@ -90,20 +91,21 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's profit as the KPI has it, and as the sum of line profits, which credits returned goods."""
     days = kpis.per_day(Shop(spark, data_dir).enriched, "sale_date")
-    return days.agg(*kpis.sales_measures("profit"), stable_sum("line_profit").alias("line_profit"))
+    profit = stable_sum("line_revenue") - stable_sum("line_cost")
+    return days.agg(profit.alias("profit"), stable_sum("line_profit").alias("line_profit"))
 
 
 def attach_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales day's gross revenue and the refunds that are set against it."""
     shop = Shop(spark, data_dir)
-    days = kpis.per_day(shop.costed(), "sale_date").agg(*kpis.sales_measures("gross_revenue"))
+    days = shop.costed.daily((), "gross_revenue")
     return kpis.attach_refunds(days, kpis.daily_refunds(shop.returns_clean))
 
 
 def attach_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales day's orders and the sessions, recorded, carried forward or estimated, set against them."""
     shop = Shop(spark, data_dir)
-    days = kpis.per_day(shop.sales_clean, "sale_date").agg(*kpis.sales_measures("orders"))
+    days = kpis.per_day(shop.sales_clean, "sale_date").agg(*sales_measures("orders"))
     return kpis.attach_sessions(days, shop.sessions_clean, shop.settings.sessions_per_order)
 
 
@@ -122,7 +124,7 @@ def rolling_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gross revenue, which no rule monitors, scored against its rolling frame."""
-    days = kpis.per_day(Shop(spark, data_dir).costed(), "sale_date").agg(*kpis.sales_measures("gross_revenue"))
+    days = Shop(spark, data_dir).costed.daily((), "gross_revenue")
     return series.rolling_zscore(days, "gross_revenue")
 
 
@@ -143,7 +145,7 @@ def normalize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All candidate causes of the requested profit alerts with score and probability, before the cut to four."""
     shop = Shop(spark, data_dir)
     requests = causes.distinct_alerts(shop.alert_requests)
-    candidates = causes.profit_candidates(requests, shop.costed(), shop.returns_clean)
+    candidates = causes.profit_candidates(requests, shop.costed, shop.returns_clean)
     return causes.normalize_scores(candidates).select("alert_date", "cause", "score", "probability")
 
 

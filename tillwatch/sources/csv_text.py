@@ -57,25 +57,41 @@ def typed_field(
             return parse_number(text)
         case "bigint":
             return parse_whole_number(text)
+        case "boolean":
+            return text.try_cast(sql_type)
         case "timestamp_ntz" | "date":
             return read_time(text).cast(sql_type)
     raise ValueError(f"CSV fields cannot be read as {sql_type}.")
 
 
+def is_well_formed(line: Column, field_count: int) -> Column:
+    """Whether a line, taken alone, is exactly so many RFC 4180 fields.
+
+    Spark's CSV reader repairs stray and unclosed quotes without saying so, which would let a cut-off line pass as
+    a sale or swallow the lines after it.
+    """
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z")
+
+
+def split_fields(line: Column) -> Column:
+    """The unquoted fields of a well-formed line."""
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquote)
+
+
+def is_sales_record() -> Column:
+    """Whether ``raw_line`` is neither empty nor a header."""
+    return ~F.col("raw_line").isin("", SALES_HEADER)
+
+
 def parse_sales_lines(lines: DataFrame) -> DataFrame:
-    """Add ``accepted`` and the eight typed sales columns to every record in ``raw_line``.
+    """Add ``accepted`` and the eight typed sales columns to every ``raw_line``.
 
-    Empty lines and headers are not records. A record is accepted if it is exactly eight well-formed
-    fields; the others get nulls. Spark's CSV reader repairs stray and unclosed quotes without saying so,
-    which would let a cut-off line pass as a sale, so the grammar is checked here.
+    A record is accepted if it is exactly eight well-formed fields. All other lines get nulls.
     """
     line = F.col("raw_line")
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(SALES_FIELDS) - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return (
-        lines.where(~line.isin("", SALES_HEADER))
-        .withColumn("accepted", well_formed)
-        .withColumn("_fields", F.when(F.col("accepted"), F.transform(fields, _unquote)))
+        lines.withColumn("accepted", is_sales_record() & is_well_formed(line, len(SALES_FIELDS)))
+        .withColumn("_fields", F.when(F.col("accepted"), split_fields(line)))
         .withColumns({name: F.get("_fields", index) for index, name in enumerate(SALES_FIELDS)})
         .withColumns(
             {

@@ -2,19 +2,38 @@
 
 from __future__ import annotations
 
+import csv
+import logging
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions import quoted
 from tillwatch.sources import files
-from tillwatch.sources.csv_text import MISSING_TOKENS, SPREADSHEET_MISSING_TOKENS, typed_field
+from tillwatch.sources.csv_text import (
+    MISSING_TOKENS,
+    SPREADSHEET_MISSING_TOKENS,
+    is_well_formed,
+    split_fields,
+    typed_field,
+)
 from tillwatch.sources.schemas import Source
+from tillwatch.sources.store import TableStore
+
+log = logging.getLogger(__name__)
 
 
 class SourceError(ValueError):
-    """A source is absent or lacks a required column."""
+    """A source is absent, lacks a required column or cannot be cut into records."""
+
+
+class CsvScan(NamedTuple):
+    """The typed ``rows`` of CSV files, and the ``file_name`` and ``raw_line`` of the lines that are ``broken``."""
+
+    rows: DataFrame
+    broken: DataFrame
 
 
 def locate(spark: SparkSession, data_dir: str, source: Source) -> str:
@@ -26,10 +45,14 @@ def locate(spark: SparkSession, data_dir: str, source: Source) -> str:
     raise SourceError(f"{data_dir} holds neither {source.name}.parquet nor {source.name}.csv.")
 
 
-def read_source(spark: SparkSession, path: str, source: Source) -> DataFrame:
+def is_csv(path: str) -> bool:
+    """Whether the file or folder at ``path`` is named as CSV."""
+    return path.rstrip("/").endswith((".csv", ".csv.gz"))
+
+
+def read_source(spark: SparkSession, path: str, source: Source, line_breaks: bool = False) -> DataFrame:
     """The source at ``path`` with its declared types. Undeclared columns pass through."""
-    scan = scan_csv if path.rstrip("/").endswith((".csv", ".csv.gz")) else scan_table
-    return scan(spark, path, source)
+    return scan_csv(spark, path, source, line_breaks).rows if is_csv(path) else scan_table(spark, path, source)
 
 
 def scan_table(spark: SparkSession, path: str, source: Source) -> DataFrame:
@@ -45,24 +68,56 @@ def scan_table(spark: SparkSession, path: str, source: Source) -> DataFrame:
     return table.withColumns(casts) if casts else table
 
 
-def scan_csv(spark: SparkSession, path: str, source: Source, multi_line: bool = True) -> DataFrame:
-    """Read CSV files with a header, making missing-value tokens and unreadable values null.
+def scan_csv(spark: SparkSession, path: str, source: Source, line_breaks: bool = False) -> CsvScan:
+    """Parse CSV files with a header once, making missing-value tokens and unreadable values null.
+
+    Headers are matched by their letters and digits in any case, so ``InvoiceNo`` fills ``invoice_no``. Every line
+    is a record, so many tasks share a large file, and a broken line is set aside without harm to the others.
 
-    Headers are matched by their letters and digits in any case, so ``InvoiceNo`` fills ``invoice_no``.
-    Quoted line breaks mean that each file is read by one task; if the files have none, pass
-    ``multi_line=False`` and Spark splits large ones.
+    With ``line_breaks``, quoted fields may span lines. Each file is then read by one task, and since a broken
+    record has no clear end, it is refused.
     """
-    text = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+    header, records = (_spanning_records if line_breaks else _line_records)(spark, path)
     known = {_header_key(name): name for name in source.columns}
     known |= {_header_key(alias): name for alias, name in source.csv_aliases.items()}
-    names = {header: known.get(_header_key(header), header) for header in text.columns}
-    _require(source, source.columns.keys() - set(source.optional_in_csv), names.values(), path)
+    names = [known.get(_header_key(title), title) for title in header]
+    _require(source, source.columns.keys() - set(source.optional_in_csv), names, path)
 
     tokens = MISSING_TOKENS + SPREADSHEET_MISSING_TOKENS
     columns = {name: F.lit(None).cast(sql_type) for name, sql_type in source.columns.items()}
-    for header, name in names.items():
-        columns[name] = typed_field(quoted(header), source.columns.get(name, "string"), tokens)
-    return text.select(*[column.alias(name) for name, column in columns.items()])
+    for position, name in enumerate(names):
+        columns[name] = typed_field(F.get("_fields", position), source.columns.get(name, "string"), tokens)
+    store, typed = TableStore(spark), [column.alias(name) for name, column in columns.items()]
+    parsed = store.write(source.name, records.select(*typed, "_broken"))
+    broken = parsed.where(F.col("_broken").isNotNull()).select("_broken.*")
+    if count := broken.count():
+        log.warning("Set aside %d broken lines of %s; see _broken in %s.", count, path, store.path(source.name))
+    return CsvScan(parsed.where(F.col("_broken").isNull()).drop("_broken"), broken)
+
+
+def _line_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header, and each other line's ``_fields`` or else what is ``_broken``."""
+    # With marks that no text holds, the reader hands over whole lines, and still checks every file's header.
+    whole_lines = {"sep": chr(0xFFFF), "quote": chr(0xFFFE), "escape": chr(0xFFFE), "emptyValue": ""}
+    lines = spark.read.csv(path, header=True, enforceSchema=False, mode="FAILFAST", **whole_lines)
+    if not lines.columns:
+        return [], lines
+    header, line = next(csv.reader(lines.columns)), F.col("raw_line")
+    named = lines.select(F.col("_metadata.file_name"), quoted(lines.columns[0]).alias("raw_line"))
+    judged = named.withColumn("_broken", F.when(~is_well_formed(line, len(header)), F.struct("file_name", line)))
+    return header, judged.withColumn("_fields", F.when(F.isnull("_broken"), split_fields(line)))
+
+
+def _spanning_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    # The reader lets a quote that is never closed run to the end of its file, so quotes are counted first.
+    lines = spark.read.text(path).groupBy("_metadata.file_name")
+    unclosed = lines.agg(F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes")).where("quotes % 2 = 1").first()
+    if unclosed:
+        raise SourceError(f"{unclosed.file_name} of {path} has a quote that is never closed.")
+    strict = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "enforceSchema": False}
+    text = spark.read.csv(path, header=True, escape='"', multiLine=True, **strict)
+    nothing_broken = F.lit(None).cast("struct<file_name: string, raw_line: string>").alias("_broken")
+    return text.columns, text.select(F.array(*map(quoted, text.columns)).alias("_fields"), nothing_broken)
 
 
 def _header_key(name: str) -> str:

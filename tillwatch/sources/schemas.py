@@ -98,6 +98,8 @@ ALERT_REQUESTS = Source(
     csv_aliases={"Date": "alert_date"},
 )
 
+HOLIDAY_CALENDAR = Source("holiday_calendar", {"holiday_date": "date", "country": "string", "shop_closed": "boolean"})
+
 INVOICE_CSV = Source("invoice_csv", {"record_id": "bigint", "file_name": "string", "raw_line": "string"})
 
 SHOP_SOURCES = (INVOICE_LINES, PRODUCT_CATALOG, RETURN_LINES, STOCK_COUNTS, WEB_SESSIONS)

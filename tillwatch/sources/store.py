@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 from threading import Lock
@@ -82,7 +83,12 @@ class TableStore:
             partitionOverwriteMode="static",
             **_WRITE_OPTIONS.get(file_format, {}),
         )
-        manifest = {"format": file_format, "schema": rows.schema.jsonValue(), "properties": properties or {}}
+        manifest = {
+            "write_id": uuid.uuid4().hex,
+            "format": file_format,
+            "schema": rows.schema.jsonValue(),
+            "properties": properties or {},
+        }
         self._write_manifest(name, manifest)
         return self._load([name], manifest)
 
@@ -99,6 +105,10 @@ class TableStore:
         """Whether the table was written to the end."""
         return self._manifest(name) is not None
 
+    def write_id(self, name: str) -> str | None:
+        """A mark that changes whenever the table is written; None if it is not complete."""
+        return (self._manifest(name) or {}).get("write_id")
+
     def properties(self, name: str) -> dict[str, Any]:
         """The values that were saved along with the table."""
         return self._finished_manifest(name)["properties"]

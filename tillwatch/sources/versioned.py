@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from itertools import count
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tillwatch.sources import files
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.store import MANIFEST, MissingTableError, TableStore
 
 
@@ -55,6 +58,55 @@ class SnapshotTable:
         return f"{self.name}/slot-{slot}"
 
 
+class TieredTable:
+    """A table that grows batch by batch, yet is read from few folders and is not rewritten for a small batch.
+
+    It is a list of runs, each more than twice as large as the next. A batch is merged with the newest runs for as
+    long as these are not that much larger. So there are at most log2(rows) runs, and a row is rewritten about as
+    often. Each run's manifest lists the runs that were the table when it was written, and a new run takes a folder
+    that neither of the last two versions uses, so a failed write leaves the table as it was.
+    """
+
+    def __init__(self, store: TableStore, name: str) -> None:
+        self.store = store
+        self.name = name
+
+    def version(self) -> int | None:
+        """The number of the last batch that was added, or None before the first."""
+        return self._state()["version"]
+
+    def read(self) -> DataFrame:
+        """The rows of all runs."""
+        folders = [self._folder(slot) for slot, _ in self._state()["runs"]]
+        if not folders:
+            raise MissingTableError(f"Table {self.name} in {self.store.root} has no complete batch yet.")
+        return self.store.read(*folders)
+
+    def append(self, rows: DataFrame, version: int, compact: Callable[[DataFrame], DataFrame]) -> None:
+        """Add ``rows``, unless the table has already reached ``version``. ``compact`` shapes the new run."""
+        state = self._state()
+        if state["runs"] and version <= state["version"]:
+            return
+        rows, runs = materialize(rows), list(state["runs"])
+        size = rows.count()
+        while runs and runs[-1][1] <= 2 * size:
+            slot, merged_size = runs.pop()
+            rows, size = rows.unionByName(self.store.read(self._folder(slot))), size + merged_size
+        current = [slot for slot, _ in state["runs"]]
+        free = next(slot for slot in count() if slot not in current + state["previous"])
+        properties = {"version": version, "runs": [*runs, (free, size)], "previous": current}
+        self.store.write(self._folder(free), compact(rows), properties=properties)
+
+    def _state(self) -> dict[str, Any]:
+        written = files.names_in(self.store.spark, self.store.path(self.name))
+        complete = [folder for name in written if self.store.has(folder := f"{self.name}/{name}")]
+        empty = {"version": None, "runs": [], "previous": []}
+        return max(map(self.store.properties, complete), key=lambda state: state["version"], default=empty)
+
+    def _folder(self, slot: int) -> str:
+        return f"{self.name}/run-{slot}"
+
+
 class BatchLog:
     """An append-only table with one folder per batch, so that writing a batch twice adds it once."""
 
@@ -66,6 +118,14 @@ class BatchLog:
         """Save the rows of one batch and return them as saved."""
         return self.store.write(self._folder(batch), rows)
 
+    def annotate(self, batch: int, properties: Mapping[str, Any]) -> None:
+        """Keep values with a written batch."""
+        self.store.annotate(self._folder(batch), properties)
+
+    def properties(self, batch: int) -> dict[str, Any]:
+        """The values that were kept with a batch."""
+        return self.store.properties(self._folder(batch))
+
     def batches(self) -> list[int]:
         """The numbers of the completely written batches."""
         pattern = files.join(self.store.path(self._folder("*")), MANIFEST)

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.session import shuffle_partitions
-from tillwatch.sources.raw import read_source
+from tillwatch.sources.raw import is_csv, read_source
 from tillwatch.sources.schemas import Source
 from tillwatch.sources.store import TableStore
 
@@ -26,15 +25,17 @@ def watch_folder(spark: SparkSession, folder: str, source: Source, files_per_bat
     return reader.parquet(str(folder))
 
 
-def replay(spark: SparkSession, path: str, source: Source, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(
+    spark: SparkSession, path: str, source: Source, batches: int = REPLAY_BATCHES, line_breaks: bool = False
+) -> DataFrame:
     """A stored source as a stream of about so many batches, to fill a new live table from history.
 
     A stream advances file by file. A Parquet folder with enough files is read where it lies; any other
     source is first rewritten into more files in the shared folder.
     """
-    rows = read_source(spark, path, source).select(*source.columns)
+    rows = read_source(spark, path, source, line_breaks).select(*source.columns)
     stored = rows.inputFiles()
-    in_place = len(stored) >= batches and all(name.endswith(".parquet") for name in stored)
+    in_place = len(stored) >= batches and not is_csv(path)
     if not (in_place and set(rows.dtypes) <= set(spark.read.parquet(path).dtypes)):
         path = TableStore(spark).path(source.name)
         per_batch = math.ceil(rows.count() / batches)
@@ -45,19 +46,23 @@ def replay(spark: SparkSession, path: str, source: Source, batches: int = REPLAY
     return watch_folder(spark, path, source, math.ceil(len(stored) / batches))
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """Give the streams started inside only a few state partitions.
+def with_small_state(stream: DataFrame) -> DataFrame:
+    """The stream in a session of its own, in which it starts with only a few state partitions.
 
-    A stream keeps the session's number of shuffle partitions for life and writes a file for each in every
+    A stream keeps its session's number of shuffle partitions for life and writes a file for each in every
     batch. A number that suits the sales lines is far too many for a state of some thousand rows.
     """
-    usual = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", min(usual, SMALL_STATE_PARTITIONS))
+    shared = stream.sparkSession
+    own = shared.newSession()
+    for name, value in shared.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(shared), SMALL_STATE_PARTITIONS))
+    view = f"tillwatch_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual)
+        shared.catalog.dropGlobalTempView(view)
 
 
 def start(writer: DataStreamWriter, store: TableStore, table: str, every: str | None) -> StreamingQuery:

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.causes import CONVERSION_FACTS, root_causes
+from tillwatch.operators.costing import CostedSales
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.versioned import BatchLog
-from tillwatch.streaming.feeds import small_state, start
+from tillwatch.streaming.feeds import start, with_small_state
 
 OUTBOX = "live/notices"
 
 
 def start_high_alert_notices(
     alerts: DataFrame,
-    costed: DataFrame,
+    costed: CostedSales,
     returns: DataFrame,
     daily: DataFrame,
     store: TableStore,
@@ -36,5 +37,4 @@ def start_high_alert_notices(
         outbox.append(likeliest.select("alert_date", "kpi", "cause", "probability"), batch_id)
 
     first_high = alerts.where(F.col("severity") == "High").dropDuplicates(["alert_date", "kpi"])
-    with small_state(alerts.sparkSession):
-        return start(first_high.writeStream.foreachBatch(notify), store, OUTBOX, every)
+    return start(with_small_state(first_high).writeStream.foreachBatch(notify), store, OUTBOX, every)

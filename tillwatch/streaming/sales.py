@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,30 +13,36 @@ from tillwatch.operators.reshape import union_all
 from tillwatch.operators.series import rolling_baselines
 from tillwatch.plans.incremental import SalesLedger
 from tillwatch.plans.settings import Settings
+from tillwatch.plans.stages import report_dropped
 from tillwatch.sources.store import TableStore
-from tillwatch.sources.versioned import SnapshotTable
-from tillwatch.streaming.feeds import small_state, start
+from tillwatch.sources.versioned import BatchLog, SnapshotTable
+from tillwatch.streaming.feeds import start, with_small_state
 
 CLEAN_SALES = "live/sales_clean"
 DAILY_SALES = "live/daily_sales"
 REFUND_RATES = "live/refund_rates"
 
-CLEANING_METRICS = "cleaning"
-
 
 def start_clean_sales(lines: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Append clean lines to a Parquet table. Each batch's progress report counts the lines read and dropped."""
-    writer = cleaning.clean_sales(lines, CLEANING_METRICS).writeStream.format("parquet")
-    return start(writer.option("path", store.path(CLEAN_SALES)), store, CLEAN_SALES, every)
+    """Append clean lines to a batch log. Each batch keeps and logs how many lines were read and dropped so far."""
+    table = BatchLog(store, CLEAN_SALES)
+
+    def append(arrived: DataFrame, batch_id: int) -> None:
+        audit = Observation()
+        table.append(cleaning.clean_sales(arrived, audit), batch_id)
+        before = table.properties(batch_id - 1) if batch_id else {}
+        totals = {name: count + before.get(name, 0) for name, count in audit.get.items()}
+        table.annotate(batch_id, totals)
+        report_dropped(totals)
+
+    return start(lines.writeStream.foreachBatch(append), store, CLEAN_SALES, every)
 
 
-def cleaning_totals(query: StreamingQuery) -> Counter[str]:
-    """``rows_read`` and ``rows_dropped`` over the recent batches of :func:`start_clean_sales`."""
-    totals: Counter[str] = Counter(rows_read=0, rows_dropped=0)
-    for progress in query.recentProgress:
-        if CLEANING_METRICS in progress.observedMetrics:
-            totals.update(progress.observedMetrics[CLEANING_METRICS].asDict())
-    return totals
+def cleaning_totals(store: TableStore) -> dict[str, int]:
+    """``rows_read`` and ``rows_dropped`` over all batches of :func:`start_clean_sales`, restarts included."""
+    table = BatchLog(store, CLEAN_SALES)
+    kept = filter(None, map(table.properties, reversed(table.batches())))
+    return next(kept, {"rows_read": 0, "rows_dropped": 0})
 
 
 def start_daily_sales(
@@ -97,8 +101,7 @@ def start_refund_rates(
         stable_sum("gross_revenue").alias("gross_revenue"),
         stable_sum("refund_amount").alias("refund_amount"),
     )
-    rates = kpis.with_refund_rate(totals.where("has_sales").drop("has_sales"))
+    rates = with_small_state(kpis.with_refund_rate(totals.where("has_sales").drop("has_sales")))
     table = SnapshotTable(store, REFUND_RATES)
     writer = rates.writeStream.outputMode("complete").foreachBatch(lambda current, _: table.replace(current))
-    with small_state(lines.sparkSession):
-        return start(writer, store, REFUND_RATES, every)
+    return start(writer, store, REFUND_RATES, every)

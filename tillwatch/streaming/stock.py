@@ -9,8 +9,8 @@ from tillwatch.operators import cleaning, drift, kpis, stock
 from tillwatch.operators.reshape import union_all
 from tillwatch.plans.settings import Settings
 from tillwatch.sources.store import TableStore
-from tillwatch.sources.versioned import SnapshotTable
-from tillwatch.streaming.feeds import small_state, start
+from tillwatch.sources.versioned import SnapshotTable, TieredTable
+from tillwatch.streaming.feeds import start, with_small_state
 
 WAREHOUSE_ALERTS = "live/warehouse_alerts"
 CURRENT_STOCK = "live/current_stock"
@@ -30,19 +30,26 @@ def start_warehouse_alerts(
         table.replace(drift.warehouse_alerts(rates, settings.inventory))
 
     running = kpis.inventory_daily_kpis(cleaning.clean_inventory(counts, settings.warehouses), ["warehouse_clean"])
-    with small_state(counts.sparkSession):
-        return start(running.writeStream.outputMode("complete").foreachBatch(rescore), store, WAREHOUSE_ALERTS, every)
+    writer = with_small_state(running).writeStream.outputMode("complete").foreachBatch(rescore)
+    return start(writer, store, WAREHOUSE_ALERTS, every)
 
 
 def start_current_stock(
     counts: DataFrame, store: TableStore, settings: Settings = Settings(), every: str | None = None
 ) -> StreamingQuery:
-    """Upsert each batch into a table of the latest count of every product in every warehouse."""
-    table = SnapshotTable(store, CURRENT_STOCK)
+    """Upsert each batch into a table of the latest count of every product in every warehouse.
+
+    A batch only adds its own latest counts. Those that they supersede go when runs are merged, or when it is read.
+    """
+    table = TieredTable(store, CURRENT_STOCK)
 
     def upsert(arrived: DataFrame, batch_id: int) -> None:
-        candidates = arrived if table.version() is None else union_all(arrived, table.read())
-        table.commit(stock.current_stock(candidates), batch_id)
+        table.append(stock.current_stock(arrived), batch_id, stock.current_stock)
 
     writer = cleaning.clean_inventory(counts, settings.warehouses).writeStream.foreachBatch(upsert)
     return start(writer, store, CURRENT_STOCK, every)
+
+
+def read_current_stock(store: TableStore) -> DataFrame:
+    """The table that :func:`start_current_stock` keeps: one row per product and warehouse."""
+    return stock.current_stock(TieredTable(store, CURRENT_STOCK).read())
