@@ -39,10 +39,12 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, uses: str, spread_by: s
     dealt out by ``spread_by``. All other keys meet in an ordinary join.
     """
     total = lookup.agg(F.sum(uses)).first()[0] or 0
-    hot_above = max(total / (_HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)), _LEAST_HOT_USES)
+    most_hot_keys = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    is_hot = F.col(uses) > max(total / most_hot_keys, _LEAST_HOT_USES)
     values = [name for name in lookup.columns if name != key]
-    hot = lookup.where(F.col(uses) > hot_above).select(key, F.struct(*values).alias("_hot"))
-    cold = lookup.select(key, F.xxhash64(key).alias("_route"), F.struct(*values).alias("_cold"))
-    route = F.when(F.col("_hot").isNull(), F.xxhash64(key)).otherwise(F.xxhash64(spread_by))
+    hot = lookup.where(is_hot).select(key, F.struct(*values).alias("_hot"))
+    # Cold keys take route 0. Written as a literal, Spark would fold it away and deal out by the key alone.
+    cold = lookup.select(key, is_hot.cast("long").alias("_route"), F.struct(*values).alias("_cold"))
+    route = F.when(F.col("_hot").isNull(), 0).otherwise(F.xxhash64(spread_by))
     joined = rows.join(F.broadcast(hot), key, "left").withColumn("_route", route).join(cold, [key, "_route"], "left")
     return joined.select(*rows.columns, *(F.coalesce("_hot", "_cold")[name].alias(name) for name in values))

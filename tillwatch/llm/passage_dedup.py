@@ -101,10 +101,9 @@ def _with_cuts(rows: DataFrame, passages: Passages) -> DataFrame:
 def _shared_seeds(texts: DataFrame, passages: Passages) -> DataFrame:
     """For each document, the ``seeds`` that another one has too, and into how many ``parts`` each is split."""
     seeds = save(texts.drop("edition").mapInArrow(partial(_seeds, passages), "doc_id long, seed long"))
-    crosses = (F.min("doc_id") != F.max("doc_id")).alias("crosses")
-    shared = save(seeds.groupBy("seed").agg(F.count("*").alias("uses"), crosses).where("crosses"))
+    shared = save(seeds.groupBy("seed").agg(F.count("*").alias("uses")).where("uses > 1"))
     seed = F.struct("seed", F.ceil(F.col("uses") / passages.suffixes_per_part).alias("parts"))
-    marked = attach(seeds, shared, "seed", "uses", "doc_id").where("crosses")
+    marked = attach(seeds, shared, "seed", "uses", "doc_id").where("uses > 1")
     return marked.groupBy("doc_id").agg(F.collect_list(seed).alias("seeds"))
 
 
