@@ -30,6 +30,7 @@ from tillwatch.llm.shingles import band_keys, exact_shingles, hashed_shingles, s
 
 # A document weighs its shingles plus this, so that a block of short texts is also limited in documents.
 _DOCUMENT_LOAD = 2000
+_SEATS_PER_LANE = 1000
 
 
 class Similarity(NamedTuple):
@@ -112,7 +113,8 @@ def _star_seats(members: DataFrame, similarity: Similarity) -> DataFrame:
     pairs = spokes.groupBy("doc_id", "hub").agg(F.ceil(F.max("load") / similarity.block_load).alias("blocks"))
     tile = F.xxhash64("hub", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("tile")
     seats = F.stack(F.lit(2), "hub", F.lit(True), "doc_id", F.lit(False)).alias("doc_id", "probe")
-    return pairs.select(tile, "hub", "doc_id").select("tile", seats).distinct().withColumn("component", F.col("doc_id"))
+    seated = pairs.select("*", tile).select("tile", "blocks", seats).distinct()
+    return seated.withColumn("component", F.col("doc_id"))
 
 
 def _undecided(members: DataFrame, components: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -182,13 +184,16 @@ def _tile_seats(members: DataFrame, similarity: Similarity) -> DataFrame:
     as_probe = F.transform(F.sequence(block, outside + inside - 1), lambda other: seat(block, other, True))
     own_block = F.when(is_main, outside + F.pmod(lot, inside)).otherwise(F.pmod(lot, outside))
     seats = F.when(is_main, as_target).otherwise(F.concat(as_target, as_probe))
-    return members.withColumn("block", own_block).select("doc_id", "component", F.inline(seats))
+    blocked = members.withColumns({"block": own_block, "blocks": outside + inside})
+    return blocked.select("doc_id", "component", "blocks", F.inline(seats))
 
 
 def _verify(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the components of each tile's probes and those of its other documents."""
-    by_document = seats.groupBy("doc_id").agg(F.collect_list(F.struct("tile", "probe", "component")).alias("seats"))
-    seated = candidates.join(by_document, "doc_id").select("text", F.inline("seats"))
+    # The hub of a huge group sits in very many tiles, so its text is first copied to lanes that serve a few each.
+    laned = save(seats.withColumn("lane", F.pmod("tile", F.ceil(F.col("blocks") / _SEATS_PER_LANE))))
+    copied = candidates.join(laned.select("doc_id", "lane").distinct(), "doc_id")
+    seated = copied.join(laned, ["doc_id", "lane"]).select("tile", "probe", "component", "text")
     return seated.repartition("tile").sortWithinPartitions("tile").mapInArrow(partial(_compare, similarity), LINK)
 
 
