@@ -30,7 +30,9 @@ from tillwatch.session import shuffle_partitions
 from tillwatch.sources import files
 
 BLOCK_LINES = 1000
-SHARD_LINES = 4_000_000
+SHARD_LINES = 500_000
+# This bounds the manifest, which is broadcast. Beyond it, shards grow instead.
+MAX_SHARDS = 50_000
 CAPTURE = "key string, page_id long, digest string, original_key string, offset long, length long, file string"
 
 _MANIFEST = "shard int, entry string"
@@ -84,7 +86,8 @@ def write_index(
     captures: DataFrame, folder: str, moment: datetime, block_lines: int = BLOCK_LINES, shard_lines: int = SHARD_LINES
 ) -> None:
     """Sort saved ``captures`` into shards of about ``shard_lines``, at least one per core, and list those."""
-    shards = max(captures.sparkSession.sparkContext.defaultParallelism, math.ceil(captures.count() / shard_lines))
+    cores = captures.sparkSession.sparkContext.defaultParallelism
+    shards = min(max(cores, math.ceil(captures.count() / shard_lines)), MAX_SHARDS)
     ordered = captures.repartitionByRange(shards, *Capture._fields).sortWithinPartitions(*Capture._fields)
     write = partial(_write_shard, folder, f"{moment:%Y%m%d%H%M%S}", block_lines)
     ordered.mapInArrow(write, _MANIFEST).write.parquet(files.join(folder, "manifest"))

@@ -90,7 +90,7 @@ def _with_cuts(rows: DataFrame, passages: Passages) -> DataFrame:
     repeats = matches.where(F.col("digest").isNull()).unionByName(late.drop("first", "uses"))
 
     first = F.col("start") + F.col("offset")
-    runs = F.collect_list(F.array(first, first + F.col("words"))).alias("runs")
+    runs = F.collect_set(F.array(first, first + F.col("words"))).alias("runs")
     by_document = repeats.withColumn("start", F.explode("starts")).groupBy("doc_id", "edition").agg(runs)
     # Marked as nondeterministic only so that a filter on the result does not make Spark cut every text twice.
     cut = F.arrow_udf(_cut_all, _CUT).asNondeterministic()
@@ -104,7 +104,7 @@ def _shared_seeds(texts: DataFrame, passages: Passages) -> DataFrame:
     shared = save(seeds.groupBy("seed").agg(F.count("*").alias("uses")).where("uses > 1"))
     seed = F.struct("seed", F.ceil(F.col("uses") / passages.suffixes_per_part).alias("parts"))
     marked = attach(seeds, shared, "seed", "uses", "doc_id").where("uses > 1")
-    return marked.groupBy("doc_id").agg(F.collect_list(seed).alias("seeds"))
+    return marked.groupBy("doc_id").agg(F.collect_set(seed).alias("seeds"))
 
 
 def _seeds(passages: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,11 +26,13 @@ from tillwatch.llm.frames import id_and_text
 from tillwatch.llm.piece_lattice import LONGEST_WORD, segment_words
 from tillwatch.llm.piece_model import LEAVE_SPACES_ALONE, SPACE_MARK, PieceModel
 from tillwatch.llm.words import Words, cut_between
+from tillwatch.session import shuffle_partitions
 
 BLOCK_BYTES = 8 << 20
 
 _BLOCKS_PER_SECTION = 256
 _BUCKETS_PER_BLOCK = 3
+_TASKS_PER_PARTITION = 8
 # This byte occurs in no UTF-8 text.
 _SEPARATOR = b"\xff"
 
@@ -58,7 +60,7 @@ def encode_pieces(
     block_count = 1 + (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // block_bytes
     buckets = _BUCKETS_PER_BLOCK * min(block_count, _BLOCKS_PER_SECTION)
     # A fixed count, since the few bytes of a bucket stand for much work and must not be merged into larger tasks.
-    tasks = _BUCKETS_PER_BLOCK * block_count
+    tasks = min(_BUCKETS_PER_BLOCK * block_count, _TASKS_PER_PARTITION * shuffle_partitions(docs.sparkSession))
 
     def spell_out(rows: pa.Table, answers: pa.Table) -> pa.Table:
         ids = _spell_out(_block_words(cuts, rows)[0], unknown_id, answers)
