@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.exact_dedup import drop_exact_duplicates
-from tillwatch.llm.frames import save
 from tillwatch.llm.near_dedup import drop_near_duplicates
 from tillwatch.llm.passage_dedup import drop_repeated_passages
 from tillwatch.llm.quality import drop_low_quality
 from tillwatch.llm.queries import packing_plan, quality_model, read_table
+from tillwatch.sources.store import TableStore
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -58,9 +58,14 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and return where each piece of the remaining texts is packed.
+
+    Each stage's result is written as Parquet under its name in ``output_dir``, by default a new folder in
+    ``spark.checkpoint.dir``, and read from there by the next.
+    """
+    store = TableStore(spark, output_dir)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = store.write(name, stage(spark, docs, sf_dir))
     return docs
