@@ -31,6 +31,11 @@ LAYOUTS = {
         <div id="comments">{f"<article><p>{CHATTER}</p></article>" * 9}</div><form>{CHATTER}<input></form></body>""",
     "unnamed": f"""<div>{LINKS}</div><div><b>Sale</b> <i>now</i></div><div><h1>Title</h1>{BODY}</div>
         <div><div><span>Tip</span></div>{LINKS}</div><div><small>All rights kept</small></div>""",
+    "chatty": f"""<div class="a"><div class="b">{CHATTER}</div><div class="c">{LINKS}</div><div class="d"><h1>Title</h1>
+        <div class="e">{BODY}</div></div><div class="f">{f"<div><p>Ann</p><p>{CHATTER}</p></div>" * 9}</div></div>""",
+    "headed": f"<div><h1>Title</h1>{BODY}<div><h3>2 Kommentare</h3><p>{CHATTER}</p><p>{CHATTER}</p></div></div>",
+    "parted": f"""<div><div class="a"><h1>Title</h1><p>{FIRST}</p><p>Yes.</p></div><div class="a"><h2>More</h2>
+        <p>{SECOND}</p></div></div><div class="b"><p>{CHATTER}</p></div>""",
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<tr><td>Imprint</table>",
     "wrapped": f"<form><div class='sidebar-layout'><article><h1>Title</h1>{BODY}</article></div></form>",
     "hidden": f"<article><h1>Title</h1><p hidden>No</p><!-- no -->{BODY}<div style='display: none'>No</div></article>",

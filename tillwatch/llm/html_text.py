@@ -9,10 +9,11 @@ level is the content region, and it is returned whole, with its headings and sho
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,12 +53,16 @@ _FURNITURE_WORDS = frozenset(
 # A class that starts with one of these describes the page, as in "has-sidebar" or "category-social".
 _DESCRIBING_WORDS = frozenset("has with without no is tag category".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# How reader comments are headed in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(r"[\W\d]*(reader )?(comments?|kommentare?|commentaires?|comentarios?)[\W\d]*", re.I)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 SMOOTHING_LINES = 1.0
 
 _REGION_SHARE = 0.8
 _MENU_LINK_SHARE = 0.6
+_LINES_BELOW_HEADLINE = 4
+_PARAGRAPH_CHARS = 40
 
 
 def extract_main_text(
@@ -82,8 +87,9 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     reader = _LineReader()
     reader.feed(html)
     reader.close()
-    _mark_furniture(reader.elements)
     lines = reader.lines
+    _mark_comment_sections(lines)
+    _mark_furniture(reader.elements)
     prose = np.array([0 if line.element.furniture else line.chars - line.link_chars for line in lines], float)
     if not prose.any():
         return ""
@@ -114,7 +120,7 @@ def two_level_threshold(values: np.ndarray) -> float:
     return ordered[separation.argmax() + 1]
 
 
-@dataclass
+@dataclass(eq=False)
 class _Element:
     """An element, numbered in page order. Its descendants have the numbers after its own, up to ``last``."""
 
@@ -123,6 +129,7 @@ class _Element:
     parent: _Element | None = None
     block: _Element | None = None
     last: float = float("inf")
+    kind: str = ""
     unread: bool = False
     link: bool = False
     main: bool = False
@@ -196,6 +203,7 @@ class _LineReader(HTMLParser):
         parent = self._open[-1]
         element = _Element(tag, len(self.elements), parent)
         element.block = element if tag in _BLOCKS else parent.block
+        element.kind = attributes.get("class") or (tag if tag == "section" else "")
         element.link = parent.link or (tag == "a" and "href" in attributes)
         element.main = tag == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
         element.suspect = tag == "form" or (tag not in ("html", "body") and _is_named_furniture(attributes))
@@ -250,6 +258,14 @@ def _is_named_furniture(attributes: dict[str, str]) -> bool:
     return False
 
 
+def _mark_comment_sections(lines: list[_Line]) -> None:
+    """A container that opens with a heading such as "3 comments" is as good as named so."""
+    for before, line in pairwise(lines):
+        if line.element.tag in _HEADINGS and _COMMENTS_HEADING.fullmatch(line.text):
+            section = _container_of(line.element)
+            section.suspect |= not section.holds(before.element)
+
+
 def _mark_furniture(elements: list[_Element]) -> None:
     """Furniture is declared by a tag or a name, but a form or a name does not count on a wrapper of the article."""
     for element in elements[1:]:
@@ -264,24 +280,47 @@ def _mark_furniture(elements: list[_Element]) -> None:
 
 
 def _content_region(elements: list[_Element], lines: list[_Line], content: np.ndarray) -> _Element:
-    """The innermost container of most of the content, widened to its article or to its headline."""
+    """The story under the headline, or else the innermost container of most of the content. Articles count whole."""
     weights = [0.0] * len(elements)
     for line, weight in zip(lines, content.tolist()):
         weights[line.element.number] += weight
     for element in reversed(elements[1:]):
         weights[element.parent.number] += weights[element.number]
     heavy = [element for element in elements if weights[element.number] >= _REGION_SHARE * weights[0]]
-    region = next((element for element in reversed(heavy) if element.tag in _CONTAINERS), elements[0])
-    if region.article:
-        return region.article
-    readable = [line.element for line in lines if _is_article_text(line)]
-    headline = next((element for element in reversed(readable) if element.tag == "h1"), None)
-    if headline and headline.article:
+    region = _story(lines, content) or _container_of(heavy[-1])
+    return region.article or region
+
+
+def _story(lines: list[_Line], content: np.ndarray) -> _Element | None:
+    """The container of the headline and of the paragraphs that belong to it; None if no headline leads into text.
+
+    An article's paragraphs stand side by side, whereas each reader's comment or teaser has a wrapper of its own.
+    """
+    readable = [number for number, line in enumerate(lines) if _is_article_text(line)]
+    headlines = [number for number in readable if lines[number].element.tag == "h1"]
+    if not headlines:
+        return None
+    start = max([number for number in headlines if number <= content.argmax()], default=headlines[0])
+    headline = lines[start].element
+    homes: defaultdict[_Element, list[float]] = defaultdict(list)
+    for number in readable:
+        if number > start and content[number] and lines[number].element.parent:
+            homes[_container_of(lines[number].element.parent)].append(content[number])
+    if headline.article or not homes or not content[start + 1 : start + 1 + _LINES_BELOW_HEADLINE].any():
         return headline.article
-    around = region
-    while headline and not around.holds(headline):
-        around = around.parent
-    return region if around.tag in ("", "html", "body") else around
+    opening = next(iter(homes))
+    runs = [home for home in homes if home is opening or sum(size >= _PARAGRAPH_CHARS for size in homes[home]) > 1]
+    body = max(runs, key=lambda home: sum(homes[home]))
+    parts = [home for home in homes if home is body or body.kind and home.kind == body.kind]
+    story = _container_of(headline, *parts)
+    return _container_of(*parts) if story.tag in ("", "html", "body") else story
+
+
+def _container_of(element: _Element, *others: _Element) -> _Element:
+    """The innermost container that holds all these elements."""
+    while element.parent and not (element.tag in _CONTAINERS and all(map(element.holds, others))):
+        element = element.parent
+    return element
 
 
 def _is_article_text(line: _Line) -> bool:

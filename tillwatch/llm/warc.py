@@ -105,8 +105,8 @@ def fetch_pages(addresses: DataFrame, folder: str, *, url_column: str = "url", b
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to`` and the full ``payload``, which for a revisit
     comes from the record that it refers to. Addresses match by :func:`url_key`; repeats count once, and unknown
-    ones give no rows. With ``by_prefix``, everything below each address is fetched. A record that does not match
-    its digest raises an error.
+    ones give no rows. With ``by_prefix``, everything below each address is fetched, once per address that it is
+    below. A record that does not match its digest raises an error.
     """
     keys = addresses.select(url_key(target_uri(F.col(url_column))).alias("key")).distinct()
     return _read_keys(keys, folder, by_prefix)
