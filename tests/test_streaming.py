@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from pathlib import Path
 from random import Random
 
@@ -13,12 +12,13 @@ from tests.awkward_shop import awkward_tables
 from tests.helpers import ALL_SOURCES, arrow_rows, assert_same_rows, day, run_sql, values
 from tillwatch.cli import main
 from tillwatch.plans.shop import Shop
+from tillwatch.queries import live
 from tillwatch.queries.sql import statement
 from tillwatch.sources import schemas
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.versioned import BatchLog, SnapshotTable
 from tillwatch.streaming import notices, sales, stock
-from tillwatch.streaming.feeds import SMALL_STATE_PARTITIONS, replay, watch_folder
+from tillwatch.streaming.feeds import SMALL_STATE_PARTITIONS, replay, watch_folder, with_small_state
 
 
 def land(landing, source, name, rows):
@@ -119,19 +119,19 @@ def test_a_one_row_batch_does_not_rewrite_the_stock_table(spark, store, tmp_path
     assert sorted(values(stock.read_current_stock(store), "on_hand_qty")) == [-2] + [5] * 499
 
 
-def test_a_large_catalog_is_joined_in_many_tasks_while_the_state_stays_in_few(spark, awkward_shop, tmp_path, capsys):
+def test_refund_rates_are_right_with_a_catalog_too_large_to_broadcast(spark, awkward_shop, no_broadcast):
+    expected = run_sql(awkward_shop, statement("stream_refund_rate"))[1]
+    assert_same_rows(live.stream_refund_rate(spark, awkward_shop), expected)
+
+
+def test_a_small_state_has_few_partitions_without_touching_the_shared_session(spark, awkward_shop, tmp_path):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.shuffle.partitions", 24)
-    shop, store = Shop(session, awkward_shop), TableStore(session, tmp_path)
-    lines, refunds = (
-        replay(session, shop.path(source), source) for source in (schemas.INVOICE_LINES, schemas.RETURN_LINES)
-    )
-    query = sales.start_refund_rates(lines, refunds, shop.catalog, store)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    counts = replay(session, Shop(session, awkward_shop).path(schemas.STOCK_COUNTS), schemas.STOCK_COUNTS)
+    own = with_small_state(counts).sparkSession
+    assert own.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert session.conf.get("spark.sql.shuffle.partitions") == "24"
+    query = stock.start_warehouse_alerts(counts, TableStore(session, tmp_path))
     query.awaitTermination()
-    query.explain()
-    assert set(re.findall(r"hashpartitioning\(stock_code.*?, (\d+)\)", capsys.readouterr().out)) == {"24"}
     assert query.lastProgress.stateOperators[0].numShufflePartitions == SMALL_STATE_PARTITIONS
-    assert session.conf.get("spark.sql.shuffle.partitions") == "24"
-    expected = run_sql(awkward_shop, statement("stream_refund_rate"))[1]
-    assert_same_rows(SnapshotTable(store, sales.REFUND_RATES).read(), expected)

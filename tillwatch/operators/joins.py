@@ -11,7 +11,6 @@ from tillwatch.session import shuffle_partitions
 from tillwatch.sources.scratch import materialize
 
 HOT_KEY_PROBE_SHARE = 0.01
-STREAM_PARTS = 32
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -24,28 +23,22 @@ def left_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequen
     """Left-join ``lookup`` to ``facts``: by broadcast while it is small, and salted once it is not."""
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, "left")
-    return salted_left_join(facts, lookup, key, spread_by, None if facts.isStreaming else hot_keys(facts, key))
+    return salted_left_join(facts, lookup, key, spread_by, hot_keys(facts, key))
 
 
 def salted_left_join(
-    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], hot: DataFrame | None
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], hot: DataFrame
 ) -> DataFrame:
     """A shuffled left join in which each of the :func:`hot_keys` is spread over as many tasks as it calls for.
 
     The salt is a hash of ``spread_by``, so a task that runs again sends its rows to the same places.
     Only the lookup rows of hot keys are copied. A mass of identical rows shares one salt, and is left to
-    Spark's adaptive skew join. A stream cannot be probed, so all its keys count as hot.
+    Spark's adaptive skew join.
     """
-    if hot is None:
-        parts = F.lit(STREAM_PARTS)
-    else:
-        facts, lookup = (side.join(F.broadcast(hot), key, "left") for side in (facts, lookup))
-        parts = F.coalesce("_parts", F.lit(1))
+    facts, lookup = (side.join(F.broadcast(hot), key, "left") for side in (facts, lookup))
+    parts = F.coalesce("_parts", F.lit(1))
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts)).drop("_parts")
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
-    if facts.isStreaming:
-        # Left to itself, a stateful stream would join in as few tasks as its state has partitions.
-        salted = salted.repartition(shuffle_partitions(facts.sparkSession), key, "_salt")
     return salted.join(copied, [key, "_salt"], "left").drop("_salt")
 
 

@@ -18,7 +18,7 @@ from tillwatch.operators.series import carry_forward, in_order, rolling_baseline
 SESSIONS_PER_ORDER = 40
 
 # The columns by which a best seller's lines are spread over tasks when the catalog is too large to broadcast.
-LINE_SPREAD = ("invoice_date", "quantity", "unit_price")
+LINE_SPREAD = ("invoice_no", "invoice_date", "quantity", "unit_price")
 
 BASELINE_KPIS = ("profit", "conversion_rate", "refund_rate_pct", "gross_revenue")
 

@@ -12,6 +12,7 @@ from tillwatch.functions.aggregates import whole_sum
 from tillwatch.functions.numbers import finite, parse_number, parse_whole_number
 from tillwatch.operators.cleaning import is_junk_line
 from tillwatch.operators.reshape import stack_tables
+from tillwatch.session import shuffle_partitions
 from tillwatch.sources.store import TableStore
 
 REPEAT = "repeat"
@@ -65,10 +66,14 @@ def repeated_rows(raw: DataFrame, arrival: str = "loaded_at") -> DataFrame:
     content = [quoted(name) for name in raw.columns if name != arrival]
     arrived = F.col(arrival) if arrival in raw.columns else F.lit(None).cast("timestamp_ntz")
     rows = raw.select(F.xxhash64(*content).alias("hash"), F.struct(*content).alias("content"), arrived.alias(arrival))
-    suspects = rows.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    suspects = rows.groupBy("hash").count().where(F.col("count") > 1)
     # Once they are saved Spark knows their true size, and broadcasts them if they are few.
     suspects = TableStore(raw.sparkSession).write("repeated_hashes", suspects)
-    arrivals = rows.join(suspects, "hash", "left_semi").groupBy("content", arrival).count()
+    # A mass of identical rows cannot be salted, so it goes around the join. Fewer hashes than partitions are so hot.
+    repeats = suspects.agg(whole_sum("count")).first()[0]
+    hot = F.broadcast(suspects.where(F.col("count") * shuffle_partitions(raw.sparkSession) > repeats))
+    others = rows.join(hot, "hash", "left_anti").join(suspects, "hash", "left_semi")
+    arrivals = others.unionByName(rows.join(hot, "hash", "left_semi")).groupBy("content", arrival).count()
     firsts = arrivals.groupBy("content").agg(F.min(arrival).alias("first"), F.sum("count").alias("total"))
     return (
         arrivals.join(firsts.where(F.col("total") > 1), "content")

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.aggregates import stable_sum
 from tillwatch.operators import cleaning, drift, kpis
-from tillwatch.operators.joins import left_lookup
 from tillwatch.operators.reshape import union_all
 from tillwatch.operators.series import rolling_baselines
 from tillwatch.plans.incremental import SalesLedger
@@ -16,7 +15,7 @@ from tillwatch.plans.settings import Settings
 from tillwatch.plans.stages import report_dropped
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.versioned import BatchLog, SnapshotTable
-from tillwatch.streaming.feeds import start, with_small_state
+from tillwatch.streaming.feeds import start
 
 CLEAN_SALES = "live/sales_clean"
 DAILY_SALES = "live/daily_sales"
@@ -82,26 +81,31 @@ def start_refund_rates(
 ) -> StreamingQuery:
     """Keep the refund rate of every country and day current from two streams.
 
-    Both feed one aggregation instead of a stream-stream join, so a refund that arrives before its day's
-    first sale simply waits in that day's running total. The catalog changes revenue only by listing a code
-    more than once, so only such codes are joined to each batch.
+    Both add to one table of running totals instead of a stream-stream join, so a refund that arrives before its
+    day's first sale simply waits there. The catalog changes revenue only by listing a code more than once, so only
+    such codes are joined, and only to each batch's sums per country, day and code.
     """
     repeated = store.write(f"{REFUND_RATES}_codes", products.groupBy("stock_code").count().where(F.col("count") > 1))
-    sales = left_lookup(cleaning.clean_sales(lines), repeated, "stock_code", kpis.LINE_SPREAD).select(
+    running, table = SnapshotTable(store, f"{REFUND_RATES}_totals"), SnapshotTable(store, REFUND_RATES)
+    amounts = [stable_sum(name).alias(name) for name in ("gross_revenue", "refund_amount")]
+    sums = [F.bool_or("has_sales").alias("has_sales"), *amounts]
+
+    def add_batch(arrived: DataFrame, batch_id: int) -> None:
+        cells = kpis.per_day(arrived, "day", ["country", "stock_code"]).agg(*sums).join(repeated, "stock_code", "left")
+        changes = cells.withColumn("gross_revenue", F.col("gross_revenue") * F.coalesce("count", F.lit(1)))
+        rows = changes if running.version() is None else union_all(changes, running.read())
+        running.commit(rows.groupBy("country", "kpi_date").agg(*sums), batch_id)
+        table.commit(kpis.with_refund_rate(running.read().where("has_sales").drop("has_sales")), batch_id)
+
+    sold = cleaning.clean_sales(lines).select(
         "country",
+        "stock_code",
         F.col("sale_date").alias("day"),
-        F.lit(True).alias("is_sale"),
-        (F.col("line_revenue_abs") * F.coalesce("count", F.lit(1))).alias("gross_revenue"),
+        F.lit(True).alias("has_sales"),
+        F.col("line_revenue_abs").alias("gross_revenue"),
     )
     paid_back = cleaning.clean_returns(refunds, settings.return_reasons).select(
-        "country", F.col("return_date").alias("day"), "refund_amount"
+        "country", "stock_code", F.col("return_date").alias("day"), "refund_amount"
     )
-    totals = kpis.per_day(cleaning.with_country(union_all(sales, paid_back)), "day", ["country"]).agg(
-        F.bool_or("is_sale").alias("has_sales"),
-        stable_sum("gross_revenue").alias("gross_revenue"),
-        stable_sum("refund_amount").alias("refund_amount"),
-    )
-    rates = with_small_state(kpis.with_refund_rate(totals.where("has_sales").drop("has_sales")))
-    table = SnapshotTable(store, REFUND_RATES)
-    writer = rates.writeStream.outputMode("complete").foreachBatch(lambda current, _: table.replace(current))
+    writer = cleaning.with_country(union_all(sold, paid_back)).writeStream.foreachBatch(add_batch)
     return start(writer, store, REFUND_RATES, every)

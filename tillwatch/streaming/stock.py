@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators import cleaning, drift, kpis, stock
-from tillwatch.operators.reshape import union_all
 from tillwatch.plans.settings import Settings
 from tillwatch.sources.store import TableStore
 from tillwatch.sources.versioned import SnapshotTable, TieredTable
