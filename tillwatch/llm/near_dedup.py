@@ -1,13 +1,14 @@
 """Near-duplicate detection with fast similarity sketches, banding and exact verification.
 
-1. Every text is sketched. Documents with the same set of shingles are linked at once, and one of them goes on.
+1. Every text is sketched. Documents whose full sets have the same 128-bit digest are linked, and one goes on.
 2. Sets that agree in a band of their sketches share a bucket. Each is compared with only two others of its bucket,
    which joins a group of copies of any size in linear time.
 3. Buckets that still hold several components may hide more links. Members that cannot reach the threshold with
    any other component, such as those that merely share a common passage, are ruled out by counting shingles.
 4. What remains is compared exhaustively, in tiles of bounded size that return only links that join components.
 
-So every link between two members of a bucket is found, and every link is confirmed on the words themselves.
+So every link between two members of a bucket is found, and every link between different sets is confirmed on the
+words themselves.
 """
 
 from __future__ import annotations
