@@ -46,7 +46,7 @@ def pages_of(spark, rows):
 
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("archive")
+    folder = tmp_path_factory.mktemp("web archive")
     captures = write_warc(pages_of(spark, PAGES), str(folder), file_bytes=4000, block_lines=3)
     return folder, captures.collect()
 

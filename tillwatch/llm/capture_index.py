@@ -86,10 +86,10 @@ def write_index(
     captures: DataFrame, folder: str, moment: datetime, block_lines: int = BLOCK_LINES, shard_lines: int = SHARD_LINES
 ) -> None:
     """Sort saved ``captures`` into shards of about ``shard_lines``, at least one per core, and list those."""
-    cores = captures.sparkSession.sparkContext.defaultParallelism
-    shards = min(max(cores, math.ceil(captures.count() / shard_lines)), MAX_SHARDS)
+    spark = captures.sparkSession
+    shards = min(max(spark.sparkContext.defaultParallelism, math.ceil(captures.count() / shard_lines)), MAX_SHARDS)
     ordered = captures.repartitionByRange(shards, *Capture._fields).sortWithinPartitions(*Capture._fields)
-    write = partial(_write_shard, folder, f"{moment:%Y%m%d%H%M%S}", block_lines)
+    write = partial(_write_shard, files.qualified(spark, folder), f"{moment:%Y%m%d%H%M%S}", block_lines)
     ordered.mapInArrow(write, _MANIFEST).write.parquet(files.join(folder, "manifest"))
 
 
@@ -107,7 +107,8 @@ class CaptureIndex(NamedTuple):
 def open_index(spark: SparkSession, folder: str) -> CaptureIndex:
     """The index in a folder."""
     manifest = spark.read.schema(_MANIFEST).parquet(files.join(folder, "manifest"))
-    return CaptureIndex(folder, spark.sparkContext.broadcast([row.entry for row in sorted(manifest.collect())]))
+    entries = [row.entry for row in sorted(manifest.collect())]
+    return CaptureIndex(files.qualified(spark, folder), spark.sparkContext.broadcast(entries))
 
 
 def route(keys: DataFrame, index: CaptureIndex, by_prefix: bool) -> DataFrame:

@@ -1,10 +1,13 @@
-"""Binary files that tasks write and read, in any folder that PyArrow reaches: a shared mount, HDFS, S3 or GCS."""
+"""Binary files that tasks write and read, in any folder that PyArrow reaches: a shared mount, HDFS, S3 or GCS.
+
+Tasks are given folders as full URIs, since a bare path means the default file system to Spark but a local one here.
+"""
 
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 import xxhash
@@ -53,8 +56,5 @@ class NewFile:
 
 
 def _resolve(folder: str) -> tuple[fs.FileSystem, str]:
-    location = urlsplit(folder)
-    if location.scheme in ("", "file"):
-        return fs.LocalFileSystem(), location.path
     # Hadoop's name for the S3 scheme is not PyArrow's.
-    return fs.FileSystem.from_uri(location._replace(scheme="s3").geturl() if location.scheme == "s3a" else folder)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))

@@ -59,7 +59,7 @@ def write_token_files(
     texts = docs.select(*id_and_text(id_column, text_column))
     dealt = texts.repartitionByRange(shards or shuffle_partitions(spark), "doc_id")
     ordered = dealt.sortWithinPartitions("doc_id", "text")
-    written = ordered.mapInArrow(partial(_write_shard, folder, encoder, chunk_ids), _SHARD)
+    written = ordered.mapInArrow(partial(_write_shard, files.qualified(spark, folder), encoder, chunk_ids), _SHARD)
     # This window sees one row per shard.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     written.withColumn("start", start).write.parquet(files.join(folder, "manifest"))
@@ -74,7 +74,8 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of a corpus: ``doc_id``, ``start``, ``n_tokens`` and ``ids`` as unsigned 32-bit integers."""
     shards = read_manifest(spark, folder).select("file", "start").repartition(shuffle_partitions(spark))
-    return shards.mapInArrow(partial(_read_shards, folder), "doc_id long, start long, n_tokens long, ids binary")
+    read = partial(_read_shards, files.qualified(spark, folder))
+    return shards.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 class TokenShard:

@@ -94,7 +94,7 @@ def write_warc(
         {"key": url_key(F.col("url")), "original": F.when(F.col("first") != rank, original)}
     )
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
-    write = partial(_write_files, files.join(folder, "warc"), moment, file_bytes)
+    write = partial(_write_files, _records_uri(pages.sparkSession, folder), moment, file_bytes)
     captures = save(planned.select(*_Page._fields).mapInArrow(write, CAPTURE))
     write_index(captures, files.join(folder, "index"), moment, **index_options)
     return captures
@@ -137,10 +137,14 @@ def parse_record(member: bytes) -> tuple[dict[str, str], bytes]:
 
 def _read_keys(keys: DataFrame, folder: str, by_prefix: bool) -> DataFrame:
     index = open_index(keys.sparkSession, files.join(folder, "index"))
-    fetch = partial(_fetch, files.join(folder, "warc"), index, by_prefix)
+    fetch = partial(_fetch, _records_uri(keys.sparkSession, folder), index, by_prefix)
     return route(keys, index, by_prefix).mapInArrow(fetch, _PAGE)
 
 
+def _records_uri(spark: SparkSession, folder: str) -> str:
+    return files.qualified(spark, files.join(folder, "warc"))
+
+
 def _write_files(
     folder: str, moment: datetime, file_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
