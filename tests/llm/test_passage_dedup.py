@@ -47,11 +47,12 @@ def test_fifty_words_are_cut_and_forty_nine_are_not(spark):
     ]
 
 
-@pytest.mark.parametrize("passages", [Passages(9, 3), Passages(9, 3, suffixes_per_part=4), Passages(9, 9)])
+@pytest.mark.parametrize("passages", [Passages(9, 3), Passages(9, 3, 4), Passages(9, 1, 4), Passages(9, 9, 4)])
 def test_dense_overlapping_repeats_match_brute_force_however_the_work_is_split(spark, passages):
     random = Random(3)
     rows = [(number, " ".join(random.choices("aab", k=random.randrange(40)))) for number in range(120)]
     rows += [(200, "a b " * 300), (201, "b a " * 300)]
+    rows += [(n, text_of(random.choices("pqrs", k=6), "cde", random.choices("pqrs", k=6))) for n in range(300, 600)]
     assert_same_rows(outcome(repeated_passages(documents(spark, rows), passages)), by_brute_force(rows, 9))
 
 

@@ -7,7 +7,7 @@ are separated by ASCII white space and compared as they are.
 2. Suffixes whose first words occur in a single document are set aside by hash, before any text moves.
 3. The others meet by those words, are sorted, and their matches are extended to the left and right.
 4. Where too many suffixes start alike for one task, they are split into parts. The runs that survive in each part
-   are then matched across parts by a 128-bit digest.
+   are then matched across parts by 128-bit digests, first band by band and only then one by one.
 """
 
 from __future__ import annotations
@@ -24,14 +24,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import batch_of, flat_bytes, slices, starts_of, whole_groups
+from tillwatch.llm.batches import batch_of, flat_bytes, run_heads, slices, starts_of, whole_groups
 from tillwatch.llm.frames import attach, id_and_text, save
 from tillwatch.llm.sparse_suffixes import equal_windows, minimiser_anchors
 from tillwatch.llm.words import WHITE_SPACE, Words, split_words
+from tillwatch.operators.reshape import union_all
 
 _CONTEXT = "doc_id long, edition int, seed long, parts long, lead int, context string, starts array<int>"
-_MATCH = "doc_id long, edition int, starts array<int>, offset long, words long, digest binary"
+_MATCH = """
+    doc_id long, edition int, starts array<int>, offset long, digest binary, words long,
+    windows array<struct<offset: long, digest: binary>>
+"""
 _CUT = "struct<text: string, removed_words: long, spans: array<struct<start: long, end: long>>>"
+_BAND_WINDOWS = 7
 
 
 class Passages(NamedTuple):
@@ -84,18 +89,22 @@ def _with_cuts(rows: DataFrame, passages: Passages) -> DataFrame:
     dealt = contexts.withColumn("part", F.xxhash64("seed", F.pmod(F.xxhash64("doc_id"), "parts"))).drop("seed")
     matches = save(dealt.repartition("part").sortWithinPartitions("part").mapInArrow(partial(_match, passages), _MATCH))
 
-    survivors = matches.where(F.col("digest").isNotNull())
-    by_run = survivors.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("uses"))
-    late = attach(survivors, save(by_run.where("uses > 1")), "digest", "uses", "doc_id").where("doc_id > first")
-    repeats = matches.where(F.col("digest").isNull()).unionByName(late.drop("first", "uses"))
+    bands = _with_equal_digest(matches.where(F.col("digest").isNotNull()))
+    windows = save(bands.select("doc_id", "edition", "starts", "words", F.inline("windows")))
+    late = _with_equal_digest(windows).where("doc_id > first")
+    repeats = union_all(matches.where(F.col("digest").isNull()), late)
 
-    first = F.col("start") + F.col("offset")
-    runs = F.collect_set(F.array(first, first + F.col("words"))).alias("runs")
-    by_document = repeats.withColumn("start", F.explode("starts")).groupBy("doc_id", "edition").agg(runs)
+    runs = F.collect_set(F.struct("starts", "offset", "words")).alias("runs")
+    joined = rows.join(repeats.groupBy("doc_id", "edition").agg(runs), ["doc_id", "edition"], "left")
     # Marked as nondeterministic only so that a filter on the result does not make Spark cut every text twice.
     cut = F.arrow_udf(_cut_all, _CUT).asNondeterministic()
-    joined = rows.join(by_document, ["doc_id", "edition"], "left")
-    return joined.withColumn("cut", cut(F.when(F.col("runs").isNotNull(), F.col("text")), F.flatten("runs")))
+    return joined.withColumn("cut", cut(F.when(F.col("runs").isNotNull(), F.col("text")), "runs"))
+
+
+def _with_equal_digest(rows: DataFrame) -> DataFrame:
+    """The saved rows whose ``digest`` another row has too, with the ``first`` document that has it."""
+    by_digest = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("uses"))
+    return attach(rows, save(by_digest.where("uses > 1")), "digest", "uses", "doc_id").where("uses > 1")
 
 
 def _shared_seeds(texts: DataFrame, passages: Passages) -> DataFrame:
@@ -135,7 +144,7 @@ def _contexts(passages: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 
 def _match(passages: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The repeated words of each context. The other windows of a split seed follow one by one, with a digest."""
+    """The repeated words of each context. The other windows of a split seed follow in bands."""
     size = passages.min_words
     for batch in whole_groups(slices(batches, "context"), "part"):
         contexts, doc_ids = split_words(batch["context"]), batch["doc_id"].to_numpy()
@@ -152,20 +161,36 @@ def _match(passages: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
             surviving.append(np.stack([rows, offsets])[:, ~repeated & is_split[rows]])
 
         rows = np.flatnonzero(end)
-        yield _matches(batch, rows, first[rows], end[rows] - first[rows], [None] * len(rows))
-        rows, offsets = np.concatenate(surviving, axis=1)
-        if len(rows):
-            spelled, at = memoryview(flat_bytes(batch["context"])[0]), _spaced_starts(contexts)
-            starts = contexts.bounds[rows] + offsets
-            bounds = zip(at[starts].tolist(), at[starts + size].tolist())
-            digests = [xxhash.xxh3_128_digest(spelled[start:stop]) for start, stop in bounds]
-            yield _matches(batch, rows, offsets, np.full(len(rows), size), digests)
-
-
-def _matches(
-    contexts: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray, words: np.ndarray, digests: list[bytes | None]
-) -> pa.RecordBatch:
-    found = pa.record_batch({"offset": offsets, "words": words, "digest": pa.array(digests, pa.binary())})
+        yield _matches(batch, rows, offset=first[rows], words=end[rows] - first[rows])
+        if (windows := np.concatenate(surviving, axis=1)).size:
+            yield _bands(batch, contexts, *windows[:, np.lexsort(windows[::-1])], size)
+
+
+def _bands(batch: pa.RecordBatch, contexts: Words, rows: np.ndarray, offsets: np.ndarray, size: int) -> pa.RecordBatch:
+    """Neighbouring ``windows`` under the digest of the words that they all hold, which most often is unique.
+
+    Bands are counted from the anchor, so equal windows lie in bands with equal digests.
+    """
+    spelled, at = memoryview(flat_bytes(batch["context"])[0]), _spaced_starts(contexts)
+
+    def digests(starts: np.ndarray, words: int) -> pa.Array:
+        bounds = zip(at[starts].tolist(), at[starts + words].tolist())
+        return pa.array([xxhash.xxh3_128_digest(spelled[start:end]) for start, end in bounds], pa.binary())
+
+    width, starts = min(_BAND_WINDOWS, size), contexts.bounds[rows] + offsets
+    cores = starts + (batch["lead"].to_numpy()[rows] - offsets) % width
+    heads = np.flatnonzero(run_heads(cores))
+    listed = pa.StructArray.from_arrays([offsets, digests(starts, size)], ["offset", "digest"])
+    windows = pa.ListArray.from_arrays(np.append(heads, len(rows)), listed)
+    shared = digests(cores[heads], size - width + 1)
+    return _matches(batch, rows[heads], words=np.full(len(heads), size), digest=shared, windows=windows)
+
+
+def _matches(contexts: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """Rows of ``_MATCH`` for these contexts, with nulls in the columns that are not given."""
+    window = {"offset": pa.int64(), "digest": pa.binary()}
+    types = window | {"words": pa.int64(), "windows": pa.list_(pa.struct(window))}
+    found = pa.record_batch({name: columns.get(name, pa.nulls(len(rows), kind)) for name, kind in types.items()})
     return _beside(contexts.select(["doc_id", "edition", "starts"]).take(rows), found)
 
 
@@ -180,15 +205,20 @@ def _spaced_starts(words: Words) -> np.ndarray:
 
 def _cut_all(texts: pa.Array, runs: pa.Array) -> pa.Array:
     span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    cuts = [_cut(text.as_py(), own.values.to_numpy()) if text.is_valid else None for text, own in zip(texts, runs)]
+    starts, offsets, words = runs.flatten().flatten()
+    times = pc.list_value_length(starts).to_numpy()
+    firsts = starts.flatten().to_numpy() + np.repeat(offsets.to_numpy(), times)
+    edges = np.stack([firsts, firsts + np.repeat(words.to_numpy(), times)])
+    bounds = starts_of(times)[starts_of(pc.list_value_length(runs).fill_null(0).to_numpy())]
+    cuts = [_cut(text.as_py(), own) if own.size else None for text, own in zip(texts, np.hsplit(edges, bounds[1:-1]))]
     return pa.array(cuts, pa.struct({"text": pa.string(), "removed_words": pa.int64(), "spans": pa.list_(span)}))
 
 
 def _cut(text: str, runs: np.ndarray) -> tuple[str, int, list[tuple[int, int]]]:
-    """Cut out the words from each ``runs[2 * i]`` up to ``runs[2 * i + 1]``. Runs may overlap."""
+    """Cut out the words from each ``runs[0, i]`` up to ``runs[1, i]``. Runs may overlap."""
     in_word = ~np.isin(np.frombuffer(text.encode("utf-32-le"), np.uint32), list(WHITE_SPACE), kind="sort")
     word_starts, word_ends = _runs_of(in_word)
-    opened, closed = (np.bincount(ends, minlength=len(word_starts) + 1) for ends in (runs[0::2], runs[1::2]))
+    opened, closed = (np.bincount(ends, minlength=len(word_starts) + 1) for ends in runs)
     firsts, ends = _runs_of(np.cumsum(opened - closed) > 0)
     edges = np.stack([word_starts[firsts], np.append(word_starts, len(text))[ends]], axis=1).ravel().tolist()
     if edges[-1] == len(text):
