@@ -56,12 +56,19 @@ def batch_of(rows: list[tuple], **columns: pa.DataType) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(columns)))
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers live on from task to task, and their allocators would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches that hold about ``size`` bytes of ``column``, or one longer value."""
     for batch in batches:
         before = starts_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         for first, end in pairwise([*np.flatnonzero(run_heads(before // size)), len(batch)]):
             yield batch.slice(first, end - first)
+        release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

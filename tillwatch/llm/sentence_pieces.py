@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillwatch.llm.batches import batch_of, binaries, flat_bytes, slices, starts_of
+from tillwatch.llm.batches import batch_of, binaries, flat_bytes, release_memory, slices, starts_of
 from tillwatch.llm.frames import id_and_text
 from tillwatch.llm.piece_lattice import LONGEST_WORD, segment_words
 from tillwatch.llm.piece_model import LEAVE_SPACES_ALONE, SPACE_MARK, PieceModel
@@ -123,8 +123,7 @@ def _normalise(serialized: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 def _block_words(cuts: np.ndarray, rows: pa.Table) -> tuple[Words, np.ndarray]:
     """The words of a block and their ascending hashes, an order that does not depend on that of the rows."""
-    # Arrow's allocator would otherwise hold on to what the last block used, on top of this one's.
-    pa.default_memory_pool().release_unused()
+    release_memory()
     texts = list(map(zstandard.ZstdDecompressor().decompress, rows["text"].to_pylist()))
     words = cut_between(np.frombuffer(b"".join(texts), np.uint8), starts_of([len(text) for text in texts]), cuts)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_numpy(zero_copy_only=False)), np.uint64)

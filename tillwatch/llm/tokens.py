@@ -39,10 +39,9 @@ _WORD_BY_WORD = {
 }
 _UNCUT_TOKENS = {"<|startoftext|>", "<|endoftext|>"}
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 340_000
 _LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 4096
-_SLICE_BYTES = 4 << 20
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -57,7 +56,7 @@ class TextEncoder:
     """A tokenizer that travels to the executors, which need no copy of its file.
 
     No special tokens are added but ``end_id`` after every text. Where the tokenizer treats words one by one, each
-    worker remembers the ids of up to a million words, which gives the same ids several times faster.
+    worker remembers the ids of a bounded number of words, which gives the same ids several times faster.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int) -> None:
@@ -71,7 +70,7 @@ class TextEncoder:
         state = self._shared.value
         if "encoder" not in state:
             state["encoder"] = _Encoder(state["definition"])
-        for batch in slices(batches, "text", _SLICE_BYTES):
+        for batch in slices(batches, "text"):
             ids, bounds = state["encoder"].encode(batch["text"])
             yield batch["doc_id"], np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
@@ -108,7 +107,8 @@ class _Encoder:
         unknown = (place for place, ids in enumerate(encoded) if ids is None)
         while places := list(islice(unknown, _WORDS_PER_CALL)):
             if len(self._known) > _REMEMBERED_WORDS:
-                self._known.clear()
+                # Frequent words turn up first, so the latest are the ones to forget.
+                self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
             spellings = [words[place].decode(errors="replace") for place in places]
             for place, ids in zip(places, self._encode_each(spellings)):
                 encoded[place] = ids
