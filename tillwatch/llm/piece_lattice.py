@@ -41,7 +41,10 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _best_path(model: PieceModel) -> Column:
-    """The ids along the path of the greatest value. On a tie, the longer last piece wins."""
+    """The ids along the path of the greatest value. On a tie, the longer last piece wins.
+
+    Lambdas are interpreted, and there ``concat`` is much slower than the other ways to join arrays.
+    """
 
     def path(value: Column, last_start: Column, ids: Column) -> Column:
         return F.struct(value.alias("value"), (-last_start).alias("tie"), ids.alias("ids"))
@@ -51,13 +54,13 @@ def _best_path(model: PieceModel) -> Column:
             value = before["value"] + edge["weight"]
         else:
             merges = F.transform(edge["weight"], lambda key: key - edge["start"] * (POSITIONS + 1))
-            value = F.sort_array(F.concat(before["value"], merges), asc=False)
-        return path(value, edge["start"], F.concat(before["ids"], F.array(edge["id"])))
+            value = F.sort_array(F.flatten(F.array(before["value"], merges)), asc=False)
+        return path(value, edge["start"], F.array_append(before["ids"], edge["id"]))
 
     def advance(best: Column, position: Column) -> Column:
         arriving = F.filter("edges", lambda edge: edge["end"] == position)
         paths = F.transform(arriving, lambda edge: extend(best[edge["start"]], edge))
-        return F.concat(best, F.array(F.array_max(paths)))
+        return F.array_append(best, F.array_max(paths))
 
     nothing = F.lit(0.0) if model.is_unigram else F.array().cast("array<long>")
     origin = F.array(path(nothing, F.lit(0), F.array().cast("array<int>")))
