@@ -38,6 +38,11 @@ LAYOUTS = {
         <p>{SECOND}</p></div></div><div class="b"><p>{CHATTER}</p></div>""",
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<tr><td>Imprint</table>",
     "wrapped": f"<form><div class='sidebar-layout'><article><h1>Title</h1>{BODY}</article></div></form>",
+    "in a form": f"<form>{LINKS}<div><h1>Title</h1>{BODY}</div><div class='footer'>{CHATTER}</div></form>",
+    "beside a sidebar": f"""<div class="masthead"><h1>Site</h1><p>{CHATTER}</p></div><div class="content-sidebar-wrap">
+        <div><h1>Title</h1>{BODY}</div><div class="sidebar"><p>{CHATTER}</p></div></div>""",
+    "main only": f"<header><h1>Site</h1></header><main><header><h1>Title</h1><p>By A</p></header>{BODY}</main>",
+    "anchored": f"<article><h1>Title</h1>{BODY}</article>".replace("<h2>", "<h2 id='related-work'>"),
     "hidden": f"<article><h1>Title</h1><p hidden>No</p><!-- no -->{BODY}<div style='display: none'>No</div></article>",
 }
 
@@ -47,6 +52,15 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_a_form_or_notice_with_a_headline_of_its_own_is_no_article():
+    assert main_text(f"<form><h1>Sign in</h1><p>{CHATTER}</p><input></form>") == ""
+    notice = f"<div class='consent'><h1>Privacy</h1>{f'<p>{CHATTER}</p>' * 5}</div>"
+    assert main_text(f"{notice}<article><h1>Title</h1>{BODY}</article>") == ARTICLE
+    assert main_text(f"{notice}<div><h1>Title</h1>{BODY}</div>") == ARTICLE
+    assert main_text(f"<div><h1>Title</h1>{BODY}</div>{notice}") == ARTICLE
+    assert main_text(f"<div><h2>Title</h2>{BODY}</div>{notice}") == ARTICLE
+
+
 def test_blocks_are_decoded_and_tidied_despite_missing_end_tags():
     page = "<article><h1> A &amp;\n B </h1><p><b>One<br>two&nbsp;&#8364;<p>Th<i>re</i>e</b> on<ul><li>a<li>b</ul>End"
     assert main_text(page) == "A & B\n\nOne two €\n\nThree on\n\na\n\nb\n\nEnd"

@@ -90,6 +90,9 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     lines = reader.lines
     _mark_comment_sections(lines)
     _mark_furniture(reader.elements)
+    if wrapper := _mistaken_wrapper(reader.elements, lines):
+        wrapper.main = True
+        _mark_furniture(reader.elements)
     prose = np.array([0 if line.element.furniture else line.chars - line.link_chars for line in lines], float)
     if not prose.any():
         return ""
@@ -206,7 +209,7 @@ class _LineReader(HTMLParser):
         element.kind = attributes.get("class") or (tag if tag == "section" else "")
         element.link = parent.link or (tag == "a" and "href" in attributes)
         element.main = tag == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
-        element.suspect = tag == "form" or (tag not in ("html", "body") and _is_named_furniture(attributes))
+        element.suspect = tag == "form" or (tag not in ("html", "body") and _is_named_furniture(tag, attributes))
         hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")) is not None
         # In highlighted code, a class such as "comment" names syntax.
         inline_furniture = element.suspect and tag not in _BLOCKS and not self._open_tags["pre"]
@@ -248,8 +251,9 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
 
-def _is_named_furniture(attributes: dict[str, str]) -> bool:
-    for attribute in ("class", "id", "role"):
+def _is_named_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    """The id of a heading does not count, since it merely repeats the heading's words for links to it."""
+    for attribute in ("class", "role") if tag in _HEADINGS else ("class", "id", "role"):
         for name in attributes.get(attribute, "").split():
             words = [word.lower() for word in _NAME_WORD.findall(name)]
             page_header = words[-1:] == ["header"] and words[0] in ("header", "site", "page", "top", "main")
@@ -267,25 +271,52 @@ def _mark_comment_sections(lines: list[_Line]) -> None:
 
 
 def _mark_furniture(elements: list[_Element]) -> None:
-    """Furniture is declared by a tag or a name, but a form or a name does not count on a wrapper of the article."""
+    """Furniture is declared by a tag or a name, but a form or a name does not count on a wrapper of the article.
+
+    A header belongs to the article if it lies in one or, on a page without any, right in the main element.
+    """
+    has_article = any(element.tag == "article" for element in elements)
     for element in elements[1:]:
         element.article = element.parent.article or (element if element.tag == "article" else None)
     for element in reversed(elements[1:]):
         element.parent.main |= element.main or (element.tag == "h1" and element.article is not None)
     for element in elements[1:]:
-        article_header = element.tag == "header" and element.article is not None
+        in_story = element.article is not None if has_article else element.parent.tag == "main"
+        article_header = element.tag == "header" and in_story
         declared = (element.tag in _FURNITURE and not article_header) or (element.suspect and not element.main)
         element.furniture = element.parent.furniture or declared
         element.in_header = element.parent.in_header or article_header
 
 
+def _mistaken_wrapper(elements: list[_Element], lines: list[_Line]) -> _Element | None:
+    """Where furniture leaves no sign of an article, the innermost element with a headline and most paragraphs.
+
+    Some sites put the whole page into a form, or into a layout with a name such as "content-sidebar-wrap".
+    """
+    left = [line for line in lines if not line.element.furniture]
+    declared = elements[0].main or any(line.element.tag == "h1" or line.element.article for line in left)
+    if declared or sum(map(_is_paragraph, left)) > 1:
+        return None
+    headlines = _totals(elements, lines, [line.element.tag == "h1" for line in lines])
+    paragraphs = _totals(elements, lines, [_is_paragraph(line) for line in lines])
+    most = max(paragraphs[0] / 2, 1)
+    wrappers = [element for element in elements if headlines[element.number] and paragraphs[element.number] > most]
+    return wrappers[-1] if wrappers else None
+
+
+def _totals(elements: list[_Element], lines: list[_Line], values: list[float]) -> list[float]:
+    """For each element, the sum of the values of all lines within it."""
+    totals = [0.0] * len(elements)
+    for line, value in zip(lines, values):
+        totals[line.element.number] += value
+    for element in reversed(elements[1:]):
+        totals[element.parent.number] += totals[element.number]
+    return totals
+
+
 def _content_region(elements: list[_Element], lines: list[_Line], content: np.ndarray) -> _Element:
     """The story under the headline, or else the innermost container of most of the content. Articles count whole."""
-    weights = [0.0] * len(elements)
-    for line, weight in zip(lines, content.tolist()):
-        weights[line.element.number] += weight
-    for element in reversed(elements[1:]):
-        weights[element.parent.number] += weights[element.number]
+    weights = _totals(elements, lines, content.tolist())
     heavy = [element for element in elements if weights[element.number] >= _REGION_SHARE * weights[0]]
     region = _story(lines, content) or _container_of(heavy[-1])
     return region.article or region
@@ -323,6 +354,10 @@ def _container_of(element: _Element, *others: _Element) -> _Element:
     return element
 
 
+def _is_paragraph(line: _Line) -> bool:
+    return line.chars - line.link_chars >= _PARAGRAPH_CHARS
+
+
 def _is_article_text(line: _Line) -> bool:
     element = line.element
     if element.furniture or (element.in_header and element.tag not in _HEADINGS):
