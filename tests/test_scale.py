@@ -10,7 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, day, noon, raw_rows, run_sql, tuples, values
+from tests.helpers import assert_same_rows, day, noon, raw_rows, run_sql, tuples, values, write_shop
 from tillwatch.operators import attribution, causes, costing, evidence, joins, lookback, segment_search
 from tillwatch.plans import stages
 from tillwatch.plans.shop import Shop
@@ -155,6 +155,24 @@ def test_lines_are_reduced_before_they_are_copied_per_alert_or_dimension(spark,
     assert steps and not [kind for kind, text in steps if kind == "Generate" or "Join" in kind and "kpi_date" in text]
 
 
+def test_orders_and_customers_are_not_shuffled_once_per_segment(spark, tmp_path, plan_of):
+    lines = [
+        {"invoice_no": invoice, "customer_id": customer, "stock_code": code, "country": country}
+        for invoice, customer, code, country in [
+            ("1", "7", "A", "Vestria"),
+            ("1", "8", "B", None),
+            ("2", "8", "A", "(none)"),
+            (None, None, "C", "Kessland"),
+        ]
+    ]
+    catalog = [{}, {"supplier": "Alder"}, {"stock_code": "B", "category": "Toys"}]
+    data_dir = write_shop(tmp_path, invoice_lines=[*lines * 2, {"invoice_date": noon(40)}], product_catalog=catalog)
+    result = QUERIES["monthly_segment_kpis"](spark, data_dir)
+    by_segment = re.findall(r"hashpartitioning\(.*segment#.*", plan_of(result))
+    assert by_segment and not re.search("invoice_no|customer_id", "".join(by_segment))
+    assert_same_rows(result, run_sql(data_dir, statement("monthly_segment_kpis"))[1])
+
+
 def test_input_in_no_date_order_is_saved_as_few_files(spark, store, tmp_path):
     lines = raw_rows(spark, schemas.INVOICE_LINES, [{"invoice_date": noon(number % 600)} for number in range(6000)])
     lines.repartition(16).write.parquet(str(tmp_path / "raw" / "invoice_lines.parquet"))

@@ -13,6 +13,7 @@ from tillwatch.functions.dates import year_month
 from tillwatch.functions.text import label_or_none
 from tillwatch.operators.costing import DISTINCT_COUNTS, CostedSales, cell_measures, sales_measures
 from tillwatch.operators.kpis import per_day, profit_margin, with_conversion_rate
+from tillwatch.operators.reshape import union_all
 
 # The dimensions that sales are reported by, and the column behind each.
 SEGMENT_DIMENSIONS = {"country": "country", "supplier": "supplier_clean", "category": "category_clean"}
@@ -36,22 +37,36 @@ def segment_totals(cells: DataFrame, period: str, *measures: Column, **dimension
 def monthly_segment_kpis(costed: CostedSales) -> DataFrame:
     """Revenue, profit, margin, orders and customers per month: by country, supplier, category and in all.
 
-    Money is summed at the finest grain and rolled up. Distinct counts cannot be, and come from narrow distinct rows.
+    Money is summed at the finest grain and rolled up. Distinct counts cannot be, and take a pass of their own.
     """
     dated, finest = costed.where(F.col("sale_date").isNotNull()), ["year_month", *SEGMENT_DIMENSIONS.values()]
     dimensions, group = {**SEGMENT_DIMENSIONS, "all": F.lit("all")}, ["year_month", "dimension", "segment"]
     cells = dated.totals(finest, "gross_revenue", "net_revenue", "total_cost")
     money = segment_totals(cells, "year_month", *cell_measures("gross_revenue", "profit"), **dimensions)
-    counts = (
-        dated.combinations([*finest, *DISTINCT_COUNTS.values()])
-        .select("year_month", segments(dimensions), *DISTINCT_COUNTS.values())
-        .distinct()
-        .groupBy(*group)
-        .agg(*sales_measures(*DISTINCT_COUNTS))
-    )
+    counts = _monthly_distinct_counts(dated.labelled([*finest, *DISTINCT_COUNTS.values()]))
     return money.withColumn("profit_margin_pct", profit_margin()).join(counts, group)
 
 
+def _monthly_distinct_counts(lines: DataFrame) -> DataFrame:
+    """The exact numbers of orders and customers per month, dimension and segment.
+
+    Each order and each customer becomes one row per month, with the sets of segments that it touched. Those rows
+    only have to be counted, so nothing is shuffled per dimension, and no set outgrows its dimension.
+    """
+    identity = ["year_month", *DISTINCT_COUNTS.values()]
+    # An order's lines collapse before the next shuffle only if they share a task. Large partitions are split.
+    gathered = lines.hint("rebalance", *identity)
+    touched = [F.collect_set(label_or_none(column)).alias(name) for name, column in SEGMENT_DIMENSIONS.items()]
+    return (
+        union_all(*[gathered.groupBy(column, "year_month").agg(*touched) for column in DISTINCT_COUNTS.values()])
+        .withColumn("all", F.array(F.lit("all")))
+        .unpivot(identity, [*SEGMENT_DIMENSIONS, "all"], "dimension", "segments")
+        .withColumn("segment", F.explode("segments"))
+        .groupBy("year_month", "dimension", "segment")
+        .agg(*[F.count(column).alias(name) for name, column in DISTINCT_COUNTS.items()])
+    )
+
+
 def guest_checkout_kpis(sales: DataFrame) -> DataFrame:
     """Lines, returns, orders and revenue per week, for guests and for known customers."""
     weekly = (

@@ -123,11 +123,15 @@ class CostedSales:
 
     def combinations(self, columns: Sequence[str]) -> DataFrame:
         """The distinct combinations of these columns of the lines and labels of their products."""
+        return self.labelled(columns).distinct()
+
+    def labelled(self, columns: Sequence[str]) -> DataFrame:
+        """The same combinations, each at least once, for work that repeats do not disturb."""
         if set(PRODUCT_LABELS).isdisjoint(columns):
-            return self.lines.select(*columns).distinct()
+            return self.lines.select(*columns)
         own = _line_columns(columns)
         lines = self.lines.select(*own) if self._is_small else self.lines.select(*own).distinct()
-        return self.look_up(lines, self._listed(columns).count(), *own).select(*columns).distinct()
+        return self.look_up(lines, self._listed(columns).count(), *own).select(*columns)
 
     def look_up(self, rows: DataFrame, per_code: DataFrame, *spread_by: str) -> DataFrame:
         """Left-join a table made from the catalog to rows made from the lines, with best sellers spread out."""
