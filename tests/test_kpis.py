@@ -83,3 +83,18 @@ def test_a_missing_count_ends_a_negative_run_and_a_missing_date_does_not(shop_of
     shop = shop_of(stock_counts=[{"snapshot_date": day(n), "on_hand_qty": text} for n, text in counts.items()])
     runs = stock.negative_stock_runs(shop.inventory_clean).drop(*stock.SHELF)
     assert_same_rows(runs, [(day(0), day(8), 2, -4.0, False), (day(12), day(13), 2, -1.0, True)])
+
+
+def test_more_lines_give_price_changes_more_tasks_and_the_same_rows(spark, monkeypatch):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    number = F.col("id")
+    sales = spark.range(tasks * 40, numPartitions=3).select(
+        F.when(number % 8 < 4, "A").otherwise("B").alias("stock_code"),
+        F.date_add(F.lit(day(0)), (number % 2).cast("int")).alias("sale_date"),
+        (number % 4 + 1.0).alias("unit_price"),
+        F.lit(1).alias("quantity"),
+    )
+    monkeypatch.setattr(pricing, "_LINES_PER_TASK", 40, raising=False)
+    changes = pricing.sku_price_changes(sales)
+    assert sorted(tuples(changes)) == [(code, day(1), tasks * 10, 3.0, day(0), 2.0, 50.0) for code in "AB"]
+    assert changes.rdd.getNumPartitions() == tasks

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from tillwatch.operators.costing import CostedSales
 from tillwatch.operators.kpis import supplied_weekly
 from tillwatch.operators.series import in_order
 
+# About how many lines a task counts or sorts, however many there are in all.
+_LINES_PER_TASK = 500_000
+
 
 def supplier_price_mix(costed: CostedSales) -> DataFrame:
     """Each supplier's revenue change since its previous selling week, split into price, volume and mix.
@@ -60,20 +65,24 @@ def supplier_price_mix(costed: CostedSales) -> DataFrame:
     )
 
 
-def daily_median_prices(sales: DataFrame) -> DataFrame:
+def daily_median_prices(sales: DataFrame, tasks: int | None = None) -> DataFrame:
     """The exact median price over each product's paid sales lines of a day, and the number of those lines.
 
-    Lines are counted per price before the shuffle, so a best seller brings no more rows than its prices.
+    The work is dealt out to ``tasks``, by default in proportion to the lines. They are first counted per price and
+    input partition, so a best seller brings no more rows than its prices, and equal lines never pile up in one task.
     """
-    paid = sales.where((F.col("quantity") > 0) & (F.col("unit_price") > 0) & F.col("sale_date").isNotNull())
+    tasks = tasks or _tasks_for(_paid(sales))
+    priced = _paid(sales).select("stock_code", "sale_date", "unit_price").withColumn("_source", F.spark_partition_id())
     by_price = in_order(["stock_code", "sale_date"], "unit_price")
     so_far = F.sum("count").over(by_price.rowsBetween(Window.unboundedPreceding, 0))
     lines = F.sum("count").over(by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     lower_middle = F.min(F.when(F.col("past_half") >= 0, F.col("unit_price")))
     upper_middle = F.min(F.when(F.col("past_half") > 0, F.col("unit_price")))
     return (
-        paid.groupBy("stock_code", "sale_date", "unit_price")
+        priced.repartition(tasks, *priced.columns)
+        .groupBy(*priced.columns)
         .count()
+        .repartition(tasks, "stock_code", "sale_date")
         .withColumn("past_half", 2 * so_far - lines)
         .groupBy("stock_code", "sale_date")
         .agg(F.sum("count").alias("line_count"), ((lower_middle + upper_middle) / 2).alias("median_price"))
@@ -82,13 +91,23 @@ def daily_median_prices(sales: DataFrame) -> DataFrame:
 
 def sku_price_changes(sales: DataFrame) -> DataFrame:
     """The days on which a product's median price differs from that of its previous selling day."""
-    product = in_order(["stock_code"], "sale_date")
+    product, tasks = in_order(["stock_code"], "sale_date"), _tasks_for(_paid(sales))
     difference = F.col("median_price") - F.col("previous_price")
     return (
-        daily_median_prices(sales)
+        daily_median_prices(sales, tasks)
+        .repartition(tasks, "stock_code")
         .withColumns(
             {"previous_date": F.lag("sale_date").over(product), "previous_price": F.lag("median_price").over(product)}
         )
         .where(F.abs(difference) > 1e-9)
         .withColumn("change_pct", percent(difference, "previous_price"))
     )
+
+
+def _paid(sales: DataFrame) -> DataFrame:
+    return sales.where((F.col("quantity") > 0) & (F.col("unit_price") > 0) & F.col("sale_date").isNotNull())
+
+
+def _tasks_for(lines: DataFrame) -> int:
+    """Spark sizes tasks by compressed bytes, which would put many millions of such narrow rows into each."""
+    return max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(lines.count() / _LINES_PER_TASK))
