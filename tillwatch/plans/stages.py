@@ -46,6 +46,8 @@ _LOGGED_ALERTS = 15
 _LOGGED_CAUSES = 12
 # Late rows put a few months into every task even when the input is in date order.
 _FILES_PER_TASK = 4
+# Shuffling the lines takes several times the disk of the saved table, which only files smaller than this justify.
+_LINES_PER_FILE = 25_000
 
 
 def save_from_sources(shop: Shop, store: TableStore, *names: str) -> dict[str, DataFrame]:
@@ -66,7 +68,7 @@ def save_from_sources(shop: Shop, store: TableStore, *names: str) -> dict[str, D
 def save_clean_sales(shop: Shop, store: TableStore) -> DataFrame:
     """Save the clean sales by month. Lines read and dropped are counted on the way, logged and kept with them."""
     audit, lines = Observation(), shop.raw(schemas.INVOICE_LINES)
-    if _mixes_months(lines):
+    if _scatters_small_files(lines):
         lines = lines.withColumn("_month", F.trunc("invoice_date", "month")).hint("rebalance", "_month").drop("_month")
     sales = cleaning.clean_sales(lines, audit)
     saved = store.write("sales_clean", sales, partition_by=["year_month"])
@@ -162,13 +164,15 @@ def _saved_costed_sales(store: TableStore, settings: Settings) -> CostedSales:
     return CostedSales(store.read("sales_clean"), store.read("products_clean"), settings.cost_ratio)
 
 
-def _mixes_months(lines: DataFrame) -> bool:
-    """Whether the input files are so far from date order that every task would write a small file for every month."""
+def _scatters_small_files(lines: DataFrame) -> bool:
+    """Whether the tasks hold so many months, and so few lines of each, that they would write a mass of small files."""
     if len(lines.inputFiles()) == 1:
         return False
     pairs = lines.select(F.spark_partition_id().alias("task"), F.trunc("invoice_date", "month").alias("month"))
-    written, tasks, months = pairs.distinct().agg(F.count("*"), *map(F.count_distinct, pairs.columns)).first()
-    return written > _FILES_PER_TASK * (tasks + months)
+    sizes = pairs.groupBy(*pairs.columns).count()
+    layout = sizes.agg(F.count("*"), F.avg("count"), *map(F.count_distinct, pairs.columns))
+    written, mean_lines, tasks, months = layout.first()
+    return written > _FILES_PER_TASK * (tasks + months) and mean_lines < _LINES_PER_FILE
 
 
 def _log_preview(title: str, first_rows: DataFrame) -> None:

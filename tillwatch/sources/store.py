@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwatch.session import run_together
+from tillwatch.session import run_together, temporary_defaults
 from tillwatch.sources import files
 from tillwatch.sources.scratch import new_folder
 
@@ -28,6 +28,8 @@ _CSV_DIALECT = {
 _WRITE_OPTIONS = {"csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}}
 # A null token that never occurs makes Spark tell an empty field (null) from a quoted empty text.
 _READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": "true", "nullValue": chr(0xFFFF)}}
+# With a file open per folder, a task need not sort and spill its rows. Beyond so many folders, it sorts the rest.
+_PARTITIONED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 class MissingTableError(LookupError):
@@ -75,14 +77,15 @@ class TableStore:
     ) -> DataFrame:
         """Save ``rows`` in place of any earlier table of that name, and return the saved table."""
         file_format = file_format or self.file_format
-        rows.write.save(
-            self.claim(name),
-            format=file_format,
-            mode="overwrite",
-            partitionBy=list(partition_by) or None,
-            partitionOverwriteMode="static",
-            **_WRITE_OPTIONS.get(file_format, {}),
-        )
+        with temporary_defaults(rows.sparkSession, _PARTITIONED_WRITE if partition_by else {}):
+            rows.write.save(
+                self.claim(name),
+                format=file_format,
+                mode="overwrite",
+                partitionBy=list(partition_by) or None,
+                partitionOverwriteMode="static",
+                **_WRITE_OPTIONS.get(file_format, {}),
+            )
         manifest = {
             "write_id": uuid.uuid4().hex,
             "format": file_format,
