@@ -67,6 +67,22 @@ def test_six_separate_causes_are_followed_to_the_target(spark, tmp_path):
     assert {row.stop_reason for row in found} == {"target_reached"}
 
 
+def test_the_search_runs_on_few_cells_however_many_suppliers_play_no_part(spark, tmp_path, monkeypatch):
+    catalog = [{"stock_code": f"P{number}", "supplier": f"S{number}"} for number in range(40)]
+    lines = [
+        {"invoice_date": noon(number), "country": country, "stock_code": item["stock_code"]}
+        for number, country, item in product(range(25), COUNTRIES, catalog)
+        if (number, country, item["supplier"]) != (24, "Ostrelia", "S7")
+    ]
+    sizes, best = [], segment_search._best_combination
+    monkeypatch.setattr(
+        segment_search, "_best_combination", lambda cells, *given: sizes.append(cells.count()) or best(cells, *given)
+    )
+    found = causes.cause_segment_search(spark, write_shop(tmp_path, invoice_lines=lines, product_catalog=catalog))
+    assert tuples(found, *DIMENSIONS, "change", "cumulative_share") == [("Ostrelia", None, None, "P7", -6, 1)]
+    assert sizes == [4]
+
+
 def test_an_alert_without_a_cause_keeps_a_row_that_says_why(spark, tmp_path):
     shop = Shop(spark, steady_shop(tmp_path, lambda country, item: item["stock_code"].endswith("0")))
     alerts = spark.createDataFrame([(day(number), "Profit") for number in (23, 24, 99)], "alert_date date, kpi string")

@@ -18,9 +18,11 @@ from tillwatch.operators.costing import PRODUCT_LABELS, CostedSales
 from tillwatch.operators.kpis import product_refunds
 from tillwatch.operators.lookback import ALERT_DAY, RECENT_AND_BASELINE, WEEKS_BEFORE, lookback_join, near_alerts
 from tillwatch.operators.reshape import union_all
+from tillwatch.session import shuffle_partitions
 from tillwatch.sources.scratch import materialize
 
 _ALERT = ["alert_date", "kpi"]
+_LABELS = [name for name in DIMENSIONS if name != "stock_code"]
 
 # The sets of dimensions that a segment can name. A product implies its supplier and its category.
 _COMBINATIONS = [
@@ -67,7 +69,7 @@ def cause_segment_search(
 
     Combinations of the dimensions are the candidates, null standing for "any". The search is a greedy set
     cover: picks may overlap, but each is credited only with the ``change`` that earlier ones left
-    unexplained. Alerts are unique per date and KPI, so all that is broadcast is bounded by the calendar.
+    unexplained. Alerts are unique per date and KPI, so the calendar and the labels bound all that is broadcast.
 
     Every alert is answered, by a row without ``segment_rank`` if nothing was picked. Its ``stop_reason`` is
     ``target_reached``, ``too_diffuse`` if no segment adds ``min_share`` any more, or ``no_shift``.
@@ -80,7 +82,8 @@ def cause_segment_search(
         .where(F.abs("total_change") > SAME_CHANGE)
         .withColumn("cumulative_share", F.lit(0.0))
     )
-    cells = _merge_minor_products(cells, shifts, settings.min_share)
+    cells = materialize(_merge_minor_products(cells, shifts, settings.min_share))
+    cells = _merge_minor_labels(cells, shifts, settings.min_share)
     reached = F.round("cumulative_share", 9) >= settings.target_share
     found: list[DataFrame] = []
     # Every pick explains at least min_share, so there are at most target_share / min_share steps.
@@ -104,7 +107,11 @@ def cause_segment_search(
 
 
 def _shift_cells(alerts: DataFrame, contributions: DataFrame, daily: DataFrame) -> DataFrame:
-    """Per alert and finest combination: the day's ``change`` from the usual, and its usual daily ``size``."""
+    """Per alert and finest combination: the day's ``change`` from the usual, and its usual daily ``size``.
+
+    ``product_rise`` and ``product_fall`` add up the changes of each sign over the product's cells. One shuffle by
+    product, before the days are copied per alert, serves all of this. Days and countries bound a product's rows.
+    """
     per_alert = Window.partitionBy(*alerts.columns)
     refunds, revenue = (F.sum(WEEKS_BEFORE.only(name)).over(per_alert) for name in ("refund_amount", "gross_revenue"))
     days = lookback_join(alerts, daily, RECENT_AND_BASELINE).select(
@@ -119,9 +126,10 @@ def _shift_cells(alerts: DataFrame, contributions: DataFrame, daily: DataFrame)
     def usual(amount: Column) -> Column:
         return F.coalesce(F.try_divide(stable_sum(amount), F.max("days_traded")), F.lit(0.0))
 
-    earlier = WEEKS_BEFORE.only("amount")
+    earlier, product = WEEKS_BEFORE.only("amount"), Window.partitionBy("stock_code", *alerts.columns)
     return (
         near_alerts(contributions, "kpi_date", alerts, RECENT_AND_BASELINE)
+        .repartition(shuffle_partitions(alerts.sparkSession), "stock_code")
         .join(F.broadcast(days), "kpi_date")
         .withColumn("amount", F.when(F.col("kpi") == drift.PROFIT.kpi, F.col("profit")).otherwise(excess_refund))
         .groupBy(*alerts.columns, *DIMENSIONS)
@@ -129,6 +137,12 @@ def _shift_cells(alerts: DataFrame, contributions: DataFrame, daily: DataFrame)
             (stable_sum(ALERT_DAY.only("amount")) - usual(earlier)).alias("change"),
             usual(F.abs(earlier)).alias("size"),
         )
+        .withColumns(
+            {
+                "product_rise": F.sum(F.greatest("change", F.lit(0.0))).over(product),
+                "product_fall": F.sum(F.least("change", F.lit(0.0))).over(product),
+            }
+        )
     )
 
 
@@ -137,19 +151,36 @@ def _merge_minor_products(cells: DataFrame, totals: DataFrame, min_share: float)
 
     Whatever is picked first, a product explains at most the sum of its cells that moved with the shift.
     """
+    moved = F.when(F.col("total_change") > 0, F.col("product_rise")).otherwise(F.col("product_fall"))
+    code = F.when(_may_explain(moved, min_share), F.col("stock_code"))
+    return _merged(cells.join(F.broadcast(totals), _ALERT).withColumn("stock_code", code))
+
+
+def _merge_minor_labels(cells: DataFrame, totals: DataFrame, min_share: float) -> DataFrame:
+    """Likewise merge, under null, the countries, suppliers and categories that no pick can name."""
     major = (
         cells.join(F.broadcast(totals), _ALERT)
         .where(F.col("change") * F.col("total_change") > 0)
-        .groupBy(*_ALERT, "stock_code")
-        .agg(F.try_divide(stable_sum("change"), F.max("total_change")).alias("at_most"))
-        .where(F.col("at_most") >= min_share)
-    )
-    return (
-        cells.join(major, [*_ALERT, "stock_code"], "left")
-        .withColumn("stock_code", F.when(F.col("at_most").isNotNull(), F.col("stock_code")))
-        .groupBy(*_ALERT, *DIMENSIONS)
-        .agg(stable_sum("change").alias("change"), stable_sum("size").alias("size"))
+        .unpivot([*_ALERT, "total_change", "change"], _LABELS, "dimension", "label")
+        .groupBy(*_ALERT, "total_change", "dimension", "label")
+        .agg(F.sum("change").alias("moved"))
+        .where(_may_explain(F.col("moved"), min_share))
+        .transform(materialize)
     )
+    for name in _LABELS:
+        named = major.where(F.col("dimension") == name).select(*_ALERT, F.col("label").alias(name), "label")
+        cells = cells.join(F.broadcast(named), [*_ALERT, name], "left").withColumn(name, F.col("label")).drop("label")
+    return _merged(cells)
+
+
+def _may_explain(moved: Column, min_share: float) -> Column:
+    """Whether a change may reach ``min_share`` of its shift. Float error can only keep a segment, never lose one."""
+    return F.try_divide(moved, "total_change") >= min_share * (1 - 1e-6)
+
+
+def _merged(cells: DataFrame) -> DataFrame:
+    sums = [stable_sum(name).alias(name) for name in ("change", "size")]
+    return cells.groupBy(*_ALERT, *DIMENSIONS).agg(*sums)
 
 
 def _outside(cells: DataFrame, picks: DataFrame) -> DataFrame:
@@ -177,9 +208,9 @@ def _best_combination(cells: DataFrame, progress: DataFrame, settings: SearchSet
         .agg(
             stable_sum("change").alias("change"),
             stable_sum("size").alias("size"),
-            (F.grouping("stock_code") == 1).alias("any_product"),
+            *[(F.grouping(name) == 1).alias(f"any_{name}") for name in DIMENSIONS],
         )
-        .where(F.col("any_product") | F.col("stock_code").isNotNull())
+        .where(reduce(and_, [F.col(f"any_{name}") | F.col(name).isNotNull() for name in DIMENSIONS]))
         .join(F.broadcast(progress), _ALERT)
         .withColumn("explained_share", F.try_divide("change", "total_change"))
         .where(explained >= settings.min_share)
