@@ -16,6 +16,7 @@ OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 JOBS_THAT_SAVE_SALES = [
     "clean_sales",
     "full_refresh",
+    "results_report",
 ]
 
 
