@@ -17,6 +17,7 @@ JOBS_THAT_SAVE_SALES = [
     "clean_sales",
     "full_refresh",
     "results_report",
+    "resume_refresh",
 ]
 
 
