@@ -18,6 +18,7 @@ JOBS_THAT_SAVE_SALES = [
     "full_refresh",
     "results_report",
     "resume_refresh",
+    "root_causes",
 ]
 
 
