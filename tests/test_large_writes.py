@@ -19,6 +19,7 @@ JOBS_THAT_SAVE_SALES = [
     "results_report",
     "resume_refresh",
     "root_causes",
+    "kpi_stage",
 ]
 
 
