@@ -20,6 +20,7 @@ JOBS_THAT_SAVE_SALES = [
     "resume_refresh",
     "root_causes",
     "kpi_stage",
+    "dashboard_export",
 ]
 
 
