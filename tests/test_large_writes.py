@@ -15,6 +15,7 @@ OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 JOBS_THAT_SAVE_SALES = [
     "clean_sales",
+    "clean_stage",
     "full_refresh",
     "results_report",
     "resume_refresh",
