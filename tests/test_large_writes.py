@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.helpers import noon, raw_rows, write_shop
+from tests.helpers import assert_same_rows, noon, raw_rows, run_sql, write_shop
 from tillwatch.queries import all_queries
+from tillwatch.queries.sql import statement
 from tillwatch.sources import schemas
 from tillwatch.sources.store import TableStore
 
@@ -70,3 +71,11 @@ def test_a_partitioned_write_keeps_files_open_unless_told_otherwise(spark, store
     rows = session.range(400, numPartitions=1).withColumn("month", F.col("id") % 40)
     assert sorted(store.write("table", rows, partition_by=["month"]).collect()) == rows.collect()
     assert seen == [used] and session.conf.get(OPEN_FILES, None) == chosen
+
+
+def test_the_quality_report_does_not_copy_the_lines_for_each_distinct_count(spark, awkward_shop, capsys):
+    report = all_queries()["dq_sales"](spark, awkward_shop)
+    report.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "invoice_no" in plan and "Expand" not in plan
+    assert_same_rows(report, run_sql(awkward_shop, statement("dq_sales"))[1])

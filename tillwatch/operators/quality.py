@@ -36,13 +36,17 @@ def dq_sales(sales: DataFrame) -> DataFrame:
     def share_of_rows(condition: Column) -> Column:
         return round_half_even(percent(F.count_if(condition), F.count("*")), 1)
 
+    def distinct_values(column: str) -> Column:
+        # Spark runs several count_distinct calls, even those of separate subqueries, on a copy of every line for each.
+        return sales.select(column).distinct().agg(F.count(column)).scalar()
+
     first_day, last_day = F.min("sale_date").cast("string"), F.max("sale_date").cast("string")
     return _metrics(
         sales,
         {
             "Total Rows": F.count("*"),
-            "Unique Invoices": F.count_distinct("invoice_no"),
-            "Unique SKUs": F.count_distinct("stock_code"),
+            "Unique Invoices": distinct_values("invoice_no"),
+            "Unique SKUs": distinct_values("stock_code"),
             "Returns (neg qty)": F.count_if("is_return"),
             "Missing CustomerID %": share_of_rows(F.col("customer_id").isNull()),
             "Missing Description %": share_of_rows(F.col("description") == NO_DESCRIPTION),
