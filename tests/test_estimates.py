@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import run_sql, tuples, values, write_shop
-from tillwatch.operators import sketches
+from tillwatch.operators import sampling, sketches
 from tillwatch.operators.quantiles import exact_quantile
 from tillwatch.operators.sampling import SAMPLE_COLUMNS, exact_sample, sample_sales
 from tillwatch.plans.shop import Shop
@@ -132,6 +132,31 @@ def test_each_catalog_row_of_a_repeated_code_has_the_same_chance(spark, tmp_path
     assert Counter(name for name, _ in drawn) == pytest.approx(dict.fromkeys([*"xyz", None], 500), abs=70)
 
 
+@pytest.fixture(scope="module")
+def repetitive_shop(tmp_path_factory):
+    """24,000 lines: single ones, small and large groups of copies, and two codes that are listed repeatedly."""
+    lines = [{"invoice_no": str(number // 2), "stock_code": f"P{number % 99}"} for number in range(18_000)]
+    lines += [{"invoice_no": f"R{number % 500}"} for number in range(3000)] + [{"invoice_no": None}] * 3000
+    catalog = [{"stock_code": "P1" if number < 2 else "P2", "supplier": str(number)} for number in range(30)]
+    return write_shop(tmp_path_factory.mktemp("repetitive"), invoice_lines=lines, product_catalog=catalog)
+
+
+def test_lines_that_cannot_be_drawn_are_not_shuffled(spark, repetitive_shop, monkeypatch):
+    shuffled, draw = [], sampling._draw
+    monkeypatch.setattr(sampling, "_draw", lambda rows, *given: shuffled.append(rows.count()) or draw(rows, *given))
+    assert sample_sales(Shop(spark, repetitive_shop).costed, 200).count() == 200
+    assert 0 < sum(shuffled) < 24_000 / 10
+
+
+@pytest.mark.parametrize("large_groups", [10, 3000, 1_000_000])
+def test_leaving_out_hopeless_lines_does_not_change_the_sample(spark, repetitive_shop, monkeypatch, large_groups):
+    costed = Shop(spark, repetitive_shop).costed
+    monkeypatch.setattr(sampling, "_LARGE_GROUPS", large_groups)
+    drawn = Counter(tuples(sample_sales(costed, 500)))
+    monkeypatch.setattr(sampling, "_contenders", lambda lines, *_: sampling._marked(lines))
+    assert drawn == Counter(tuples(sample_sales(costed, 500))) and drawn.total() == 500
+
+
 def test_daily_order_sketches_are_saved_and_answer_the_query_alone(spark, store, awkward_shop):
     estimates = tuples(kpis.approx_order_volume(spark, awkward_shop, store.root))
     saved = store.read("daily_order_sketches")

@@ -122,6 +122,14 @@ def test_lines_are_summed_before_a_large_catalog_is_joined(spark, awkward_shop,
     assert_same_rows(result, run_sql(awkward_shop, statement(name))[1])
 
 
+def test_supplier_kpis_read_and_join_the_lines_once_with_a_large_catalog(spark, awkward_shop, plan_of, no_broadcast):
+    result = Shop(spark, awkward_shop).supplier_weekly_kpis
+    plan = plan_of(result)
+    assert len(re.findall("ReadSchema: .*quantity", plan)) == 1
+    assert count_nodes(plan, "(?:SortMergeJoin|ShuffledHashJoin)") == 1
+    assert_same_rows(result, run_sql(awkward_shop, statement("supplier_weekly_kpis"))[1])
+
+
 def test_a_refresh_with_a_large_catalog_looks_for_hot_codes_once(spark, store, awkward_shop, request, monkeypatch):
     sample, probes, probe = tuples(QUERIES["sales_sample"](spark, awkward_shop)), [], joins.hot_keys
     request.getfixturevalue("no_broadcast")

@@ -2,6 +2,7 @@
 
 Cost is linear in a product's units and revenue. So where the catalog is too large to broadcast, the lines are first
 summed per group and code, and only those sums are joined. A best seller is then one row per group, like any other.
+Distinct counts per supplier or category cannot be summed first, and join the lines once, with best sellers spread out.
 """
 
 from __future__ import annotations
@@ -93,22 +94,22 @@ class CostedSales:
         counts = [name for name in measures if name in DISTINCT_COUNTS]
         if self._is_small or not counts:
             return self.cells(grain).groupBy(*grain).agg(*cell_measures(*measures))
+        counted_by = [*grain, *map(DISTINCT_COUNTS.get, counts)]
+        if not set(PRODUCT_LABELS).isdisjoint(grain):
+            # Counting per label needs the product of every line, so the sums come from that same join.
+            catalog = self._costs(grain).hint("shuffle_hash")
+            matched = self.look_up(self._single_lines(), catalog, *_line_columns(counted_by))
+            return self._with_cost(matched).groupBy(*grain).agg(*cell_measures(*measures))
         group = F.struct(*grain).alias("group")
         sums = self.totals(grain, *[name for name in measures if name not in counts])
-        baskets = self.combinations([*grain, *map(DISTINCT_COUNTS.get, counts)])
-        counted = baskets.groupBy(*grain).agg(*sales_measures(*counts))
+        counted = self.combinations(counted_by).groupBy(*grain).agg(*sales_measures(*counts))
         return sums.select(group, "*").join(counted.select(group, *counts), "group").select(*grain, *measures)
 
     def cells(self, grain: Sequence[str] = ()) -> DataFrame:
         """Rows with the grain, all sums and ``total_cost``: single lines if the catalog is small, else their sums."""
-        catalog = self._listed(grain, "cost_price").agg(
-            F.count("*").alias("listings"),
-            F.count("cost_price").alias("known_costs"),
-            stable_sum("cost_price").alias("known_cost_total"),
-        )
+        catalog = self._costs(grain)
         if self._is_small:
-            single = self.lines.withColumns({name: value() for name, value in _SUMS.items()})
-            matched = single.join(F.broadcast(catalog), "stock_code", "left")
+            matched = self._single_lines().join(F.broadcast(catalog), "stock_code", "left")
         else:
             summed = self.lines.groupBy(*_line_columns(grain)).agg(*sales_measures(*_SUMS))
             # Dates, countries and labels make few groups per code, whereas invoices make one per sale.
@@ -116,10 +117,7 @@ class CostedSales:
                 matched = self.look_up(summed, catalog, "invoice_no")
             else:
                 matched = summed.join(catalog, "stock_code", "left")
-        listings = F.coalesce("listings", F.lit(1))
-        known = (F.col("units_sold") + F.col("return_units")) * F.coalesce("known_cost_total", F.lit(0.0))
-        estimated = (listings - F.coalesce("known_costs", F.lit(0))) * F.col("gross_revenue") * self.cost_ratio
-        return matched.withColumns({name: F.col(name) * listings for name in _SUMS} | {"total_cost": known + estimated})
+        return self._with_cost(matched)
 
     def combinations(self, columns: Sequence[str]) -> DataFrame:
         """The distinct combinations of these columns of the lines and labels of their products."""
@@ -144,6 +142,23 @@ class CostedSales:
         joined = [name for name in self.products.columns if name in ("stock_code", "cost_price", *PRODUCT_LABELS)]
         return fits_broadcast(self.products.select(*joined))
 
+    def _single_lines(self) -> DataFrame:
+        return self.lines.withColumns({name: value() for name, value in _SUMS.items()})
+
+    def _costs(self, grain: Sequence[str]) -> DataFrame:
+        return self._listed(grain, "cost_price").agg(
+            F.count("*").alias("listings"),
+            F.count("cost_price").alias("known_costs"),
+            stable_sum("cost_price").alias("known_cost_total"),
+        )
+
+    def _with_cost(self, matched: DataFrame) -> DataFrame:
+        """Count the sums once per listing of their code, and add ``total_cost``."""
+        listings = F.coalesce("listings", F.lit(1))
+        known = (F.col("units_sold") + F.col("return_units")) * F.coalesce("known_cost_total", F.lit(0.0))
+        estimated = (listings - F.coalesce("known_costs", F.lit(0))) * F.col("gross_revenue") * self.cost_ratio
+        return matched.withColumns({name: F.col(name) * listings for name in _SUMS} | {"total_cost": known + estimated})
+
     def _listed(self, grain: Sequence[str], *values: str) -> GroupedData:
         """The catalog grouped by code and wanted labels, so that a code listed many times adds no rows."""
         names = ["stock_code", *[name for name in grain if name in PRODUCT_LABELS]]

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.aggregates import whole_sum
 from tillwatch.functions.numbers import row_fingerprint, seeded_uniform
 from tillwatch.operators.costing import PRODUCT_LABELS, CostedSales
 from tillwatch.sources.scratch import materialize
@@ -28,18 +29,30 @@ SAMPLE_COLUMNS = (
     "category_clean",
 )
 
+# No more group sizes than this are broadcast. Smaller groups share one upper bound, which changes no result.
+_LARGE_GROUPS = 1_000_000
+
 
 def sample_sales(costed: CostedSales, size: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED) -> DataFrame:
     """A uniform sample of enriched sales lines, small enough for ad-hoc SQL.
 
-    The draw is among clean lines, each with one chance per catalog row of its code. Only winners are enriched.
+    The draw is among clean lines, each with one chance per catalog row of its code. Lines that cannot win are left
+    out before the shuffle, and only winners are enriched.
     """
-    lines = _marked(costed.lines.select(*[name for name in SAMPLE_COLUMNS if name not in PRODUCT_LABELS]))
-    products = costed.products.select("stock_code", *PRODUCT_LABELS)
-    repeated = products.groupBy("stock_code").agg(F.count("*").alias("_variants")).where(F.col("_variants") > 1)
-    equal_lines = lines.groupBy("_fingerprint", "stock_code").agg(F.count("*").alias("_copies"))
+    columns = [name for name in SAMPLE_COLUMNS if name not in PRODUCT_LABELS]
+    lines, products = costed.lines.select(*columns), costed.products.select("stock_code", *PRODUCT_LABELS)
+    repeated = materialize(products.groupBy("stock_code").agg(F.count("*").alias("_variants")).where("_variants > 1"))
+    total = lines.count()
+    cut = _cut(size, total)
+    # Grouping by an amount would turn -0.0 into 0.0.
+    amounts = [name for name, sql_type in lines.dtypes if sql_type == "double"]
+    equal_lines = (
+        _contenders(lines, total, repeated, cut, seed)
+        .groupBy("_fingerprint", *[name for name in columns if name not in amounts])
+        .agg(F.count("*").alias("_copies"), *[F.min(name).alias(name) for name in amounts])
+    )
     candidates = costed.look_up(equal_lines, repeated, "_fingerprint").fillna({"_variants": 1})
-    drawn = materialize(_pick_up(lines, _draw(candidates, size, costed.lines.count(), seed)))
+    drawn = materialize(_draw(candidates, size, cut, seed).select(*columns, "_variant"))
     variant = F.row_number().over(Window.partitionBy("stock_code").orderBy(*PRODUCT_LABELS)) - 1
     listings = products.join(F.broadcast(drawn), "stock_code", "left_semi").withColumn("_variant", variant)
     return drawn.join(listings, ["stock_code", "_variant"], "left").select(*SAMPLE_COLUMNS)
@@ -54,7 +67,7 @@ def exact_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """
     marked = _marked(rows)
     candidates = marked.groupBy("_fingerprint").agg(F.count("*").alias("_copies"), F.lit(1).alias("_variants"))
-    return _pick_up(marked, _draw(candidates, size, rows.count(), seed)).drop("_variant")
+    return _pick_up(marked, _draw(candidates, size, _cut(size, rows.count()), seed))
 
 
 def tickets_needed(size: int) -> float:
@@ -66,32 +79,60 @@ def _marked(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_fingerprint", row_fingerprint(*rows.columns))
 
 
-def _draw(candidates: DataFrame, size: int, least_total: int, seed: int) -> DataFrame:
-    """The variants in which each fingerprint is ``_drawn``, when the lowest tickets win.
+def _cut(size: int, least_total: int) -> float:
+    return min(tickets_needed(size) / max(least_total, 1), 1.0)
+
+
+def _ticket(number: Column, tickets: Column, seed: int) -> Column:
+    return (number + seeded_uniform(seed, "_fingerprint", number.cast("bigint"))) / tickets
+
+
+def _contenders(lines: DataFrame, total: int, repeated: DataFrame, cut: float, seed: int) -> DataFrame:
+    """All copies of the lines that may hold a ticket below the cut, with their fingerprints.
+
+    The more tickets a line has, the lower its first one. It has no more copies than its invoice has lines, and
+    invoices are far cheaper to count, so a line that would lose even with that many copies need not be counted.
+    """
+    marked = _marked(lines).withColumn("_invoice", F.hash("invoice_no", "invoice_date"))
+    invoices = marked.groupBy("_invoice").agg(F.count("*").alias("_copies"))
+    (listings,) = repeated.agg(whole_sum("_variants")).first()
+    bounded = _with_upper_bound(marked, invoices, "_invoice", "_copies", total)
+    bounded = _with_upper_bound(bounded, repeated, "stock_code", "_variants", listings)
+    lowest = _ticket(F.lit(0), F.col("_copies") * F.col("_variants"), seed)
+    return bounded.where(lowest <= cut).select(*lines.columns, "_fingerprint")
+
+
+def _with_upper_bound(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """Give each row at least the ``size`` of its group, where the sizes of all groups add up to ``total``."""
+    ordinary = max(math.ceil(total / _LARGE_GROUPS), 1)
+    return rows.join(F.broadcast(groups.where(F.col(size) > ordinary)), key, "left").fillna({size: ordinary})
+
+
+def _draw(candidates: DataFrame, size: int, cut: float, seed: int) -> DataFrame:
+    """The candidate and ``_variant`` of each of the ``size`` lowest tickets.
 
     Every copy of every variant holds a ticket. Those of one fingerprint are spread evenly over [0, 1), so only the
     ones below the cut have to be made, however many copies there are. They go to the variants in turn, from a
     random one.
     """
     tickets, number = F.col("_copies") * F.col("_variants"), F.col("_number")
-    cut = min(tickets_needed(size) / max(least_total, 1), 1.0)
     first_variant = F.floor(seeded_uniform(seed, "_fingerprint") * F.col("_variants"))
     return (
         candidates.withColumn("_number", F.explode(F.sequence(F.lit(0), F.ceil(tickets * cut) - 1)))
-        .withColumn("_ticket", (number + seeded_uniform(seed, "_fingerprint", number)) / tickets)
+        .withColumn("_ticket", _ticket(number, tickets, seed))
         .where(F.col("_ticket") <= cut)
         .orderBy("_ticket", "_fingerprint")
         .limit(size)
-        .groupBy("_fingerprint")
-        .agg(F.sort_array(F.collect_list((first_variant + number) % F.col("_variants"))).alias("_drawn"))
+        .withColumn("_variant", (first_variant + number) % F.col("_variants"))
     )
 
 
-def _pick_up(marked: DataFrame, winners: DataFrame) -> DataFrame:
-    """One row for every winning ticket, with its ``_variant``."""
+def _pick_up(marked: DataFrame, drawn: DataFrame) -> DataFrame:
+    """One row for every winning ticket."""
+    winners = drawn.groupBy("_fingerprint").agg(F.count("*").cast("int").alias("_wins"))
     return (
         marked.join(F.broadcast(winners), "_fingerprint")
-        .groupBy("_fingerprint", "_drawn")
+        .groupBy("_fingerprint", "_wins")
         .agg(F.min(F.struct(*marked.drop("_fingerprint").columns)).alias("_row"))
-        .select("_row.*", F.explode("_drawn").alias("_variant"))
+        .select(F.inline(F.array_repeat("_row", F.col("_wins"))))
     )
