@@ -35,6 +35,19 @@ def count_nodes(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def shuffled_bytes(table):
+    """The bytes that all shuffles write while the table is computed."""
+
+    def written(step):
+        if step.nodeName().endswith("QueryStage"):
+            return written(step.plan())
+        own = step.metrics().apply("shuffleBytesWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(written(step.children().apply(number)) for number in range(step.children().size()))
+
+    table.collect()
+    return written(table._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def steps_on_single_lines(table):
     """The kinds of plan steps from a scan of the invoice lines to the first aggregate above it, with their text."""
     found = defaultdict(str)
@@ -130,6 +143,18 @@ def test_supplier_kpis_read_and_join_the_lines_once_with_a_large_catalog(spark,
     assert_same_rows(result, run_sql(awkward_shop, statement("supplier_weekly_kpis"))[1])
 
 
+def test_supplier_sums_are_not_shuffled_once_per_order(spark, tmp_path):
+    def shuffled_with(prices):
+        lines = [{"invoice_no": str(number), "unit_price": 1 + number % prices / 100} for number in range(20_000)]
+        lines.append({"invoice_no": None})
+        data_dir = write_shop(tmp_path / str(prices), invoice_lines=lines, product_catalog=[{}])
+        expected = run_sql(data_dir, statement("supplier_weekly_kpis"))[1]
+        assert_same_rows(Shop(spark, data_dir).supplier_weekly_kpis, expected)
+        return shuffled_bytes(Shop(spark, data_dir).supplier_weekly_kpis)
+
+    assert 0 < shuffled_with(prices=20_000) < 1.1 * shuffled_with(prices=1)
+
+
 def test_a_refresh_with_a_large_catalog_looks_for_hot_codes_once(spark, store, awkward_shop, request, monkeypatch):
     sample, probes, probe = tuples(QUERIES["sales_sample"](spark, awkward_shop)), [], joins.hot_keys
     request.getfixturevalue("no_broadcast")

@@ -92,14 +92,14 @@ class CostedSales:
     def totals(self, grain: Sequence[str], *measures: str) -> DataFrame:
         """The measures per ``grain``."""
         counts = [name for name in measures if name in DISTINCT_COUNTS]
+        identifiers = [DISTINCT_COUNTS[name] for name in counts]
+        counted_by = [*grain, *identifiers]
+        if counts and not set(PRODUCT_LABELS).isdisjoint(grain):
+            # Counting per label needs the product of every line, so the sums come from that same join.
+            lines = self.cells(grain) if self._is_small else self._shuffled_lines(counted_by)
+            return _sums_apart(lines, grain, identifiers).groupBy(*grain).agg(*cell_measures(*measures))
         if self._is_small or not counts:
             return self.cells(grain).groupBy(*grain).agg(*cell_measures(*measures))
-        counted_by = [*grain, *map(DISTINCT_COUNTS.get, counts)]
-        if not set(PRODUCT_LABELS).isdisjoint(grain):
-            # Counting per label needs the product of every line, so the sums come from that same join.
-            catalog = self._costs(grain).hint("shuffle_hash")
-            matched = self.look_up(self._single_lines(), catalog, *_line_columns(counted_by))
-            return self._with_cost(matched).groupBy(*grain).agg(*cell_measures(*measures))
         group = F.struct(*grain).alias("group")
         sums = self.totals(grain, *[name for name in measures if name not in counts])
         counted = self.combinations(counted_by).groupBy(*grain).agg(*sales_measures(*counts))
@@ -145,6 +145,11 @@ class CostedSales:
     def _single_lines(self) -> DataFrame:
         return self.lines.withColumns({name: value() for name, value in _SUMS.items()})
 
+    def _shuffled_lines(self, columns: Sequence[str]) -> DataFrame:
+        """Single lines with their sums, their cost and the labels among ``columns``, from a large catalog."""
+        catalog = self._costs(columns).hint("shuffle_hash")
+        return self._with_cost(self.look_up(self._single_lines(), catalog, *_line_columns(columns)))
+
     def _costs(self, grain: Sequence[str]) -> DataFrame:
         return self._listed(grain, "cost_price").agg(
             F.count("*").alias("listings"),
@@ -167,6 +172,17 @@ class CostedSales:
         return (products.coalesce(1) if self._is_small else products).groupBy(*names)
 
 
+def _sums_apart(lines: DataFrame, grain: Sequence[str], identifiers: Sequence[str]) -> DataFrame:
+    """Each line as two rows, one with its sums and one with its identifiers.
+
+    A distinct count shuffles a row per group and identifier, which per label is nearly one per line. Kept apart, the
+    sums are added up per group before that shuffle, instead of travelling with each of those rows.
+    """
+    sums = {name: F.when(F.col("_has_sums"), F.col(name)) for name in (*_SUMS, "total_cost")}
+    counted = {name: F.when(~F.col("_has_sums"), F.col(name)) for name in identifiers if name not in grain}
+    return lines.withColumn("_has_sums", F.explode(F.lit([True, False]))).withColumns(sums | counted)
+
+
 def _line_columns(grain: Sequence[str]) -> list[str]:
     return ["stock_code", *[name for name in grain if name not in ("stock_code", *PRODUCT_LABELS)]]
 
