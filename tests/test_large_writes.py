@@ -7,6 +7,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, noon, raw_rows, run_sql, write_shop
+from tillwatch.plans import stages
+from tillwatch.plans.shop import Shop
 from tillwatch.queries import all_queries
 from tillwatch.queries.sql import statement
 from tillwatch.sources import schemas
@@ -57,6 +59,29 @@ def test_lines_that_fill_their_files_are_saved_without_a_shuffle(spark, mixed_sh
     assert "FileScan" in plan and "Exchange" not in plan
 
 
+@pytest.mark.parametrize(("lines_per_file", "lines_per_task", "tasks"), [(160, 10_000, 2), (25_000, 2100, 3)])
+def test_lines_in_no_date_order_get_few_files_without_a_shuffle(
+    spark, store, tmp_path, monkeypatch, capsys, lines_per_file, lines_per_task, tasks
+):
+    def explained_write(table, rows, **options):
+        rows.explain()
+        return TableStore.write(store, table, rows, **options)
+
+    lines = raw_rows(spark, schemas.INVOICE_LINES, [{"invoice_date": noon(number % 600)} for number in range(6000)])
+    lines.repartition(16).write.parquet(str(tmp_path / "raw" / "invoice_lines.parquet"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "128m")
+    shop = Shop(session, tmp_path / "raw")
+    monkeypatch.setattr(stages, "_LINES_PER_FILE", lines_per_file)
+    monkeypatch.setattr(stages, "_LINES_PER_MERGED_TASK", lines_per_task, raising=False)
+    monkeypatch.setattr(store, "write", explained_write)
+    saved = stages.save_clean_sales(shop, store)
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
+    assert len(saved.inputFiles()) == 20 * tasks
+    assert_same_rows(saved, shop.sales_clean)
+
+
 @pytest.mark.parametrize(("chosen", "used"), [(None, "32"), ("0", "0")])
 def test_a_partitioned_write_keeps_files_open_unless_told_otherwise(spark, store, monkeypatch, chosen, used):
     session, seen, save = spark.newSession(), [], DataFrameWriter.save

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping
 from functools import partial
 
@@ -46,8 +47,9 @@ _LOGGED_ALERTS = 15
 _LOGGED_CAUSES = 12
 # Late rows put a few months into every task even when the input is in date order.
 _FILES_PER_TASK = 4
-# Shuffling the lines takes several times the disk of the saved table, which only files smaller than this justify.
+# Tasks that would write smaller files are merged, but only up to a size at which they still end soon.
 _LINES_PER_FILE = 25_000
+_LINES_PER_MERGED_TASK = 1_000_000
 
 
 def save_from_sources(shop: Shop, store: TableStore, *names: str) -> dict[str, DataFrame]:
@@ -68,9 +70,7 @@ def save_from_sources(shop: Shop, store: TableStore, *names: str) -> dict[str, D
 def save_clean_sales(shop: Shop, store: TableStore) -> DataFrame:
     """Save the clean sales by month. Lines read and dropped are counted on the way, logged and kept with them."""
     audit, lines = Observation(), shop.raw(schemas.INVOICE_LINES)
-    if _scatters_small_files(lines):
-        lines = lines.withColumn("_month", F.trunc("invoice_date", "month")).hint("rebalance", "_month").drop("_month")
-    sales = cleaning.clean_sales(lines, audit)
+    sales = cleaning.clean_sales(_merge_small_tasks(lines), audit)
     saved = store.write("sales_clean", sales, partition_by=["year_month"])
     store.annotate("sales_clean", audit.get)
     report_dropped(audit.get)
@@ -164,15 +164,21 @@ def _saved_costed_sales(store: TableStore, settings: Settings) -> CostedSales:
     return CostedSales(store.read("sales_clean"), store.read("products_clean"), settings.cost_ratio)
 
 
-def _scatters_small_files(lines: DataFrame) -> bool:
-    """Whether the tasks hold so many months, and so few lines of each, that they would write a mass of small files."""
+def _merge_small_tasks(lines: DataFrame) -> DataFrame:
+    """Merge tasks that hold so many months, and so few lines of each, that they would write a mass of small files.
+
+    A shuffle by month would give few files too, but takes several times the disk of the saved table.
+    """
     if len(lines.inputFiles()) == 1:
-        return False
+        return lines
     pairs = lines.select(F.spark_partition_id().alias("task"), F.trunc("invoice_date", "month").alias("month"))
     sizes = pairs.groupBy(*pairs.columns).count()
     layout = sizes.agg(F.count("*"), F.avg("count"), *map(F.count_distinct, pairs.columns))
     written, mean_lines, tasks, months = layout.first()
-    return written > _FILES_PER_TASK * (tasks + months) and mean_lines < _LINES_PER_FILE
+    if written <= _FILES_PER_TASK * (tasks + months) or mean_lines >= _LINES_PER_FILE:
+        return lines
+    lines_per_task = min(months * _LINES_PER_FILE, _LINES_PER_MERGED_TASK)
+    return lines.coalesce(math.ceil(written * mean_lines / lines_per_task))
 
 
 def _log_preview(title: str, first_rows: DataFrame) -> None:
