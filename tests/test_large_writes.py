@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -98,6 +101,17 @@ def test_a_partitioned_write_keeps_files_open_unless_told_otherwise(spark, store
     assert seen == [used] and session.conf.get(OPEN_FILES, None) == chosen
 
 
+@pytest.mark.parametrize(("chosen", "used"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_partitioned_tables_are_saved_with_zstandard_unless_told_otherwise(spark, store, chosen, used):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    rows = session.range(400).withColumn("month", F.col("id") % 2)
+    assert_same_rows(store.write("table", rows, partition_by=["month"]), rows)
+    footers = map(pq.read_metadata, Path(store.path("table")).glob("*/*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {used}
+
+
 def test_the_quality_report_does_not_copy_the_lines_for_each_distinct_count(spark, awkward_shop, capsys):
     report = all_queries()["dq_sales"](spark, awkward_shop)
     report.explain("formatted")

@@ -30,6 +30,8 @@ _WRITE_OPTIONS = {"csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "i
 _READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": "true", "nullValue": chr(0xFFFF)}}
 # With a file open per folder, a task need not sort and spill its rows. Beyond so many folders, it sorts the rest.
 _PARTITIONED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# Partitioned tables are the large ones, and Spark's default codec, Snappy, takes more disk for the same rows.
+_PARTITIONED_CODEC = "zstd"
 
 
 class MissingTableError(LookupError):
@@ -84,7 +86,7 @@ class TableStore:
                 mode="overwrite",
                 partitionBy=list(partition_by) or None,
                 partitionOverwriteMode="static",
-                **_WRITE_OPTIONS.get(file_format, {}),
+                **_write_options(rows.sparkSession, file_format, partition_by),
             )
         manifest = {
             "write_id": uuid.uuid4().hex,
@@ -146,3 +148,9 @@ class TableStore:
         if manifest is None:
             raise MissingTableError(f"Table {name} is missing from {self.root} or was only partly written.")
         return manifest
+
+
+def _write_options(spark: SparkSession, file_format: str, partition_by: Sequence[str]) -> dict[str, str]:
+    if file_format == "parquet" and partition_by:
+        return {"compression": spark.conf.get("spark.sql.parquet.compression.codec", _PARTITIONED_CODEC)}
+    return _WRITE_OPTIONS.get(file_format, {})
