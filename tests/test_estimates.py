@@ -148,6 +148,15 @@ def test_lines_that_cannot_be_drawn_are_not_shuffled(spark, repetitive_shop, mon
     assert 0 < sum(shuffled) < 24_000 / 10
 
 
+def test_lines_enter_the_draw_without_their_contents(spark, repetitive_shop, monkeypatch, capsys):
+    costed, draw = Shop(spark, repetitive_shop).costed, sampling._draw
+    monkeypatch.setattr(sampling, "_draw", lambda rows, *given: rows.explain() or draw(rows, *given))
+    drawn = sample_sales(costed, 200).drop("supplier_clean", "category_clean")
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("invoice_no" in line or "customer_id" in line for line in shuffles)
+    assert drawn.count() == 200 and set(tuples(drawn)) <= set(tuples(costed.lines, *drawn.columns))
+
+
 @pytest.mark.parametrize("large_groups", [10, 3000, 1_000_000])
 def test_leaving_out_hopeless_lines_does_not_change_the_sample(spark, repetitive_shop, monkeypatch, large_groups):
     costed = Shop(spark, repetitive_shop).costed

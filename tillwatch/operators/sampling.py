@@ -37,22 +37,26 @@ def sample_sales(costed: CostedSales, size: int = SAMPLE_ROWS, seed: int = SAMPL
     """A uniform sample of enriched sales lines, small enough for ad-hoc SQL.
 
     The draw is among clean lines, each with one chance per catalog row of its code. Lines that cannot win are left
-    out before the shuffle, and only winners are enriched.
+    out before the shuffle, the others send only their fingerprint and code, and only winners are fetched and enriched.
     """
     columns = [name for name in SAMPLE_COLUMNS if name not in PRODUCT_LABELS]
     lines, products = costed.lines.select(*columns), costed.products.select("stock_code", *PRODUCT_LABELS)
     repeated = materialize(products.groupBy("stock_code").agg(F.count("*").alias("_variants")).where("_variants > 1"))
     total = lines.count()
     cut = _cut(size, total)
+    key = ["_fingerprint", "stock_code"]
+    equal_lines = _contenders(lines, total, repeated, cut, seed).groupBy(*key).agg(F.count("*").alias("_copies"))
+    candidates = costed.look_up(equal_lines, repeated, "_fingerprint").fillna({"_variants": 1})
+    winners = materialize(_draw(candidates, size, cut, seed).select(*key, "_variant"))
     # Grouping by an amount would turn -0.0 into 0.0.
     amounts = [name for name, sql_type in lines.dtypes if sql_type == "double"]
-    equal_lines = (
-        _contenders(lines, total, repeated, cut, seed)
+    winning_lines = (
+        _marked(lines)
+        .join(F.broadcast(winners), "_fingerprint", "left_semi")
         .groupBy("_fingerprint", *[name for name in columns if name not in amounts])
-        .agg(F.count("*").alias("_copies"), *[F.min(name).alias(name) for name in amounts])
+        .agg(*[F.min(name).alias(name) for name in amounts])
     )
-    candidates = costed.look_up(equal_lines, repeated, "_fingerprint").fillna({"_variants": 1})
-    drawn = materialize(_draw(candidates, size, cut, seed).select(*columns, "_variant"))
+    drawn = materialize(winning_lines.join(F.broadcast(winners), key).select(*columns, "_variant"))
     variant = F.row_number().over(Window.partitionBy("stock_code").orderBy(*PRODUCT_LABELS)) - 1
     listings = products.join(F.broadcast(drawn), "stock_code", "left_semi").withColumn("_variant", variant)
     return drawn.join(listings, ["stock_code", "_variant"], "left").select(*SAMPLE_COLUMNS)
