@@ -155,6 +155,13 @@ def test_supplier_sums_are_not_shuffled_once_per_order(spark, tmp_path):
     assert 0 < shuffled_with(prices=20_000) < 1.1 * shuffled_with(prices=1)
 
 
+def test_lines_are_shuffled_to_a_large_catalog_without_derived_amounts(spark, awkward_shop, plan_of, no_broadcast):
+    plan = plan_of(Shop(spark, awkward_shop).supplier_weekly_kpis)
+    shuffles = re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
+    (lines,) = [set(re.findall(r"(\w+)#", text)) for text in shuffles if "invoice_no" in text and "_salt" in text]
+    assert lines == {"stock_code", "_salt", "year_week", "invoice_no", "quantity", "unit_price"}
+
+
 def test_a_refresh_with_a_large_catalog_looks_for_hot_codes_once(spark, store, awkward_shop, request, monkeypatch):
     sample, probes, probe = tuples(QUERIES["sales_sample"](spark, awkward_shop)), [], joins.hot_keys
     request.getfixturevalue("no_broadcast")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillwatch.functions.aggregates import stable_sum, whole_sum
-from tillwatch.operators.cleaning import COST_RATIO
+from tillwatch.operators.cleaning import COST_RATIO, line_amounts
 from tillwatch.operators.joins import fits_broadcast, hot_keys, salted_left_join
 
 PRODUCT_LABELS = ("supplier_clean", "category_clean")
@@ -109,7 +109,7 @@ class CostedSales:
         """Rows with the grain, all sums and ``total_cost``: single lines if the catalog is small, else their sums."""
         catalog = self._costs(grain)
         if self._is_small:
-            matched = self._single_lines().join(F.broadcast(catalog), "stock_code", "left")
+            matched = _with_sums(self.lines).join(F.broadcast(catalog), "stock_code", "left")
         else:
             summed = self.lines.groupBy(*_line_columns(grain)).agg(*sales_measures(*_SUMS))
             # Dates, countries and labels make few groups per code, whereas invoices make one per sale.
@@ -142,13 +142,11 @@ class CostedSales:
         joined = [name for name in self.products.columns if name in ("stock_code", "cost_price", *PRODUCT_LABELS)]
         return fits_broadcast(self.products.select(*joined))
 
-    def _single_lines(self) -> DataFrame:
-        return self.lines.withColumns({name: value() for name, value in _SUMS.items()})
-
     def _shuffled_lines(self, columns: Sequence[str]) -> DataFrame:
         """Single lines with their sums, their cost and the labels among ``columns``, from a large catalog."""
-        catalog = self._costs(columns).hint("shuffle_hash")
-        return self._with_cost(self.look_up(self._single_lines(), catalog, *_line_columns(columns)))
+        matched = self.look_up(self.lines, self._costs(columns).hint("shuffle_hash"), *_line_columns(columns))
+        # Amounts follow from quantity and price, so working them out again keeps them out of the shuffle.
+        return self._with_cost(_with_sums(line_amounts(matched)))
 
     def _costs(self, grain: Sequence[str]) -> DataFrame:
         return self._listed(grain, "cost_price").agg(
@@ -172,6 +170,10 @@ class CostedSales:
         return (products.coalesce(1) if self._is_small else products).groupBy(*names)
 
 
+def _with_sums(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({name: value() for name, value in _SUMS.items()})
+
+
 def _sums_apart(lines: DataFrame, grain: Sequence[str], identifiers: Sequence[str]) -> DataFrame:
     """Each line as two rows, one with its sums and one with its identifiers.
 
