@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,26 +35,35 @@ SAMPLE_COLUMNS = (
 _LARGE_GROUPS = 1_000_000
 
 
-def sample_sales(costed: CostedSales, size: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED) -> DataFrame:
+def sample_sales(
+    costed: CostedSales,
+    size: int = SAMPLE_ROWS,
+    seed: int = SAMPLE_SEED,
+    hot_codes: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
     """A uniform sample of enriched sales lines, small enough for ad-hoc SQL.
 
-    The draw is among clean lines, each with one chance per catalog row of its code. Lines that cannot win are left
-    out before the shuffle, the others send only their fingerprint and code, and only winners are fetched and enriched.
+    The draw is among clean lines, each with one chance per catalog row of its code. One pass sets aside the lines
+    that can still win, and all later steps read only those. They are shuffled as fingerprint and code, and only winners
+    are enriched. Best sellers are looked for among them too, unless the caller shares its own ``hot_codes``.
     """
     columns = [name for name in SAMPLE_COLUMNS if name not in PRODUCT_LABELS]
     lines, products = costed.lines.select(*columns), costed.products.select("stock_code", *PRODUCT_LABELS)
     repeated = materialize(products.groupBy("stock_code").agg(F.count("*").alias("_variants")).where("_variants > 1"))
     total = lines.count()
     cut = _cut(size, total)
+    (repeats,) = repeated.agg(whole_sum("_variants")).first()
+    may_win = partial(_may_win, repeated=repeated, repeats=repeats, cut=cut, seed=seed)
     key = ["_fingerprint", "stock_code"]
-    equal_lines = _contenders(lines, total, repeated, cut, seed).groupBy(*key).agg(F.count("*").alias("_copies"))
-    candidates = costed.look_up(equal_lines, repeated, "_fingerprint").fillna({"_variants": 1})
+    contenders = materialize(_contenders(lines, total, may_win))
+    equal_lines = may_win(contenders.groupBy(*key).agg(F.count("*").alias("_copies")))
+    shortlist = CostedSales(contenders, costed.products, costed.cost_ratio, hot_codes)
+    candidates = shortlist.look_up(equal_lines, repeated, "_fingerprint").fillna({"_variants": 1})
     winners = materialize(_draw(candidates, size, cut, seed).select(*key, "_variant"))
     # Grouping by an amount would turn -0.0 into 0.0.
     amounts = [name for name, sql_type in lines.dtypes if sql_type == "double"]
     winning_lines = (
-        _marked(lines)
-        .join(F.broadcast(winners), "_fingerprint", "left_semi")
+        contenders.join(F.broadcast(winners), "_fingerprint", "left_semi")
         .groupBy("_fingerprint", *[name for name in columns if name not in amounts])
         .agg(*[F.min(name).alias(name) for name in amounts])
     )
@@ -91,7 +102,7 @@ def _ticket(number: Column, tickets: Column, seed: int) -> Column:
     return (number + seeded_uniform(seed, "_fingerprint", number.cast("bigint"))) / tickets
 
 
-def _contenders(lines: DataFrame, total: int, repeated: DataFrame, cut: float, seed: int) -> DataFrame:
+def _contenders(lines: DataFrame, total: int, may_win: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """All copies of the lines that may hold a ticket below the cut, with their fingerprints.
 
     The more tickets a line has, the lower its first one. It has no more copies than its invoice has lines, and
@@ -99,11 +110,15 @@ def _contenders(lines: DataFrame, total: int, repeated: DataFrame, cut: float, s
     """
     marked = _marked(lines).withColumn("_invoice", F.hash("invoice_no", "invoice_date"))
     invoices = marked.groupBy("_invoice").agg(F.count("*").alias("_copies"))
-    (listings,) = repeated.agg(whole_sum("_variants")).first()
     bounded = _with_upper_bound(marked, invoices, "_invoice", "_copies", total)
-    bounded = _with_upper_bound(bounded, repeated, "stock_code", "_variants", listings)
+    return may_win(bounded).select(*lines.columns, "_fingerprint")
+
+
+def _may_win(lines: DataFrame, repeated: DataFrame, repeats: int, cut: float, seed: int) -> DataFrame:
+    """The lines whose ``_copies`` may give a ticket below the cut. The ``repeated`` codes have ``repeats`` listings."""
+    bounded = _with_upper_bound(lines, repeated, "stock_code", "_variants", repeats)
     lowest = _ticket(F.lit(0), F.col("_copies") * F.col("_variants"), seed)
-    return bounded.where(lowest <= cut).select(*lines.columns, "_fingerprint")
+    return bounded.where(lowest <= cut).drop("_variants")
 
 
 def _with_upper_bound(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:

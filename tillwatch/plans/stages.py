@@ -100,7 +100,7 @@ def build_kpis(store: TableStore, settings: Settings = Settings()) -> None:
             "daily_kpis": kpis.daily_kpis(costed, returns, sessions, settings.sessions_per_order),
             "supplier_weekly_kpis": kpis.supplier_weekly_kpis(costed).orderBy("year_week", "supplier_clean"),
             "inventory_daily_kpis": kpis.inventory_daily_kpis(store.read("inventory_clean")).orderBy("kpi_date"),
-            "sales_sample": sample_sales(costed),
+            "sales_sample": sample_sales(costed, hot_codes=costed.hot_codes),
         }
     )
     summaries = {
