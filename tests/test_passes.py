@@ -7,10 +7,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import noon, tuples, write_shop
-from tillwatch.operators import sampling
-from tillwatch.operators.costing import CostedSales
+from tests.helpers import assert_same_rows, noon, run_sql, tuples, write_shop
+from tillwatch.operators import kpis, sampling
+from tillwatch.operators.costing import CostedSales, with_invoices
+from tillwatch.plans import stages
 from tillwatch.plans.shop import Shop
+from tillwatch.queries.sql import statement
 
 LINES = 600
 
@@ -64,7 +66,7 @@ def odd_shop(tmp_path_factory):
 def test_winners_and_best_sellers_are_found_without_reading_all_lines_again(spark, plain_shop, passes, no_broadcast):
     shop = Shop(spark, plain_shop)
     assert sampling.sample_sales(CostedSales(passes.watch(shop.sales_clean), shop.catalog), 20).count() == 20
-    assert passes.count() == 3
+    assert passes.count() == 2
 
 
 def test_lines_of_one_large_invoice_do_not_all_reach_the_catalog(spark, tmp_path, monkeypatch):
@@ -74,7 +76,7 @@ def test_lines_of_one_large_invoice_do_not_all_reach_the_catalog(spark, tmp_path
     monkeypatch.setattr(sampling, "_draw", lambda rows, *given: entered.append(rows.count()) or draw(rows, *given))
     drawn = Counter(tuples(sampling.sample_sales(costed, 20)))
     assert entered[0] < 300
-    monkeypatch.setattr(sampling, "_may_win", lambda rows, **_: rows)
+    monkeypatch.setattr(sampling, "_may_win", lambda *_: F.lit(True))
     assert Counter(tuples(sampling.sample_sales(costed, 20))) == drawn and entered[1] == 3000
 
 
@@ -83,7 +85,7 @@ def test_odd_lines_are_drawn_as_if_none_had_been_left_out_early(spark, odd_shop,
     costed = Shop(spark, odd_shop).costed
     monkeypatch.setattr(sampling, "_LARGE_GROUPS", large_groups)
     drawn = Counter(tuples(sampling.sample_sales(costed, 20)))
-    monkeypatch.setattr(sampling, "_may_win", lambda rows, **_: rows)
+    monkeypatch.setattr(sampling, "_may_win", lambda *_: F.lit(True))
     assert Counter(tuples(sampling.sample_sales(costed, 20))) == drawn and drawn.total() == 20
 
 
@@ -92,3 +94,28 @@ def test_a_sample_of_everything_keeps_odd_and_repeated_lines_as_they_are(request
     shop = Shop(spark, request.getfixturevalue(data))
     drawn, whole = tuples(sampling.sample_sales(shop.costed)), tuples(shop.enriched, *sampling.SAMPLE_COLUMNS)
     assert Counter(map(repr, drawn)) == Counter(map(repr, whole))
+
+
+def test_the_kpi_stage_counts_the_invoices_once(spark, store, plain_shop, passes, monkeypatch, no_broadcast):
+    def watched(sales, *others):
+        return CostedSales(passes.watch(sales), *others)
+
+    stages.save_from_sources(Shop(spark, plain_shop), store, *stages.CLEAN_TABLES)
+    monkeypatch.setattr(stages, "CostedSales", watched)
+    stages.build_kpis(store)
+    # Invoices, daily sums, best sellers, supplier sums, and the sample's contenders.
+    assert passes.count() == 5
+    assert_same_rows(store.read("daily_kpis"), run_sql(plain_shop, statement("daily_kpis"))[1])
+
+
+@pytest.mark.parametrize("data", ["odd_shop", "empty_shop"])
+def test_daily_counts_from_the_invoices_are_those_of_the_lines(request, spark, no_broadcast, data):
+    data_dir = request.getfixturevalue(data)
+    daily = kpis.daily_sales(with_invoices(Shop(spark, data_dir).costed))
+    assert_same_rows(daily, run_sql(data_dir, statement("daily_sales"))[1])
+
+
+def test_narrowed_lines_are_not_counted_from_the_invoices_of_all_lines(spark, odd_shop, no_broadcast):
+    invoiced = with_invoices(Shop(spark, odd_shop).costed)
+    for narrowed in (invoiced.where("customer_id = 8"), invoiced.transform(lambda lines: lines.where("quantity < 0"))):
+        assert tuples(kpis.daily_sales(narrowed), "orders", "unique_customers") == [(1, 1)]

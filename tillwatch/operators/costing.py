@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 from tillwatch.functions.aggregates import stable_sum, whole_sum
 from tillwatch.operators.cleaning import COST_RATIO, line_amounts
 from tillwatch.operators.joins import fits_broadcast, hot_keys, salted_left_join
+from tillwatch.sources.scratch import materialize
 
 PRODUCT_LABELS = ("supplier_clean", "category_clean")
 
 # The measures that count distinct values, and the column of each.
 DISTINCT_COUNTS = {"orders": "invoice_no", "unique_customers": "customer_id"}
 
+# An invoice with lines on several days, or for several customers, has a row for each.
+INVOICE_GRAIN = ("sale_date", *DISTINCT_COUNTS.values())
+
 # What one clean line adds to each sum.
 _MONEY = {
     "gross_revenue": lambda: F.col("line_revenue_abs"),
@@ -170,6 +174,36 @@ class CostedSales:
         return (products.coalesce(1) if self._is_small else products).groupBy(*names)
 
 
+@dataclass(kw_only=True)
+class InvoicedSales(CostedSales):
+    """Costed sales with each invoice's ``line_count``, which samples and distinct counts read instead of the lines."""
+
+    invoices: DataFrame
+
+    def where(self, condition: Column | str) -> InvoicedSales:
+        """Only the invoices that meet a condition on the ``INVOICE_GRAIN``, and their lines."""
+        return replace(super().where(condition), invoices=self.invoices.where(condition))
+
+    def transform(self, step: Callable[..., DataFrame], *arguments: Any) -> CostedSales:
+        """The lines after any step. The invoices no longer describe them, and are left behind."""
+        return self._plain(self.lines).transform(step, *arguments)
+
+    def labelled(self, columns: Sequence[str]) -> DataFrame:
+        """Each combination at least once, taken from the invoices if these have all the columns."""
+        return self._plain(self.invoices if set(columns) <= set(INVOICE_GRAIN) else self.lines).labelled(columns)
+
+    def _plain(self, rows: DataFrame) -> CostedSales:
+        return CostedSales(rows, self.products, self.cost_ratio, self.hot_codes)
+
+
+def with_invoices(costed: CostedSales) -> InvoicedSales:
+    """Count the lines of every invoice, unless that has been done."""
+    if isinstance(costed, InvoicedSales):
+        return costed
+    invoices = materialize(costed.lines.groupBy(*INVOICE_GRAIN).agg(F.count("*").alias("line_count")))
+    return InvoicedSales(costed.lines, costed.products, costed.cost_ratio, costed.hot_codes, invoices=invoices)
+
+
 def _with_sums(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: value() for name, value in _SUMS.items()})
 

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.aggregates import whole_sum
 from tillwatch.functions.numbers import row_fingerprint, seeded_uniform
-from tillwatch.operators.costing import PRODUCT_LABELS, CostedSales
+from tillwatch.operators.costing import INVOICE_GRAIN, PRODUCT_LABELS, CostedSales, with_invoices
 from tillwatch.sources.scratch import materialize
 
 SAMPLE_ROWS = 50_000
@@ -50,13 +49,13 @@ def sample_sales(
     columns = [name for name in SAMPLE_COLUMNS if name not in PRODUCT_LABELS]
     lines, products = costed.lines.select(*columns), costed.products.select("stock_code", *PRODUCT_LABELS)
     repeated = materialize(products.groupBy("stock_code").agg(F.count("*").alias("_variants")).where("_variants > 1"))
-    total = lines.count()
+    listings, most_variants = repeated.agg(whole_sum("_variants"), F.coalesce(F.max("_variants"), F.lit(1))).first()
+    invoices = with_invoices(costed).invoices
+    (total,) = invoices.agg(whole_sum("line_count")).first()
     cut = _cut(size, total)
-    (repeats,) = repeated.agg(whole_sum("_variants")).first()
-    may_win = partial(_may_win, repeated=repeated, repeats=repeats, cut=cut, seed=seed)
     key = ["_fingerprint", "stock_code"]
-    contenders = materialize(_contenders(lines, total, may_win))
-    equal_lines = may_win(contenders.groupBy(*key).agg(F.count("*").alias("_copies")))
+    contenders = materialize(_contenders(lines, invoices, total, repeated, listings, cut, seed))
+    equal_lines = contenders.groupBy(*key).agg(F.count("*").alias("_copies")).where(_may_win(most_variants, cut, seed))
     shortlist = CostedSales(contenders, costed.products, costed.cost_ratio, hot_codes)
     candidates = shortlist.look_up(equal_lines, repeated, "_fingerprint").fillna({"_variants": 1})
     winners = materialize(_draw(candidates, size, cut, seed).select(*key, "_variant"))
@@ -102,23 +101,24 @@ def _ticket(number: Column, tickets: Column, seed: int) -> Column:
     return (number + seeded_uniform(seed, "_fingerprint", number.cast("bigint"))) / tickets
 
 
-def _contenders(lines: DataFrame, total: int, may_win: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _may_win(variants: Column | int, cut: float, seed: int) -> Column:
+    """Whether a line with at most ``_copies`` copies, and so many catalog rows, may hold a ticket below the cut."""
+    return _ticket(F.lit(0), F.col("_copies") * variants, seed) <= cut
+
+
+def _contenders(
+    lines: DataFrame, invoices: DataFrame, total: int, repeated: DataFrame, listings: int, cut: float, seed: int
+) -> DataFrame:
     """All copies of the lines that may hold a ticket below the cut, with their fingerprints.
 
     The more tickets a line has, the lower its first one. It has no more copies than its invoice has lines, and
     invoices are far cheaper to count, so a line that would lose even with that many copies need not be counted.
     """
-    marked = _marked(lines).withColumn("_invoice", F.hash("invoice_no", "invoice_date"))
-    invoices = marked.groupBy("_invoice").agg(F.count("*").alias("_copies"))
-    bounded = _with_upper_bound(marked, invoices, "_invoice", "_copies", total)
-    return may_win(bounded).select(*lines.columns, "_fingerprint")
-
-
-def _may_win(lines: DataFrame, repeated: DataFrame, repeats: int, cut: float, seed: int) -> DataFrame:
-    """The lines whose ``_copies`` may give a ticket below the cut. The ``repeated`` codes have ``repeats`` listings."""
-    bounded = _with_upper_bound(lines, repeated, "stock_code", "_variants", repeats)
-    lowest = _ticket(F.lit(0), F.col("_copies") * F.col("_variants"), seed)
-    return bounded.where(lowest <= cut).drop("_variants")
+    invoice = row_fingerprint(*INVOICE_GRAIN).alias("_invoice")
+    sizes = invoices.select(invoice, F.col("line_count").alias("_copies"))
+    bounded = _with_upper_bound(_marked(lines).select("*", invoice), sizes, "_invoice", "_copies", total)
+    bounded = _with_upper_bound(bounded, repeated, "stock_code", "_variants", listings)
+    return bounded.where(_may_win(F.col("_variants"), cut, seed)).select(*lines.columns, "_fingerprint")
 
 
 def _with_upper_bound(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:

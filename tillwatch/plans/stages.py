@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwatch.operators import alerts, causes, cleaning, drift, kpis, quality, reports
-from tillwatch.operators.costing import CostedSales
+from tillwatch.operators.costing import CostedSales, with_invoices
 from tillwatch.operators.sampling import sample_sales
 from tillwatch.plans.settings import Settings
 from tillwatch.plans.shop import Shop
@@ -95,12 +95,13 @@ def build_kpis(store: TableStore, settings: Settings = Settings()) -> None:
     """Save and export the three KPI tables, save their summaries, and publish the tables for ad-hoc SQL."""
     costed = _saved_costed_sales(store, settings)
     returns, sessions = store.read("returns_clean"), store.read("sessions_clean")
+    invoiced = with_invoices(costed)
     saved = store.write_all(
         {
-            "daily_kpis": kpis.daily_kpis(costed, returns, sessions, settings.sessions_per_order),
+            "daily_kpis": kpis.daily_kpis(invoiced, returns, sessions, settings.sessions_per_order),
             "supplier_weekly_kpis": kpis.supplier_weekly_kpis(costed).orderBy("year_week", "supplier_clean"),
             "inventory_daily_kpis": kpis.inventory_daily_kpis(store.read("inventory_clean")).orderBy("kpi_date"),
-            "sales_sample": sample_sales(costed, hot_codes=costed.hot_codes),
+            "sales_sample": sample_sales(invoiced, hot_codes=costed.hot_codes),
         }
     )
     summaries = {
