@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, noon, run_sql, tuples, write_shop
-from tillwatch.operators import kpis, sampling
+from tillwatch.operators import cleaning, kpis, sampling
 from tillwatch.operators.costing import CostedSales, with_invoices
 from tillwatch.plans import stages
 from tillwatch.plans.shop import Shop
+from tillwatch.queries import jobs
 from tillwatch.queries.sql import statement
 
 LINES = 600
@@ -119,3 +120,17 @@ def test_narrowed_lines_are_not_counted_from_the_invoices_of_all_lines(spark, od
     invoiced = with_invoices(Shop(spark, odd_shop).costed)
     for narrowed in (invoiced.where("customer_id = 8"), invoiced.transform(lambda lines: lines.where("quantity < 0"))):
         assert tuples(kpis.daily_sales(narrowed), "orders", "unique_customers") == [(1, 1)]
+
+
+def test_publishing_counts_the_invoices_once(spark, store, plain_shop, passes, monkeypatch, no_broadcast):
+    clean_sales = cleaning.clean_sales
+    monkeypatch.setattr(cleaning, "clean_sales", lambda raw: passes.watch(clean_sales(raw)))
+    jobs.publish_sql_tables(spark, plain_shop, store.root)
+    # Invoices, daily sums, and the sample's contenders.
+    assert passes.count() == 3
+
+
+def test_odd_and_repeated_lines_are_published_as_they_are(spark, store, odd_shop, no_broadcast):
+    jobs.publish_sql_tables(spark, odd_shop, store.root)
+    assert_same_rows(spark.table("daily_kpis"), run_sql(odd_shop, statement("daily_kpis"))[1])
+    assert_same_rows(spark.table("sales_sample"), Shop(spark, odd_shop).enriched.select(*sampling.SAMPLE_COLUMNS))

publish_sql_tables: share the invoice counts between both tables

Symptom: Each publication read and cleaned the raw invoice lines seven times; after the two preceding changes, the daily KPIs and the sample still each made their own pass for the invoices.
Evidence: Publishing 6.1 million lines twice read 85,751,926 rows in 26 scans, 14 of them over the invoice lines.
Fix: The invoices are counted once per publication, and both the daily orders and customers and the sample use that count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1018 -> 977 s, shuffle 0.83 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 2.78 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6561 -> 4981 s, shuffle 27.15 -> 29.37 GB, spill 0.00 -> 0.00 GB, read 30.14 -> 15.71 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 984 -> 998 s, shuffle 0.83 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.73 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import quality
+from tillwatch.operators.costing import with_invoices
 from tillwatch.operators.reshape import long_form, stack_tables
 from tillwatch.operators.sampling import sample_sales
 from tillwatch.plans import stages
@@ -101,6 +102,8 @@ def dashboard_export(spark: SparkSession, data_dir: str, output_dir: str | None
 def publish_sql_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the daily KPIs and a sales sample for SQL, in place of earlier versions, and describe both tables."""
     shop, store = Shop(spark, data_dir), TableStore(spark, output_dir)
+    # Both tables start from ``shop.costed``, so they share one count of the invoices.
+    shop.costed = with_invoices(shop.costed)
     store.write_all({"daily_kpis": shop.daily_kpis, "sales_sample": sample_sales(shop.costed)})
     register_sql_tables(store, stages.SQL_TABLES)
 
